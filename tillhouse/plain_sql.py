@@ -1,0 +1,36 @@
+"""The results of the queries stated once more in plain DuckDB SQL, to test the Spark jobs against.
+
+Each ``sql/<name>.sql`` states one result as directly as it can, with no thought for scale, and may
+read other results by name. ``${name}`` restates a result in place, so that the file's own common
+table expressions stand in for the inputs of the same name.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def definitions() -> dict[str, str]:
+    """The text of every SQL file in the library, by name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One self-contained query for a result, reading only raw tables and the names in ``given``."""
+    inputs: dict[str, str] = {}
+
+    def expand(definition: str) -> str:
+        text = definitions()[definition]
+        own = re.findall(r"(\w+) AS \(", text)
+        for source in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
+            if source in definitions() and source not in (*given, *own, *inputs):
+                inputs[source] = expand(source)
+        return re.sub(r"\$\{(\w+)}", lambda match: statement(match[1], own), text)
+
+    body = expand(name)
+    prelude = ",\n".join(f"{source} AS (\n{text})" for source, text in inputs.items())
+    return f"WITH {prelude}\nSELECT * FROM (\n{body})" if inputs else body

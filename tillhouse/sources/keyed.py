@@ -1,0 +1,76 @@
+"""Tables with one row per key, where an upsert costs as much as the change and not as the table.
+
+Changed keys are scattered over the whole table, so rewriting the files that hold them would
+rewrite everything each time. An upsert appends its rows instead, readers lay those over the older
+ones, and now and then the two are merged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.latest import top_rows
+from tillhouse.sources.table import Commit, Table
+
+# Rows may bring this column to say which of two with the same key wins. Otherwise the later upsert does.
+PRECEDENCE = "_precedence"
+_DELETED = "_deleted"
+
+
+class KeyedTable:
+    """A stored table with one row per value of ``keys``; null is a value."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16) -> None:
+        self.keys = list(keys)
+        self._max_folders = max_folders
+        self._table = Table(spark, path)
+
+    def head(self) -> Commit:
+        """The latest commit."""
+        return self._table.head()
+
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self._table.exists()
+
+    def retired_folders(self) -> list[str]:
+        """The paths of writes that are no longer in use, for a retention policy to expire."""
+        return self._table.retired_folders()
+
+    def read(self) -> DataFrame:
+        """The current row of each key. Only keys that changed since the last full merge are ranked."""
+        head = self.head()
+        if len(head.folders) <= 1:
+            return self._table.read().drop(PRECEDENCE, _DELETED)
+        base = self._table.scan(head.folders[:1], head.schema)
+        changes = self._table.scan(head.folders[1:], head.schema)
+        changed_keys = changes.select(F.struct(*self.keys).alias("_key"))
+        same_key = F.struct(*self.keys) == F.col("_key")
+        contested = base.join(changed_keys, same_key, "left_semi").unionByName(changes)
+        rows = base.join(changed_keys, same_key, "left_anti").unionByName(self._winners(contested, True))
+        return rows.drop(PRECEDENCE, _DELETED)
+
+    def upsert(self, rows: DataFrame, position: int | None = None) -> None:
+        """Insert or replace ``rows``, which must have each key at most once."""
+        self._append(rows.withColumn(_DELETED, F.lit(False)), position)
+
+    def replace_part(self, old: DataFrame, new: DataFrame, position: int | None = None) -> None:
+        """Replace ``old``, some of the stored rows, with ``new``, writing only where the two differ."""
+        key, row = F.struct(*self.keys).alias("key"), F.struct(*new.columns)
+        sides = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), "key", "full")
+        differences = sides.where(~F.col("old").eqNullSafe(F.col("new")))
+        changes = differences.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(_DELETED))
+        self._append(changes.select("row.*", _DELETED), position)
+
+    def _append(self, changes: DataFrame, position: int | None) -> None:
+        if PRECEDENCE not in changes.columns:
+            changes = changes.withColumn(PRECEDENCE, F.lit(self.head().number).cast("bigint"))
+        self._table.append(changes, position)
+        self._table.compact(self._max_folders, self._winners)
+
+    def _winners(self, rows: DataFrame, drop_deleted: bool) -> DataFrame:
+        winners = top_rows(rows, self.keys, [F.desc(PRECEDENCE)], 1, "_rank").drop("_rank")
+        return winners.where(~F.col(_DELETED)) if drop_deleted else winners
