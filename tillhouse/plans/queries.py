@@ -6,34 +6,17 @@ behind: they run once on what had landed at ``EARLIER_RUN_TIME``, then once more
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import EARLIER_RUN_TIME, REPORTING_TIME
 from tillhouse.functions.times import time_literal
 from tillhouse.models.graph import MARTS, STAGING_MODELS, Models
-from tillhouse.plans.incremental import DRIFT_COLUMNS, fact_drift, merge_recent
+from tillhouse.plans.incremental import DRIFT_COLUMNS, fact_drift
+from tillhouse.plans.replay import replay_fact, scheduled_runs
 from tillhouse.plans.snapshot import apply_extracts, history_table
 from tillhouse.plans.warehouse import Warehouse, control_totals
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.table import Table
-
-
-def scheduled_runs(spark: SparkSession, landing_dir: str) -> tuple[Models, Models]:
-    """The models as the earlier run saw them, and as the current run sees them."""
-    landing = Landing(spark, landing_dir)
-    return Models(landing.as_of(EARLIER_RUN_TIME), EARLIER_RUN_TIME), Models(landing, REPORTING_TIME)
-
-
-def replay_fact(
-    table: Table, runs: tuple[Models, Models], fact: Callable[[Models], DataFrame], lookback_days: int = 0
-) -> DataFrame:
-    """Merge each run's ``fact`` into the table in turn, and return the stored rows."""
-    for models in runs:
-        merge_recent(table, fact(models), "order_id", "order_date", lookback_days)
-    return table.read()
 
 
 def _whole_fact(models: Models) -> DataFrame:

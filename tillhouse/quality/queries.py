@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions import named
 from tillhouse.models.graph import Models
-from tillhouse.plans.queries import replay_fact, scheduled_runs
+from tillhouse.plans.replay import replay_fact, scheduled_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import audits, declared, suite
 from tillhouse.quality.checks import Rule
