@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import named
 from tillhouse.functions.times import duration
 from tillhouse.operators.joins import as_of_join
-from tillhouse.operators.running import running
+from tillhouse.operators.running import Slices, running
 from tillhouse.sources.constants import constant_frame
 
 # The chain has one state per channel and is solved as a dense matrix. More channels than this
@@ -44,13 +44,8 @@ def channel_moves(sessions: DataFrame) -> DataFrame:
     a browser's first session and for the one after a conversion.
     """
     usable = F.isnotnull("session_started_at") & (F.col("anonymous_id") != "") & (F.col("channel") != "")
-    steps = running(
-        sessions.where(usable),
-        ["anonymous_id"],
-        ["session_started_at", "session_id"],
-        previous={"before": F.struct("channel", "did_convert")},
-        guide=sessions,
-    )
+    by_start = Slices(sessions, ["anonymous_id"], ["session_started_at", "session_id"])
+    steps = running(sessions.where(usable), by_start, previous={"before": F.struct("channel", "did_convert")})
     origin = F.when(~F.col("before.did_convert"), F.col("before.channel")).alias("origin")
     return steps.groupBy(origin, "channel").agg(*named(sessions=F.count("*"), conversions=F.count_if("did_convert")))
 

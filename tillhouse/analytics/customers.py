@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import mean, money, percentage, ratio
-from tillhouse.functions.times import day_of
+from tillhouse.functions.times import day_of, months_between
 from tillhouse.models.reports import cohort_activity
 from tillhouse.operators.history import changes_only
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import running
+from tillhouse.operators.running import Slices, running
 from tillhouse.sources.scratch import materialize
 
 
@@ -35,13 +35,36 @@ def cohort_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def monthly_growth(fact: DataFrame) -> DataFrame:
+    """Each month's buying customers as new, retained from the month before, or returning after a gap.
+
+    ``lapsed_customers`` bought in the month before but not in this one, so from month to month the
+    active customers change by the new and the returning less the lapsed. Completed orders count.
+    """
+    month = F.col("order_month")
+    in_order = Window.partitionBy("customer_id").orderBy(month)
+    active = fact.where("is_completed_order").select("customer_id", month).dropna().distinct()
+    gap = F.col("gap")
+    counts = named(
+        active_customers=F.count("*"),
+        new_customers=F.count_if(gap.isNull()),
+        retained_customers=F.count_if(gap == 1),
+        returning_customers=F.count_if(gap > 1),
+    )
+    months = active.withColumn("gap", months_between(F.lag(month).over(in_order), month)).groupBy(month).agg(*counts)
+    months = materialize(months)
+    before = months.select(*named(order_month=F.add_months(month, 1), active_before="active_customers"))
+    both = months.join(before, "order_month", "full").fillna(0)
+    return both.select(*months.columns, (F.col("active_before") - F.col("retained_customers")).alias("lapsed_customers"))
+
+
 def value_ranking(customers: DataFrame) -> DataFrame:
     """All paying customers from the most valuable down, with the share of revenue reached at each rank."""
     value = F.col("lifetime_value")
     paying = materialize(customers.where(value > 0).select("customer_id", value))
     count, total = paying.agg(F.count("*"), F.sum(value)).first()
     sums = {"value_rank": F.lit(1), "cumulative_value": value}
-    return running(paying, [], [-value, "customer_id"], sums=sums, guide=paying).withColumns(
+    return running(paying, Slices(paying, [], [-value, "customer_id"]), sums=sums).withColumns(
         {
             "cumulative_value": money("cumulative_value"),
             "cumulative_revenue_pct": percentage("cumulative_value", F.lit(total or 0), 4),
@@ -68,7 +91,8 @@ def status_at_purchase(orders: DataFrame, history: DataFrame) -> DataFrame:
 def status_transitions(history: DataFrame) -> DataFrame:
     """How many customers moved between two statuses at each extract, and after how many days."""
     spells = changes_only(history, "customer_id", "valid_from", ["account_status"])
-    before = F.lag(F.struct("account_status", "valid_from")).over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    before = F.lag(F.struct("account_status", "valid_from")).over(in_order)
     days = F.datediff(day_of("valid_from"), day_of("before.valid_from"))
     return (
         spells.withColumn("before", before)

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics import attribution, customers, estimates, marketing, sales
+from tillhouse.analytics import attribution, customers, estimates, marketing, operations, sales
 from tillhouse.models.graph import Models
-from tillhouse.models.orders import with_customer
 from tillhouse.plans.snapshot import customer_observations, customer_versions
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
@@ -34,13 +33,13 @@ def top_products_per_category(spark: SparkSession, landing_dir: str, count: int
 def product_return_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How often each product is returned, which the marts cannot show because they drop returned orders."""
     models = Models.over(spark, landing_dir)
-    return sales.return_rates(models.stg_order_items, models.orders_current)
+    return sales.return_rates(models.stg_order_items, models.order_states)
 
 
 def products_bought_together(spark: SparkSession, landing_dir: str, min_orders: int = 3) -> DataFrame:
     """The product pairs that share several orders, and how much more often than by chance."""
     models = Models.over(spark, landing_dir)
-    return sales.bought_together(models.stg_order_items, models.orders_current.where(~F.col("is_voided")), min_orders)
+    return sales.bought_together(models.stg_order_items, models.order_states.where(~F.col("is_voided")), min_orders)
 
 
 def coupon_performance(spark: SparkSession, landing_dir: str, reorder_days: int = 90) -> DataFrame:
@@ -56,8 +55,19 @@ def payment_method_performance(spark: SparkSession, landing_dir: str) -> DataFra
 def regional_tax_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The tax charged per quarter and country, beside what the country's rate implies."""
     models = Models.over(spark, landing_dir)
-    orders = with_customer(models.live_orders, models.stg_customer)
-    return sales.tax_by_country(orders, country_lookup(models.country_codes, models.tax_rates))
+    countries = country_lookup(models.country_codes, models.tax_rates)
+    return sales.tax_by_country(models.live_orders, models.stg_customer, countries)
+
+
+def order_status_durations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How long orders take from each status to the next, read from the replaced rows that the marts discard."""
+    return operations.status_durations(Models.over(spark, landing_dir).stg_orders)
+
+
+def order_arrival_delays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many days it takes until an order's data is final, to choose the order fact's lookback by."""
+    models = Models.over(spark, landing_dir)
+    return operations.lookback_coverage(models.order_states, models.stg_payments)
 
 
 def cohort_revenue_curves(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -65,6 +75,11 @@ def cohort_revenue_curves(spark: SparkSession, landing_dir: str) -> DataFrame:
     return customers.cohort_revenue(Models.over(spark, landing_dir).live_orders)
 
 
+def customer_growth_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Why the number of buying customers changes from month to month: new, retained, returning and lapsed."""
+    return customers.monthly_growth(Models.over(spark, landing_dir).live_orders)
+
+
 def revenue_concentration(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All paying customers ranked by lifetime value, showing how few bring most of the revenue."""
     return customers.value_ranking(Models.over(spark, landing_dir).customer_profiles)
@@ -88,7 +103,7 @@ def event_properties_breakdown(spark: SparkSession, landing_dir: str) -> DataFra
 
 def session_event_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How far each event session got through view, cart, checkout and purchase, in that order."""
-    return marketing.session_funnel(Models.over(spark, landing_dir).stg_marketing_events)
+    return marketing.session_funnel(Models.over(spark, landing_dir).event_steps)
 
 
 def identity_stitching(spark: SparkSession, landing_dir: str) -> DataFrame:

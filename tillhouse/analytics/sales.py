@@ -125,11 +125,12 @@ def payment_method_results(payments: DataFrame) -> DataFrame:
     return attempts.groupBy(month, "payment_method").agg(*measures)
 
 
-def tax_by_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
+def tax_by_country(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Per quarter and country, the tax charged on completed orders beside the tax that its rate implies."""
     rates = countries.select("country_code", "region", "tax_rate_pct")
     taxable = F.col("subtotal") - F.col("discount_amount")
-    orders = lookup(fact.where("is_completed_order"), rates, "country_code")
+    residents = lookup(customers.select("customer_id", "country_code"), rates, "country_code")
+    orders = lookup(fact.where("is_completed_order").drop("country_code"), residents, "customer_id")
     measures = named(
         order_count=F.count("*"),
         taxable_amount=sum_money(taxable),

@@ -46,8 +46,8 @@ class EventLoader:
 
     def load(self, pages: DataFrame) -> None:
         """Append new pages, and only then move the watermarks of the feeds whose runs succeeded."""
-        self.append(pages)
         stored = self.watermarks.read() if self.watermarks.exists() else None
+        self.append(pages)
         self.watermarks.upsert(advanced_watermarks(summarize_runs(self.pages.read()), stored))
 
     def append(self, pages: DataFrame) -> None:

@@ -12,7 +12,8 @@ from tillhouse.functions.labels import first_label
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import parse_time, period_start, time_literal
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import running
+from tillhouse.operators.running import Slices, running
+from tillhouse.sources.scratch import materialize
 
 # Where a feed without any successful run starts fetching.
 FEED_START = datetime(2023, 1, 1)
@@ -36,8 +37,9 @@ def summarize_runs(pages: DataFrame) -> DataFrame:
 
 def run_log(runs: DataFrame) -> DataFrame:
     """Each run with its window, from the start of its feed's last successful run to its own start."""
-    success_start = F.when(F.col("succeeded"), F.col("started_at"))
-    ordered = running(runs, ["source_name"], ["started_at", "batch_id"], previous={"mark": success_start})
+    runs = materialize(runs)
+    by_start = Slices(runs, ["source_name"], ["started_at", "batch_id"])
+    ordered = running(runs, by_start, previous={"mark": F.when(F.col("succeeded"), F.col("started_at"))})
     window = named(
         since_at=period_start(F.coalesce("mark", time_literal(FEED_START)), 1),
         until_at=period_start("started_at", 1),

@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -89,10 +88,12 @@ def cluster_customers(customers: DataFrame, clusters: int) -> DataFrame:
     """Group buyers by k-means on the standardised logarithms of recency, frequency and value."""
     measures = ("days_since_last_order", "total_orders", "lifetime_value")
     buyers = materialize(customers.where(F.isnotnull("days_since_last_order")).select("customer_id", *measures))
-    if buyers.isEmpty():
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in measures]
+    means, spreads = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    if not any(spreads):
         return buyers.withColumn("cluster_id", F.lit(0))
-    logs = buyers.withColumn("logs", _log_vector(*(F.greatest(name, F.lit(0)) for name in measures)))
-    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
+    standardised = ((value - mean) / (spread or 1) for value, mean, spread in zip(logs, means, spreads))
+    points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=0.01, seed=0).fit(points)
     return model.transform(points).select(*buyers.columns, "cluster_id")
 
@@ -100,9 +101,5 @@ def cluster_customers(customers: DataFrame, clusters: int) -> DataFrame:
 def _features() -> Column:
     idle, tenure, orders = F.col("days_since_last_order"), F.col("days_since_first_order"), F.col("prior_orders")
     missed_orders = idle * orders / (tenure - idle + 60)
-    counts = (orders, F.col("fading_orders"), missed_orders)
-    return _log_vector(idle, tenure, *(F.least(count, F.lit(_BUSY)) for count in counts))
-
-
-def _log_vector(*values: Column) -> Column:
-    return array_to_vector(F.array(*map(F.log1p, values)))
+    counts = (F.least(count, F.lit(_BUSY)) for count in (orders, F.col("fading_orders"), missed_orders))
+    return array_to_vector(F.array(*map(F.log1p, (idle, tenure, *counts))))

@@ -43,5 +43,5 @@ def review_sentiment_prediction(spark: SparkSession, landing_dir: str, cut: date
 def product_recommendations(spark: SparkSession, landing_dir: str, cut: date = CUT, count: int = 10) -> DataFrame:
     """For each buyer before the cut, products that are new to them and popular with similar buyers."""
     models = Models.over(spark, landing_dir)
-    purchases = recommendations.purchases_before(models.stg_order_items, models.orders_current, cut)
+    purchases = recommendations.purchases_before(models.stg_order_items, models.order_states, cut)
     return recommendations.recommend(purchases, count)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName, named
 from tillhouse.functions.labels import first_label, holds, translate
 from tillhouse.functions.numbers import mean, or_zero, percentage, sum_money
-from tillhouse.operators.running import running, tile
+from tillhouse.operators.running import Slices, running, tile
 from tillhouse.sources.scratch import materialize
 
 # The segment of each lifetime value quartile. The lowest, and customers without orders, are "new".
@@ -72,8 +72,9 @@ def buyer_totals(orders: DataFrame) -> DataFrame:
 def with_value_quartile(buyers: DataFrame) -> DataFrame:
     """Add the exact ``ntile(4)`` by lifetime value, then id, without sorting all buyers in one task."""
     buyers = materialize(buyers)
-    ranked = running(buyers, [], ["lifetime_value", "customer_id"], sums={"_place": F.lit(1)}, guide=buyers)
-    return ranked.withColumn("ltv_quartile", tile("_place", buyers.count(), 4)).drop("_place")
+    by_value = Slices(buyers, [], ["lifetime_value", "customer_id"])
+    ranked = running(buyers, by_value, sums={"_place": F.lit(1)})
+    return ranked.withColumn("ltv_quartile", tile("_place", by_value.guide_rows, 4)).drop("_place")
 
 
 def segment_of(quartile: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions.times import as_utc
 from tillhouse.models import customers, orders, products, reports, staging
+from tillhouse.operators.running import Slices
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
 
@@ -56,9 +57,20 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def share_orders(self) -> None:
-        """Compute the live orders once, for jobs that build both the customer dimension and the fact."""
-        self.live_orders = materialize(self.live_orders.drop(*orders.LEDGER_DETAILS))
+    def share_orders(self, lines: bool = True) -> None:
+        """Compute the live orders once, for jobs that build several models from them.
+
+        Without ``lines``, the totals of order lines are left to those readers that select them.
+        """
+        live = self.paid_orders.where(~F.col("is_voided")).drop(*orders.LEDGER_DETAILS)
+        if lines:
+            self.live_orders = materialize(orders.with_lines(live, self.stg_order_items))
+        else:
+            self.live_orders = orders.with_lines(materialize(live), self.stg_order_items)
+
+    def fact_after(self, bound: date | None) -> DataFrame:
+        """The order fact's rows that are dated later than ``bound``, or all without one."""
+        return orders.order_fact(self.live_orders, self.history_slices, self.dim_customers, self.now, bound)
 
     def use_fact(self, fact: DataFrame) -> None:
         """Make everything that reads the order fact, at whichever stage, read ``fact``."""
@@ -72,6 +84,10 @@ class Models:
     def tax_rates(self) -> DataFrame:
         return self.landing.read("tax_rates")
 
+    @cached_property
+    def raw_marketing_events(self) -> DataFrame:
+        return self.landing.read("raw_marketing_events")
+
     @cached_property
     def stg_customer(self) -> DataFrame:
         return staging.clean_customers(self.landing.read("raw_customers"))
@@ -102,32 +118,49 @@ class Models:
 
     @cached_property
     def stg_marketing_events(self) -> DataFrame:
-        return staging.current_events(self.landing.read("raw_marketing_events"))
+        return staging.current_events(self.raw_marketing_events)
 
     @cached_property
     def orders_current(self) -> DataFrame:
         return staging.current_orders(self.landing.read("raw_orders"))
 
+    @cached_property
+    def order_states(self) -> DataFrame:
+        return staging.current_order_states(self.landing.read("raw_orders"))
+
+    @cached_property
+    def event_steps(self) -> DataFrame:
+        return staging.current_event_steps(self.raw_marketing_events)
+
+    @cached_property
+    def paid_orders(self) -> DataFrame:
+        return orders.with_payments(self.orders_current, self.stg_payments)
+
     @cached_property
     def order_ledger(self) -> DataFrame:
-        return orders.order_ledger(self.orders_current, self.stg_order_items, self.stg_payments)
+        return orders.with_lines(self.paid_orders, self.stg_order_items)
 
     @cached_property
     def live_orders(self) -> DataFrame:
         """The ledger without voided orders, which count in no customer's history."""
         return self.order_ledger.where(~F.col("is_voided"))
 
+    @cached_property
+    def history_slices(self) -> Slices:
+        return orders.history_slices(self.stg_orders)
+
     @cached_property
     def order_history(self) -> DataFrame:
-        return orders.with_order_history(self.live_orders, guide=self.stg_orders)
+        return orders.with_order_history(self.live_orders, self.history_slices)
 
     @cached_property
     def customer_orders(self) -> DataFrame:
-        return orders.with_customer(self.order_history, self.stg_customer)
+        attributes = orders.customer_attributes(self.stg_customer)
+        return orders.with_order_history(self.live_orders, self.history_slices, attributes)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return orders.order_fact(self.order_history, self.dim_customers, self.now)
+        return self.fact_after(None)
 
     @cached_property
     def buyers(self) -> DataFrame:

@@ -1,13 +1,15 @@
 """Order models.
 
 Everything that depends on one order alone is worked out once, in the order ledger, with a single
-pass over payments and one over lines. The published order models are projections of the ledger,
-before or after each order is placed in its customer's history.
+pass over payments and one over lines. Both are reduced to one row per order before they are joined,
+so those joins cannot be skewed, and Spark skips one altogether when none of its columns is selected.
+The published order models are projections of the ledger, before or after each order is placed in
+its customer's history.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from tillhouse.functions import named
 from tillhouse.functions.labels import first_label, holds, translate
 from tillhouse.functions.numbers import money, or_zero, sum_money
 from tillhouse.functions.times import day_of, minutes_between, time_literal
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.latest import sort_key
-from tillhouse.operators.running import running
+from tillhouse.operators.running import Slices, running
 
 # Which payment speaks for an order: the lowest rank; other statuses come last.
 PAYMENT_STATUS_RANKS = {"success": 1, "refunded": 2, "pending": 3, "failed": 4}
@@ -118,32 +120,19 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return per_order.select("*", "primary.*", *derived).drop("primary")
 
 
-def line_totals(items: DataFrame) -> DataFrame:
-    """One row per order with lines: their number, units and amounts."""
-    totals = named(
-        item_count=F.count("*"),
-        total_units=F.sum("quantity"),
-        items_subtotal=sum_money("line_total"),
-        items_discount_total=sum_money("item_discount"),
-    )
-    return items.groupBy("order_id").agg(*totals)
-
-
 def is_completed(status: Column, any_success: Column, any_refund: Column) -> Column:
     """Whether an order was delivered and paid for, with nothing paid back; never null."""
     return holds((status == "delivered") & any_success & ~any_refund)
 
 
-def order_ledger(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per current order with its lines, payments, calendar and fulfilment.
+def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add each current order's payment outcome, calendar and fulfilment.
 
-    The joined sides have one row per order, so they cannot be skewed, and Spark skips a side
-    altogether when none of its columns is selected. For an order without payments the
-    ``total_amount_*`` columns stay null, while ``total_collected`` and ``total_refunded`` are 0.
+    For an order without payments the ``total_amount_*`` columns stay null, while ``total_collected``
+    and ``total_refunded`` are 0.
     """
-    lines = line_totals(items)
-    date = F.col("order_date")
-    days = F.datediff(F.coalesce(day_of("updated_at"), date), date)
+    placed = F.col("order_date")
+    days = F.datediff(F.coalesce(day_of("updated_at"), placed), placed)
     payment = {
         "payment_method": F.col("primary_payment_method"),
         "payment_status": F.col("primary_payment_status"),
@@ -158,9 +147,9 @@ def order_ledger(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
         "has_coupon": F.isnotnull("coupon_code"),
     }
     calendar = {
-        **{f"order_{period}": F.trunc(date, period) for period in ("month", "quarter", "year")},
-        "order_day_of_week": F.dayname(date),
-        "is_weekend_order": holds(F.weekday(date) >= 5),
+        **{f"order_{period}": F.trunc(placed, period) for period in ("month", "quarter", "year")},
+        "order_day_of_week": F.dayname(placed),
+        "is_weekend_order": holds(F.weekday(placed) >= 5),
     }
     fulfilment = {
         "fulfilment_status": translate("order_status", FULFILMENT_STATUSES, "unknown"),
@@ -170,56 +159,79 @@ def order_ledger(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Da
             F.col("order_status"), F.col("payment_is_successful"), F.col("any_refund")
         ),
     }
-    return (
-        orders.join(payment_totals(payments), "order_id", "left")
-        .join(lines, "order_id", "left")
-        .withColumns({name: or_zero(name) for name in lines.columns[1:]} | payment | calendar | fulfilment)
-    )
+    return orders.join(payment_totals(payments), "order_id", "left").withColumns(payment | calendar | fulfilment)
+
+
+def with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the number, units and amounts of each order's lines; 0 without any."""
+    totals = {
+        "item_count": F.count("*"),
+        "total_units": F.sum("quantity"),
+        "items_subtotal": sum_money("line_total"),
+        "items_discount_total": sum_money("item_discount"),
+    }
+    lines = items.groupBy("order_id").agg(*named(**totals))
+    return orders.join(lines, "order_id", "left").withColumns({name: or_zero(name) for name in totals})
 
 
-def with_order_history(orders: DataFrame, guide: DataFrame | None = None) -> DataFrame:
+def history_slices(guide: DataFrame) -> Slices:
+    """Each customer's orders by date, undated ones last, then by id. Those without a customer form one history."""
+    return Slices(guide, ["customer_id"], ["order_date", "order_id"])
+
+
+def with_order_history(
+    orders: DataFrame, slices: Slices, customers: DataFrame | None = None, after: date | None = None
+) -> DataFrame:
     """Add each order's number, gap and running totals among its customer's orders.
 
-    Orders are taken by date, undated ones last, then by id. Those without a customer form one
-    history. A customer with very many orders is split over tasks; see ``running`` for ``guide``.
+    Args:
+        customers: The ``customer_attributes`` to add as well; they are null for an unknown customer.
+        after: Return only the orders dated later than this. A customer's earlier orders are then
+            summed into one opening row, instead of being shuffled and sorted.
     """
-    history = running(
-        orders,
-        ["customer_id"],
-        ["order_date", "order_id"],
-        sums={
-            "customer_order_number": F.lit(1),
-            "running_lifetime_value": "net_revenue",
-            "running_completed_order_count": F.col("is_completed_order").cast("int"),
-        },
-        previous={"previous_order": F.struct("order_date", "coupon_code")},
-        guide=guide,
-    )
-    return history.withColumns(
-        {
-            "is_first_order": F.col("customer_order_number") == 1,
-            "running_lifetime_value": money("running_lifetime_value"),
-            "previous_order_date": F.col("previous_order.order_date"),
-            "previous_coupon_code": F.col("previous_order.coupon_code"),
-            "days_since_previous_order": F.datediff("order_date", "previous_order.order_date"),
-        }
-    ).drop("previous_order")
-
-
-def with_customer(orders: DataFrame, customers: DataFrame, *also: str) -> DataFrame:
-    """Add the customer's master data, and the columns ``also``; null for an unknown customer."""
+    placed = F.col("order_date")
+    steps = {
+        "customer_order_number": F.lit(1),
+        "running_lifetime_value": F.col("net_revenue"),
+        "running_completed_order_count": F.col("is_completed_order").cast("int"),
+    }
+    rows = orders.withColumns(steps)
+    if after is not None:
+        last = named(order_date=F.max(placed), coupon_code=F.max_by("coupon_code", F.struct(placed, "order_id")))
+        sums = (F.sum(name).alias(name) for name in steps)
+        opening = rows.where(placed <= after).groupBy("customer_id").agg(*last, *sums)
+        rows = union_all([rows.where(placed > after), opening])
+
+    # Wrapped in a struct, a null date or coupon still counts as the previous order's value.
+    remembered = {"previous_order_date": F.struct(placed), "previous_coupon_code": F.struct("coupon_code")}
+    history = running(rows, slices, sums={name: name for name in steps}, previous=remembered, attributes=customers)
+    derived = {
+        "is_first_order": F.col("customer_order_number") == 1,
+        "running_lifetime_value": money("running_lifetime_value"),
+        "previous_order_date": F.col("previous_order_date.order_date"),
+        "previous_coupon_code": F.col("previous_coupon_code.coupon_code"),
+        "days_since_previous_order": F.datediff(placed, "previous_order_date.order_date"),
+    }
+    if customers is not None:
+        derived["days_since_signup"] = F.datediff(placed, "customer_signup_date")
+    return (history if after is None else history.where(placed > after)).withColumns(derived)
+
+
+def customer_attributes(customers: DataFrame, *also: str) -> DataFrame:
+    """The master data that orders carry of their customer, and the columns ``also``."""
     attributes = named(
         customer_name="full_name",
         customer_email="email",
         customer_signup_date="signup_date",
         customer_account_status="account_status",
     )
-    joined = lookup(orders, customers.select("customer_id", "country_code", *attributes, *also), "customer_id")
-    return joined.withColumn("days_since_signup", F.datediff("order_date", "customer_signup_date"))
+    return customers.select("customer_id", "country_code", *attributes, *also)
 
 
-def order_fact(history: DataFrame, customer_dimension: DataFrame, now: datetime) -> DataFrame:
+def order_fact(
+    orders: DataFrame, slices: Slices, customer_dimension: DataFrame, now: datetime, after: date | None = None
+) -> DataFrame:
     """The order fact: orders in their history, with the customer's standing as of the run ``now``."""
     standing = ("customer_segment", "customer_tier", "churn_status", "is_referred")
-    fact = with_customer(history, customer_dimension, *standing)
+    fact = with_order_history(orders, slices, customer_attributes(customer_dimension, *standing), after)
     return fact.withColumn("loaded_at", time_literal(now)).select(FACT_COLUMNS)

@@ -77,6 +77,13 @@ def current_orders(raw: DataFrame) -> DataFrame:
     return clean_orders(latest_rows(raw, "id", "_loaded_at"))
 
 
+def current_order_states(raw: DataFrame) -> DataFrame:
+    """Each order's customer, date and status, which are found without reading addresses or amounts."""
+    states = clean_orders(latest_rows(raw, "id", "_loaded_at", through="status"))
+    status = ("order_status", "is_voided", "is_returned")
+    return states.select("order_id", "customer_id", "order_date", *status, "_loaded_at")
+
+
 def current_order_items(raw: DataFrame) -> DataFrame:
     """One row per order line: its latest load, priced in dollars."""
     line_cents = F.col("unit_price_cents") * F.col("quantity") - F.col("discount_cents")
@@ -197,3 +204,9 @@ def clean_events(raw: DataFrame, *keep: str) -> DataFrame:
 def current_events(raw: DataFrame) -> DataFrame:
     """One row per marketing event: its latest fetch."""
     return clean_events(latest_rows(raw, "event_id", "_fetched_at"))
+
+
+def current_event_steps(raw: DataFrame) -> DataFrame:
+    """Each event's type, session and time, which are found without reading properties or URLs."""
+    steps = clean_events(latest_rows(raw, "event_id", "_fetched_at", through="occurred_at"))
+    return steps.select("event_id", "event_type", "session_id", "occurred_at")

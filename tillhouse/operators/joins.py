@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.operators.running import running
+from tillhouse.operators.running import Slices, running
+from tillhouse.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,11 +55,7 @@ def as_of_join(
     row_entries = rows.select(
         key, *named(_time=row_time, _is_row=F.lit(True), _row=F.struct("*"), _hash=F.hash("*"))
     )
-    timeline = running(
-        union_all([fact_entries, row_entries]),
-        [key],
-        ["_time", "_is_row", *(F.col("_fact")[name] for name in tie_break), "_hash"],
-        previous={"_match": "_fact"},
-    )
-    matched = timeline.where("_is_row").withColumn("_match", F.when(F.isnotnull("_time"), F.col("_match")))
-    return matched.select("_row.*", "_match.*")
+    timeline = materialize(union_all([fact_entries, row_entries]))
+    order = ["_time", "_is_row", *(F.col("_fact")[name] for name in tie_break), "_hash"]
+    matched = running(timeline, Slices(timeline, [key], order), previous={"_match": "_fact"}).where("_is_row")
+    return matched.withColumn("_match", F.when(F.isnotnull("_time"), F.col("_match"))).select("_row.*", "_match.*")

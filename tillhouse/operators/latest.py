@@ -37,13 +37,16 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     return numbered.where(F.col(rank) <= count)
 
 
-def latest_rows(rows: DataFrame, key: str, arrived_at: str) -> DataFrame:
+def latest_rows(rows: DataFrame, key: str, arrived_at: str, through: str | None = None) -> DataFrame:
     """One row per key: the greatest in ``recency_order``, with null counting as greatest.
 
-    All columns take part, so the choice never depends on the order of the input.
+    All columns take part, so the choice never depends on the order of the input, but Spark can
+    prune none of them. A caller that uses no column after ``through`` may say so: later columns
+    cannot change the earlier ones of the chosen row, and are then neither read nor shuffled.
     """
     order = recency_order(rows, key, arrived_at)
     if rows.isStreaming:
         latest = rows.groupBy(key).agg(F.max(sort_key(*order)).alias("latest"))
         return latest.select(key, "latest.*").select(rows.columns)
-    return top_rows(rows, [key], [F.desc_nulls_first(name) for name in order], 1, "_rank").drop("_rank")
+    deciding = order[: order.index(through) + 1] if through else order
+    return top_rows(rows, [key], [F.desc_nulls_first(name) for name in deciding], 1, "_rank").drop("_rank")

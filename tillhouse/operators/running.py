@@ -9,7 +9,6 @@ affects only how evenly the work is spread: results are exact with any cut point
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,55 +19,114 @@ from tillhouse.functions import ColumnOrName, as_column, named
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.latest import sort_key
 from tillhouse.session import slice_rows
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.constants import constant_frame
 
 # Bounds what is collected and broadcast. Beyond it, slices grow instead of multiplying.
 MAX_CUTS = 8191
+
+# A slice need not be smaller than this fraction of an average shuffle partition.
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_SLICE = "_slice"
+
+
+class Slices:
+    """Where to cut the large groups of ``keys``, each taken in ascending ``order`` with nulls last.
+
+    Args:
+        guide: The rows, or any frame with about the same keys and order values, such as the rows
+            before de-duplication. It is counted and sampled at once, so it should be cheap to scan.
+        keys: The grouping columns; null is a value. Without keys the whole frame is one group.
+        order: What orders a group. Rows that tie in it are taken in any order, and share a slice.
+
+    Attributes:
+        guide_rows: The number of rows in the guide.
+        cut_groups: For each cut, in their order, the hash of its group. Empty if no group is large.
+    """
+
+    def __init__(self, guide: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
+        self.keys, self.order = list(keys), list(order)
+        self.guide_rows = guide.count()
+        self.cut_groups: list[int] = []
+        self._group = F.xxhash64(F.lit(0), *keys)
+
+        spark = guide.sparkSession
+        most_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+        rows_per_slice = max(slice_rows(spark), ceil(self.guide_rows / most_slices))
+        if self.guide_rows > rows_per_slice:
+            self.cut_groups, self._cuts = self._sample_cuts(guide, rows_per_slice)
+
+    def in_cut_group(self) -> Column:
+        """Whether a row's group has more than one slice."""
+        return self._group.isin(sorted(set(self.cut_groups)))
+
+    def number(self) -> Column:
+        """A row's slice: 0 in a whole group, else the number of cuts up to the row, by binary search."""
+        strides = F.lit([1 << bit for bit in reversed(range(len(self.cut_groups).bit_length()))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.get(self._cuts, passed + stride - 1) <= self._point()
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        return F.when(self.in_cut_group(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+
+    def copied_to_slices(self, table: DataFrame) -> DataFrame:
+        """A table with one row per group, with that row repeated for each slice of the group."""
+        beside_cuts = {(group, cut + side) for cut, group in enumerate(self.cut_groups) for side in (0, 1)}
+        numbers = constant_frame(table.sparkSession, sorted(beside_cuts), f"_group bigint, {_SLICE} int")
+        copies = table.join(F.broadcast(numbers), self._group == F.col("_group"), "left")
+        return copies.withColumn(_SLICE, or_zero(_SLICE)).drop("_group")
+
+    def _point(self) -> Column:
+        """A row's place among all rows: its group, then its place in the group."""
+        return F.struct(*named(group=self._group, place=sort_key(*self.order)))
+
+    def _sample_cuts(self, guide: DataFrame, rows_per_slice: int) -> tuple[list[int], Column]:
+        """The group of each cut, and the cuts as a sorted constant array of points."""
+        step = min(_SAMPLES_PER_SLICE, rows_per_slice)
+        sample = guide.sample(step / rows_per_slice, seed=0).select(self._point().alias("point"))
+        number = F.row_number().over(Window.partitionBy("point.group").orderBy("point.place"))
+        chosen = sample.withColumn("number", number).where(F.col("number") % step == 0).limit(MAX_CUTS)
+        cuts = chosen.select("point.group", F.to_json("point", _EXACT_JSON)).collect()
+        # The points travel as one JSON text, which the optimizer folds back into a single constant.
+        text = "[" + ",".join(point for _, point in cuts) + "]"
+        points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _EXACT_JSON)
+        return sorted(group for group, _ in cuts), F.sort_array(points)
 
 
 def running(
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
+    slices: Slices,
     *,
     sums: Mapping[str, ColumnOrName] | None = None,
     previous: Mapping[str, ColumnOrName] | None = None,
-    guide: DataFrame | None = None,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running values within each group of ``keys``, taken in ascending ``order``, nulls last.
+    """Add running values to the rows, within the groups and in the order of ``slices``.
 
     Args:
-        keys: The grouping columns; null is a value. Without keys the whole frame is one group.
-        order: What orders a group. Rows that tie in it are taken in any order.
         sums: New columns with the sum of a value up to and including the row; null counts as 0.
         previous: New columns with the last non-null value among the rows before this one.
-        guide: A frame that is cheap to scan and has about the same keys and order values, such as
-            the rows before de-duplication. Without one, ``rows`` is materialized and sampled itself.
+        attributes: A table with at most one row per group, whose columns are added. It is joined
+            slice by slice, which salts the large groups and spares the rows a second shuffle.
     """
-    if guide is None:
-        rows = guide = materialize(rows)
     sums = {name: or_zero(value) for name, value in (sums or {}).items()}
     previous = previous or {}
-    cuts = _sample_cuts(guide, keys, order)
-    if cuts is None:
-        return _run_windows(rows, keys, order, sums, previous)
-
-    sliced = rows.withColumn("_point", _point(keys, order)).withColumn("_slice", cuts.count_up_to("_point"))
-    carried = _carried_into_slices(sliced, cuts, sums, previous)
-    continues = (F.col("_slice") == F.col("_into_slice")) & (F.col("_point.group") == F.col("_into_group"))
-    result = _run_windows(sliced, [*keys, "_slice"], order, sums, previous)
-    return (
-        result.join(F.broadcast(carried), continues, "left")
-        .withColumns(
-            {
-                name: (F.col(name) + or_zero(f"_carried.{name}")).cast(result.schema[name].dataType)
-                for name in sums
-            }
-            | {name: F.coalesce(name, f"_carried.{name}") for name in previous}
-        )
-        .drop("_point", "_slice", *carried.columns)
-    )
+    if not slices.cut_groups:
+        result = _run_windows(rows, slices.keys, slices.order, sums, previous)
+        return result if attributes is None else result.join(attributes, slices.keys, "left")
+
+    sliced, slice_keys = rows.withColumn(_SLICE, slices.number()), [*slices.keys, _SLICE]
+    result = _run_windows(sliced, slice_keys, slices.order, sums, previous)
+    if attributes is not None:
+        result = result.join(slices.copied_to_slices(attributes), slice_keys, "left")
+
+    carried = _carried_into_slices(sliced, slices, sums, previous)
+    totals = {name: (F.col(name) + or_zero(f"_carried_{name}")).cast(result.schema[name].dataType) for name in sums}
+    latest = {name: F.coalesce(name, f"_carried_{name}") for name in previous}
+    continued = result.join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_into"), "left")
+    return continued.withColumns(totals | latest).drop(_SLICE, *carried.columns)
 
 
 def tile(position: ColumnOrName, total: int, tiles: int) -> Column:
@@ -78,45 +136,6 @@ def tile(position: ColumnOrName, total: int, tiles: int) -> Column:
     return sum(((as_column(position) > end).cast("int") for end in ends), F.lit(1))
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """A sorted constant array of at most ``MAX_CUTS`` points. Slice n ends just before point n."""
-
-    points: Column
-    count: int
-
-    def count_up_to(self, point: str) -> Column:
-        """How many cuts are at or before a point, by binary search."""
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.count.bit_length()))))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reaches = F.get(self.points, passed + stride - 1) <= F.col(point)
-            return F.when(reaches, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-
-def _point(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    """A row's place among all rows: its group, then its place in the group."""
-    return F.struct(*named(group=F.struct(*keys) if keys else F.lit(0), place=sort_key(*order)))
-
-
-def _sample_cuts(guide: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> _Cuts | None:
-    """Cut points inside the groups that outgrow a slice; ``None`` if no group does."""
-    total = guide.count()
-    rows_per_slice = max(slice_rows(guide.sparkSession), ceil(total / MAX_CUTS))
-    if total <= rows_per_slice:
-        return None
-    step = min(_SAMPLES_PER_SLICE, rows_per_slice)
-    sample = guide.sample(step / rows_per_slice, seed=0).select(_point(keys, order).alias("point"))
-    number = F.row_number().over(Window.partitionBy("point.group").orderBy("point.place"))
-    chosen = sample.withColumn("number", number).where(F.col("number") % step == 0).limit(MAX_CUTS)
-    # The points travel as one JSON text, which the optimizer folds back into a single constant.
-    count, text = chosen.agg(F.count("*"), F.to_json(F.collect_list("point"))).first()
-    points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType))
-    return _Cuts(F.sort_array(points), count) if count else None
-
-
 def _run_windows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -127,25 +146,23 @@ def _run_windows(
     window = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in sums.items()}
-        | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
-    )
+    totals = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    latest = {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
+    return rows.withColumns(totals | latest)
 
 
 def _carried_into_slices(
-    sliced: DataFrame, cuts: _Cuts, sums: Mapping[str, Column], previous: Mapping[str, ColumnOrName]
+    sliced: DataFrame, slices: Slices, sums: Mapping[str, Column], previous: Mapping[str, ColumnOrName]
 ) -> DataFrame:
     """What each slice of a cut group takes over from its earlier slices: at most two rows per cut."""
-    group, number = F.col("_point.group"), F.col("_slice")
-    is_cut = (F.get(cuts.points, number)["group"] == group) | (F.get(cuts.points, number - 1)["group"] == group)
-    totals = {name: F.sum(value) for name, value in sums.items()} | {
-        name: F.max_by(value, F.when(F.isnotnull(value), F.col("_point.place")))
-        for name, value in previous.items()
-    }
-    slices = sliced.where(is_cut).groupBy(*named(_into_group=group, _into_slice=number)).agg(*named(**totals))
-    earlier = Window.partitionBy("_into_group").orderBy("_into_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: F.sum(name).over(earlier) for name in sums} | {
-        name: F.last(name, ignorenulls=True).over(earlier) for name in previous
-    }
-    return slices.select("_into_group", "_into_slice", F.struct(*named(**carried)).alias("_carried"))
+    place = sort_key(*slices.order)
+    totals = [F.sum(value).alias(name) for name, value in sums.items()]
+    latest = [F.max_by(value, F.when(F.isnotnull(value), place)).alias(name) for name, value in previous.items()]
+    per_slice = sliced.where(slices.in_cut_group()).groupBy(*slices.keys, _SLICE).agg(*totals, *latest)
+
+    earlier = Window.partitionBy(*slices.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return per_slice.select(
+        F.struct(*slices.keys, _SLICE).alias("_into"),
+        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums),
+        *(F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in previous),
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,13 +23,15 @@ DRIFT_COLUMNS = {
 }
 
 
-def merge_recent(table: Table, model: DataFrame, key: str, date: str, lookback_days: int = 0) -> DataFrame:
-    """Bring the recent end of a table in line with ``model``, and return the stored rows.
+def merge_recent(
+    table: Table, rows_after: Callable[[date | None], DataFrame], key: str, dated_by: str, lookback_days: int = 0
+) -> DataFrame:
+    """Bring the recent end of a table in line with its model, and return the stored rows.
 
-    The first run stores the whole model. On later runs, rows are recent if they are dated after
-    the table's latest date less ``lookback_days``. The model's recent rows replace the stored
-    recent rows, and any older stored row with the same key. All other rows stay as they were
-    written, and a table without any date takes no rows.
+    The first run stores the whole model, ``rows_after(None)``. On later runs, rows are recent if
+    they are dated after the table's latest date less ``lookback_days``, and the model is asked for
+    at least those. They replace the stored recent rows, and any older stored row with the same key.
+    All other rows stay as they were written, and a table without any date takes no rows.
 
     The table follows the model's columns. An added column is null in the rows that stay, at no
     cost; dropping or retyping one rewrites them, so that the old values are really gone. Otherwise
@@ -36,10 +41,10 @@ def merge_recent(table: Table, model: DataFrame, key: str, date: str, lookback_d
         raise ValueError(f"lookback_days must not be negative, got {lookback_days}")
     head = table.head()
     if head.number == 0:
-        return table.replace(model)
+        return table.replace(rows_after(None))
 
-    latest_date = table.scan(head.folders, head.schema).agg(F.max(date)).first()[0]
-    is_recent = F.col(date) > F.date_sub(F.lit(latest_date).cast("date"), lookback_days)
+    bound = table.read().agg(F.date_sub(F.max(dated_by), lookback_days)).first()[0] or date.max
+    model, is_recent = rows_after(bound), F.col(dated_by) > bound
     added = table.stage(model.where(is_recent))
     added_keys = table.scan(added, model.schema).select(key, F.lit(True).alias("_replaced"))
     is_outdated = holds(is_recent | F.col("_replaced"))

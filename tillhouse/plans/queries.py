@@ -13,15 +13,11 @@ from tillhouse.clock import EARLIER_RUN_TIME, REPORTING_TIME
 from tillhouse.functions.times import time_literal
 from tillhouse.models.graph import MARTS, STAGING_MODELS, Models
 from tillhouse.plans.incremental import DRIFT_COLUMNS, fact_drift
-from tillhouse.plans.replay import replay_fact, scheduled_runs
-from tillhouse.plans.snapshot import apply_extracts, history_table
+from tillhouse.plans.replay import replay_columns, replay_fact, scheduled_runs
+from tillhouse.plans.snapshot import apply_extracts
 from tillhouse.plans.warehouse import Warehouse, control_totals
 from tillhouse.sources.landing import Landing
-
-
-def _whole_fact(models: Models) -> DataFrame:
-    models.share_orders()
-    return models.fact_orders
+from tillhouse.sources.scratch import materialize
 
 
 def _rebuild(spark: SparkSession, landing_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
@@ -40,8 +36,9 @@ def dim_products(spark: SparkSession, landing_dir: str, warehouse_dir: str | Non
 
 def fact_orders(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the order fact in full: one row per current order that isn't voided."""
-    table = Warehouse(spark, warehouse_dir).table("fact_orders")
-    return table.replace(_whole_fact(Models.over(spark, landing_dir)))
+    models = Models.over(spark, landing_dir)
+    models.share_orders()
+    return Warehouse(spark, warehouse_dir).table("fact_orders").replace(models.fact_orders)
 
 
 def agg_revenue_daily(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -72,8 +69,7 @@ def fact_orders_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def fact_orders_lookback(spark: SparkSession, landing_dir: str, lookback_days: int = 30) -> DataFrame:
     """Replay the order fact when each run also redoes a trailing window, catching late changes."""
-    table = Warehouse(spark).table("fact_orders")
-    return replay_fact(table, scheduled_runs(spark, landing_dir), _whole_fact, lookback_days)
+    return replay_fact(spark, landing_dir, lookback_days)
 
 
 def fact_orders_schema_sync(
@@ -84,27 +80,25 @@ def fact_orders_schema_sync(
 ) -> DataFrame:
     """Replay a slim order fact whose model drops and adds columns between the two runs."""
 
-    def slim_fact(models: Models) -> DataFrame:
+    def slim_fact(models: Models, varying: tuple[str, ...]) -> DataFrame:
         stable = ("order_id", "customer_id", "order_date", "order_total", "net_revenue")
-        varying = dropped if models.now == EARLIER_RUN_TIME else added
         return models.live_orders.select(*stable, time_literal(models.now).alias("loaded_at"), *varying)
 
-    return replay_fact(Warehouse(spark).table("slim_orders"), scheduled_runs(spark, landing_dir), slim_fact)
+    earlier, current = scheduled_runs(spark, landing_dir)
+    return replay_columns(slim_fact(earlier, dropped), slim_fact(current, added))
 
 
 def fact_orders_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The orders in which the replayed incremental fact differs from a full rebuild."""
-
-    def compared(models: Models) -> DataFrame:
-        return models.order_history.select("order_id", *DRIFT_COLUMNS)
-
-    runs = scheduled_runs(spark, landing_dir)
-    return fact_drift(replay_fact(Warehouse(spark).table("slim_orders"), runs, compared), compared(runs[-1]))
+    compared = ("order_id", *DRIFT_COLUMNS)
+    earlier, fresh = (run.order_history.select(*compared) for run in scheduled_runs(spark, landing_dir))
+    fresh = materialize(fresh)
+    return fact_drift(replay_columns(earlier, fresh), fresh)
 
 
 def snap_customer_status(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The customer history after the earlier run and the current one have each merged their extracts."""
-    history = history_table(spark, Warehouse(spark, warehouse_dir).path("snap_customer_status"))
+    history = Warehouse(spark, warehouse_dir).customer_history()
     for run in scheduled_runs(spark, landing_dir):
         apply_extracts(history, run.landing.read("raw_customer_extracts"))
     return history.read()

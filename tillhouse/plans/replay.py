@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import EARLIER_RUN_TIME, REPORTING_TIME
 from tillhouse.models.graph import Models
 from tillhouse.plans.incremental import merge_recent
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import concurrently
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.table import Table
 
 
 def scheduled_runs(spark: SparkSession, landing_dir: str) -> tuple[Models, Models]:
@@ -19,10 +20,23 @@ def scheduled_runs(spark: SparkSession, landing_dir: str) -> tuple[Models, Model
     return Models(landing.as_of(EARLIER_RUN_TIME), EARLIER_RUN_TIME), Models(landing, REPORTING_TIME)
 
 
-def replay_fact(
-    table: Table, runs: tuple[Models, Models], fact: Callable[[Models], DataFrame], lookback_days: int = 0
-) -> DataFrame:
-    """Merge each run's ``fact`` into the table in turn, and return the stored rows."""
+def replay_fact(spark: SparkSession, landing_dir: str, lookback_days: int) -> DataFrame:
+    """The stored order fact after each run has merged its recent orders into it."""
+
+    def rank_customers(models: Models) -> DataFrame:
+        models.share_orders()
+        return models.dim_customers
+
+    runs, table = scheduled_runs(spark, landing_dir), Warehouse(spark).table("fact_orders")
+    # Only the merges depend on each other.
+    concurrently(spark, *(partial(rank_customers, models) for models in runs))
     for models in runs:
-        merge_recent(table, fact(models), "order_id", "order_date", lookback_days)
-    return table.read()
+        stored = merge_recent(table, models.fact_after, "order_id", "order_date", lookback_days)
+    return stored
+
+
+def replay_columns(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Like ``replay_fact``, for a table with just some columns of each run's order fact."""
+    table = Warehouse(earlier.sparkSession).table("slim_orders")
+    merge_recent(table, lambda _: earlier, "order_id", "order_date")
+    return merge_recent(table, lambda _: current, "order_id", "order_date")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.declared import CHECKS
 from tillhouse.quality.suite import require
-from tillhouse.sources.seeds import SEEDS, read_seed
+from tillhouse.sources.landing import Landing
+from tillhouse.sources.seeds import SEEDS
 
 
 def load_seeds(warehouse: Warehouse, csv_dir: str) -> None:
-    """Replace the stored lists with the CSV files in a folder.
+    """Replace the stored lists with ``country_codes.csv`` and ``tax_rates.csv`` in a folder.
 
     If a code repeats, or a code or rate is missing, ``QualityError`` is raised and both stored
     lists stay as they were.
     """
-    seeds = {name: read_seed(warehouse.spark, csv_dir, name) for name in SEEDS}
+    seeds = {name: Landing(warehouse.spark, csv_dir).read(name) for name in SEEDS}
     require(seeds, [check for check in CHECKS if check.model in SEEDS])
     for name, rows in seeds.items():
         warehouse.table(name).replace(rows)

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money, or_zero, sum_money
+from tillhouse.ingestion.loader import EventLoader
 from tillhouse.models.graph import MARTS, STAGING_MODELS, Models
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.incremental import merge_recent
+from tillhouse.plans.snapshot import history_table
 from tillhouse.session import concurrently
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.seeds import SEEDS
@@ -58,6 +61,14 @@ class Warehouse:
         """The table of a model. The order fact is partitioned by month."""
         return Table(self.spark, self.path(name), "order_month" if name == "fact_orders" else None)
 
+    def event_loader(self) -> EventLoader:
+        """The loader of API pages. The models read its events together with the landed ones."""
+        return EventLoader(self.spark, self.path("event_loader"))
+
+    def customer_history(self) -> KeyedTable:
+        """The versions of each customer's status, city and email."""
+        return history_table(self.spark, self.path("snap_customer_status"))
+
     def build(self, landing: Landing, now: datetime, lookback_days: int = 0, full_refresh: bool = False) -> Models:
         """Build or refresh all marts as of ``now``, publish all models as views, and return them.
 
@@ -65,7 +76,7 @@ class Warehouse:
         ``full_refresh``, and otherwise extended as ``merge_recent`` describes. Each table changes
         in one commit, so a stopped build leaves all of them readable and can simply be run again.
         """
-        models = Models(landing, now)
+        models = self._unbuilt(landing, now)
 
         def store(name: str) -> None:
             setattr(models, name, self.table(name).replace(models[name]))
@@ -78,7 +89,7 @@ class Warehouse:
             if full_refresh:
                 models.use_fact(table.replace(models.fact_orders))
             else:
-                models.use_fact(merge_recent(table, models.fact_orders, "order_id", "order_date", lookback_days))
+                models.use_fact(merge_recent(table, models.fact_after, "order_id", "order_date", lookback_days))
             log.info("Stored fact_orders")
 
         def count_campaigns() -> None:
@@ -90,13 +101,21 @@ class Warehouse:
         return models
 
     def open(self, landing: Landing, now: datetime) -> Models:
-        """The models of a built warehouse, published as views. Loaded seeds replace the landed lists."""
-        models = Models(landing, now)
+        """The models of a built warehouse. They, and any stored seeds and history, are published as views."""
+        models = self._unbuilt(landing, now)
         stored = [*MARTS, *(name for name in SEEDS if self.table(name).exists())]
         for name in stored:
             setattr(models, name, self.table(name).read())
         models.use_fact(models.fact_orders)
         publish_views(models, (*STAGING_MODELS, *stored))
+        if self.customer_history().exists():
+            self.customer_history().read().createOrReplaceTempView("snap_customer_status")
+        return models
+
+    def _unbuilt(self, landing: Landing, now: datetime) -> Models:
+        models, loader = Models(landing, now), self.event_loader()
+        if loader.events.exists():
+            models.raw_marketing_events = models.raw_marketing_events.unionByName(loader.raw_events())
         return models
 
 

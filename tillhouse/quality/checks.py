@@ -43,6 +43,9 @@ class Check(ABC):
     model: str
     column: str
 
+    def __str__(self) -> str:
+        return ".".join(filter(None, (self.name, self.model, self.column)))
+
     @abstractmethod
     def evidence(self) -> list[Evidence]:
         """What the check needs to see."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions import named
 from tillhouse.models.graph import Models
-from tillhouse.plans.replay import replay_fact, scheduled_runs
+from tillhouse.plans.replay import replay_columns, scheduled_runs
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality import audits, declared, suite
+from tillhouse.quality import audits, declared, duplicates, suite
 from tillhouse.quality.checks import Rule
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
@@ -20,7 +20,7 @@ from tillhouse.sources.scratch import materialize
 
 def _all_models(spark: SparkSession, landing_dir: str) -> Models:
     models = Models.over(spark, landing_dir)
-    models.share_orders()
+    models.share_orders(lines=False)
     return models
 
 
@@ -95,17 +95,13 @@ def dq_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dq_one_first_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The customers with several first orders, in the rebuilt fact and in the replayed incremental one."""
-
-    def checked(models: Models) -> DataFrame:
-        return models.order_history.select("order_id", "order_date", "customer_id", "is_first_order")
-
-    runs = scheduled_runs(spark, landing_dir)
-    facts = {
-        "fact_orders": checked(runs[-1]),
-        "fact_orders_incremental": replay_fact(Warehouse(spark).table("slim_orders"), runs, checked),
-    }
+    checked = ("order_id", "order_date", "customer_id", "is_first_order")
+    earlier, fresh = (run.order_history.select(*checked) for run in scheduled_runs(spark, landing_dir))
+    fresh = materialize(fresh)
+    facts = {"fact_orders": fresh, "fact_orders_incremental": replay_columns(earlier, fresh)}
     repeats = suite.failing_values(facts, [replace(declared.ONE_FIRST_ORDER, model=name) for name in facts])
-    return repeats.select("model", *named(customer_id=F.col("bad_value").cast("bigint"), first_order_count="occurrences"))
+    report = named(customer_id=F.col("bad_value").cast("bigint"), first_order_count="occurrences")
+    return repeats.select("model", *report)
 
 
 def source_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -129,3 +125,19 @@ def orders_quarantine(spark: SparkSession, landing_dir: str, warehouse_dir: str
 def order_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The orders whose header, lines and payments don't agree, with each gap."""
     return audits.unreconciled_orders(Models.over(spark, landing_dir).order_ledger)
+
+
+def duplicate_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The accounts that a shared email or phone number links, each with the oldest account of its group."""
+    return duplicates.linked_accounts(Models.over(spark, landing_dir).stg_customer)
+
+
+def duplicate_charges(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The orders that are overpaid because one amount was charged repeatedly, with what to pay back."""
+    models = Models.over(spark, landing_dir)
+    return duplicates.repeated_charges(models.order_ledger, models.stg_payments)
+
+
+def duplicate_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The reviews that were sent again under a new id, and so count twice in product ratings."""
+    return duplicates.repeated_reviews(Models.over(spark, landing_dir).stg_reviews)

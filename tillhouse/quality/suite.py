@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,16 @@ from tillhouse.sources.constants import constant_frame
 
 
 class QualityError(Exception):
-    """Rows failed checks that they had to pass."""
+    """Data failed checks that it had to pass; ``failures`` tells which, and how."""
+
+    def __init__(self, failures: Mapping[object, object]) -> None:
+        super().__init__("\n".join(f"{check}: {finding}" for check, finding in failures.items()))
+        self.failures = failures
 
 
 def run_checks(models: Frames, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of ``failures`` and its ``status``, pass or fail."""
-    totals = _findings(models, checks).groupBy("check").agg(F.sum("failures").alias("failures"))
+    totals = _failure_totals(models, checks)
     status = first_label({"fail": F.col("failures") > 0}, "pass")
     return (
         _catalogue(totals, checks)
@@ -31,12 +35,15 @@ def run_checks(models: Frames, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def count_failures(models: Frames, checks: Sequence[Check]) -> dict[Check, int]:
+    """The checks that fail, in the given order, each with its number of failures."""
+    return {checks[number]: failures for number, failures in sorted(_failure_totals(models, checks).collect())}
+
+
 def require(models: Frames, checks: Sequence[Check]) -> None:
     """Raise ``QualityError``, naming every failed check, unless all pass."""
-    failed = run_checks(models, checks).where(F.col("status") == "fail").collect()
-    if failed:
-        summaries = (f"{row.check_name} on {row.model}.{row.column_name}: {row.failures}" for row in failed)
-        raise QualityError("; ".join(sorted(summaries)))
+    if failures := count_failures(models, checks):
+        raise QualityError(failures)
 
 
 def failing_values(models: Frames, checks: Sequence[Check]) -> DataFrame:
@@ -76,6 +83,10 @@ def _catalogue(findings: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return constant_frame(findings.sparkSession, rows, schema)
 
 
+def _failure_totals(models: Frames, checks: Sequence[Check]) -> DataFrame:
+    return _findings(models, checks).groupBy("check").agg(F.sum("failures").alias("failures"))
+
+
 def _findings(models: Frames, checks: Sequence[Check]) -> DataFrame:
     """One row per ``check`` (its index) and failing ``value``, with ``occurrences`` and ``failures``."""
     entries, kinds = defaultdict(list), defaultdict(list)

@@ -10,7 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
+
+BATCH_BYTES_SETTING = "spark.tillhouse.batchBytes"
+DEFAULT_BATCH_BYTES = 256 << 30
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -33,6 +36,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of newly landed files a stream takes into one micro-batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal
+from tillhouse.session import batch_bytes
+from tillhouse.sources.files import Folder
 
 _CUSTOMER = """
     id bigint, first_name string, last_name string, email string, phone string, country_code string,
@@ -68,10 +70,28 @@ ARRIVAL_COLUMNS = {
     "raw_event_pages": "fetched_at",
 }
 
+# RFC 4180 with a header, and spaces kept as they are.
+CSV_FORMAT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# The file formats that a table may be delivered in. A malformed row or a wrong header is an error.
+READ_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"mode": "FAILFAST"},
+    # With its default null marker, the empty text, Spark would read a quoted empty field as null too.
+    "csv": {**CSV_FORMAT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": "\0"},
+}
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one ``<table>.parquet`` per raw table, each a file or a folder of files."""
+    """A folder with one ``<table>.<format>`` per raw table, each a file or a folder of files."""
 
     spark: SparkSession
     folder: str
@@ -83,14 +103,24 @@ class Landing:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a raw table."""
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        kind = self._format(table)
+        rows = self.spark.read.load(f"{self.folder}/{table}.{kind}", kind, SCHEMAS[table], **READ_OPTIONS[kind])
         return self._arrived(table, rows)
 
-    def read_stream(self, table: str, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
-        """The rows of a raw table as a stream of its files, so that a backlog is worked off in batches."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    def read_stream(self, table: str) -> DataFrame:
+        """The rows of a raw table as a stream of its files. A backlog is worked off in batches of bounded size."""
+        kind = self._format(table)
+        options = {**READ_OPTIONS[kind], "maxBytesPerTrigger": batch_bytes(self.spark)}
         # The file source takes a plain path only for a folder; a glob also matches a single file.
-        return self._arrived(table, reader.parquet(f"{self.folder}/{{{table}}}.parquet"))
+        rows = self.spark.readStream.load(f"{self.folder}/{{{table}}}.{kind}", kind, SCHEMAS[table], **options)
+        return self._arrived(table, rows)
+
+    def _format(self, table: str) -> str:
+        folder = Folder(self.spark, self.folder)
+        for kind in READ_OPTIONS:
+            if folder.exists(f"{table}.{kind}"):
+                return kind
+        raise FileNotFoundError(f"{self.folder} holds no {table} in any of the formats {', '.join(READ_OPTIONS)}")
 
     def _arrived(self, table: str, rows: DataFrame) -> DataFrame:
         if self.arrived_before is None or table not in ARRIVAL_COLUMNS:

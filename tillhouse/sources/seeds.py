@@ -1,32 +1,11 @@
-"""The hand-kept country and tax lists, which are maintained as CSV files."""
+"""The hand-kept country and tax lists."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.sources.landing import SCHEMAS
+from pyspark.sql import DataFrame
 
 SEEDS = ("country_codes", "tax_rates")
 
-# RFC 4180 with a header, and spaces kept as they are.
-CSV_FORMAT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def read_seed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<name>.csv`` with its declared types. A wrong header or a malformed row is an error.
-
-    An empty field is null, and a quoted empty field is the empty text.
-    """
-    # With its default null marker, the empty text, Spark could not tell those two apart.
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": "\0"}
-    return spark.read.schema(SCHEMAS[name]).options(**CSV_FORMAT, **strict).csv(f"{folder}/{name}.csv")
-
 
 def country_lookup(country_codes: DataFrame, tax_rates: DataFrame) -> DataFrame:
     """Each country with its tax rate, which is null where none is known."""

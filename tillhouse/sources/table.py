@@ -78,6 +78,11 @@ class Table:
             raise ValueError(f"Cannot append {rows.schema.simpleString()} to {head.schema.simpleString()}")
         self.commit(head, [*head.folders, *self.stage(rows)], rows.schema, position)
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest append to an unpartitioned table, if nothing was committed after it."""
+        head = self.head()
+        return self.scan(head.folders[-1:], head.schema)
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows that no reader sees yet, and return their data folders for ``commit``."""
         name = f"_write=w{uuid4().hex}"

@@ -30,21 +30,26 @@ class Visits(StreamJob):
     def stream(self) -> DataFrame:
         visitor = F.coalesce(F.concat(F.lit("c:"), "customer_id"), F.concat(F.lit("a:"), empty_to_null("anonymous_id")))
         events = clean_events(self.landing.read_stream("raw_marketing_events"))
-        return events.select(visitor.alias("visitor"), "event_id", "occurred_at").dropna().dropDuplicates()
+        return events.select(visitor.alias("visitor"), "event_id", "occurred_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         visits, idle = self.keyed_table("visits", "visitor", "started_at"), duration(self.idle_seconds)
+        if has_applied(visits, batch_id):
+            return
         # Events within one period of the idle length always belong to the same visit.
-        periods = batch.groupBy("visitor", period_number("occurred_at", self.idle_seconds).alias("period"))
+        period = period_number("occurred_at", self.idle_seconds).alias("period")
         extent = named(started_at=F.min("occurred_at"), ended_at=F.max("occurred_at"), events=F.count("*"))
-        with staged(self.spark, periods.agg(*extent).drop("period")) as spans:
-            if not visits.exists():
-                visits.upsert(self._merged(spans), position=batch_id)
-            elif not has_applied(visits, batch_id):
-                reach = spans.groupBy("visitor").agg(*named(since=F.min("started_at") - idle, until=F.max("ended_at") + idle))
-                in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-                nearby = lookup(visits.read(), reach, "visitor", how="left_semi", where=in_reach)
-                visits.replace_part(nearby, self._merged(spans.unionByName(nearby)), batch_id)
+        events = self.first_sightings(batch, "occurred_at", batch_id)
+        new_spans = events.groupBy("visitor", period).agg(*extent).drop("period")
+        if not visits.exists():
+            visits.upsert(self._merged(new_spans), batch_id)
+            return
+        with staged(self.spark, new_spans) as spans:
+            reach = named(since=F.min("started_at") - idle, until=F.max("ended_at") + idle)
+            in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+            reaches = spans.groupBy("visitor").agg(*reach)
+            nearby = lookup(visits.read(), reaches, "visitor", how="left_semi", where=in_reach)
+            visits.replace_part(nearby, self._merged(spans.unionByName(nearby)), batch_id)
 
     def read(self) -> DataFrame:
         return self.keyed_table("visits", "visitor", "started_at").read()
@@ -80,18 +85,23 @@ class AbandonedCheckouts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         purchases, abandoned = self.table("purchases"), self.keyed_table("abandoned", *self.keys)
+        time = F.col("occurred_at")
         with staged(self.spark, batch) as events:
             bought = events.where(F.col("event_type") == "purchase")
-            periods = bought.groupBy("session_id", period_number("occurred_at", self.grace_seconds).alias("period"))
-            purchases.append(periods.agg(*named(first_at=F.min("occurred_at"), last_at=F.max("occurred_at"))))
-            purchases.compact()
+            if not has_applied(purchases, batch_id):
+                periods = bought.groupBy("session_id", period_number(time, self.grace_seconds).alias("period"))
+                purchases.append(periods.agg(*named(first_at=F.min(time), last_at=F.max(time))), batch_id)
+                purchases.compact()
 
             started = events.where(F.col("event_type") == "checkout_started").drop("event_type").toDF(*self.keys)
-            if abandoned.exists():
-                doubtful = lookup(abandoned.read(), bought.select("session_id").distinct(), "session_id", how="left_semi")
-                abandoned.replace_part(doubtful, self._unsettled(started.unionByName(doubtful), purchases.read()))
-            else:
+            if not abandoned.exists():
                 abandoned.upsert(self._unsettled(started, purchases.read()))
+                return
+            # A listed checkout can only be settled by one of this batch's purchases.
+            first, last = events.agg(*(period_number(end(time), self.grace_seconds) for end in (F.min, F.max))).first()
+            nearby = purchases.read().where(F.col("period").between(F.lit(first), F.lit(last) + 1))
+            doubtful = lookup(abandoned.read(), bought.select("session_id").distinct(), "session_id", how="left_semi")
+            abandoned.replace_part(doubtful, self._unsettled(started.unionByName(doubtful), nearby))
 
     def read(self) -> DataFrame:
         return self.keyed_table("abandoned", *self.keys).read()

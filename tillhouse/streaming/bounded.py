@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_label, holds
@@ -41,7 +41,8 @@ class BoundedEvents(StreamJob):
     def stream(self) -> DataFrame:
         """Every row with its disposition so far, and the first copy of each timely event once more."""
         delay = F.col("_fetched_at") - F.col("occurred_at")
-        faults = {"untimed": delay.isNull(), "ahead": delay < duration(0), "late": delay >= duration(self.lateness_seconds)}
+        lateness = duration(self.lateness_seconds)
+        faults = {"untimed": delay.isNull(), "ahead": delay < duration(0), "late": delay >= lateness}
         rows = clean_events(self.landing.read_stream("raw_marketing_events")).withColumns(
             {
                 "disposition": first_label(faults, "timely"),
@@ -60,21 +61,22 @@ class BoundedEvents(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         disposition, second = F.col("disposition"), F.col("second")
-        with staged(self.spark, batch) as rows:
-            if has_applied(self._high_water, batch_id):
-                return
-            mark = F.lit(self._high_water.read().first()[0] if self._high_water.exists() else None).cast("bigint")
-            overtaken = holds(second < mark - self.lateness_seconds)
-            judged = rows.withColumn("disposition", first_label({"late": (disposition == "timely") & overtaken}, disposition))
-            for table, belongs in (
-                (self.accepted, (disposition == "accepted") & ~overtaken),
-                (self.set_aside, ~disposition.isin("accepted", "timely")),
-            ):
+        mark = F.lit(self._high_water.read().first()[0] if self._high_water.exists() else None).cast("bigint")
+        timely, overtaken = disposition == "timely", holds(second < mark - self.lateness_seconds)
+        progress = Observation()
+        judged = (
+            batch.observe(progress, F.greatest(F.max(F.when(timely, second)), mark).alias("mark"))
+            .where(F.when(timely, overtaken).when(disposition == "accepted", ~overtaken).otherwise(True))
+            .withColumn("disposition", first_label({"late": timely}, disposition))
+        )
+        with staged(self.spark, judged.drop("second")) as rows:
+            for table, is_accepted in ((self.accepted, True), (self.set_aside, False)):
                 if not has_applied(table, batch_id):
-                    table.append(judged.where(belongs).drop("second"), batch_id)
+                    table.append(rows.where((disposition == "accepted") == is_accepted), batch_id)
                     table.compact()
-            newest = rows.where(disposition == "timely").agg(F.greatest(F.max(second), mark)).first()[0]
-            self._high_water.replace(constant_frame(self.spark, [(newest,)], "second bigint"), batch_id)
+        # The mark moves last, so that a repeated batch is judged as it was the first time.
+        if not has_applied(self._high_water, batch_id):
+            self._high_water.replace(constant_frame(self.spark, [(progress.get["mark"],)], "second bigint"), batch_id)
 
     def read(self) -> DataFrame:
         """The accepted events and the rows set aside, told apart by ``disposition``."""

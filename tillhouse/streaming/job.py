@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
@@ -73,6 +74,23 @@ class StreamJob(ABC):
         """One of the job's tables that has one row per key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
+    def first_sightings(self, batch: DataFrame, time: str, batch_id: int) -> DataFrame:
+        """The distinct rows of a micro-batch that no earlier one had. The rows must hold no nulls.
+
+        Without a watermark, the state of ``dropDuplicates`` would grow on the executors for ever,
+        and all copies of a row would travel to one task. The rows seen are kept in a table instead,
+        of which only the days in the batch's ``time`` column are read.
+        """
+        seen = self.table("seen")
+        if not has_applied(seen, batch_id):
+            new = batch.distinct().withColumn("_day", day_of(time))
+            if seen.exists():
+                seen.compact()
+                days = batch.agg(F.collect_set(day_of(time))).first()[0]
+                new = new.join(seen.read().where(F.col("_day").isin(days)), batch.columns, "left_anti")
+            seen.append(new.sortWithinPartitions("_day"), batch_id)
+        return seen.last_appended().drop("_day")
+
 
 class TotalsJob(StreamJob):
     """Keeps sums per group current when the records that add to them can change or move.

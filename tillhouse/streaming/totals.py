@@ -13,7 +13,7 @@ from tillhouse.models.reports import funnel_contribution, with_funnel_rates
 from tillhouse.models.staging import clean_events, clean_orders, clean_payments, current_events
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.latest import recency_order, sort_key
-from tillhouse.streaming.job import StreamJob, TotalsJob
+from tillhouse.streaming.job import StreamJob, TotalsJob, has_applied
 
 
 class CampaignFunnel(TotalsJob):
@@ -56,7 +56,8 @@ class DailyRevenue(TotalsJob):
             gross_revenue=or_zero(F.when(counts, F.col("latest.order_total"))),
             net_revenue=or_zero(F.when(counts, money("collected"))),
         )
-        return union_all([orders, payments]).groupBy(self.key).agg(*state).select(self.key, "latest.order_date", *amounts)
+        per_order = union_all([orders, payments]).groupBy(self.key).agg(*state)
+        return per_order.select(self.key, "latest.order_date", *amounts)
 
     def finish(self, totals: DataFrame) -> DataFrame:
         return totals.withColumn("gross_revenue", F.when(F.col("priced_orders") > 0, F.col("gross_revenue")))
@@ -68,16 +69,19 @@ class DailyRevenue(TotalsJob):
 class HourlyActivity(StreamJob):
     """Keeps the number of distinct events per hour and funnel stage. No hour is ever closed."""
 
-    output_mode = "update"
     groups = ("hour_start", "event_category")
 
     def stream(self) -> DataFrame:
         events = clean_events(self.landing.read_stream("raw_marketing_events")).where(F.isnotnull("occurred_at"))
-        placed = events.withColumn("hour_start", period_start("occurred_at", 3600)).select(*self.groups, "event_id")
-        return placed.dropDuplicates().groupBy(*self.groups).agg(F.count("*").alias("events"))
+        return events.withColumn("hour_start", period_start("occurred_at", 3600)).select(*self.groups, "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.keyed_table("hours", *self.groups).upsert(batch)
+        hours = self.table("hours")
+        if has_applied(hours, batch_id):
+            return
+        new = self.first_sightings(batch, "hour_start", batch_id).withColumn("events", F.lit(1))
+        counts = union_all([new, hours.read()]) if hours.exists() else new
+        hours.replace(counts.groupBy(*self.groups).agg(F.sum("events").alias("events")), batch_id)
 
     def read(self) -> DataFrame:
-        return self.keyed_table("hours", *self.groups).read()
+        return self.table("hours").read()
