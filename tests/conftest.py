@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.messy_shop import messy_shop
+from tests.support.faults import publish_or_stop
+from tests.support.messy_shop import messy_rows
 from tests.support.tables import write_landing
 from tillhouse.session import SLICE_ROWS_SETTING, build_session
+from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING
 
 # Make a few hundred rows take the paths of a large cluster, in a session far from the defaults.
@@ -41,7 +44,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield session
     session.stop()
 
 
@@ -62,10 +66,10 @@ def large_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-@pytest.fixture(scope="session", name="messy_shop")
-def messy_shop_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+@pytest.fixture(scope="session")
+def messy_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A landing zone full of nulls, ties, repeats and hot keys."""
-    return write_landing(tmp_path_factory.mktemp("messy"), **messy_shop())
+    return write_landing(tmp_path_factory.mktemp("messy"), **messy_rows())
 
 
 @pytest.fixture(scope="session")

@@ -221,7 +221,7 @@ class _Shop(random.Random):
         return rows
 
 
-def messy_shop(seed: int = 0) -> dict[str, list[dict]]:
+def messy_rows(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every raw table, in random order."""
     shop = _Shop(seed)
     customers = [shop.customer(number) for number in range(-1, 40)]

@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a landing folder, and returns a frame."""
+"""The ready-made queries and the streaming jobs, by name."""
 
 from __future__ import annotations
 
@@ -13,11 +13,28 @@ from tillhouse.learning import queries as learning
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
+from tillhouse.streaming import behaviour, bounded, records, totals
 from tillhouse.streaming import queries as streaming
+from tillhouse.streaming.job import StreamJob
 
+# Every public function of a ``queries`` module. Each takes a session and a landing folder.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
     for module in (models, plans, ingestion, quality, analytics, streaming, learning)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+STREAMS: dict[str, type[StreamJob]] = {
+    "page_ingestion": records.PageIngestion,
+    "current_orders": records.CurrentOrders,
+    "current_events": records.CurrentEvents,
+    "payment_states": records.PaymentStates,
+    "customer_history": records.CustomerHistory,
+    "bounded_events": bounded.BoundedEvents,
+    "campaign_funnel": totals.CampaignFunnel,
+    "daily_revenue": totals.DailyRevenue,
+    "hourly_activity": totals.HourlyActivity,
+    "visits": behaviour.Visits,
+    "abandoned_checkouts": behaviour.AbandonedCheckouts,
+}
