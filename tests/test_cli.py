@@ -9,6 +9,7 @@ from tests.support.compare import assert_same, stated
 from tests.support.faults import stopped_at_commit
 from tillhouse.cli import main
 from tillhouse.clock import REPORTING_TIME
+from tillhouse.models.graph import MARTS
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import CSV_FORMAT, Landing
 from tillhouse.sources.seeds import SEEDS
@@ -38,16 +39,32 @@ def run(spark, messy_shop, warehouse, tmp_path_factory):
     with stopped_at_commit(warehouse.path("fact_orders"), after=True):
         command("build", *NOW)
     assert not warehouse.table("agg_revenue_daily").exists()
-    assert command("build", *NOW) == 0
+    assert command("build", "--schema", "marts", *NOW) == 0
     return command
 
 
 @pytest.mark.usefixtures("run")
-@pytest.mark.parametrize("mart", ["dim_customers", "dim_products", "fact_orders", "agg_revenue_daily", "agg_customer_ltv"])
+@pytest.mark.parametrize("mart", [mart for mart in MARTS if mart != "agg_funnel_conversion"])
 def test_a_restarted_build_stores_the_right_rows(warehouse, messy_shop, mart):
+    """The funnel is left out, as here it also counts the loaded events, which its SQL does not read."""
     assert_same(warehouse.table(mart).read(), stated(mart, messy_shop))
 
 
+@pytest.mark.usefixtures("run")
+def test_another_session_finds_the_registered_marts(spark, messy_shop):
+    assert_same(spark.newSession().table("marts.fact_orders"), stated("fact_orders", messy_shop))
+
+
+def test_one_mart_is_rebuilt_from_the_others_and_its_old_files_are_listed(run, warehouse, messy_shop, capsys):
+    fact, report = warehouse.table("fact_orders").head(), warehouse.table("agg_cohort_retention").head()
+    assert run("build", "--marts", "agg_cohort_retention") == 0
+    assert warehouse.table("fact_orders").head() == fact
+    assert_same(warehouse.table("agg_cohort_retention").read(), stated("agg_cohort_retention", messy_shop))
+    assert main(["retired", "--warehouse", warehouse.folder]) == 0
+    listed = capsys.readouterr().out
+    assert report.folders[0] in listed and fact.folders[0].split("/")[0] not in listed
+
+
 def test_sql_sees_staging_marts_seeds_history_and_loaded_events(run, messy_shop, tmp_path):
     statement = """
         SELECT

@@ -18,6 +18,11 @@ def shop(request):
     return request.getfixturevalue(request.param)
 
 
+def filled(model: str, folder: str, *columns: str) -> list[dict]:
+    """The rows of a model that are neither null nor empty in the given columns."""
+    return [row for row in stated(model, folder).to_pylist() if all(row[name] not in (None, "") for name in columns)]
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -38,7 +43,7 @@ def assert_percentile(ordered: list, value, percent: float, slack: float) -> Non
 
 
 def test_campaign_reach_is_within_five_percent(spark, shop):
-    events = [row for row in stated("stg_marketing_events", shop).to_pylist() if row["campaign_id"] and row["occurred_at"]]
+    events = filled("stg_marketing_events", shop, "campaign_id", "occurred_at")
     periods = grouped(events, lambda row: (row["campaign_id"], f"{row['occurred_at']:%Y-%m}"))
     periods |= grouped(events, lambda row: (row["campaign_id"], "all"))
     result = values(queries.approx_campaign_reach(spark, shop))
@@ -48,7 +53,7 @@ def test_campaign_reach_is_within_five_percent(spark, shop):
 
 
 def test_active_customers_are_within_five_percent(spark, shop):
-    sessions = [row for row in stated("stg_sessions", shop).to_pylist() if row["session_started_at"]]
+    sessions = filled("stg_sessions", shop, "session_started_at")
     days = grouped(sessions, lambda row: row["session_started_at"].date())
     result = values(queries.approx_active_customers(spark, shop))
     assert [row[:2] for row in result] == sorted((day, len(rows)) for day, rows in days.items())
@@ -70,7 +75,7 @@ def test_value_segments_are_cut_within_one_percent_of_the_quartiles(spark, shop)
 
 def test_session_percentiles_are_within_half_a_percent(spark, shop):
     seconds = "session_duration_seconds"
-    sessions = [row for row in stated("stg_sessions", shop).to_pylist() if row[seconds] is not None and row[seconds] >= 0]
+    sessions = [row for row in filled("stg_sessions", shop, seconds) if row[seconds] >= 0]
     groups = grouped(sessions, lambda row: (row["channel"], row["device_type"]))
     result = values(queries.approx_session_durations(spark, shop))
     assert {row[:2]: row[2] for row in result} == {key: len(rows) for key, rows in groups.items()}
@@ -105,8 +110,7 @@ def test_most_wanted_products_stand_out_from_more_products_than_the_sketch_holds
 
 
 def test_removal_effects_equal_solving_the_chain_without_each_channel(spark, shop):
-    needed = ("anonymous_id", "session_started_at", "channel")
-    sessions = [row for row in stated("stg_sessions", shop).to_pylist() if all(row[name] for name in needed)]
+    sessions = filled("stg_sessions", shop, "anonymous_id", "session_started_at", "channel")
     sessions.sort(key=lambda row: (row["anonymous_id"], row["session_started_at"], row["session_id"]))
     state = {channel: number for number, channel in enumerate(sorted({row["channel"] for row in sessions}))}
     start, won, lost = range(len(state), len(state) + 3)

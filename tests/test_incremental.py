@@ -12,6 +12,7 @@ from tillhouse.plans.incremental import merge_recent
 from tillhouse.plans.snapshot import apply_extracts, history_table, take_snapshot
 from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.metastore import register
 from tillhouse.sources.table import Table
 
 JAN, FEB, MAR, APR = (date(2024, month, 10) for month in (1, 2, 3, 4))
@@ -27,8 +28,8 @@ def merge(spark, table):
     """Merge a model of ``(id, day)`` rows, all with the given further columns, and return the stored rows."""
 
     def run(*rows: tuple, lookback_days: int = 0, **columns):
-        constants = {name: F.lit(value) for name, value in columns.items()}
-        model = constant_frame(spark, rows, "id int, day date").withColumns({"month": F.trunc("day", "month")} | constants)
+        added = {"month": F.trunc("day", "month")} | {name: F.lit(value) for name, value in columns.items()}
+        model = constant_frame(spark, rows, "id int, day date").withColumns(added)
         return values(merge_recent(table, lambda _: model, "id", "day", lookback_days).drop("month"))
 
     return run
@@ -67,6 +68,21 @@ def test_the_table_follows_the_models_columns_and_dropped_values_stay_gone(merge
     assert merge((3, MAR), coupon="back") == [(1, JAN, None), (2, FEB, None), (3, MAR, "back")]
 
 
+def test_a_registered_view_shows_the_table_through_all_its_changes(spark, merge, table):
+    def assert_registered() -> None:
+        register(table, "shop", "orders")
+        assert_same(spark.newSession().table("shop.orders"), table.read())
+
+    merge((1, JAN), (2, None))
+    assert_registered()
+    merge(speed="in no file yet")
+    assert_registered()
+    merge((1, FEB), speed="in some files")
+    assert_registered()
+    table.replace(table.read().limit(0))
+    assert_registered()
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_repeated(merge, table, tmp_path):
     stored = merge((1, JAN), (2, FEB))
     with stopped_at_commit(tmp_path):

@@ -79,7 +79,8 @@ def test_a_window_includes_both_its_ends(load, loader):
 
 def test_properties_are_kept_whole_and_a_value_of_the_wrong_type_costs_only_itself(spark):
     properties = {"product_id": "seven", "revenue_cents": 250, "tags": [{"é": None}]}
-    pages = raw_frame(spark, "raw_event_pages", page(1, 1, event("a", properties=properties), event("b", properties=None)))
+    events = event("a", properties=properties), event("b", properties=None)
+    pages = raw_frame(spark, "raw_event_pages", page(1, 1, *events))
     full, bare = page_events(parse_pages(pages)).orderBy("event_index").collect()
     assert (json.loads(full.properties), full.product_id, full.revenue_cents) == (properties, None, 250)
     assert (bare.properties, bare._source_cursor) == ("{}", "0")

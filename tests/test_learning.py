@@ -66,8 +66,10 @@ def test_spend_is_predicted_in_rank_and_in_total(spark, large_shop):
 
 @pytest.mark.parametrize("query", [queries.churn_prediction, queries.customer_value_prediction])
 def test_orders_after_the_cut_change_no_prediction(spark, messy_shop, tmp_path, query):
-    earlier = {row["order_id"] for row in stated("orders_current", messy_shop).to_pylist() if (row["order_date"] or CUT) < CUT}
-    without_future = write_landing(tmp_path, raw_orders=[row for row in messy_rows()["raw_orders"] if row["id"] in earlier])
+    current = stated("orders_current", messy_shop).to_pylist()
+    earlier = {row["order_id"] for row in current if (row["order_date"] or CUT) < CUT}
+    orders = [row for row in messy_rows()["raw_orders"] if row["id"] in earlier]
+    without_future = write_landing(tmp_path, raw_orders=orders)
     seeing, blind = (query(spark, folder).toArrow().sort_by("customer_id") for folder in (messy_shop, without_future))
     prediction = seeing.column_names[-1]
     assert_reports_buyers(seeing, prediction, messy_shop)
@@ -101,7 +103,8 @@ def test_sentiment_is_predicted_for_all_three_classes(spark, large_shop):
 def test_sentiment_follows_the_whole_text_in_any_case(spark, tmp_path):
     # The reviews are made up for the test.
     taught = [("lovely", 5, "2024-01-01"), ("awful", 1, "2024-01-01"), ("passable", 3, "2024-01-01")]
-    asked = [("LOVELY", 1, "2024-10-01"), (". " * 20_000 + "awful", 9, "2024-01-01"), ("Passable", 5, None), (" ", 5, None)]
+    late_verdict = ". " * 20_000 + "awful"
+    asked = [("LOVELY", 1, "2024-10-01"), (late_verdict, 9, "2024-01-01"), ("Passable", 5, None), (" ", 5, None)]
     reviews = [
         {"id": number, "review_text": text, "rating": rating, "submitted_at": day}
         for number, (text, rating, day) in enumerate([*asked, *taught])

@@ -62,8 +62,8 @@ def shop(spark, tmp_path_factory) -> Models:
         ],
     )
     models = Models.over(spark, folder, NOW)
-    models.order_ledger = materialize(models.order_ledger)
-    models.use_fact(materialize(models.fact_orders))
+    for name in ("order_ledger", "fact_orders"):
+        models[name] = materialize(models[name])
     return models
 
 
@@ -133,11 +133,13 @@ def test_cohorts_have_no_row_for_an_empty_month(shop):
 
 
 def test_revenue_shares_are_taken_of_positive_values_only(shop):
-    assert values(shop.agg_customer_ltv, "customer_tier", "pct_of_total_revenue") == [("bronze", 100), ("no_purchase", -20)]
+    shares = values(shop.agg_customer_ltv, "customer_tier", "pct_of_total_revenue")
+    assert shares == [("bronze", 100), ("no_purchase", -20)]
 
 
 def test_a_channel_repeats_per_campaign_month_and_counts_an_order_per_session(shop):
-    funnel = values(shop.agg_funnel_conversion, "channel", "total_revenue", "unique_customers", "total_marketing_events")
+    measures = ("total_revenue", "unique_customers", "total_marketing_events")
+    funnel = values(shop.agg_funnel_conversion, "channel", *measures)
     assert funnel == [("direct", 0, 0, 0), ("email", 200, 1, 1), ("email", 200, 1, 1)]
 
 
@@ -168,7 +170,8 @@ def test_customer_tiers_and_churn_include_their_bounds(spark, tmp_path):
 def test_product_tiers_include_their_bounds_and_unrated_sellers_raise_the_alert(spark):
     prices, sales, ratings = [None, 2_000, 5_000, 10_000], [(1, 10_000), (2, 50_000), (3, 100_000)], [(3, 4), (3, 5)]
     catalogue = ({"id": number, "price_cents": price} for number, price in enumerate(prices))
-    lines = ({"id": n, "product_id": n, "quantity": 1, "unit_price_cents": cents, "discount_cents": 0} for n, cents in sales)
+    one_unit = {"quantity": 1, "discount_cents": 0}
+    lines = (one_unit | {"id": number, "product_id": number, "unit_price_cents": cents} for number, cents in sales)
     reviews = ({"id": stars, "product_id": number, "rating": stars} for number, stars in ratings)
     dimension = products.product_dimension(
         staging.clean_products(raw_frame(spark, "raw_products", *catalogue)),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import session_with
 from tests.support.compare import assert_same
 from tests.support.tables import values
+from tillhouse.functions.times import time_literal
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import as_of_join, lookup
 from tillhouse.operators.latest import latest_rows
@@ -28,7 +29,8 @@ def pick():
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_equal_a_plain_window(stressed, pick, keys):
-    rows = [(pick(["hot", "hot", None, f"k{n % 40}"]), pick([None, 1, 2, 3]), n, pick([None, -2, 5])) for n in range(400)]
+    days, amounts = [None, 1, 2, 3], [None, -2, 5]
+    rows = [(pick(["hot", "hot", None, f"k{n % 40}"]), pick(days), n, pick(amounts)) for n in range(400)]
     frame = constant_frame(stressed, rows, "key string, day int, id int, amount int")
     slices = Slices(frame, keys, ["day", "id"])
     assert len(slices.cut_groups) > 10
@@ -51,7 +53,7 @@ def test_running_values_stay_exact_under_a_misleading_guide(stressed):
 def test_a_hot_group_is_spread_evenly_even_if_all_its_times_tie(spark):
     session = session_with(spark, {SLICE_ROWS_SETTING: "100"})
     key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
-    frame = session.range(60_000).select(key, F.lit("2024-01-01 00:00:00.000007").cast("timestamp_ntz").alias("t"), "id")
+    frame = session.range(60_000).select(key, time_literal(datetime(2024, 1, 1, microsecond=7)).alias("t"), "id")
     sizes = frame.groupBy("key", Slices(frame, ["key"], ["t", "id"]).number()).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 12
 
@@ -96,8 +98,8 @@ def test_as_of_join_equals_a_search_through_all_facts(stressed, pick):
     facts = [(pick(keys), pick([None, *times[3:]]), number) for number in range(100)]
 
     def latest(key, time):
-        earlier = [fact[1:] for fact in facts if None not in (key, time, fact[1]) and fact[0] == key and fact[1] <= time]
-        return max(earlier, default=(None, None))
+        own = [(since, fact) for owner, since, fact in facts if owner == key and None not in (key, time, since)]
+        return max((fact for fact in own if fact[0] <= time), default=(None, None))
 
     joined = as_of_join(
         constant_frame(stressed, rows, "id int, key int, time timestamp_ntz"),

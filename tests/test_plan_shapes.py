@@ -41,8 +41,9 @@ def test_copies_are_reduced_before_they_are_shuffled(spark, messy_shop, plan):
 
 
 def test_an_order_is_shuffled_once_by_its_id_and_once_by_its_customer(unbroadcast, messy_shop, plan):
-    by_table = {"orders": ["id", "customer_id"], "lines": ["id", "order_id"], "payments": ["order_id"], "customers": ["customer_id"]}
-    assert shuffles(plan(Models.over(unbroadcast, messy_shop).customer_orders)) == sorted(sum(by_table.values(), []))
+    orders, lines, payments, customers = ["id", "customer_id"], ["id", "order_id"], ["order_id"], ["customer_id"]
+    text = plan(Models.over(unbroadcast, messy_shop).customer_orders)
+    assert shuffles(text) == sorted(orders + lines + payments + customers)
 
 
 def test_large_customers_are_spread_over_tasks_in_both_window_and_join(stressed, messy_shop, plan):

@@ -59,7 +59,9 @@ def test_the_declared_checks_are_all_there_and_distinct():
 
 def test_the_lifespan_rule_would_catch_a_broken_dimension(spark):
     days = date(2024, 1, 2), date(2024, 1, 1)
-    schema = "customer_id int, full_name string, first_order_date date, most_recent_order_date date, customer_lifespan_days int"
+    schema = """
+        customer_id int, full_name string, first_order_date date, most_recent_order_date date,
+        customer_lifespan_days int"""
     broken = constant_frame(spark, [(1, "A", *days, -1), (2, "B", None, None, 0)], schema)
     assert values(declared.CUSTOMER_LIFESPAN.violations({"dim_customers": broken})) == [(1, "A", *days, -1)]
 
@@ -67,7 +69,12 @@ def test_the_lifespan_rule_would_catch_a_broken_dimension(spark):
 def test_split_and_refunded_payments_are_not_duplicate_charges(spark, tmp_path):
     paid = {1: [500, 500], 2: [1000, 1000, 1000], 3: [1000, 1000, -1000]}
     payments = [
-        {"id": 10 * order + n, "order_id": order, "amount_cents": abs(cents), "status": "success" if cents > 0 else "refunded"}
+        {
+            "id": 10 * order + n,
+            "order_id": order,
+            "amount_cents": abs(cents),
+            "status": "success" if cents > 0 else "refunded",
+        }
         for order, amounts in paid.items()
         for n, cents in enumerate(amounts)
     ]

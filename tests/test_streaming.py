@@ -122,7 +122,8 @@ def test_bounded_deduplication_sets_aside_what_it_cannot_check(feed, tmp_path):
         event("wrong clock", 9000, _fetched_at=at(0)),
         event("no time", 0, occurred_at="n/a"),
     ]
-    first = [("a", "accepted"), ("b", "accepted"), ("fetched late", "late"), ("no time", "untimed"), ("wrong clock", "ahead")]
+    set_aside = [("fetched late", "late"), ("no time", "untimed"), ("wrong clock", "ahead")]
+    first = [("a", "accepted"), ("b", "accepted"), *set_aside]
     assert run(event("a", 0), event("a", 0), event("b", 600), *faulty) == first
 
     with stopped_at_commit(tmp_path / "job" / "set_aside"):

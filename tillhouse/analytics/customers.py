@@ -54,8 +54,8 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
     months = active.withColumn("gap", months_between(F.lag(month).over(in_order), month)).groupBy(month).agg(*counts)
     months = materialize(months)
     before = months.select(*named(order_month=F.add_months(month, 1), active_before="active_customers"))
-    both = months.join(before, "order_month", "full").fillna(0)
-    return both.select(*months.columns, (F.col("active_before") - F.col("retained_customers")).alias("lapsed_customers"))
+    lapsed = (F.col("active_before") - F.col("retained_customers")).alias("lapsed_customers")
+    return months.join(before, "order_month", "full").fillna(0).select(*months.columns, lapsed)
 
 
 def value_ranking(customers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import or_zero, sum_money
-from tillhouse.functions.text import blank_to_null, empty_to_null, parse_json_object
+from tillhouse.functions.text import blank_to_null, parse_json_object
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.scratch import materialize
@@ -23,7 +23,8 @@ FUNNEL_STEPS = {
 
 def events_by_device_and_country(events: DataFrame) -> DataFrame:
     """Events and revenue per month, by the device and country that only their JSON properties hold."""
-    groups = named(device=F.lower(blank_to_null("origin.device")), country_code=F.upper(blank_to_null("origin.country")))
+    device, country = blank_to_null("origin.device"), blank_to_null("origin.country")
+    groups = named(device=F.lower(device), country_code=F.upper(country))
     measures = named(
         events=F.count("*"),
         known_events=F.count("customer_id"),
@@ -61,8 +62,8 @@ def households(*activity: DataFrame) -> DataFrame:
     Every browser is first attached to the least customer seen on it. That leaves a far smaller graph,
     of only the customers who share a browser.
     """
-    sightings = union_all(rows.select(empty_to_null("anonymous_id").alias("anonymous_id"), "customer_id") for rows in activity)
-    links = materialize(sightings.where(F.isnotnull("anonymous_id")).distinct())
+    sightings = union_all(rows.select("anonymous_id", "customer_id") for rows in activity)
+    links = materialize(sightings.where(F.col("anonymous_id") != "").distinct())
     browsers = links.groupBy("anonymous_id").agg(F.min("customer_id").alias("owner"))
     shared = lookup(links.where(F.isnotnull("customer_id")), browsers, "anonymous_id")
     edges = materialize(shared.groupBy(*named(a="customer_id", b="owner")).count())

@@ -98,7 +98,7 @@ def account_status_transitions(spark: SparkSession, landing_dir: str) -> DataFra
 
 def event_properties_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly events and revenue by device and country."""
-    return marketing.events_by_device_and_country(Models.over(spark, landing_dir).stg_marketing_events)
+    return marketing.events_by_device_and_country(Models.over(spark, landing_dir).event_contents)
 
 
 def session_event_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def identity_stitching(spark: SparkSession, landing_dir: str) -> DataFrame:
 def campaign_last_touch(spark: SparkSession, landing_dir: str, window: timedelta = timedelta(days=7)) -> DataFrame:
     """Each completed order with the last campaign that its customer met shortly before."""
     models = Models.over(spark, landing_dir)
-    return attribution.last_touch(models.order_ledger, models.stg_marketing_events, window)
+    return attribution.last_touch(models.order_ledger, models.event_contents, window)
 
 
 def channel_removal_attribution(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def channel_removal_attribution(spark: SparkSession, landing_dir: str) -> DataFr
 
 def approx_campaign_reach(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store monthly reach sketches, and return each campaign's reach per month and over "all" months."""
-    monthly = estimates.monthly_reach_sketches(Models.over(spark, landing_dir).stg_marketing_events)
+    monthly = estimates.monthly_reach_sketches(Models.over(spark, landing_dir).event_contents)
     stored = Warehouse(spark, warehouse_dir).table("campaign_reach_sketches").replace(monthly)
     by_month = estimates.reach_by_period(stored, F.date_format("month", "yyyy-MM"))
     return by_month.unionByName(estimates.reach_by_period(stored, F.lit("all")))
@@ -148,4 +148,4 @@ def approx_session_durations(spark: SparkSession, landing_dir: str) -> DataFrame
 
 def approx_top_event_products(spark: SparkSession, landing_dir: str, share: float = 0.01) -> DataFrame:
     """Each month's most wanted products in the event feed, without counting every product."""
-    return estimates.most_wanted_products(Models.over(spark, landing_dir).stg_marketing_events, share)
+    return estimates.most_wanted_products(Models.over(spark, landing_dir).event_contents, share)

@@ -10,12 +10,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import QUERIES, STREAMS
+from tillhouse.models.graph import MARTS
 from tillhouse.plans.seeding import load_seeds
 from tillhouse.plans.snapshot import apply_extracts, take_snapshot
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import audits, declared, suite
 from tillhouse.session import build_session
 from tillhouse.sources.landing import CSV_FORMAT, READ_OPTIONS, Landing
+from tillhouse.sources.table import tables_under
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +45,11 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build or refresh the dimensions, the order fact and the reports."""
-    landing = Landing(spark, args.landing)
-    Warehouse(spark, args.warehouse).build(landing, args.now, args.lookback_days, args.full_refresh)
+    landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
+    fact_options = {"lookback_days": args.lookback_days, "full_refresh": args.full_refresh}
+    warehouse.build(landing, args.now, marts=args.marts, **fact_options)
+    if args.schema:
+        warehouse.register(args.schema)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +92,13 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def retired(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that no table uses any more, for a retention job to expire."""
+    for table in tables_under(spark, args.warehouse):
+        for folder in table.retired_folders():
+            print(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
@@ -140,6 +152,8 @@ def _parser() -> ArgumentParser:
     options = command(build, landing, warehouse, clock)
     options.add_argument("--lookback-days", type=int, default=0, help="also redo this many stored days of the fact")
     options.add_argument("--full-refresh", action="store_true", help="rebuild the fact instead of extending it")
+    options.add_argument("--marts", nargs="+", choices=MARTS, default=MARTS, metavar="MART", help="build only these")
+    options.add_argument("--schema", help="also register the tables as views in this schema of the metastore")
     options = command(check, landing, warehouse, clock)
     checked = sorted({check.model for check in declared.CHECKS})
     options.add_argument("--models", nargs="+", choices=checked, metavar="MODEL", help="check only these models")
@@ -152,4 +166,5 @@ def _parser() -> ArgumentParser:
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="a name that the list command shows")
     options = command(sql, landing, warehouse, clock, output)
     options.add_argument("statement")
+    command(retired, warehouse)
     return parser

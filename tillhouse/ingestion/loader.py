@@ -59,7 +59,9 @@ class EventLoader:
         """
         load_number = self.pages.head().number + 1
         if load_number > 1:
-            unseen = pages.select("page_id").join(self.pages.read(), "page_id", "left_anti")
+            lowest = pages.agg(F.min("page_id")).first()[0]
+            logged = self.pages.read().where(F.col("page_id") >= lowest)
+            unseen = pages.select("page_id").join(logged, "page_id", "left_anti")
             first_unseen = unseen.agg(F.min("page_id")).first()[0]
             if first_unseen is None:
                 return

@@ -53,7 +53,7 @@ def buyer_outlooks(orders: DataFrame, cut: date, horizon_days: int) -> DataFrame
 
 def predict_churn(outlooks: DataFrame) -> DataFrame:
     """Each buyer's probability of not ordering within the horizon, beside what really happened."""
-    labelled = outlooks.withColumn("label", F.col("actual_orders") == 0)
+    labelled = outlooks.withColumns({"label": F.col("actual_orders") == 0, "count": F.lit(1)})
     scored = with_probability(labelled.where("vantage > 0"), labelled.where("vantage = 0"), "churn_probability")
     return scored.select(
         "customer_id", "prior_orders", "days_since_last_order", F.col("label").alias("churned"), "churn_probability"

@@ -7,16 +7,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
+
 
 def with_probability(training: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """Learn the boolean ``label`` from ``features`` by logistic regression, and score ``rows``.
 
-    The penalty is that of a standard normal prior, so it fades as the training data grows. If the
-    training rows don't show both outcomes, every row gets their smoothed base rate.
+    Each training row stands for ``count`` examples. The penalty is that of a standard normal prior,
+    so it fades as they grow in number. If they don't show both outcomes, every row gets their
+    smoothed base rate.
     """
-    total, positives = training.agg(F.count("*"), F.count_if("label")).first()
+    examples = F.col("count")
+    total, positives = training.agg(or_zero(F.sum(examples)), or_zero(F.sum(F.when(F.col("label"), examples)))).first()
     if positives in (0, total):
         return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
-    regression = LogisticRegression(regParam=1 / total, standardization=False, maxIter=40, tol=1e-4)
-    model = regression.fit(training.select("features", F.col("label").cast("double")))
+    regression = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False, maxIter=40, tol=1e-4)
+    model = regression.fit(training.select("features", examples, F.col("label").cast("double")))
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

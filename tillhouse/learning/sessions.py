@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.learning.fitting import with_probability
+from tillhouse.sources.scratch import materialize
 
 # What is known about a session when it starts, besides its time and whether the visitor is signed in.
 START_COLUMNS = ("channel", "utm_source", "utm_medium", "utm_campaign", "landing_page", "device_type", "country_code")
@@ -19,6 +20,7 @@ def predict_conversion(sessions: DataFrame, cut: date) -> DataFrame:
     """Learn from the sessions that start before ``cut``, and score those that start on or after it.
 
     Features are hashed, so the model's size is fixed and unseen or null values need no special care.
+    Sessions that look alike are counted first, which leaves the fit's many passes far fewer rows.
     """
     start = F.col("session_started_at")
     derived = {
@@ -27,7 +29,8 @@ def predict_conversion(sessions: DataFrame, cut: date) -> DataFrame:
         "on_weekend": F.weekday(day_of(start)) >= 5,
     }
     hasher = FeatureHasher(inputCols=[*START_COLUMNS, *derived], outputCol="features", numFeatures=1 << 14)
-    hashed = hasher.transform(sessions.withColumns(derived))
-    training = hashed.where(day_of(start) < cut).withColumnRenamed("did_convert", "label")
-    scored = with_probability(training, hashed.where(day_of(start) >= cut), "conversion_probability")
+    described = sessions.withColumns(derived)
+    alike = described.where(day_of(start) < cut).groupBy(*hasher.getInputCols(), F.col("did_convert").alias("label"))
+    training, later = materialize(alike.count()), described.where(day_of(start) >= cut)
+    scored = with_probability(hasher.transform(training), hasher.transform(later), "conversion_probability")
     return scored.select("session_id", "channel", "did_convert", "conversion_probability")

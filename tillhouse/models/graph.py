@@ -26,23 +26,18 @@ STAGING_MODELS = (
     "stg_marketing_events",
 )
 
-MARTS = (
-    "dim_customers",
-    "dim_products",
-    "fact_orders",
-    "agg_revenue_daily",
-    "agg_cohort_retention",
-    "agg_customer_ltv",
-    "agg_funnel_conversion",
-)
+REPORTS = ("agg_revenue_daily", "agg_cohort_retention", "agg_customer_ltv", "agg_funnel_conversion")
+MARTS = ("dim_customers", "dim_products", "fact_orders", *REPORTS)
 
 
 class Models:
     """Every model over one landing zone at one run time, each defined when it is first used.
 
-    Assigning a frame to a model, such as its stored table, makes the models after it read that.
     The order fact's rows exist at three earlier stages, ``live_orders``, ``order_history`` and
     ``customer_orders``; reading the earliest one that has the needed columns saves the later work.
+
+    ``models[name] = rows`` puts a frame, such as a stored table, in a model's place, and the models
+    defined afterwards read that. A stored order fact also takes the place of its earlier stages.
     """
 
     def __init__(self, landing: Landing, now: datetime) -> None:
@@ -57,6 +52,11 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        setattr(self, name, rows)
+        if name == "fact_orders":
+            self.live_orders = self.order_history = self.customer_orders = rows
+
     def share_orders(self, lines: bool = True) -> None:
         """Compute the live orders once, for jobs that build several models from them.
 
@@ -72,10 +72,6 @@ class Models:
         """The order fact's rows that are dated later than ``bound``, or all without one."""
         return orders.order_fact(self.live_orders, self.history_slices, self.dim_customers, self.now, bound)
 
-    def use_fact(self, fact: DataFrame) -> None:
-        """Make everything that reads the order fact, at whichever stage, read ``fact``."""
-        self.live_orders = self.order_history = self.customer_orders = self.fact_orders = fact
-
     @cached_property
     def country_codes(self) -> DataFrame:
         return self.landing.read("country_codes")
@@ -128,6 +124,10 @@ class Models:
     def order_states(self) -> DataFrame:
         return staging.current_order_states(self.landing.read("raw_orders"))
 
+    @cached_property
+    def event_contents(self) -> DataFrame:
+        return staging.current_event_contents(self.raw_marketing_events)
+
     @cached_property
     def event_steps(self) -> DataFrame:
         return staging.current_event_steps(self.raw_marketing_events)
@@ -185,7 +185,7 @@ class Models:
 
     @cached_property
     def campaign_funnel(self) -> DataFrame:
-        return reports.campaign_funnel(self.stg_marketing_events)
+        return reports.campaign_funnel(self.event_contents)
 
     @cached_property
     def agg_revenue_daily(self) -> DataFrame:

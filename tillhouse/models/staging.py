@@ -206,6 +206,11 @@ def current_events(raw: DataFrame) -> DataFrame:
     return clean_events(latest_rows(raw, "event_id", "_fetched_at"))
 
 
+def current_event_contents(raw: DataFrame) -> DataFrame:
+    """``current_events`` without the loader's batch, so that lineage is neither read nor shuffled."""
+    return clean_events(latest_rows(raw, "event_id", "_fetched_at", through="revenue_cents")).drop("_batch_id")
+
+
 def current_event_steps(raw: DataFrame) -> DataFrame:
     """Each event's type, session and time, which are found without reading properties or URLs."""
     steps = clean_events(latest_rows(raw, "event_id", "_fetched_at", through="occurred_at"))

@@ -65,11 +65,14 @@ class Slices:
         """A row's slice: 0 in a whole group, else the number of cuts up to the row, by binary search."""
         strides = F.lit([1 << bit for bit in reversed(range(len(self.cut_groups).bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self._cuts, passed + stride - 1) <= self._point()
-            return F.when(reached, passed + stride).otherwise(passed)
+        def search(point: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(self._cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
 
-        return F.when(self.in_cut_group(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Going through a lambda builds the row's point once instead of at every stride.
+        return F.when(self.in_cut_group(), F.transform(F.array(self._point()), search)[0]).otherwise(0)
 
     def copied_to_slices(self, table: DataFrame) -> DataFrame:
         """A table with one row per group, with that row repeated for each slice of the group."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money, or_zero, sum_money
 from tillhouse.ingestion.loader import EventLoader
-from tillhouse.models.graph import MARTS, STAGING_MODELS, Models
+from tillhouse.models.graph import MARTS, REPORTS, STAGING_MODELS, Models
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.incremental import merge_recent
 from tillhouse.plans.snapshot import history_table
 from tillhouse.session import concurrently
+from tillhouse.sources import metastore
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -69,53 +70,77 @@ class Warehouse:
         """The versions of each customer's status, city and email."""
         return history_table(self.spark, self.path("snap_customer_status"))
 
-    def build(self, landing: Landing, now: datetime, lookback_days: int = 0, full_refresh: bool = False) -> Models:
-        """Build or refresh all marts as of ``now``, publish all models as views, and return them.
+    def build(
+        self,
+        landing: Landing,
+        now: datetime,
+        *,
+        lookback_days: int = 0,
+        full_refresh: bool = False,
+        marts: Collection[str] = MARTS,
+    ) -> Models:
+        """Build or refresh ``marts`` as of ``now``, publish the models as views, and return them.
 
         Dimensions and reports are replaced. The order fact is created on the first run or on
-        ``full_refresh``, and otherwise extended as ``merge_recent`` describes. Each table changes
-        in one commit, so a stopped build leaves all of them readable and can simply be run again.
+        ``full_refresh``, and otherwise extended as ``merge_recent`` describes. Marts that are left
+        out are read as they are stored. Each table changes in one commit, so a stopped build leaves
+        all of them readable and can simply be run again.
         """
-        models = self._unbuilt(landing, now)
+        if unknown := set(marts) - set(MARTS):
+            raise ValueError(f"There are no marts named {sorted(unknown)}")
+        kept = [name for name in MARTS if name not in marts and self.table(name).exists()]
+        models = self._models(landing, now, stored=kept)
 
         def store(name: str) -> None:
-            setattr(models, name, self.table(name).replace(models[name]))
+            if name not in marts:
+                return
+            if name == "fact_orders" and not full_refresh:
+                rows = merge_recent(self.table(name), models.fact_after, "order_id", "order_date", lookback_days)
+            else:
+                rows = self.table(name).replace(models[name])
+            models[name] = rows
             log.info("Stored %s", name)
 
         def store_order_marts() -> None:
-            models.share_orders()
+            if "dim_customers" in marts and "fact_orders" in marts:
+                models.share_orders()
             store("dim_customers")
-            table = self.table("fact_orders")
-            if full_refresh:
-                models.use_fact(table.replace(models.fact_orders))
-            else:
-                models.use_fact(merge_recent(table, models.fact_after, "order_id", "order_date", lookback_days))
-            log.info("Stored fact_orders")
+            store("fact_orders")
 
         def count_campaigns() -> None:
-            models.campaign_funnel = materialize(models.campaign_funnel.drop("unique_customers"))
+            if "agg_funnel_conversion" in marts:
+                models["campaign_funnel"] = materialize(models.campaign_funnel.drop("unique_customers"))
 
         concurrently(self.spark, store_order_marts, partial(store, "dim_products"), count_campaigns)
-        concurrently(self.spark, *(partial(store, name) for name in MARTS if name.startswith("agg_")))
-        publish_views(models, (*STAGING_MODELS, *MARTS))
+        concurrently(self.spark, *(partial(store, name) for name in REPORTS))
+        publish_views(models, (*STAGING_MODELS, *marts, *kept))
         return models
 
     def open(self, landing: Landing, now: datetime) -> Models:
         """The models of a built warehouse. They, and any stored seeds and history, are published as views."""
-        models = self._unbuilt(landing, now)
-        stored = [*MARTS, *(name for name in SEEDS if self.table(name).exists())]
-        for name in stored:
-            setattr(models, name, self.table(name).read())
-        models.use_fact(models.fact_orders)
+        stored = self._stored()
+        if missing := [name for name in MARTS if name not in stored]:
+            raise FileNotFoundError(f"{', '.join(missing)} have not been built in {self.folder}")
+        models = self._models(landing, now, stored)
         publish_views(models, (*STAGING_MODELS, *stored))
         if self.customer_history().exists():
             self.customer_history().read().createOrReplaceTempView("snap_customer_status")
         return models
 
-    def _unbuilt(self, landing: Landing, now: datetime) -> Models:
+    def register(self, schema: str) -> None:
+        """Make the marts and seeds, as they are stored now, permanent views in a schema of the metastore."""
+        for name in self._stored():
+            metastore.register(self.table(name), schema, name)
+
+    def _stored(self) -> list[str]:
+        return [name for name in (*MARTS, *SEEDS) if self.table(name).exists()]
+
+    def _models(self, landing: Landing, now: datetime, stored: Iterable[str]) -> Models:
         models, loader = Models(landing, now), self.event_loader()
         if loader.events.exists():
-            models.raw_marketing_events = models.raw_marketing_events.unionByName(loader.raw_events())
+            models["raw_marketing_events"] = models.raw_marketing_events.unionByName(loader.raw_events())
+        for name in stored:
+            models[name] = self.table(name).read()
         return models
 
 

@@ -55,4 +55,4 @@ def repeated_reviews(reviews: DataFrame) -> DataFrame:
     originals = signed.groupBy("content").agg(*named(original_review_id=F.min("review_id"), copies=F.count("*")))
     repeats = lookup(signed, originals.where(F.col("copies") > 1), "content", how="inner")
     later = repeats.where(F.col("review_id") > F.col("original_review_id"))
-    return later.select("review_id", "original_review_id", "content.customer_id", "content.product_id", "content.rating")
+    return later.select("review_id", "original_review_id", "content.*").drop("order_id", "text")

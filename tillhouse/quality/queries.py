@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,24 @@ from tillhouse.models.graph import Models
 from tillhouse.plans.replay import replay_columns, scheduled_runs
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import audits, declared, duplicates, suite
-from tillhouse.quality.checks import Rule
+from tillhouse.quality.checks import Frames, Rule
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
 
 
 def _all_models(spark: SparkSession, landing_dir: str) -> Models:
+    """The models, arranged so that orders and events are de-duplicated once for all checks."""
     models = Models.over(spark, landing_dir)
     models.share_orders(lines=False)
+    models["event_contents"] = models.stg_marketing_events
     return models
 
 
+def _unranked(models: Models) -> Frames:
+    """For checks on keys alone, which the fact and the customer dimension have before any ranking."""
+    return ChainMap({"fact_orders": models.live_orders, "dim_customers": models.customer_profiles}, models)
+
+
 def _offending_orders(rule: Rule, spark: SparkSession, landing_dir: str) -> DataFrame:
     """These rules judge each order by itself, so the fact's rows need no history or customer data."""
     return rule.violations({"fact_orders": Models.over(spark, landing_dir).live_orders})
@@ -41,7 +49,7 @@ def dq_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dq_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The values that repeat in a column that must be unique."""
-    return suite.failing_values(_all_models(spark, landing_dir), declared.UNIQUE)
+    return suite.failing_values(_unranked(_all_models(spark, landing_dir)), declared.UNIQUE)
 
 
 def dq_accepted_values(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def dq_accepted_values(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dq_relationships(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The rows whose foreign key has no parent."""
-    return suite.orphans(_all_models(spark, landing_dir), declared.RELATIONSHIPS)
+    return suite.orphans(_unranked(Models.over(spark, landing_dir)), declared.RELATIONSHIPS)
 
 
 def dq_customer_lifespan(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -36,10 +36,6 @@ class KeyedTable:
         """Whether anything was ever committed."""
         return self._table.exists()
 
-    def retired_folders(self) -> list[str]:
-        """The paths of writes that are no longer in use, for a retention policy to expire."""
-        return self._table.retired_folders()
-
     def read(self) -> DataFrame:
         """The current row of each key. Only keys that changed since the last full merge are ranked."""
         head = self.head()

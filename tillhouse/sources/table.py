@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -43,7 +43,7 @@ class Table:
         self.spark = spark
         self.partition_by = partition_by
         self._root = Folder(spark, path)
-        self._data = f"{self._root.path}/data"
+        self.data_path = f"{self._root.path}/data"
 
     def head(self) -> Commit:
         """The latest commit."""
@@ -87,11 +87,11 @@ class Table:
         """Write rows that no reader sees yet, and return their data folders for ``commit``."""
         name = f"_write=w{uuid4().hex}"
         if self.partition_by is None:
-            rows.write.parquet(f"{self._data}/{name}")
+            rows.write.parquet(f"{self.data_path}/{name}")
             return [name]
         # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
         rows.hint("rebalance", self.partition_by).write.parquet(
-            f"{self._data}/{name}", partitionBy=self.partition_by
+            f"{self.data_path}/{name}", partitionBy=self.partition_by
         )
         return [f"{name}/{partition}" for partition in self._root.subfolders(f"data/{name}")]
 
@@ -100,8 +100,8 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).select(schema.names)
 
     def folders_holding(self, state: Commit, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The data folders of a commit that hold any of the rows which ``pick`` selects."""
@@ -144,7 +144,7 @@ class Table:
         """The paths of writes that the latest commit doesn't use, for a retention policy to expire."""
         used = {folder.partition("/")[0] for folder in self.head().folders}
         written = self._root.subfolders("data") if self._root.exists("data") else []
-        return [f"{self._data}/{name}" for name in written if name not in used]
+        return [f"{self.data_path}/{name}" for name in written if name not in used]
 
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so a search finds the last without listing them all."""
@@ -158,6 +158,17 @@ class Table:
         return bisect_left(range(missing), True, lo=missing // 2 + 1, key=is_missing) - 1
 
 
+def tables_under(spark: SparkSession, path: str) -> Iterator[Table]:
+    """Every table in or below a folder."""
+    table = Table(spark, path)
+    if table.exists():
+        yield table
+        return
+    for name in Folder(spark, path).subfolders("."):
+        if name != "checkpoint":
+            yield from tables_under(spark, f"{path}/{name}")
+
+
 def column_types(schema: StructType) -> dict[str, str]:
     """Each column's type, without regard to order or nullability."""
     return {column.name: column.dataType.simpleString() for column in schema}
