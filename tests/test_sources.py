@@ -109,6 +109,7 @@ def test_upserts_and_deletes_leave_one_row_per_key(spark, rows, tmp_path, max_fo
     table.upsert(rows((None, "new"), (1, None)))
     table.replace_part(rows((2, "old"), (3, "old")), rows((3, "old"), (4, "new")))
     assert values(table.read()) == [(None, "new"), (1, None), (3, "old"), (4, "new")]
+    assert values(table.matching(rows((1, ""), (2, ""), (3, "")), "key")) == [(1, None), (3, "old")]
     table.upsert(rows((2, "back")))
     assert values(table.read().where("key = 2")) == [(2, "back")]
 

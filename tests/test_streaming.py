@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, in random order, and stopped at the worst moments."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -138,6 +139,23 @@ def test_bounded_deduplication_forgets_old_ids(spark, feed, tmp_path):
     assert spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint")).count() == 10
 
 
+def test_a_running_stream_picks_up_new_files_however_old_they_look(spark, tmp_path):
+    land(tmp_path, "raw_marketing_events", [event("a", 0)])
+    land(tmp_path / "archive", "raw_marketing_events", [event("b", 59), event("c", 60)])
+    (archived,) = tmp_path.glob("archive/*/*.parquet")
+    os.utime(archived, (0, 0))
+
+    job = HourlyActivity(Landing(spark, str(tmp_path)))
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        archived.rename(tmp_path / "raw_marketing_events.parquet" / "restored.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.catch_up()) == [(at(0), "awareness", 2), (at(60), "awareness", 1)]
+
+
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, tmp_path):
     land(tmp_path, "raw_marketing_events", [event("a", 0)])
     job = HourlyActivity(Landing(spark, str(tmp_path)))

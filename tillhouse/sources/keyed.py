@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import semi_join
 from tillhouse.operators.latest import top_rows
 from tillhouse.sources.table import Commit, Table
 
@@ -49,6 +50,12 @@ class KeyedTable:
         rows = base.join(changed_keys, same_key, "left_anti").unionByName(self._winners(contested, True))
         return rows.drop(PRECEDENCE, _DELETED)
 
+    def matching(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows whose ``key``, one of the table's keys, occurs in ``wanted``. No others are shuffled."""
+        if key not in self.keys:
+            raise ValueError(f"{key} is not among the keys {self.keys}")
+        return self._winners(semi_join(self._table.read(), wanted, key), True).drop(PRECEDENCE, _DELETED)
+
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
         """Insert or replace ``rows``, which must have each key at most once."""
         self._append(rows.withColumn(_DELETED, F.lit(False)), position)

@@ -110,7 +110,8 @@ class Landing:
     def read_stream(self, table: str) -> DataFrame:
         """The rows of a raw table as a stream of its files. A backlog is worked off in batches of bounded size."""
         kind = self._format(table)
-        options = {**READ_OPTIONS[kind], "maxBytesPerTrigger": batch_bytes(self.spark)}
+        # By default Spark would skip a file that lands late with a week-old modification time.
+        options = {**READ_OPTIONS[kind], "maxBytesPerTrigger": batch_bytes(self.spark), "maxFileAge": "36500d"}
         # The file source takes a plain path only for a folder; a glob also matches a single file.
         rows = self.spark.readStream.load(f"{self.folder}/{{{table}}}.{kind}", kind, SCHEMAS[table], **options)
         return self._arrived(table, rows)

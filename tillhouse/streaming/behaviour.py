@@ -14,7 +14,7 @@ from tillhouse.functions import named
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import duration, period_number
 from tillhouse.models.staging import clean_events
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.sources.scratch import staged
 from tillhouse.streaming.job import StreamJob, has_applied
 
@@ -48,7 +48,7 @@ class Visits(StreamJob):
             reach = named(since=F.min("started_at") - idle, until=F.max("ended_at") + idle)
             in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
             reaches = spans.groupBy("visitor").agg(*reach)
-            nearby = lookup(visits.read(), reaches, "visitor", how="left_semi", where=in_reach)
+            nearby = lookup(visits.matching(spans, "visitor"), reaches, "visitor", how="left_semi", where=in_reach)
             visits.replace_part(nearby, self._merged(spans.unionByName(nearby)), batch_id)
 
     def read(self) -> DataFrame:
@@ -99,8 +99,9 @@ class AbandonedCheckouts(StreamJob):
                 return
             # A listed checkout can only be settled by one of this batch's purchases.
             first, last = events.agg(*(period_number(end(time), self.grace_seconds) for end in (F.min, F.max))).first()
-            nearby = purchases.read().where(F.col("period").between(F.lit(first), F.lit(last) + 1))
-            doubtful = lookup(abandoned.read(), bought.select("session_id").distinct(), "session_id", how="left_semi")
+            in_time = purchases.read().where(F.col("period").between(F.lit(first), F.lit(last) + 1))
+            nearby = semi_join(in_time, events, "session_id")
+            doubtful = abandoned.matching(bought, "session_id")
             abandoned.replace_part(doubtful, self._unsettled(started.unionByName(doubtful), nearby))
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import day_of
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import semi_join, union_all
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import scratch_folder, staged
@@ -87,7 +87,8 @@ class StreamJob(ABC):
             if seen.exists():
                 seen.compact()
                 days = batch.agg(F.collect_set(day_of(time))).first()[0]
-                new = new.join(seen.read().where(F.col("_day").isin(days)), batch.columns, "left_anti")
+                repeats = semi_join(seen.read().where(F.col("_day").isin(days)), batch, *batch.columns)
+                new = new.join(repeats, batch.columns, "left_anti")
             seen.append(new.sortWithinPartitions("_day"), batch_id)
         return seen.last_appended().drop("_day")
 
@@ -112,7 +113,7 @@ class TotalsJob(StreamJob):
             if not has_applied(totals, batch_id):
                 terms = [changed]
                 if counted.exists():
-                    earlier = counted.read().join(changed, self.key, "left_semi")
+                    earlier = counted.matching(changed, self.key)
                     terms += [totals.read(), earlier.withColumns({field.name: -F.col(field.name) for field in amounts})]
                 sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts)
                 summed = union_all(terms).groupBy(*self.groups).agg(*sums)

@@ -108,8 +108,8 @@ class CustomerHistory(StreamJob):
             history.upsert(customer_versions(observed.read()))
             return
         with staged(self.spark, batch.select(batch["id"].alias("customer_id")).distinct()) as touched:
-            derived = customer_versions(observed.read().join(touched, "customer_id", "left_semi"))
-            history.replace_part(history.read().join(touched, "customer_id", "left_semi"), derived)
+            derived = customer_versions(observed.matching(touched, "customer_id"))
+            history.replace_part(history.matching(touched, "customer_id"), derived)
 
     def read(self) -> DataFrame:
         return history_table(self.spark, f"{self.folder}/history").read()
