@@ -1,5 +1,8 @@
 """Every ready-made query against its plain SQL, on ordinary, messy and empty data."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.conftest import STRESS_SETTINGS, session_with
@@ -50,3 +53,8 @@ def test_matches_sql_on_empty_tables(name, empty_results, empty_shop):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_returns_nothing_for_empty_tables(name, empty_results):
     assert empty_results[name].result().num_rows == 0
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(QUERIES)
