@@ -80,10 +80,17 @@ def test_sql_sees_staging_marts_seeds_history_and_loaded_events(run, messy_shop,
 
 def test_check_fails_on_faults_and_stores_the_offending_rows(run, warehouse, messy_shop):
     assert run("check", "--models", "tax_rates", "agg_customer_ltv") == 0
-    assert run("check", "--models", "stg_reviews", "--store-failures") == 1
+    assert run("check", "--models", "stg_products", "--warn", "dq_unique.*", "dq_not_null.stg_products.*") == 0
+    assert run("check", "--models", "stg_reviews", "--warn", "dq_not_null.*", "--store-failures") == 1
     assert_same(warehouse.table("failures/dq_ratings.stg_reviews").read(), stated("dq_ratings", messy_shop))
 
 
+@pytest.mark.usefixtures("run")
+def test_a_new_feed_is_told_to_fetch_from_the_beginning(warehouse, capsys):
+    assert main(["windows", "new-feed", "--warehouse", warehouse.folder, *NOW]) == 0
+    assert capsys.readouterr().out == "new-feed 2023-01-01T00:00:00Z 2025-01-01T12:00:00Z\n"
+
+
 def test_a_stream_keeps_its_table_in_the_warehouse(spark, run, warehouse, messy_shop):
     assert run("stream", "current_orders") == 0
     job = CurrentOrders(Landing(spark, messy_shop), warehouse.path("streams/current_orders"))

@@ -50,7 +50,7 @@ def test_only_the_word_true_is_a_true_flag(check):
 def test_json_must_be_exactly_one_object(check):
     # The broken documents are made up for the test.
     broken = ['{"k": "v"', '{"k": "v"} x', '{"k": "v"},{"k": "w"}', '[{"k": "v"}]', "{'k': 'v'}", "null", "", None]
-    cases = {' {"k": "v"} ': ("v",), '{"K": "v"}': (None,)} | dict.fromkeys(broken)
+    cases = {' {"k": "v"} ': ("v",), '{"K": "v"}': (None,), '{"k": "v"}]}': None} | dict.fromkeys(broken)
     check(lambda column: text.parse_json_object(column, "k string"), "string", cases)
 
 
@@ -95,6 +95,13 @@ def test_cents_become_exact_dollars(check):
     check(lambda column: numbers.cents_to_dollars(column, 0), "bigint", {150: 2, -150: -2, 149: 1})
 
 
+def test_money_is_summed_to_the_cent(stressed):
+    amounts = [(Decimal("999999999999999.99"),), (Decimal("-0.29"),), (Decimal("0.57"),), (None,)]
+    frame = constant_frame(stressed, amounts, "amount decimal(18,2)")
+    total, mean = frame.agg(numbers.sum_money("amount"), numbers.mean_money("amount")).first()
+    assert (total, mean) == (Decimal("1000000000000000.27"), Decimal("333333333333333.42"))
+
+
 def test_ratios_are_rounded_once_and_away_from_zero(check):
     cases = {(1, 8): Decimal("0.13"), (-1, 8): Decimal("-0.13"), (49_999_999, 10**10): 0, (1, 0): None}
     check(numbers.ratio, "bigint bigint", cases)

@@ -57,6 +57,13 @@ def test_a_failed_run_keeps_its_events_but_leaves_the_watermark(load, loader):
     assert values(loader.rejected_pages(), "page_id", "problem") == [(3, "malformed")]
 
 
+def test_the_next_window_starts_at_the_last_success(load, loader):
+    beginning, now = datetime(2023, 1, 1), start_of(3)
+    assert values(loader.next_windows(["web"], now.replace(microsecond=9))) == [("web", beginning, now)]
+    load(page(1, 1), page(2, 2, body=None))
+    assert values(loader.next_windows(["app", "web"], now)) == [("app", beginning, now), ("web", start_of(1), now)]
+
+
 def test_a_run_succeeds_when_its_closing_page_lands(load):
     assert load(page(2, 1, event("a"), has_more=True)) == []
     assert load(page(1, 1, has_more=True, request_cursor="100")) == [(start_of(1), "100", 1, None)]

@@ -18,7 +18,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import as_of_join, lookup, semi_join
 from tillhouse.operators.latest import latest_rows
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.operators.running import Slices, running, tile
+from tillhouse.operators.running import MAX_CUTS, SLICE, Slices, running, tile
 from tillhouse.session import SLICE_ROWS_SETTING
 from tillhouse.sources.constants import constant_frame
 
@@ -55,10 +55,22 @@ def test_a_hot_group_is_spread_evenly_even_if_all_its_times_tie(spark):
     session = session_with(spark, {SLICE_ROWS_SETTING: "100"})
     key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
     frame = session.range(60_000).select(key, time_literal(datetime(2024, 1, 1, microsecond=7)).alias("t"), "id")
-    sizes = frame.groupBy("key", Slices(frame, ["key"], ["t", "id"]).number()).count()
+    sizes = Slices(frame, ["key"], ["t", "id"]).assigned_to(frame).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 12
 
 
+def test_running_values_stay_exact_with_the_most_cuts_allowed(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "4000"})
+    frame = session.range(4 * MAX_CUTS, numPartitions=2).select((F.col("id") % 2).alias("key"), "id")
+    slices = Slices(frame, ["key"], ["id"])
+    assert MAX_CUTS - 2 <= len(slices.cut_groups) <= MAX_CUTS
+
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    parities = session.range(2).select(F.col("id").alias("key"), F.col("id").alias("parity"))
+    numbered = running(frame, slices, sums={"number": F.lit(1)}, attributes=parities)
+    assert_same(numbered.selectExpr("key", "2 * (number - 1) + parity AS id"), frame)
+
+
 @pytest.mark.parametrize("total", [1, 3, 4, 6, 7, 101])
 def test_tiles_equal_ntile(spark, total):
     both = spark.range(1, total + 1).select(tile("id", total, 4), F.ntile(4).over(Window.orderBy("id")))

@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,13 @@ def seed(spark: SparkSession, args: Namespace) -> None:
     load_seeds(Warehouse(spark, args.warehouse), args.files)
 
 
+def windows(spark: SparkSession, args: Namespace) -> None:
+    """Print, for each feed, the time window that its next fetch must ask the API for."""
+    loader = Warehouse(spark, args.warehouse).event_loader()
+    for feed, since, until in sorted(loader.next_windows(args.feeds, args.now).collect()):
+        print(f"{feed} {since.isoformat()}Z {until.isoformat()}Z")
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load newly landed API pages and move the feeds' watermarks."""
     loader = Warehouse(spark, args.warehouse).event_loader()
@@ -62,6 +70,8 @@ def check(spark: SparkSession, args: Namespace) -> None:
     if args.store_failures:
         for failed in failures:
             warehouse.table(f"failures/{failed}").replace(failed.violations(models))
+    for failed in [failed for failed in failures if any(fnmatchcase(str(failed), name) for name in args.warn)]:
+        log.warning("%s: %d", failed, failures.pop(failed))
     if failures:
         raise suite.QualityError(failures)
 
@@ -145,6 +155,8 @@ def _parser() -> ArgumentParser:
 
     options = command(seed, warehouse)
     options.add_argument("--files", required=True, help="the folder with the two CSV files")
+    options = command(windows, warehouse, clock)
+    options.add_argument("feeds", nargs="+", metavar="FEED", help="the source_name of a feed")
     options = command(ingest, landing, warehouse)
     options.add_argument("--late-events", action="store_true", help="also rebuild the side table of late events")
     options = command(snapshot, landing, warehouse, clock)
@@ -157,6 +169,7 @@ def _parser() -> ArgumentParser:
     options = command(check, landing, warehouse, clock)
     checked = sorted({check.model for check in declared.CHECKS})
     options.add_argument("--models", nargs="+", choices=checked, metavar="MODEL", help="check only these models")
+    options.add_argument("--warn", nargs="+", default=(), metavar="CHECK", help='only warn of these, like "*.stg_*"')
     options.add_argument("--store-failures", action="store_true", help="store the rows that break each check")
     command(freshness, landing, clock)
     options = command(stream, landing, warehouse)

@@ -31,8 +31,11 @@ def cents_to_dollars(cents: ColumnOrName, places: int = 2) -> Column:
 
 
 def sum_money(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum in the money type; null if there is no amount."""
-    return money(F.sum(amount))
+    """Aggregate: the sum of amounts with at most two places; null if there is none.
+
+    They are summed as whole cents. A decimal sum would outgrow 64 bits, which is slower to add and shuffle.
+    """
+    return cents_to_dollars(F.sum((as_column(amount) * 100).cast("bigint")))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
@@ -54,3 +57,8 @@ def percentage(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Colu
 def mean(value: ColumnOrName, places: int = 2) -> Column:
     """Aggregate: the exactly rounded mean of the non-null values; null if there are none."""
     return ratio(F.sum(value), F.count(value), places)
+
+
+def mean_money(amount: ColumnOrName, places: int = 2) -> Column:
+    """Aggregate: ``mean`` for amounts, by way of ``sum_money``."""
+    return ratio(sum_money(amount), F.count(amount), places)

@@ -53,14 +53,15 @@ def parse_json_object(text: ColumnOrName, fields: str) -> Column:
     """The text as a struct of ``fields``; null unless it is exactly one JSON object that fits them.
 
     On its own, ``from_json`` returns whatever it could read and ignores anything after the object.
-    Parsing the text as the only item of an array exposes both.
+    Parsing the text as the only item of an array, with a mark behind that, exposes both.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit("]}"))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, unreadable string", options)
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, complete boolean, unreadable string", options)
 
     def only_item(result: Column) -> Column:
-        return F.when(result["unreadable"].isNull() & (F.size(result["items"]) == 1), F.get(result["items"], 0))
+        is_sound = result["complete"] & result["unreadable"].isNull() & (F.size(result["items"]) == 1)
+        return F.when(is_sound, F.get(result["items"], 0))
 
     # Going through a lambda lets the result be used three times while the text is parsed once.
     return F.transform(F.array(parsed), only_item)[0]

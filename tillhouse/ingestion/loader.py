@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.ingestion import runs
 from tillhouse.ingestion.pages import page_events, page_log, parse_pages
-from tillhouse.ingestion.runs import advanced_watermarks, events_outside_window, run_log, summarize_runs
 from tillhouse.models.staging import current_events
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import cached, scratch_folder
 from tillhouse.sources.table import Table
@@ -44,11 +47,16 @@ class EventLoader:
             unpaged = {"page_id": F.lit(None).cast("bigint"), "event_index": F.lit(None).cast("int")}
             self.events.append(raw_events.withColumns(unpaged))
 
+    def next_windows(self, feeds: Iterable[str], now: datetime) -> DataFrame:
+        """What to fetch next for each feed: from its last successful run, or from the beginning, until ``now``."""
+        names = constant_frame(self.events.spark, [(feed,) for feed in feeds], "source_name string")
+        return runs.next_windows(names, self._stored_watermarks(), now)
+
     def load(self, pages: DataFrame) -> None:
         """Append new pages, and only then move the watermarks of the feeds whose runs succeeded."""
-        stored = self.watermarks.read() if self.watermarks.exists() else None
+        stored = self._stored_watermarks()
         self.append(pages)
-        self.watermarks.upsert(advanced_watermarks(summarize_runs(self.pages.read()), stored))
+        self.watermarks.upsert(runs.advanced_watermarks(runs.summarize_runs(self.pages.read()), stored))
 
     def append(self, pages: DataFrame) -> None:
         """Append the events of the pages whose ``page_id`` is new, and log those pages.
@@ -82,9 +90,9 @@ class EventLoader:
     def set_aside_late_events(self) -> DataFrame:
         """Store and return the events outside their run's window, which no later run would ask for."""
         pages = self.pages.read()
-        runs = run_log(summarize_runs(pages)).select("source_name", "batch_id", "since_at", "until_at")
-        windows = lookup(pages.select("page_id", "source_name", "batch_id"), runs, "source_name", "batch_id")
-        return self.late_events.replace(events_outside_window(self.events.read(), windows))
+        asked = runs.run_log(runs.summarize_runs(pages)).select("source_name", "batch_id", "since_at", "until_at")
+        windows = lookup(pages.select("page_id", "source_name", "batch_id"), asked, "source_name", "batch_id")
+        return self.late_events.replace(runs.events_outside_window(self.events.read(), windows))
 
     def raw_events(self) -> DataFrame:
         """The stored events in the layout of ``raw_marketing_events``."""
@@ -102,3 +110,6 @@ class EventLoader:
         """The pages that loaded nothing, with the reason."""
         rejected = self.pages.read().where(F.isnotnull("problem"))
         return rejected.select("page_id", "source_name", "batch_id", "fetched_at", "problem")
+
+    def _stored_watermarks(self) -> DataFrame | None:
+        return self.watermarks.read() if self.watermarks.exists() else None

@@ -74,6 +74,15 @@ def advanced_watermarks(runs: DataFrame, stored: DataFrame | None) -> DataFrame:
     return successes.groupBy("source_name").agg(*marks)
 
 
+def next_windows(feeds: DataFrame, watermarks: DataFrame | None, now: datetime) -> DataFrame:
+    """For each ``source_name`` in ``feeds``, the window that a run starting ``now`` has to ask for."""
+    since = time_literal(FEED_START)
+    if watermarks is not None:
+        feeds, since = lookup(feeds, watermarks, "source_name"), F.coalesce("last_fetched_at", since)
+    window = named(since_at=period_start(since, 1), until_at=period_start(time_literal(now), 1))
+    return feeds.select("source_name", *window)
+
+
 def events_outside_window(events: DataFrame, windows: DataFrame) -> DataFrame:
     """The events whose time is ``late``, ``ahead`` or ``unreadable`` for the window of their page.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, named
 from tillhouse.functions.labels import first_label, holds, translate
-from tillhouse.functions.numbers import mean, or_zero, percentage, sum_money
+from tillhouse.functions.numbers import mean, mean_money, or_zero, percentage, sum_money
 from tillhouse.operators.running import Slices, running, tile
 from tillhouse.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def buyer_totals(orders: DataFrame) -> DataFrame:
         completed_orders=F.count_if("is_completed_order"),
         returned_orders=returned,
         lifetime_value=sum_money("net_revenue"),
-        avg_order_value=mean("net_revenue", 6),
+        avg_order_value=mean_money("net_revenue", 6),
         highest_order_value=F.max("net_revenue"),
         first_order_date=first,
         most_recent_order_date=last,

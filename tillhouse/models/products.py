@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.labels import first_label
-from tillhouse.functions.numbers import mean, money, or_zero, percentage, sum_money
+from tillhouse.functions.numbers import mean, mean_money, money, or_zero, percentage, sum_money
 
 # The list price in dollars from which each price tier starts. Less or unknown is "budget".
 PRICE_TIERS = {"premium": 100, "mid_range": 50, "value": 20}
@@ -42,7 +42,7 @@ def product_dimension(products: DataFrame, items: DataFrame, reviews: DataFrame)
         "times_ordered": F.count_distinct("order_id"),
         "total_units_sold": F.sum("quantity"),
         "total_revenue": sum_money("line_total"),
-        "avg_selling_price": mean("unit_price", 6),
+        "avg_selling_price": mean_money("unit_price", 6),
         "total_discounts_given": sum_money("item_discount"),
         "pct_orders_discounted": percentage(F.count_if(F.col("item_discount") > 0), rows),
     }

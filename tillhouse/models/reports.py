@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.labels import holds
-from tillhouse.functions.numbers import mean, money, or_zero, percentage, ratio, sum_money
+from tillhouse.functions.numbers import mean, mean_money, money, or_zero, percentage, ratio, sum_money
 from tillhouse.functions.times import months_between
 
 # The payment methods that the daily report counts separately.
@@ -43,7 +43,7 @@ def revenue_daily(fact: DataFrame) -> DataFrame:
         total_discounts=sum_money("discount_amount"),
         total_tax=sum_money("tax_amount"),
         total_refunds=sum_money("total_amount_refunded"),
-        avg_order_value=mean("order_total"),
+        avg_order_value=mean_money("order_total"),
         avg_items_per_order=mean("total_units"),
         new_customer_revenue=or_zero(sum_money(F.when(first, revenue))),
         repeat_customer_revenue=or_zero(sum_money(F.when(~first, revenue))),
@@ -78,7 +78,7 @@ def cohort_activity(fact: DataFrame) -> DataFrame:
     months = (
         fact.where(F.col("is_completed_order") & F.isnotnull("customer_id"))
         .groupBy("customer_id", F.col("order_month").alias("activity_month"))
-        .agg(F.sum("net_revenue").alias("net_revenue"))
+        .agg(sum_money("net_revenue").alias("net_revenue"))
         .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_id")))
     )
     activity = (
@@ -119,7 +119,7 @@ def customer_ltv(customer_dimension: DataFrame) -> DataFrame:
         churning_customers=F.count_if("is_churning"),
         active_customers=F.count_if("is_active"),
         total_ltv=sum_money(value),
-        avg_ltv=mean(value),
+        avg_ltv=mean_money(value),
         min_ltv=F.min(value),
         max_ltv=F.max(value),
         avg_order_value=mean("avg_order_value"),
@@ -128,7 +128,7 @@ def customer_ltv(customer_dimension: DataFrame) -> DataFrame:
         avg_coupon_usage=mean("coupon_usage_pct"),
         avg_days_since_last_order=mean("days_since_last_order", 0).cast("bigint"),
         churn_rate_pct=percentage(F.count_if("is_churning"), F.count("*"), 1),
-        positive_ltv=F.sum(F.when(value > 0, value)),
+        positive_ltv=sum_money(F.when(value > 0, value)),
     )
     groups = customer_dimension.groupBy("customer_segment", "customer_tier", "country_code").agg(*measures)
     share = percentage("total_ltv", F.sum("positive_ltv").over(Window.partitionBy()))
@@ -164,7 +164,7 @@ def channel_funnel(sessions: DataFrame, fact: DataFrame) -> DataFrame:
         conversion_rate_pct=percentage(converted, total, 1),
         avg_session_duration_secs=ratio(F.sum("seconds"), F.sum("timed"), 0).cast("bigint"),
         total_revenue=revenue,
-        avg_order_value=ratio(F.sum(F.col("order_total") * F.col("converted")), priced),
+        avg_order_value=ratio(sum_money(F.col("order_total") * F.col("converted")), priced),
         revenue_per_session=ratio(revenue, total),
         unique_customers=F.count_distinct("customer_id"),
         new_customers_acquired=acquired,

@@ -11,16 +11,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.functions import ColumnOrName, as_column, named
+from tillhouse.functions.labels import holds
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.latest import sort_key
 from tillhouse.session import slice_rows
 from tillhouse.sources.constants import constant_frame
 
+SLICE = "_slice"
+
 # Bounds what is collected and broadcast. Beyond it, slices grow instead of multiplying.
 MAX_CUTS = 8191
 
@@ -28,7 +31,6 @@ MAX_CUTS = 8191
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_SLICE = "_slice"
 
 
 class Slices:
@@ -48,54 +50,54 @@ class Slices:
     def __init__(self, guide: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
         self.keys, self.order = list(keys), list(order)
         self.guide_rows = guide.count()
-        self.cut_groups: list[int] = []
         self._group = F.xxhash64(F.lit(0), *keys)
 
         spark = guide.sparkSession
         most_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
         rows_per_slice = max(slice_rows(spark), ceil(self.guide_rows / most_slices))
-        if self.guide_rows > rows_per_slice:
-            self.cut_groups, self._cuts = self._sample_cuts(guide, rows_per_slice)
+        cuts = self._sample_cuts(guide, rows_per_slice) if self.guide_rows > rows_per_slice else []
+        self.cut_groups = [cut.group for cut in cuts]
+        self._cut_points = [cut.json for cut in cuts]
 
     def in_cut_group(self) -> Column:
         """Whether a row's group has more than one slice."""
         return self._group.isin(sorted(set(self.cut_groups)))
 
-    def number(self) -> Column:
-        """A row's slice: 0 in a whole group, else the number of cuts up to the row, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cut_groups).bit_length()))])
-
-        def search(point: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(self._cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        # Going through a lambda builds the row's point once instead of at every stride.
-        return F.when(self.in_cut_group(), F.transform(F.array(self._point()), search)[0]).otherwise(0)
+    def assigned_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``SLICE``: 0 in a whole group, else the number of cuts up to the row.
+
+        This is a binary search with one projection per step, each holding just the cuts which that
+        step can probe. Written as a lambda it would be interpreted, and many times slower.
+        """
+        point, number = F.col("_point"), F.col(SLICE)
+        rows = rows.withColumns({"_point": F.when(self.in_cut_group(), self._point()), SLICE: F.lit(0)})
+        array_type = ArrayType(rows.schema["_point"].dataType)
+        for bit in reversed(range(len(self._cut_points).bit_length())):
+            # The optimizer folds the JSON text back into a constant array.
+            text = "[" + ",".join(self._cut_points[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+            probed = F.get(F.from_json(F.lit(text), array_type, _EXACT_JSON), number)
+            rows = rows.withColumn(SLICE, 2 * number + holds(point >= probed).cast("int"))
+        return rows.drop("_point")
 
     def copied_to_slices(self, table: DataFrame) -> DataFrame:
         """A table with one row per group, with that row repeated for each slice of the group."""
         beside_cuts = {(group, cut + side) for cut, group in enumerate(self.cut_groups) for side in (0, 1)}
-        numbers = constant_frame(table.sparkSession, sorted(beside_cuts), f"_group bigint, {_SLICE} int")
+        numbers = constant_frame(table.sparkSession, sorted(beside_cuts), f"_group bigint, {SLICE} int")
         copies = table.join(F.broadcast(numbers), self._group == F.col("_group"), "left")
-        return copies.withColumn(_SLICE, or_zero(_SLICE)).drop("_group")
+        return copies.withColumn(SLICE, or_zero(SLICE)).drop("_group")
 
     def _point(self) -> Column:
         """A row's place among all rows: its group, then its place in the group."""
         return F.struct(*named(group=self._group, place=sort_key(*self.order)))
 
-    def _sample_cuts(self, guide: DataFrame, rows_per_slice: int) -> tuple[list[int], Column]:
-        """The group of each cut, and the cuts as a sorted constant array of points."""
+    def _sample_cuts(self, guide: DataFrame, rows_per_slice: int) -> list[Row]:
+        """The cuts in order, each with its ``group`` and its point as ``json``."""
         step = min(_SAMPLES_PER_SLICE, rows_per_slice)
         sample = guide.sample(step / rows_per_slice, seed=0).select(self._point().alias("point"))
         number = F.row_number().over(Window.partitionBy("point.group").orderBy("point.place"))
-        chosen = sample.withColumn("number", number).where(F.col("number") % step == 0).limit(MAX_CUTS)
-        cuts = chosen.select("point.group", F.to_json("point", _EXACT_JSON)).collect()
-        # The points travel as one JSON text, which the optimizer folds back into a single constant.
-        text = "[" + ",".join(point for _, point in cuts) + "]"
-        points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _EXACT_JSON)
-        return sorted(group for group, _ in cuts), F.sort_array(points)
+        chosen = sample.withColumn("number", number).where(F.col("number") % step == 0)
+        cuts = chosen.orderBy("point").limit(MAX_CUTS)
+        return cuts.select("point.group", F.to_json("point", _EXACT_JSON).alias("json")).collect()
 
 
 def running(
@@ -120,7 +122,7 @@ def running(
         result = _run_windows(rows, slices.keys, slices.order, sums, previous)
         return result if attributes is None else result.join(attributes, slices.keys, "left")
 
-    sliced, slice_keys = rows.withColumn(_SLICE, slices.number()), [*slices.keys, _SLICE]
+    sliced, slice_keys = slices.assigned_to(rows), [*slices.keys, SLICE]
     result = _run_windows(sliced, slice_keys, slices.order, sums, previous)
     if attributes is not None:
         result = result.join(slices.copied_to_slices(attributes), slice_keys, "left")
@@ -129,7 +131,7 @@ def running(
     totals = {name: (F.col(name) + or_zero(f"_carried_{name}")).cast(result.schema[name].dataType) for name in sums}
     latest = {name: F.coalesce(name, f"_carried_{name}") for name in previous}
     continued = result.join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_into"), "left")
-    return continued.withColumns(totals | latest).drop(_SLICE, *carried.columns)
+    return continued.withColumns(totals | latest).drop(SLICE, *carried.columns)
 
 
 def tile(position: ColumnOrName, total: int, tiles: int) -> Column:
@@ -161,11 +163,11 @@ def _carried_into_slices(
     place = sort_key(*slices.order)
     totals = [F.sum(value).alias(name) for name, value in sums.items()]
     latest = [F.max_by(value, F.when(F.isnotnull(value), place)).alias(name) for name, value in previous.items()]
-    per_slice = sliced.where(slices.in_cut_group()).groupBy(*slices.keys, _SLICE).agg(*totals, *latest)
+    per_slice = sliced.where(slices.in_cut_group()).groupBy(*slices.keys, SLICE).agg(*totals, *latest)
 
-    earlier = Window.partitionBy(*slices.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*slices.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return per_slice.select(
-        F.struct(*slices.keys, _SLICE).alias("_into"),
+        F.struct(*slices.keys, SLICE).alias("_into"),
         *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums),
         *(F.last(name, ignorenulls=True).over(earlier).alias(f"_carried_{name}") for name in previous),
     )

@@ -130,7 +130,7 @@ class AtMostOne(_NoRepeats):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Every non-null key occurs in the parent's column of the same name. Each orphan is a failure."""
+    """Every non-null key occurs in the parent's column of the same name and type. Each orphan is a failure."""
 
     name = "dq_relationships"
     model: str

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.functions import named
 from tillhouse.functions.labels import first_label
@@ -90,21 +91,31 @@ def _failure_totals(models: Frames, checks: Sequence[Check]) -> DataFrame:
 def _findings(models: Frames, checks: Sequence[Check]) -> DataFrame:
     """One row per ``check`` (its index) and failing ``value``, with ``occurrences`` and ``failures``."""
     entries, kinds = defaultdict(list), defaultdict(list)
-    for number, check in enumerate(checks):
-        kinds[type(check)].append(number)
+    for index, check in enumerate(checks):
+        kinds[type(check)].append(index)
         for evidence in check.evidence():
-            value = F.col(evidence.value) if evidence.value else F.lit(None)
-            fields = named(check=F.lit(number), value=value.cast("string"), clears=F.lit(evidence.clears))
-            entries[evidence.model].append(F.when(evidence.condition, F.struct(*fields)))
+            entries[evidence.model].append(_entry(index, evidence, models[evidence.model].schema))
 
     seen = union_all(models[model].select(F.inline(F.array(*items))) for model, items in entries.items())
     values = (
         seen.where(F.isnotnull("check"))
-        .groupBy("check", "value")
+        .groupBy("check", "number", "text")
         .agg(*named(occurrences=F.count("*"), cleared=F.bool_or("clears")))
     )
     failures = (
-        F.when(F.col("check").isin(numbers), kind.failures(F.col("occurrences"), F.col("cleared")))
-        for kind, numbers in kinds.items()
+        F.when(F.col("check").isin(indexes), kind.failures(F.col("occurrences"), F.col("cleared")))
+        for kind, indexes in kinds.items()
     )
-    return values.withColumn("failures", F.coalesce(*failures)).where(F.col("failures") > 0)
+    verdict = {"value": F.coalesce(F.col("number").cast("string"), "text"), "failures": F.coalesce(*failures)}
+    return values.withColumns(verdict).where(F.col("failures") > 0)
+
+
+def _entry(index: int, evidence: Evidence, schema: StructType) -> Column:
+    """A row's piece of evidence, if any. Integers stay numbers, which are cheaper to group than text."""
+    number, text = "CAST(NULL AS bigint)", "CAST(NULL AS string)"
+    if evidence.value and isinstance(schema[evidence.value].dataType, IntegralType):
+        number = f"CAST(`{evidence.value}` AS bigint)"
+    elif evidence.value:
+        text = f"CAST(`{evidence.value}` AS string)"
+    fields = f"{index} AS `check`, {number} AS number, {text} AS text, {evidence.clears} AS clears"
+    return F.when(evidence.condition, F.expr(f"struct({fields})"))

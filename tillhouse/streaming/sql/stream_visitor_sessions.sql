@@ -4,7 +4,7 @@ WITH seen AS (
 ), paused AS (
     SELECT *, occurred_at - lag(occurred_at) OVER (PARTITION BY visitor ORDER BY occurred_at) AS pause FROM seen
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY visitor ORDER BY occurred_at) AS visit
+    SELECT *, sum(if(pause > INTERVAL 30 MINUTES, 1, 0)) OVER (PARTITION BY visitor ORDER BY occurred_at) AS visit
     FROM paused
 )
 SELECT visitor, min(occurred_at) AS started_at, max(occurred_at) AS ended_at, count(*) AS events

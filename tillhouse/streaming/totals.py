@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.functions.numbers import money, or_zero
+from tillhouse.functions.numbers import or_zero, sum_money
 from tillhouse.functions.times import period_start
 from tillhouse.models.orders import is_completed
 from tillhouse.models.reports import funnel_contribution, with_funnel_rates
@@ -47,14 +47,14 @@ class DailyRevenue(TotalsJob):
             latest=F.max_by(F.struct("order_date", "order_status", "order_total"), "recency"),
             any_success=F.count_if("is_successful") > 0,
             any_refund=F.count_if("is_refunded") > 0,
-            collected=F.sum(F.when(F.col("is_successful"), F.col("payment_amount"))),
+            collected=sum_money(F.when(F.col("is_successful"), F.col("payment_amount"))),
         )
         counts = is_completed(F.col("latest.order_status"), F.col("any_success"), F.col("any_refund"))
         amounts = named(
             total_orders=counts.cast("bigint"),
             priced_orders=(counts & F.isnotnull("latest.order_total")).cast("bigint"),
             gross_revenue=or_zero(F.when(counts, F.col("latest.order_total"))),
-            net_revenue=or_zero(F.when(counts, money("collected"))),
+            net_revenue=or_zero(F.when(counts, F.col("collected"))),
         )
         per_order = union_all([orders, payments]).groupBy(self.key).agg(*state)
         return per_order.select(self.key, "latest.order_date", *amounts)
