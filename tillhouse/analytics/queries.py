@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import attribution, customers, estimates, marketing, operations, sales
 from tillhouse.models.graph import Models
-from tillhouse.plans.snapshot import customer_observations, customer_versions
+from tillhouse.plans.snapshot import TRACKED_COLUMNS, customer_observations, customer_versions
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.seeds import country_lookup
 
 
-def _observed_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return customer_observations(Landing(spark, landing_dir).read("raw_customer_extracts"))
+def _observed_customers(spark: SparkSession, landing_dir: str, *attributes: str) -> DataFrame:
+    return customer_observations(Landing(spark, landing_dir).read("raw_customer_extracts"), attributes)
 
 
 def category_sales_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -87,13 +87,13 @@ def revenue_concentration(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def orders_with_status_at_purchase(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each order with its customer's status and city as they were when it was placed."""
-    history = customer_versions(_observed_customers(spark, landing_dir))
+    history = customer_versions(_observed_customers(spark, landing_dir, *TRACKED_COLUMNS))
     return customers.status_at_purchase(Models.over(spark, landing_dir).orders_current, history)
 
 
 def account_status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The moves between account statuses at each extract, and how long the old status had lasted."""
-    return customers.status_transitions(_observed_customers(spark, landing_dir))
+    return customers.status_transitions(_observed_customers(spark, landing_dir, "account_status"))
 
 
 def event_properties_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -7,5 +7,7 @@ SELECT
     count(problem) = 0 AND bool_or(closes) AS succeeded,
     last(if(events = [], request_cursor, document ->> '$.meta.next_cursor') ORDER BY page_id) FILTER (closes)
         AS final_cursor
-FROM (SELECT *, events = [] OR (document -> '$.meta.has_more')::TEXT IS DISTINCT FROM 'true' AS closes FROM judged_pages)
+FROM (
+    SELECT *, events = [] OR (document -> '$.meta.has_more')::TEXT IS DISTINCT FROM 'true' AS closes FROM judged_pages
+)
 GROUP BY source_name, batch_id

@@ -8,12 +8,17 @@ SELECT
     total_orders, completed_orders, returned_orders, has_ever_ordered, first_order_date, most_recent_order_date,
     days_since_last_order, lifetime_value, avg_order_value, highest_order_value, return_rate_pct, coupon_usage_pct,
     customer_segment, ltv_quartile,
-    ['no_purchase', 'starter', 'bronze', 'silver', 'gold'][
-        1 + len([bound FOR bound IN [0.01, 50, 200, 400] IF lifetime_value >= bound])
-    ] AS customer_tier,
-    if(days_since_last_order IS NULL, 'never_ordered', ['highly_active', 'active', 'at_risk', 'churned'][
-        1 + len([bound FOR bound IN [30, 60, 90] IF days_since_last_order >= bound])
-    ]) AS churn_status,
+    -- The lifetime value from which each tier starts.
+    CASE
+        WHEN lifetime_value >= 400 THEN 'gold' WHEN lifetime_value >= 200 THEN 'silver'
+        WHEN lifetime_value >= 50 THEN 'bronze' WHEN lifetime_value > 0 THEN 'starter' ELSE 'no_purchase'
+    END AS customer_tier,
+    -- The days without an order from which each status starts.
+    CASE
+        WHEN days_since_last_order >= 90 THEN 'churned' WHEN days_since_last_order >= 60 THEN 'at_risk'
+        WHEN days_since_last_order >= 30 THEN 'active' WHEN days_since_last_order < 30 THEN 'highly_active'
+        ELSE 'never_ordered'
+    END AS churn_status,
     (days_since_last_order >= 90) IS TRUE AS is_churning,
     preferred_payment_method, review_count, avg_rating_given,
     review_count >= 3 AS is_active_reviewer

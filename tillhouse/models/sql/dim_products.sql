@@ -1,14 +1,18 @@
 SELECT
     p.product_id, product_name, category, subcategory, sku, is_active, created_at, cost_price, retail_price,
     gross_margin_pct,
-    ['budget', 'value', 'mid_range', 'premium'][
-        1 + len([bound FOR bound IN [20, 50, 100] IF retail_price >= bound])
-    ] AS price_tier,
+    -- The list price from which each tier starts.
+    CASE
+        WHEN retail_price >= 100 THEN 'premium' WHEN retail_price >= 50 THEN 'mid_range'
+        WHEN retail_price >= 20 THEN 'value' ELSE 'budget'
+    END AS price_tier,
     sold.* EXCLUDE (lines),
     (total_revenue - cost_price * total_units_sold)::DECIMAL(18, 2) AS total_gross_profit,
-    ['no_sales', 'weak', 'average', 'strong', 'hero'][
-        1 + len([bound FOR bound IN [0.01, 100, 500, 1000] IF total_revenue >= bound])
-    ] AS performance_tier,
+    -- The revenue from which each tier starts.
+    CASE
+        WHEN total_revenue >= 1000 THEN 'hero' WHEN total_revenue >= 500 THEN 'strong'
+        WHEN total_revenue >= 100 THEN 'average' WHEN total_revenue > 0 THEN 'weak' ELSE 'no_sales'
+    END AS performance_tier,
     lines > 0 AS has_been_ordered,
     rated.*,
     (avg_rating >= 4.5) IS TRUE AS is_top_rated,

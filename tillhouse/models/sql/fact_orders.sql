@@ -15,9 +15,11 @@ SELECT
     payment_is_successful, payment_is_refunded, total_payment_attempts, total_amount_collected,
     total_amount_refunded, net_amount_collected, failed_attempt_count, had_payment_retry, is_fully_paid,
     minutes_to_payment_success, days_to_resolution,
-    ['same_day', 'fast', 'standard', 'slow'][
-        4 - len([bound FOR bound IN [1, 3, 7] IF days_to_resolution <= bound])
-    ] AS delivery_speed,
+    -- The most days that each speed allows.
+    CASE
+        WHEN days_to_resolution <= 1 THEN 'same_day' WHEN days_to_resolution <= 3 THEN 'fast'
+        WHEN days_to_resolution <= 7 THEN 'standard' ELSE 'slow'
+    END AS delivery_speed,
     (SELECT run_at FROM run_clock) AS loaded_at
 FROM int_customer_orders AS o
 JOIN int_payment_rollups USING (order_id)

@@ -22,10 +22,12 @@ SELECT
     ifnull(100 * with_coupon / placed, 0)::DECIMAL(28, 10)::DECIMAL(18, 2) AS coupon_usage_pct,
     ((SELECT run_date FROM run_clock) - till)::INT AS days_since_last_order,
     placed IS NOT NULL AS has_ever_ordered,
-    ['new', 'potential', 'loyal', 'vip'][ifnull(quartile, 1)] AS customer_segment,
+    CASE quartile WHEN 4 THEN 'vip' WHEN 3 THEN 'loyal' WHEN 2 THEN 'potential' ELSE 'new' END AS customer_segment,
     quartile::INT AS ltv_quartile,
     ifnull(written, 0) AS review_count,
     stars::DECIMAL(28, 10)::DECIMAL(18, 6) AS avg_rating_given
 FROM stg_customer
 LEFT JOIN buyers USING (customer_id)
-LEFT JOIN (SELECT customer_id, count(*) AS written, avg(rating) AS stars FROM stg_reviews GROUP BY ALL) USING (customer_id)
+LEFT JOIN (
+    SELECT customer_id, count(*) AS written, avg(rating) AS stars FROM stg_reviews GROUP BY ALL
+) USING (customer_id)

@@ -4,7 +4,9 @@ SELECT
     lower(trim(email, ' ')) AS email,
     trim(phone, ' ') AS phone,
     upper(trim(country_code, ' ')) AS country_code,
-    array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(lower(trim(city, ' ')), word_shape)], '') AS city,
+    array_to_string(
+        [upper(word[1]) || word[2:] FOR word IN regexp_extract_all(lower(trim(city, ' ')), word_shape)], ''
+    ) AS city,
     TRY_CAST(regexp_extract(signup_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS signup_date,
     lower(trim(account_status, ' ')) AS account_status,
     nullif(trim(referral_code, ' '), '') AS referral_code,

@@ -1,8 +1,12 @@
 SELECT
     id AS product_id,
     trim(name, ' ') AS product_name,
-    array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(lower(trim(category, ' ')), word_shape)], '') AS category,
-    array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(lower(trim(subcategory, ' ')), word_shape)], '') AS subcategory,
+    array_to_string(
+        [upper(word[1]) || word[2:] FOR word IN regexp_extract_all(lower(trim(category, ' ')), word_shape)], ''
+    ) AS category,
+    array_to_string(
+        [upper(word[1]) || word[2:] FOR word IN regexp_extract_all(lower(trim(subcategory, ' ')), word_shape)], ''
+    ) AS subcategory,
     upper(trim(sku, ' ')) AS sku,
     (cost_cents * 0.01)::DECIMAL(18, 2) AS cost_price,
     (price_cents * 0.01)::DECIMAL(18, 2) AS retail_price,

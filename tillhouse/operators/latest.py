@@ -45,8 +45,9 @@ def latest_rows(rows: DataFrame, key: str, arrived_at: str, through: str | None
     cannot change the earlier ones of the chosen row, and are then neither read nor shuffled.
     """
     order = recency_order(rows, key, arrived_at)
-    if rows.isStreaming:
-        latest = rows.groupBy(key).agg(F.max(sort_key(*order)).alias("latest"))
-        return latest.select(key, "latest.*").select(rows.columns)
     deciding = order[: order.index(through) + 1] if through else order
+    if rows.isStreaming:
+        others = [F.first(name).alias(name) for name in order[len(deciding) :]]
+        latest = rows.groupBy(key).agg(F.max(sort_key(*deciding)).alias("latest"), *others)
+        return latest.select("*", "latest.*").select(rows.columns)
     return top_rows(rows, [key], [F.desc_nulls_first(name) for name in deciding], 1, "_rank").drop("_rank")

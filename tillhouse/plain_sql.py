@@ -3,6 +3,9 @@
 Each ``sql/<name>.sql`` states one result as directly as it can, with no thought for scale, and may
 read other results by name. ``${name}`` restates a result in place, so that the file's own common
 table expressions stand in for the inputs of the same name.
+
+DuckDB divides in floating point. The files therefore cast a quotient to ten places first, which
+restores an exact half, and only then to the places of the result.
 """
 
 from __future__ import annotations

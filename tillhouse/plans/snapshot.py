@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,10 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["customer_id", "valid_from"])
 
 
-def customer_observations(extracts: DataFrame) -> DataFrame:
-    """One clean row per customer and extract, with the extract's time as ``valid_from``."""
+def customer_observations(extracts: DataFrame, attributes: Sequence[str] = _ATTRIBUTES) -> DataFrame:
+    """The clean ``attributes`` of each customer in each extract, with the extract's time as ``valid_from``."""
     times = named(source_loaded_at="_loaded_at", valid_from="extracted_at")
-    return clean_customers(extracts, "extracted_at").select("customer_id", *_ATTRIBUTES, *times).distinct()
+    return clean_customers(extracts, "extracted_at").select("customer_id", *attributes, *times).distinct()
 
 
 def customer_versions(observations: DataFrame) -> DataFrame:

@@ -57,8 +57,10 @@ FROM (
     UNION ALL SELECT 'agg_revenue_daily', 'order_date', count(*), count(order_date) FROM agg_revenue_daily
     UNION ALL SELECT 'agg_revenue_daily', 'net_revenue', count(*), count(net_revenue) FROM agg_revenue_daily
     UNION ALL SELECT 'agg_cohort_retention', 'cohort_month', count(*), count(cohort_month) FROM agg_cohort_retention
-    UNION ALL SELECT 'agg_cohort_retention', 'months_since_first_order', count(*), count(months_since_first_order) FROM agg_cohort_retention
-    UNION ALL SELECT 'agg_cohort_retention', 'retention_rate_pct', count(*), count(retention_rate_pct) FROM agg_cohort_retention
+    UNION ALL SELECT 'agg_cohort_retention', 'months_since_first_order', count(*), count(months_since_first_order)
+        FROM agg_cohort_retention
+    UNION ALL SELECT 'agg_cohort_retention', 'retention_rate_pct', count(*), count(retention_rate_pct)
+        FROM agg_cohort_retention
     UNION ALL SELECT 'agg_funnel_conversion', 'channel', count(*), count(channel) FROM agg_funnel_conversion
     UNION ALL SELECT 'agg_customer_ltv', 'customer_segment', count(*), count(customer_segment) FROM agg_customer_ltv
     UNION ALL SELECT 'country_codes', 'country_code', count(*), count(country_code) FROM country_codes

@@ -8,7 +8,8 @@ FROM (
     UNION ALL SELECT 'dq_relationships', model, column_name, ifnull(len(found), 0) FROM orphaned_rows
     UNION ALL SELECT 'dq_customer_lifespan', 'dim_customers', '', offending_customers FROM dq_customer_lifespan
     UNION ALL SELECT 'dq_ratings', 'stg_reviews', '', count(*) FROM dq_ratings
-    UNION ALL SELECT 'dq_one_first_order', 'fact_orders', '', count(*) FROM dq_one_first_order WHERE model = 'fact_orders'
+    UNION ALL SELECT 'dq_one_first_order', 'fact_orders', '', count(*)
+        FROM dq_one_first_order WHERE model = 'fact_orders'
     UNION ALL SELECT 'dq_delivered_has_payment', 'fact_orders', '', count(*) FROM dq_delivered_has_payment
     UNION ALL SELECT 'dq_order_total', 'fact_orders', '', count(*) FROM dq_order_total
     UNION ALL SELECT 'dq_payment_overage', 'fact_orders', '', count(*) FROM dq_payment_overage

@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import or_zero, sum_money
 from tillhouse.functions.times import period_start
 from tillhouse.models.orders import is_completed
 from tillhouse.models.reports import funnel_contribution, with_funnel_rates
-from tillhouse.models.staging import clean_events, clean_orders, clean_payments, current_events
+from tillhouse.models.staging import clean_events, clean_orders, clean_payments, current_event_contents
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.latest import recency_order, sort_key
 from tillhouse.streaming.job import StreamJob, TotalsJob, has_applied
@@ -22,7 +22,7 @@ class CampaignFunnel(TotalsJob):
     key, groups = "event_id", ("campaign_id", "event_month")
 
     def stream(self) -> DataFrame:
-        events = current_events(self.landing.read_stream("raw_marketing_events"))
+        events = current_event_contents(self.landing.read_stream("raw_marketing_events"))
         counts = F.isnotnull("campaign_id")
         amounts = (F.when(counts, value).otherwise(0).alias(name) for name, value in funnel_contribution().items())
         return events.select(self.key, *self.groups, *amounts)
