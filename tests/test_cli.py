@@ -10,8 +10,9 @@ from tests.support.faults import stopped_at_commit
 from tillhouse.cli import main
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.models.graph import MARTS
+from tillhouse.models.queries import stg_payments
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.landing import CSV_FORMAT, Landing
+from tillhouse.sources.landing import CSV_FORMAT, READ_OPTIONS, Landing
 from tillhouse.sources.seeds import SEEDS
 from tillhouse.streaming.records import CurrentOrders
 
@@ -55,14 +56,22 @@ def test_another_session_finds_the_registered_marts(spark, messy_shop):
     assert_same(spark.newSession().table("marts.fact_orders"), stated("fact_orders", messy_shop))
 
 
-def test_one_mart_is_rebuilt_from_the_others_and_its_old_files_are_listed(run, warehouse, messy_shop, capsys):
-    fact, report = warehouse.table("fact_orders").head(), warehouse.table("agg_cohort_retention").head()
-    assert run("build", "--marts", "agg_cohort_retention") == 0
+@pytest.mark.parametrize("mart", ["agg_cohort_retention", "dim_customers"])
+def test_one_mart_is_rebuilt_alone_and_its_old_files_are_listed(run, warehouse, messy_shop, capsys, mart):
+    fact, replaced = warehouse.table("fact_orders").head(), warehouse.table(mart).head()
+    assert run("build", "--marts", mart, *NOW) == 0
     assert warehouse.table("fact_orders").head() == fact
-    assert_same(warehouse.table("agg_cohort_retention").read(), stated("agg_cohort_retention", messy_shop))
+    assert_same(warehouse.table(mart).read(), stated(mart, messy_shop))
     assert main(["retired", "--warehouse", warehouse.folder]) == 0
     listed = capsys.readouterr().out
-    assert report.folders[0] in listed and fact.folders[0].split("/")[0] not in listed
+    assert replaced.folders[0] in listed and fact.folders[0].split("/")[0] not in listed
+
+
+def test_a_full_refresh_restores_rows_that_a_merge_would_never_bring_back(run, warehouse, messy_shop):
+    fact = warehouse.table("fact_orders")
+    fact.replace(fact.read().where("order_date > DATE '2024-12-01'"))
+    assert run("build", "--marts", "fact_orders", "--full-refresh", *NOW) == 0
+    assert_same(fact.read(), stated("fact_orders", messy_shop))
 
 
 def test_sql_sees_staging_marts_seeds_history_and_loaded_events(run, messy_shop, tmp_path):
@@ -85,6 +94,21 @@ def test_check_fails_on_faults_and_stores_the_offending_rows(run, warehouse, mes
     assert_same(warehouse.table("failures/dq_ratings.stg_reviews").read(), stated("dq_ratings", messy_shop))
 
 
+def test_stored_failures_are_cleared_once_their_check_passes(run, warehouse):
+    failures = warehouse.table("failures/dq_unique.tax_rates.country_code")
+    failures.replace(warehouse.table("tax_rates").read())
+    assert run("check", "--models", "tax_rates", "--store-failures") == 0
+    assert failures.read().isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["csv", "json"])
+def test_exported_times_keep_their_microseconds(spark, messy_shop, tmp_path, kind):
+    output = str(tmp_path / "out")
+    assert main(["query", "stg_payments", "--landing", messy_shop, "--output", output, "--format", kind]) == 0
+    exported = spark.read.load(output, kind, stg_payments(spark, messy_shop).schema, **READ_OPTIONS[kind])
+    assert_same(exported, stated("stg_payments", messy_shop))
+
+
 @pytest.mark.usefixtures("run")
 def test_a_new_feed_is_told_to_fetch_from_the_beginning(warehouse, capsys):
     assert main(["windows", "new-feed", "--warehouse", warehouse.folder, *NOW]) == 0

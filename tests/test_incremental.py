@@ -47,6 +47,7 @@ def test_a_moved_row_leaves_its_old_month_and_other_months_are_not_rewritten(mer
     before = set(table.head().folders)
     assert merge((1, MAR), (4, MAR), run=2) == [(1, MAR, 2), (2, JAN, 1), (3, FEB, 1), (4, MAR, 2)]
     assert [folder.split("/")[1] for folder in before & set(table.head().folders)] == ["month=2024-02-01"]
+    assert table.retired_folders() == sorted(f"{table.data_path}/{gone}" for gone in before - set(table.head().folders))
 
 
 def test_a_lookback_inserts_replaces_and_deletes_within_its_window(merge):

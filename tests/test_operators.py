@@ -16,7 +16,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators import joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import as_of_join, lookup, semi_join
-from tillhouse.operators.latest import latest_rows
+from tillhouse.operators.latest import latest_rows, thin_copies
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.running import MAX_CUTS, SLICE, Slices, running, tile
 from tillhouse.session import SLICE_ROWS_SETTING
@@ -84,6 +84,13 @@ def test_the_latest_row_is_settled_by_all_columns_with_null_greatest(spark):
     assert values(latest_rows(frame, "id", "loaded", through="first"), "id", "first") == [(1, "a"), (2, "b"), (3, "a")]
 
 
+def test_thinning_leaves_few_copies_and_loses_no_key(spark):
+    rows = spark.range(30_000, numPartitions=1).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), "id")
+    thinned = thin_copies(rows, "key")
+    assert values(thinned.where("key IS NULL"), "id") == [(0,), (10_002,), (20_001,)]
+    assert_same(thinned.dropna(), rows.dropna())
+
+
 def test_lookup_matches_no_null_key(spark):
     rows = constant_frame(spark, [(None,), (1,), (2,)], "key int")
     table = constant_frame(spark, [(None, "nobody"), (1, "one")], "key int, name string")

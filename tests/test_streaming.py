@@ -3,14 +3,16 @@
 import os
 from datetime import datetime, timedelta
 
+import pyarrow.compute as pc
 import pytest
 
 from tests.conftest import session_with
 from tests.support.catalogue import started_early
-from tests.support.compare import assert_same, stated
+from tests.support.compare import assert_same, run_sql, stated
 from tests.support.faults import stopped_at_commit
 from tests.support.messy_shop import messy_rows
 from tests.support.tables import land, values
+from tillhouse import plain_sql
 from tillhouse.catalogue import QUERIES
 from tillhouse.session import BATCH_BYTES_SETTING
 from tillhouse.sources.landing import Landing
@@ -132,6 +134,30 @@ def test_bounded_deduplication_sets_aside_what_it_cannot_check(feed, tmp_path):
     assert run() == sorted([*first, ("a", "late"), ("on the mark", "accepted"), ("overtaken", "late")])
 
 
+def test_bounded_deduplication_loses_nothing_when_its_lateness_is_raised(feed):
+    for name in "ab":
+        feed(BoundedEvents, event(name, 600), lateness=timedelta(hours=1))
+    result = feed(BoundedEvents, event("c", 0), lateness=timedelta(days=1))
+    assert values(result, "event_id", "disposition") == [("a", "accepted"), ("b", "accepted"), ("c", "late")]
+
+
+def test_bounded_deduplication_accounts_for_every_row(stressed, messy_shop):
+    judged = f"""
+        SELECT *, CASE
+            WHEN _fetched_at - occurred_at IS NULL THEN 'untimed' WHEN occurred_at > _fetched_at THEN 'ahead'
+            WHEN occurred_at + INTERVAL 1 DAY <= _fetched_at THEN 'late' ELSE 'accepted'
+        END AS disposition
+        FROM ({plain_sql.statement("fetched_events")})"""
+    fetched = run_sql(judged, messy_shop)
+    result = QUERIES["stream_events_bounded_lateness"](stressed, messy_shop).toArrow()
+
+    is_accepted = pc.field("disposition") == "accepted"
+    assert_same(result.filter(~is_accepted), fetched.filter(~is_accepted))
+    accepted, timely = (table.filter(is_accepted).to_pylist() for table in (result, fetched))
+    assert sorted(row["event_id"] for row in accepted) == sorted({row["event_id"] for row in timely})
+    assert 0 < len(accepted) < len(timely) and all(row in timely for row in accepted)
+
+
 def test_bounded_deduplication_forgets_old_ids(spark, feed, tmp_path):
     for day in range(4):
         result = feed(BoundedEvents, *(event(f"{day}-{n}", day * 1440) for n in range(5)), lateness=timedelta(hours=1))

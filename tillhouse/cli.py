@@ -17,7 +17,7 @@ from tillhouse.plans.snapshot import apply_extracts, take_snapshot
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import audits, declared, suite
 from tillhouse.session import build_session
-from tillhouse.sources.landing import CSV_FORMAT, READ_OPTIONS, Landing
+from tillhouse.sources.landing import WRITE_OPTIONS, Landing
 from tillhouse.sources.table import tables_under
 
 log = logging.getLogger(__name__)
@@ -68,8 +68,12 @@ def check(spark: SparkSession, args: Namespace) -> None:
     failures = suite.count_failures(models, checks)
     log.info("%d of %d checks pass", len(checks) - len(failures), len(checks))
     if args.store_failures:
-        for failed in failures:
-            warehouse.table(f"failures/{failed}").replace(failed.violations(models))
+        for judged in checks:
+            table = warehouse.table(f"failures/{judged}")
+            if judged in failures:
+                table.replace(judged.violations(models))
+            elif table.exists():
+                table.replace(table.read().limit(0))
     for failed in [failed for failed in failures if any(fnmatchcase(str(failed), name) for name in args.warn)]:
         log.warning("%s: %d", failed, failures.pop(failed))
     if failures:
@@ -129,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        rows.write.save(args.output, args.format, **(CSV_FORMAT if args.format == "csv" else {}))
+        rows.write.save(args.output, args.format, **WRITE_OPTIONS[args.format])
     else:
         rows.show(args.show, truncate=40)
 
@@ -141,7 +145,7 @@ def _parser() -> ArgumentParser:
     now = datetime.now(timezone.utc)
     clock.add_argument("--now", type=datetime.fromisoformat, default=now, help="the run's time, in UTC by default")
     output.add_argument("--output", help="a new folder to write the whole result to, instead of showing some rows")
-    output.add_argument("--format", choices=READ_OPTIONS, default="parquet", help="the file format for --output")
+    output.add_argument("--format", choices=WRITE_OPTIONS, default="parquet", help="the file format for --output")
     output.add_argument("--show", type=int, default=20, help="how many rows to show")
 
     parser = ArgumentParser(prog="tillhouse", description="The analytics warehouse of an online shop, as Spark jobs.")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
+# The option without which Spark cuts times to milliseconds when it writes JSON or CSV.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = _YEAR + r"-\d\d-\d\d"
 _ISO_TIME = _ISO_DATE + r"(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?)?"

@@ -37,7 +37,8 @@ class Models:
     ``customer_orders``; reading the earliest one that has the needed columns saves the later work.
 
     ``models[name] = rows`` puts a frame, such as a stored table, in a model's place, and the models
-    defined afterwards read that. A stored order fact also takes the place of its earlier stages.
+    defined afterwards read that. A stored order fact also takes the place of its earlier stages,
+    so it must be put in only after the customer dimension, which is built from one of them.
     """
 
     def __init__(self, landing: Landing, now: datetime) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,18 @@ def latest_rows(rows: DataFrame, key: str, arrived_at: str, through: str | None
         latest = rows.groupBy(key).agg(F.max(sort_key(*deciding)).alias("latest"), *others)
         return latest.select("*", "latest.*").select(rows.columns)
     return top_rows(rows, [key], [F.desc_nulls_first(name) for name in deciding], 1, "_rank").drop("_rank")
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep only the first row of each key in each Arrow batch, without a shuffle.
+
+    Streaming de-duplication has no step before its shuffle. This stands in for one, so that the
+    task of a key with very many copies gets only one of every few thousand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -18,8 +18,9 @@ from pyspark.sql.types import ArrayType
 from tillhouse.functions import ColumnOrName, as_column, named
 from tillhouse.functions.labels import holds
 from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.times import EXACT_TIMES
 from tillhouse.operators.latest import sort_key
-from tillhouse.session import slice_rows
+from tillhouse.session import shuffle_partitions, slice_rows
 from tillhouse.sources.constants import constant_frame
 
 SLICE = "_slice"
@@ -30,7 +31,6 @@ MAX_CUTS = 8191
 # A slice need not be smaller than this fraction of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Slices:
@@ -53,7 +53,7 @@ class Slices:
         self._group = F.xxhash64(F.lit(0), *keys)
 
         spark = guide.sparkSession
-        most_slices = min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+        most_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
         rows_per_slice = max(slice_rows(spark), ceil(self.guide_rows / most_slices))
         cuts = self._sample_cuts(guide, rows_per_slice) if self.guide_rows > rows_per_slice else []
         self.cut_groups = [cut.group for cut in cuts]
@@ -75,7 +75,7 @@ class Slices:
         for bit in reversed(range(len(self._cut_points).bit_length())):
             # The optimizer folds the JSON text back into a constant array.
             text = "[" + ",".join(self._cut_points[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
-            probed = F.get(F.from_json(F.lit(text), array_type, _EXACT_JSON), number)
+            probed = F.get(F.from_json(F.lit(text), array_type, EXACT_TIMES), number)
             rows = rows.withColumn(SLICE, 2 * number + holds(point >= probed).cast("int"))
         return rows.drop("_point")
 
@@ -97,7 +97,7 @@ class Slices:
         number = F.row_number().over(Window.partitionBy("point.group").orderBy("point.place"))
         chosen = sample.withColumn("number", number).where(F.col("number") % step == 0)
         cuts = chosen.orderBy("point").limit(MAX_CUTS)
-        return cuts.select("point.group", F.to_json("point", _EXACT_JSON).alias("json")).collect()
+        return cuts.select("point.group", F.to_json("point", EXACT_TIMES).alias("json")).collect()
 
 
 def running(

@@ -88,18 +88,18 @@ class Warehouse:
         """
         if unknown := set(marts) - set(MARTS):
             raise ValueError(f"There are no marts named {sorted(unknown)}")
-        kept = [name for name in MARTS if name not in marts and self.table(name).exists()]
-        models = self._models(landing, now, stored=kept)
+        models = self._models(landing, now)
 
         def store(name: str) -> None:
-            if name not in marts:
-                return
-            if name == "fact_orders" and not full_refresh:
-                rows = merge_recent(self.table(name), models.fact_after, "order_id", "order_date", lookback_days)
-            else:
-                rows = self.table(name).replace(models[name])
-            models[name] = rows
-            log.info("Stored %s", name)
+            table = self.table(name)
+            if name in marts:
+                if name == "fact_orders" and not full_refresh:
+                    models[name] = merge_recent(table, models.fact_after, "order_id", "order_date", lookback_days)
+                else:
+                    models[name] = table.replace(models[name])
+                log.info("Stored %s", name)
+            elif table.exists():
+                models[name] = table.read()
 
         def store_order_marts() -> None:
             if "dim_customers" in marts and "fact_orders" in marts:
@@ -113,15 +113,17 @@ class Warehouse:
 
         concurrently(self.spark, store_order_marts, partial(store, "dim_products"), count_campaigns)
         concurrently(self.spark, *(partial(store, name) for name in REPORTS))
-        publish_views(models, (*STAGING_MODELS, *marts, *kept))
+        publish_views(models, (*STAGING_MODELS, *self._stored(MARTS)))
         return models
 
     def open(self, landing: Landing, now: datetime) -> Models:
         """The models of a built warehouse. They, and any stored seeds and history, are published as views."""
-        stored = self._stored()
+        stored = self._stored((*MARTS, *SEEDS))
         if missing := [name for name in MARTS if name not in stored]:
             raise FileNotFoundError(f"{', '.join(missing)} have not been built in {self.folder}")
-        models = self._models(landing, now, stored)
+        models = self._models(landing, now)
+        for name in stored:
+            models[name] = self.table(name).read()
         publish_views(models, (*STAGING_MODELS, *stored))
         if self.customer_history().exists():
             self.customer_history().read().createOrReplaceTempView("snap_customer_status")
@@ -129,18 +131,16 @@ class Warehouse:
 
     def register(self, schema: str) -> None:
         """Make the marts and seeds, as they are stored now, permanent views in a schema of the metastore."""
-        for name in self._stored():
+        for name in self._stored((*MARTS, *SEEDS)):
             metastore.register(self.table(name), schema, name)
 
-    def _stored(self) -> list[str]:
-        return [name for name in (*MARTS, *SEEDS) if self.table(name).exists()]
+    def _stored(self, names: Iterable[str]) -> list[str]:
+        return [name for name in names if self.table(name).exists()]
 
-    def _models(self, landing: Landing, now: datetime, stored: Iterable[str]) -> Models:
+    def _models(self, landing: Landing, now: datetime) -> Models:
         models, loader = Models(landing, now), self.event_loader()
         if loader.events.exists():
             models["raw_marketing_events"] = models.raw_marketing_events.unionByName(loader.raw_events())
-        for name in stored:
-            models[name] = self.table(name).read()
         return models
 
 

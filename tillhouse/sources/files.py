@@ -20,6 +20,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The folder's path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._resolve(name))

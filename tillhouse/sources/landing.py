@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import time_literal
+from tillhouse.functions.times import EXACT_TIMES, time_literal
 from tillhouse.session import batch_bytes
 from tillhouse.sources.files import Folder
 
@@ -87,6 +87,7 @@ READ_OPTIONS = {
     # With its default null marker, the empty text, Spark would read a quoted empty field as null too.
     "csv": {**CSV_FORMAT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": "\0"},
 }
+WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": EXACT_TIMES, "csv": CSV_FORMAT | EXACT_TIMES}
 
 
 @dataclass(frozen=True)

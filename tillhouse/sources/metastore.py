@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from tillhouse.sources.files import Folder
 from tillhouse.sources.table import Table, column_types
 
 
 def register(table: Table, schema: str, name: str) -> None:
     """Make ``schema.name`` a permanent view of the table's latest commit, in one step."""
     spark, head = table.spark, table.head()
+    data = Folder(spark, table.data_path).absolute_path()
 
     def files(merge_schema: bool) -> tuple[str, list[str]]:
-        glob = f"{table.data_path}/{{{','.join(head.folders)}}}"
-        options = f"'basePath' = {_text(table.data_path)}, 'mergeSchema' = '{merge_schema}'"
+        glob = f"{data}/{{{','.join(head.folders)}}}"
+        options = f"'basePath' = {_text(data)}, 'mergeSchema' = '{merge_schema}'"
         source = f"parquet.{_quoted(glob)} WITH ({options})" if head.folders else "(SELECT 0 AS _none WHERE false)"
         return source, spark.sql(f"SELECT * FROM {source}").columns
 

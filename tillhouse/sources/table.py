@@ -141,10 +141,14 @@ class Table:
         self.commit(head, [*head.folders[:start], *self.stage(merged)], head.schema)
 
     def retired_folders(self) -> list[str]:
-        """The paths of writes that the latest commit doesn't use, for a retention policy to expire."""
-        used = {folder.partition("/")[0] for folder in self.head().folders}
-        written = self._root.subfolders("data") if self._root.exists("data") else []
-        return [f"{self.data_path}/{name}" for name in written if name not in used]
+        """The paths of the data folders that the latest commit doesn't use, for a retention policy to expire."""
+        used = set(self.head().folders)
+        partitioned = {folder.partition("/")[0] for folder in used if "/" in folder}
+        folders = []
+        for write in self._root.subfolders("data") if self._root.exists("data") else []:
+            parts = self._root.subfolders(f"data/{write}") if write in partitioned else []
+            folders += [f"{write}/{part}" for part in parts] or [write]
+        return [f"{self.data_path}/{folder}" for folder in folders if folder not in used]
 
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so a search finds the last without listing them all."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import first_label, holds
 from tillhouse.functions.times import duration, seconds_between, time_literal
 from tillhouse.models.staging import clean_events
+from tillhouse.operators.latest import thin_copies
 from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import staged
@@ -36,7 +37,7 @@ class BoundedEvents(StreamJob):
         self.lateness_seconds = int(lateness.total_seconds())
         self.accepted = self.table("accepted")
         self.set_aside = self.table("set_aside")
-        self._high_water = self.table("high_water")
+        self._cut_off = self.table("cut_off")
 
     def stream(self) -> DataFrame:
         """Every row with its disposition so far, and the first copy of each timely event once more."""
@@ -50,9 +51,9 @@ class BoundedEvents(StreamJob):
             }
         )
         first_copies = (
-            rows.where(F.col("disposition") == "timely")
+            thin_copies(rows.where(F.col("disposition") == "timely"), "event_id")
             .withColumn("event_time", F.timestamp_seconds("second"))
-            # The spare second keeps Spark's watermark behind the mark that ``apply`` sets rows aside by.
+            # The spare second keeps Spark's watermark behind the cut-off that ``apply`` sets rows aside by.
             .withWatermark("event_time", f"{self.lateness_seconds + 1} seconds")
             .dropDuplicatesWithinWatermark(["event_id"])
             .withColumn("disposition", F.lit("accepted"))
@@ -61,11 +62,13 @@ class BoundedEvents(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         disposition, second = F.col("disposition"), F.col("second")
-        mark = F.lit(self._high_water.read().first()[0] if self._high_water.exists() else None).cast("bigint")
-        timely, overtaken = disposition == "timely", holds(second < mark - self.lateness_seconds)
+        # The mark less the lateness. Like Spark's watermark it never moves back, even if the lateness is raised.
+        cut_off = F.lit(self._cut_off.read().first()[0] if self._cut_off.exists() else None).cast("bigint")
+        timely, overtaken = disposition == "timely", holds(second < cut_off)
+        next_cut_off = F.greatest(F.max(F.when(timely, second)) - self.lateness_seconds, cut_off)
         progress = Observation()
         judged = (
-            batch.observe(progress, F.greatest(F.max(F.when(timely, second)), mark).alias("mark"))
+            batch.observe(progress, next_cut_off.alias("second"))
             .where(F.when(timely, overtaken).when(disposition == "accepted", ~overtaken).otherwise(True))
             .withColumn("disposition", first_label({"late": timely}, disposition))
         )
@@ -74,9 +77,9 @@ class BoundedEvents(StreamJob):
                 if not has_applied(table, batch_id):
                     table.append(rows.where((disposition == "accepted") == is_accepted), batch_id)
                     table.compact()
-        # The mark moves last, so that a repeated batch is judged as it was the first time.
-        if not has_applied(self._high_water, batch_id):
-            self._high_water.replace(constant_frame(self.spark, [(progress.get["mark"],)], "second bigint"), batch_id)
+        # The cut-off moves last, so that a repeated batch is judged as it was the first time.
+        if not has_applied(self._cut_off, batch_id):
+            self._cut_off.replace(constant_frame(self.spark, [(progress.get["second"],)], "second bigint"), batch_id)
 
     def read(self) -> DataFrame:
         """The accepted events and the rows set aside, told apart by ``disposition``."""
