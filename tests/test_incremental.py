@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, stated
 from tests.support.faults import stopped_at_commit
-from tests.support.tables import raw_frame, values
+from tests.support.tables import raw_frame, values, write_landing
+from tillhouse.models.graph import Models
 from tillhouse.plans.incremental import merge_recent
 from tillhouse.plans.snapshot import apply_extracts, history_table, take_snapshot
 from tillhouse.sources.constants import constant_frame
@@ -92,6 +93,20 @@ def test_a_stopped_merge_changes_nothing_and_can_be_repeated(merge, table, tmp_p
     assert merge((1, APR)) == [(1, APR), (2, FEB)]
 
 
+def test_the_recent_part_of_the_fact_needs_its_history_and_every_load_of_its_lines(spark, tmp_path):
+    days = {1: JAN, 2: FEB, 3: MAR, 4: APR}
+    orders = [{"id": number, "customer_id": None, "order_date": str(day)} for number, day in days.items()]
+    # Line 2 is moved into a recent order, and line 3 out of one.
+    loads = [(1, 1, 1), (2, 2, 1), (2, 3, 2), (3, 3, 1), (3, 1, 2), (4, 4, 1)]
+    lines = [
+        {"id": line, "order_id": order, "quantity": 10**line, "_loaded_at": datetime(2024, 5, day)}
+        for line, order, day in loads
+    ]
+    recent = Models.over(spark, write_landing(tmp_path, raw_orders=orders, raw_order_items=lines)).fact_after(FEB)
+    columns = ("order_id", "customer_order_number", "previous_order_date", "total_units")
+    assert values(recent, *columns) == [(3, 3, FEB, 100), (4, 4, MAR, 10_000)]
+
+
 def test_only_tracked_changes_open_a_version(spark, tmp_path):
     history, (first, second) = history_table(spark, str(tmp_path)), (datetime(2024, 1, 1), datetime(2024, 2, 1))
     before = [{"id": 1, "city": "Vik", "last_name": "A"}, {"id": 2}, {"id": 3, "city": "Gone"}]

@@ -8,6 +8,7 @@ from tests.conftest import session_with
 from tillhouse.catalogue import QUERIES
 from tillhouse.clock import EARLIER_RUN_TIME
 from tillhouse.models.graph import Models
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
 
 
@@ -75,6 +76,15 @@ def test_a_query_reads_only_what_it_needs(spark, messy_shop, plan, name, unread)
     assert not re.search(unread, plan(QUERIES[name](spark, messy_shop)))
 
 
+def test_date_filters_skip_folders_and_pages_of_the_stored_fact(spark, messy_shop, plan):
+    orders = Models.over(spark, messy_shop).live_orders.select("order_id", "order_date", "order_month")
+    december = Warehouse(spark).table("fact_orders").replace(orders).where("order_month = DATE '2024-12-01'")
+    text = plan(december.where("order_date > DATE '2024-12-20'"))
+    assert re.search(r"PartitionFilters: .*order_month.*\nPushedFilters: .*GreaterThan\(order_date", text)
+    dates = [row.order_date for row in december.collect()]
+    assert len(set(dates)) > 5 and dates == sorted(dates)
+
+
 def test_an_earlier_runs_cut_off_reaches_the_scan(spark, messy_shop, plan):
     models = Models(Landing(spark, messy_shop).as_of(EARLIER_RUN_TIME), EARLIER_RUN_TIME)
     assert re.search(r"PushedFilters: .*LessThan\(_loaded_at", plan(models.orders_current))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.ingestion import runs
 from tillhouse.ingestion.pages import page_events, page_log, parse_pages
 from tillhouse.models.staging import current_events
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, within_range
 from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import cached, scratch_folder
@@ -67,8 +67,7 @@ class EventLoader:
         """
         load_number = self.pages.head().number + 1
         if load_number > 1:
-            lowest = pages.agg(F.min("page_id")).first()[0]
-            logged = self.pages.read().where(F.col("page_id") >= lowest)
+            logged = within_range(self.pages.read(), pages, "page_id")
             unseen = pages.select("page_id").join(logged, "page_id", "left_anti")
             first_unseen = unseen.agg(F.min("page_id")).first()[0]
             if first_unseen is None:

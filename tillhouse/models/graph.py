@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions.times import as_utc
 from tillhouse.models import customers, orders, products, reports, staging
+from tillhouse.operators.joins import within_range
 from tillhouse.operators.running import Slices
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
@@ -71,7 +72,13 @@ class Models:
 
     def fact_after(self, bound: date | None) -> DataFrame:
         """The order fact's rows that are dated later than ``bound``, or all without one."""
-        return orders.order_fact(self.live_orders, self.history_slices, self.dim_customers, self.now, bound)
+        ledger = self.live_orders
+        if bound is not None:
+            # Only the later orders need their lines, but with all loads: a correction may move a line.
+            loads = self.landing.read("raw_order_items")
+            lines = within_range(loads, ledger.where(F.col("order_date") > bound), "order_id")
+            ledger = orders.with_lines(ledger, staging.current_order_items(within_range(loads, lines, "id")))
+        return orders.order_fact(ledger, self.history_slices, self.dim_customers, self.now, bound)
 
     @cached_property
     def country_codes(self) -> DataFrame:

@@ -163,7 +163,7 @@ def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the number, units and amounts of each order's lines; 0 without any."""
+    """Set the number, units and amounts of each order's lines; 0 without any."""
     totals = {
         "item_count": F.count("*"),
         "total_units": F.sum("quantity"),
@@ -171,7 +171,7 @@ def with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
         "items_discount_total": sum_money("item_discount"),
     }
     lines = items.groupBy("order_id").agg(*named(**totals))
-    return orders.join(lines, "order_id", "left").withColumns({name: or_zero(name) for name in totals})
+    return orders.drop(*totals).join(lines, "order_id", "left").withColumns({name: or_zero(name) for name in totals})
 
 
 def history_slices(guide: DataFrame) -> Slices:

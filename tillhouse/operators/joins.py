@@ -42,6 +42,15 @@ def lookup(
     return rows.join(table, condition if where is None else condition & where, how).drop(*aliases.values())
 
 
+def within_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key lies between the least and the greatest in ``wanted``, which is read at once.
+
+    They include all rows that match. The filter reaches the scan, and spares most of it if keys grow with time.
+    """
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(least, greatest))
+
+
 def semi_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys occur in ``wanted``, which is far smaller but may be too large to broadcast.
 

@@ -22,12 +22,12 @@ def scheduled_runs(spark: SparkSession, landing_dir: str) -> tuple[Models, Model
 
 def replay_fact(spark: SparkSession, landing_dir: str, lookback_days: int) -> DataFrame:
     """The stored order fact after each run has merged its recent orders into it."""
+    runs, table = scheduled_runs(spark, landing_dir), Warehouse(spark).table("fact_orders")
 
     def rank_customers(models: Models) -> DataFrame:
-        models.share_orders()
+        models.share_orders(lines=models is runs[0])
         return models.dim_customers
 
-    runs, table = scheduled_runs(spark, landing_dir), Warehouse(spark).table("fact_orders")
     # Only the merges depend on each other.
     concurrently(spark, *(partial(rank_customers, models) for models in runs))
     for models in runs:

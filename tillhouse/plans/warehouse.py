@@ -59,8 +59,10 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
-        """The table of a model. The order fact is partitioned by month."""
-        return Table(self.spark, self.path(name), "order_month" if name == "fact_orders" else None)
+        """The table of a model. The order fact is partitioned by month and ordered by date."""
+        if name == "fact_orders":
+            return Table(self.spark, self.path(name), partition_by="order_month", sort_by=["order_date"])
+        return Table(self.spark, self.path(name))
 
     def event_loader(self) -> EventLoader:
         """The loader of API pages. The models read its events together with the landed ones."""
@@ -102,8 +104,8 @@ class Warehouse:
                 models[name] = table.read()
 
         def store_order_marts() -> None:
-            if "dim_customers" in marts and "fact_orders" in marts:
-                models.share_orders()
+            if "fact_orders" in marts:
+                models.share_orders(lines=full_refresh or not self.table("fact_orders").exists())
             store("dim_customers")
             store("fact_orders")
 

@@ -1,17 +1,17 @@
-"""Audits of what arrives: stale sources, unreadable dates, and orders that are broken or don't add up."""
+"""Audits of what arrives: stale or erratic sources, unreadable dates, and records that don't add up."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.labels import first_label, holds
-from tillhouse.functions.numbers import money, or_zero
+from tillhouse.functions.numbers import money, or_zero, ratio
 from tillhouse.functions.text import blank_to_null, empty_to_null
-from tillhouse.functions.times import parse_any_date, parse_date, parse_time, time_literal
+from tillhouse.functions.times import day_of, parse_any_date, parse_date, parse_time, time_literal
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.quality.declared import ORDER_STATUSES
 from tillhouse.sources.constants import constant_frame
@@ -62,6 +62,29 @@ def freshness(landing: Landing, now: datetime) -> DataFrame:
     return union_all(newest(table, *limits) for table, limits in FRESHNESS_LIMITS.items()).withColumn("status", status)
 
 
+def daily_volumes(landing: Landing, usual_days: int, factor: int) -> DataFrame:
+    """The rows that landed per source and day, beside the daily mean of the ``usual_days`` before.
+
+    A day is ``low`` or ``high`` if it differs from that by more than ``factor`` times, and ``unknown``
+    while the source is younger than those days. Days without rows show as ``silent_days_before`` the next.
+    """
+
+    def counted(table: str) -> DataFrame:
+        day = named(source_table=F.lit(table), load_date=day_of(ARRIVAL_COLUMNS[table]))
+        return landing.read(table).groupBy(*day).agg(F.count("*").alias("landed_rows")).dropna()
+
+    day, landed, usual = F.unix_date("load_date"), F.col("landed_rows"), F.col("usual_rows")
+    by_day = Window.partitionBy("source_table").orderBy(day)
+    recent = or_zero(F.sum(landed).over(by_day.rangeBetween(-usual_days, -1)))
+    history = {
+        "silent_days_before": day - F.lag(day).over(by_day) - 1,
+        "usual_rows": F.when(day - F.min(day).over(by_day) >= usual_days, ratio(recent, F.lit(usual_days), 1)),
+    }
+    verdicts = {"unknown": usual.isNull(), "low": landed * factor < usual, "high": landed > usual * factor}
+    days = union_all(map(counted, FRESHNESS_LIMITS)).withColumns(history)
+    return days.withColumn("volume", first_label(verdicts, "normal"))
+
+
 def parse_failures(landing: Landing) -> DataFrame:
     """Per parsed column, how many raw values are missing, readable and unreadable, and the commonest failure."""
 
@@ -115,3 +138,18 @@ def unreconciled_orders(ledger: DataFrame) -> DataFrame:
     )
     any_gap = (F.col("lines_gap") != 0) | (F.col("header_gap") != 0) | (F.col("payment_gap") != 0)
     return ledger.select("order_id", "order_status", "order_total", *gaps).where(any_gap)
+
+
+def reviews_without_purchase(reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The reviews marked as verified that their order does not back, each with the first ``reason`` found."""
+    claims = reviews.where("is_verified").select("review_id", "product_id", "customer_id", "order_id")
+    placed = orders.select("order_id", "order_status", *named(buyer="customer_id", is_placed=F.lit(True)))
+    ordered = items.select("order_id", "product_id", F.lit(True).alias("is_ordered")).distinct()
+    reasons = {
+        "no_such_order": F.isnull("is_placed"),
+        "other_customer": ~holds(F.col("buyer") == F.col("customer_id")),
+        "product_not_ordered": F.isnull("is_ordered"),
+        "order_cancelled": F.col("order_status") == "cancelled",
+    }
+    traced = lookup(lookup(claims, placed, "order_id"), ordered, "order_id", "product_id")
+    return traced.select(*claims.columns, first_label(reasons).alias("reason")).dropna(subset=["reason"])

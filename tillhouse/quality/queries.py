@@ -117,6 +117,11 @@ def source_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.freshness(Landing(spark, landing_dir), REPORTING_TIME)
 
 
+def source_volume_audit(spark: SparkSession, landing_dir: str, usual_days: int = 28, factor: int = 3) -> DataFrame:
+    """Each source's rows per day beside its usual number, which shows partial loads that look fresh."""
+    return audits.daily_volumes(Landing(spark, landing_dir), usual_days, factor)
+
+
 def parse_failure_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many raw dates and times staging silently turns into null, per column."""
     return audits.parse_failures(Landing(spark, landing_dir))
@@ -135,6 +140,12 @@ def order_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.unreconciled_orders(Models.over(spark, landing_dir).order_ledger)
 
 
+def unbacked_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The reviews that are marked as verified although their order shows no such purchase."""
+    models = Models.over(spark, landing_dir)
+    return audits.reviews_without_purchase(models.stg_reviews, models.order_states, models.stg_order_items)
+
+
 def duplicate_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The accounts that a shared email or phone number links, each with the oldest account of its group."""
     return duplicates.linked_accounts(Models.over(spark, landing_dir).stg_customer)

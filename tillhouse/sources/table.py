@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Folder
 
+# What stands for a null value in the name of a partition folder.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -37,11 +40,19 @@ class Commit:
 
 
 class Table:
-    """A stored table, optionally partitioned by one column that filters can then prune on."""
+    """A stored table.
+
+    Args:
+        partition_by: A column by which the rows are put into folders, so that filters on it skip folders.
+        sort_by: Columns by which each file of a partitioned table is ordered, so that filters skip pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._root = Folder(spark, path)
         self.data_path = f"{self._root.path}/data"
 
@@ -90,9 +101,8 @@ class Table:
             rows.write.parquet(f"{self.data_path}/{name}")
             return [name]
         # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.parquet(
-            f"{self.data_path}/{name}", partitionBy=self.partition_by
-        )
+        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
+        arranged.write.parquet(f"{self.data_path}/{name}", partitionBy=self.partition_by)
         return [f"{name}/{partition}" for partition in self._root.subfolders(f"data/{name}")]
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -100,16 +110,17 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).select(schema.names)
+        return self._files(folders, schema).select(schema.names)
 
     def folders_holding(self, state: Commit, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The data folders of a commit that hold any of the rows which ``pick`` selects."""
         if not state.folders:
             return []
-        folder = F.regexp_extract("_metadata.file_path", r".*/(_write=.*)/", 1)
-        picked = pick(self.scan(state.folders, state.schema).withColumn("_folder", folder))
-        return sorted(unquote(row[0]) for row in picked.select("_folder").distinct().collect())
+        levels = ["_write", self.partition_by] if self.partition_by else ["_write"]
+        names = (F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL))) for name in levels)
+        picked = pick(self._files(state.folders, state.schema)).select(levels).distinct()
+        folders = {unquote(folder): folder for folder in state.folders}
+        return sorted(folders["/".join(row)] for row in picked.select(*names).collect())
 
     def commit(
         self, after: Commit, folders: Sequence[str], schema: StructType, position: int | None = None
@@ -150,6 +161,11 @@ class Table:
             folders += [f"{write}/{part}" for part in parts] or [write]
         return [f"{self.data_path}/{folder}" for folder in folders if folder not in used]
 
+    def _files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some data folders, with the ``_write`` that their path names."""
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders))
+
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so a search finds the last without listing them all."""
 
