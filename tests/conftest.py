@@ -62,7 +62,7 @@ def small_shop() -> str:
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    """A landing zone with 24,000 orders, enough to judge estimates and learned models."""
+    """A landing zone with 24,000 orders, enough to assess estimates and learned models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

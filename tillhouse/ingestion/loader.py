@@ -67,13 +67,14 @@ class EventLoader:
         """
         load_number = self.pages.head().number + 1
         if load_number > 1:
-            logged = within_range(self.pages.read(), pages, "page_id")
-            unseen = pages.select("page_id").join(logged, "page_id", "left_anti")
-            first_unseen = unseen.agg(F.min("page_id")).first()[0]
+            logged = within_range(self.pages.read(), pages, "page_id").select("page_id")
+            first_unseen = pages.join(logged, "page_id", "left_anti").agg(F.min("page_id")).first()[0]
             if first_unseen is None:
                 return
-            # The bound reaches the scan, which then skips the bodies of long-loaded pages.
-            pages = pages.where(F.col("page_id") >= first_unseen).join(unseen, "page_id", "left_semi")
+            # Ids usually grow, and then this bound alone picks the new pages: no body is shuffled or read again.
+            pages, logged = (rows.where(F.col("page_id") >= first_unseen) for rows in (pages, logged))
+            if not logged.isEmpty():
+                pages = pages.join(logged, "page_id", "left_anti")
 
         with cached(parse_pages(pages)) as parsed:
             events = page_events(parsed)

@@ -1,6 +1,6 @@
 """The reporting marts: daily revenue, cohort retention, lifetime value and funnels.
 
-Windows here run only over rows that are already one per day, month or customer group.
+Windows here run only over rows that are already one per day or month.
 """
 
 from __future__ import annotations
@@ -128,11 +128,10 @@ def customer_ltv(customer_dimension: DataFrame) -> DataFrame:
         avg_coupon_usage=mean("coupon_usage_pct"),
         avg_days_since_last_order=mean("days_since_last_order", 0).cast("bigint"),
         churn_rate_pct=percentage(F.count_if("is_churning"), F.count("*"), 1),
-        positive_ltv=sum_money(F.when(value > 0, value)),
     )
     groups = customer_dimension.groupBy("customer_segment", "customer_tier", "country_code").agg(*measures)
-    share = percentage("total_ltv", F.sum("positive_ltv").over(Window.partitionBy()))
-    return groups.withColumn("pct_of_total_revenue", share).drop("positive_ltv")
+    revenue = customer_dimension.where(value > 0).agg(sum_money(value)).scalar()
+    return groups.withColumn("pct_of_total_revenue", percentage("total_ltv", revenue))
 
 
 def channel_funnel(sessions: DataFrame, fact: DataFrame) -> DataFrame:

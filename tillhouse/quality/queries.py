@@ -33,7 +33,7 @@ def _unranked(models: Models) -> Frames:
 
 
 def _offending_orders(rule: Rule, spark: SparkSession, landing_dir: str) -> DataFrame:
-    """These rules judge each order by itself, so the fact's rows need no history or customer data."""
+    """These rules look at each order by itself, so the fact's rows need no history or customer data."""
     return rule.violations({"fact_orders": Models.over(spark, landing_dir).live_orders})
 
 

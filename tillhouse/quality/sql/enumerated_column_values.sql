@@ -15,7 +15,8 @@ SELECT * FROM (
     UNION ALL SELECT 'stg_reviews', 'rating', list(rating::TEXT),
         '1 2 3 4 5' FROM stg_reviews
     UNION ALL SELECT 'stg_marketing_events', 'event_type', list(event_type::TEXT),
-        'page_view add_to_cart checkout_started purchase email_open email_click wishlist_add search' FROM stg_marketing_events
+        'page_view add_to_cart checkout_started purchase email_open email_click wishlist_add search'
+        FROM stg_marketing_events
     UNION ALL SELECT 'stg_reviews', 'sentiment', list(sentiment::TEXT),
         'positive neutral negative' FROM stg_reviews
     UNION ALL SELECT 'stg_marketing_events', 'event_category', list(event_category::TEXT),

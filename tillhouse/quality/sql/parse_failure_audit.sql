@@ -17,7 +17,8 @@ WITH audited(source_table, column_name, kind, texts) AS (
             TRY_CAST(regexp_extract(text, '^\d{4}-\d\d-\d\d$') AS DATE),
             if(kind = 'time', TRY_CAST(regexp_extract(text, time_shape) AS TIMESTAMP), NULL),
             if(kind = 'any date', try_strptime(regexp_extract(text, '^\d{4}/\d\d/\d\d$'), '%Y/%m/%d'), NULL),
-            if(kind = 'any date', try_strptime(regexp_extract(text, '^\d\d.\d\d.\d{4}$'), ['%d-%m-%Y', '%m/%d/%Y']), NULL)
+            if(kind = 'any date',
+                try_strptime(regexp_extract(text, '^\d\d.\d\d.\d{4}$'), ['%d-%m-%Y', '%m/%d/%Y']), NULL)
         ) IS NOT NULL AS is_parsed
     FROM (SELECT source_table, column_name, kind, unnest(texts) AS text FROM audited) JOIN text_shapes ON true
     GROUP BY ALL

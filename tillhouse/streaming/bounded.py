@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import named
 from tillhouse.functions.labels import first_label, holds
 from tillhouse.functions.times import duration, seconds_between, time_literal
 from tillhouse.models.staging import clean_events
 from tillhouse.operators.latest import thin_copies
-from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import staged
 from tillhouse.streaming.job import StreamJob, has_applied
@@ -65,21 +65,21 @@ class BoundedEvents(StreamJob):
         # The mark less the lateness. Like Spark's watermark it never moves back, even if the lateness is raised.
         cut_off = F.lit(self._cut_off.read().first()[0] if self._cut_off.exists() else None).cast("bigint")
         timely, overtaken = disposition == "timely", holds(second < cut_off)
-        next_cut_off = F.greatest(F.max(F.when(timely, second)) - self.lateness_seconds, cut_off)
-        progress = Observation()
-        judged = (
-            batch.observe(progress, next_cut_off.alias("second"))
-            .where(F.when(timely, overtaken).when(disposition == "accepted", ~overtaken).otherwise(True))
-            .withColumn("disposition", first_label({"late": timely}, disposition))
-        )
-        with staged(self.spark, judged.drop("second")) as rows:
+        # A timely row is stored as its first copy, unless the cut-off has overtaken it: then it is late.
+        is_stored = F.when(timely, overtaken).when(disposition == "accepted", ~overtaken).otherwise(True)
+        row = F.struct("*").dropFields("second").withField("disposition", first_label({"late": timely}, disposition))
+        outcome = named(row=F.when(is_stored, row), second=F.when(timely, second))
+
+        with staged(self.spark, batch.select(*outcome)) as seen:
+            rows = seen.select("row.*")
             for table, is_accepted in ((self.accepted, True), (self.set_aside, False)):
                 if not has_applied(table, batch_id):
                     table.append(rows.where((disposition == "accepted") == is_accepted), batch_id)
                     table.compact()
-        # The cut-off moves last, so that a repeated batch is judged as it was the first time.
-        if not has_applied(self._cut_off, batch_id):
-            self._cut_off.replace(constant_frame(self.spark, [(progress.get["second"],)], "second bigint"), batch_id)
+            # The cut-off moves last, so that a repeated batch is judged as it was the first time.
+            if not has_applied(self._cut_off, batch_id):
+                moved = F.greatest(F.max(second) - self.lateness_seconds, cut_off)
+                self._cut_off.replace(seen.agg(moved.alias("second")), batch_id)
 
     def read(self) -> DataFrame:
         """The accepted events and the rows set aside, told apart by ``disposition``."""
