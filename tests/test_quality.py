@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tests.support.compare import assert_same, stated
 from tests.support.tables import values, write_landing
 from tillhouse.plans.seeding import load_seeds
 from tillhouse.plans.warehouse import Warehouse
@@ -66,6 +67,13 @@ def test_the_lifespan_rule_would_catch_a_broken_dimension(spark):
     assert values(declared.CUSTOMER_LIFESPAN.violations({"dim_customers": broken})) == [(1, "A", *days, -1)]
 
 
+def test_every_current_order_is_stored_as_either_clean_or_quarantined(spark, messy_shop, tmp_path):
+    queries.orders_quarantine(spark, messy_shop, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    clean, broken = (warehouse.table(name).read() for name in ("orders_clean", "orders_quarantine"))
+    assert_same(clean.unionByName(broken.drop("reasons")), stated("orders_current", messy_shop))
+
+
 def test_split_and_refunded_payments_are_not_duplicate_charges(spark, tmp_path):
     paid = {1: [500, 500], 2: [1000, 1000, 1000], 3: [1000, 1000, -1000]}
     payments = [

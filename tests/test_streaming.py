@@ -182,6 +182,12 @@ def test_a_running_stream_picks_up_new_files_however_old_they_look(spark, tmp_pa
     assert values(job.catch_up()) == [(at(0), "awareness", 2), (at(60), "awareness", 1)]
 
 
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed):
+    before = spark.conf.getAll
+    feed(HourlyActivity, event("a", 0))
+    assert spark.conf.getAll == before
+
+
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, tmp_path):
     land(tmp_path, "raw_marketing_events", [event("a", 0)])
     job = HourlyActivity(Landing(spark, str(tmp_path)))

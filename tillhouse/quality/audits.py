@@ -16,7 +16,6 @@ from tillhouse.operators.joins import lookup, union_all
 from tillhouse.quality.declared import ORDER_STATUSES
 from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.landing import ARRIVAL_COLUMNS, Landing
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.table import Table
 
 # The age in hours of a source's newest row beyond which it gets a warning, and an error.
@@ -123,9 +122,10 @@ def quarantine_orders(orders: DataFrame, customers: DataFrame, clean: Table, qua
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     known = customers.select("customer_id", F.lit(True).alias("is_known"))
     judged = lookup(orders, known, "customer_id").withColumn("reasons", empty_to_null(reasons)).drop("is_known")
-    with cached(judged):
-        clean.replace(judged.where(F.isnull("reasons")).drop("reasons"))
-        quarantine.replace(judged.where(F.isnotnull("reasons")))
+    head = clean.head()
+    passing, failing = clean.stage_apart(judged, F.isnull("reasons"))
+    quarantine.replace(clean.scan(failing, judged.schema))
+    clean.commit(head, passing, orders.schema)
 
 
 def unreconciled_orders(ledger: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,6 +105,16 @@ class Table:
         arranged.write.parquet(f"{self.data_path}/{name}", partitionBy=self.partition_by)
         return [f"{name}/{partition}" for partition in self._root.subfolders(f"data/{name}")]
 
+    def stage_apart(self, rows: DataFrame, condition: Column) -> list[list[str]]:
+        """Stage the rows that meet ``condition`` apart from the others, and return the folders of each.
+
+        Both are written in one pass, so the rows need no cache. The table must not be partitioned.
+        """
+        names = [f"w{uuid4().hex}" for _ in range(2)]
+        routed = rows.withColumn("_write", F.when(condition, names[0]).otherwise(names[1]))
+        routed.write.parquet(self.data_path, mode="append", partitionBy="_write")
+        return [[f"_write={name}"] if self._root.exists(f"data/_write={name}") else [] for name in names]
+
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some data folders. Columns that their files lack are null."""
         if not folders:

@@ -71,10 +71,11 @@ class BoundedEvents(StreamJob):
         outcome = named(row=F.when(is_stored, row), second=F.when(timely, second))
 
         with staged(self.spark, batch.select(*outcome)) as seen:
-            rows = seen.select("row.*")
-            for table, is_accepted in ((self.accepted, True), (self.set_aside, False)):
+            accepted = seen.select("row.*").where(disposition == "accepted")
+            set_aside = seen.select("row.*").where(disposition != "accepted").hint("rebalance")
+            for table, rows in ((self.accepted, accepted), (self.set_aside, set_aside)):
                 if not has_applied(table, batch_id):
-                    table.append(rows.where((disposition == "accepted") == is_accepted), batch_id)
+                    table.append(rows, batch_id)
                     table.compact()
             # The cut-off moves last, so that a repeated batch is judged as it was the first time.
             if not has_applied(self._cut_off, batch_id):

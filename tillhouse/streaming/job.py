@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.session import is_local
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import scratch_folder, staged
@@ -58,7 +59,9 @@ class StreamJob(ABC):
         """Look for new files at every ``interval``, such as "1 minute"; without one, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
-        with _defaults(self.spark, STATE_DEFAULTS):
+        # State is never coalesced, so one machine should not have to keep Spark's default of 200 stores.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _defaults(self.spark, STATE_DEFAULTS | (one_per_core if is_local(self.spark) else {})):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
