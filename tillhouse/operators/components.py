@@ -2,73 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.operators.joins import lookup
-from tillhouse.session import slice_rows
-from tillhouse.sources.scratch import materialize
-
-# An edge is two integers, so a task can hold many more of them than of ordinary rows.
-_EDGES_PER_ROW = 10
+from tillhouse.sources.constants import constant_frame
+from tillhouse.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)``: one row per ``node``, with its ``component``.
 
     The label is one of the component's nodes. Nodes that have only an edge to themselves get no row.
+    The result is a written table.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020): every node merges into the neighbour with the least hash. That removes
-    a constant share of the nodes, so even one long chain takes only a logarithmic number of steps.
-    Once the remaining edges are counted to be few, one task finishes them.
+    The graph is contracted until no edge remains (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020): in each step, every node merges into its neighbour of least rank.
+    Every other step ranks by a new hash, which removes a constant share of the nodes even from one
+    long chain. The steps between rank by id, which collapses a star around its least node at once.
     """
-    few = _EDGES_PER_ROW * slice_rows(edges.sparkSession)
-    merges: list[DataFrame] = []
-    edges = _simplified(edges)
-    while edges.count() > few:
-        merges.append(materialize(_choose_leaders(edges, salt=len(merges))))
-        for end in ("a", "b"):
-            edges = lookup(edges, merges[-1].toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-        edges = _simplified(edges)
+    with Scratch() as scratch:
+        merges: list[DataFrame] = []
+        edges = scratch.write(_simplified(edges))
+        while not edges.isEmpty():
+            merges.append(scratch.write(_choose_leaders(edges, step=len(merges))))
+            edges, spent = scratch.write(_contracted(edges, merges[-1])), edges
+            scratch.release(spent)
 
-    labels = _label_small_graph(edges)
-    for merge in reversed(merges):
-        resolved = lookup(merge, labels.withColumnRenamed("node", "leader"), "leader")
-        labels = materialize(resolved.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+        labels = constant_frame(edges.sparkSession, [], "node bigint, component bigint")
+        for merge in reversed(merges):
+            resolved = lookup(merge, labels.withColumnRenamed("node", "leader"), "leader")
+            labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct())
+    return proper.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
 
 
-def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """Each node with the node of least hash among itself and its neighbours."""
-    a, b = (F.struct(*named(rank=F.xxhash64(F.lit(salt), end), id=end)) for end in ("a", "b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("leader"))
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = lookup(edges, leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
+    return _simplified(edges)
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each node with the node of least rank among itself and its neighbours."""
+    a, b = (F.struct(*named(rank=F.xxhash64(F.lit(step), end) if step % 2 else end, id=end)) for end in ("a", "b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("leader"))

@@ -34,8 +34,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

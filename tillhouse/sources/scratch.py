@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,26 @@ def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
         yield _written(spark, frame, folder)
 
 
+class Scratch(ExitStack):
+    """The intermediate tables of one job. Each lasts until it is released, or the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._lifetimes: dict[DataFrame, ExitStack] = {}
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once and return it as a written table."""
+        lifetime = self.enter_context(ExitStack())
+        table = lifetime.enter_context(staged(frame.sparkSession, frame))
+        self._lifetimes[table] = lifetime
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``write`` returned and that nothing will read again."""
+        for table in tables:
+            self._lifetimes.pop(table).close()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions inside the block. Its lineage stays, so lost blocks are recomputed."""
