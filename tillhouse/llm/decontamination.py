@@ -64,10 +64,9 @@ def find_contamination(
         per_document = F.collect_set(F.struct("start", "terms", "item_ids")).alias("candidates")
         candidates = materialize(places.groupBy("row_key").agg(per_document))
 
-    rows = docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row"), row_key())
-    judged = lookup(rows, candidates, "row_key").select(
-        "row.*", *named(n_words=F.size(words("row.text", TERM)).cast("bigint"), matches=_matches("row.text", slop))
-    )
+    rows = lookup(docs.drop(*ADDED_COLUMNS).select(F.struct("*").alias("row"), row_key()), candidates, "row_key")
+    found = named(n_words=F.size(words("row.text", TERM)).cast("bigint"), matches=_matches("row.text", slop))
+    judged = rows.select("row", *found).select("row.*", "n_words", "matches")
     hit, items = (F.array_distinct(F.flatten(f"matches.{field}")) for field in ("positions", "item_ids"))
     judged = judged.withColumns({"n_hit": F.size(hit).cast("bigint"), "item_ids": F.sort_array(items)})
     n_hit = F.col("n_hit")
