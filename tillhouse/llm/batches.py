@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,11 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterato
             yield batch.slice(start, end - start)
 
 
+def unless_empty(items: Iterator) -> Iterator | None:
+    """The same items, or None if there are none."""
+    return next((chain([first], items) for first in items), None)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by a key, regrouped so that no key spans two batches."""
     held: list[pa.RecordBatch] = []
@@ -83,6 +88,14 @@ def places_in_runs(counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
 
 
+def distinct_in_runs(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each run, and how many it has. The runs are sorted in place."""
+    for run in np.split(values, offsets_of(counts)[1:-1]):
+        run.sort()
+    distinct = run_starts(np.repeat(np.arange(len(counts)), counts), values)
+    return values[distinct], run_sums(distinct, counts)
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Which of ``length`` places lie in at least one of the ranges from a start up to its end."""
     depth = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)

@@ -10,7 +10,7 @@ from tillhouse.llm.batches import byte_view, places_in_runs, run_sums
 # The multipliers of the SplitMix64 finaliser, and its increment.
 _FIRST, _SECOND, _GOLDEN = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15
 
-_WORDS_AT_ONCE = 1 << 14
+_RANGES_AT_ONCE = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,15 +46,8 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A hash of each word's bytes; with ``lower``, A to Z count as a to z."""
-        data = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        if lower:
-            data |= (data - ord("A") < 26).view(np.uint8) << 5
-        eight_bytes = np.ndarray(len(self.data), "<u8", data, strides=(1,))
-        hashes = np.empty(len(self.starts), np.uint64)
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            some = slice(first, first + _WORDS_AT_ONCE)
-            hashes[some] = _hash_ranges(eight_bytes, self.starts[some], self.ends[some] - self.starts[some])
-        return hashes
+        data = self.data | (self.data - ord("A") < 26).view(np.uint8) << 5 if lower else self.data
+        return range_hashes(data, self.starts, self.ends)
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
@@ -66,6 +59,16 @@ class Words:
         return numbers - self.offsets[self.owners[numbers]]
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start up to its end."""
+    eight_bytes = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(hashes), _RANGES_AT_ONCE):
+        some = slice(first, first + _RANGES_AT_ONCE)
+        hashes[some] = _summed_pieces(eight_bytes, starts[some], ends[some] - starts[some])
+    return hashes
+
+
 def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of every ``width`` consecutive hashes, built by doubling the width."""
     reached = 1
@@ -84,7 +87,7 @@ def repeats(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order[again], order[again + 1]
 
 
-def _hash_ranges(eight_bytes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _summed_pieces(eight_bytes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Cut each range into pieces of up to eight bytes, hash each with its place, and add them up."""
     pieces = (lengths + 7) >> 3
     skipped = places_in_runs(pieces) << 3

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.llm.batches import list_array, offsets_of, portions, run_starts, run_sums, whole_groups
+from tillhouse.llm.batches import distinct_in_runs, list_array, portions, run_sums, whole_groups
 from tillhouse.llm.columns import keyed_texts, parts_for, row_key
 from tillhouse.llm.count_tree import CountTree, merge_classes
 from tillhouse.llm.hashing import Words, mix, rolling
@@ -186,10 +186,7 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     shingles[~is_short[owners]] = rolling(hashes, width)[words.window_starts(width)]
     few = np.flatnonzero(is_short[words.owners])
     shingles[is_short[owners]] = run_sums(mix(hashes[few] + words.places(few).view(np.uint64)), words.counts[is_short])
-    for own in np.split(shingles, offsets_of(counts)[1:-1]):
-        own.sort()
-    distinct = run_starts(owners, shingles)
-    return shingles[distinct], run_sums(distinct, counts)
+    return distinct_in_runs(shingles, counts)
 
 
 def _shingle_sets(texts: DataFrame, width: int, share: float) -> DataFrame:

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions import named
+from tillhouse.llm.classifier import NeighbourClassifier, add_scores, fit_classifier
 from tillhouse.llm.columns import text_or_empty, words
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.divergence import apply_rules, language_references
 from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.line_chunks import remove_repeated_chunks
 from tillhouse.llm.mixing import cyclic_weights, plan_mix
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.substrings import remove_repeated_passages
 from tillhouse.llm.tokens import count_tokens
+from tillhouse.llm.warc import WebArchive
+from tillhouse.sources.scratch import scratch_folder
 
+MIN_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_SHARE, MAX_EPOCHS = 1.5, 2
 SHARDS = 24
@@ -30,6 +36,17 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept back to assess the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def production_classifier(spark: SparkSession, folder: str) -> NeighbourClassifier:
+    """The quality classifier, learned from the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+    return fit_classifier(read_table(spark, folder, "documents"), labels)
+
+
 def production_mix(docs: DataFrame) -> DataFrame:
     """The plan of the mix that training uses."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET_SHARE, MAX_EPOCHS)
@@ -86,3 +103,23 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None
     counted = count_tokens(read_table(spark, folder, "documents"), f"{tokenizer_folder}/{TOKENIZER_FILE}")
     n_bytes = F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and read each page's record back through the capture index."""
+    pages, archive = read_table(spark, folder, "pages"), WebArchive(spark, scratch_folder(spark))
+    archive.write(pages, captured_at=REPORTING_TIME)
+    return archive.fetch(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether that is enough."""
+    scored = add_scores(read_table(spark, folder, "documents"), production_classifier(spark, folder))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, its distances from the nearest language, and whether the rules keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return apply_rules(docs, language_references(docs)).drop("text", "lang")
