@@ -10,7 +10,7 @@ from tests.support.faults import stopped_at_commit
 from tests.support.tables import raw_frame, values, write_landing
 from tillhouse.models.graph import Models
 from tillhouse.plans.incremental import merge_recent
-from tillhouse.plans.snapshot import apply_extracts, history_table, take_snapshot
+from tillhouse.plans.snapshot import HistoryTable, apply_extracts, take_snapshot
 from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.metastore import register
@@ -108,7 +108,7 @@ def test_the_recent_part_of_the_fact_needs_its_history_and_every_load_of_its_lin
 
 
 def test_only_tracked_changes_open_a_version(spark, tmp_path):
-    history, (first, second) = history_table(spark, str(tmp_path)), (datetime(2024, 1, 1), datetime(2024, 2, 1))
+    history, (first, second) = HistoryTable(spark, str(tmp_path)), (datetime(2024, 1, 1), datetime(2024, 2, 1))
     before = [{"id": 1, "city": "Vik", "last_name": "A"}, {"id": 2}, {"id": 3, "city": "Gone"}]
     after = [{"id": 1, "city": " VIK ", "last_name": "B"}, {"id": 2, "city": ""}, {"id": 4}]
     take_snapshot(history, raw_frame(spark, "raw_customers", *before), first)
@@ -123,7 +123,7 @@ def test_only_tracked_changes_open_a_version(spark, tmp_path):
 
 
 def test_stopped_and_repeated_snapshots_add_no_versions(spark, messy_shop, tmp_path):
-    history, landing = history_table(spark, str(tmp_path)), Landing(spark, messy_shop)
+    history, landing = HistoryTable(spark, str(tmp_path)), Landing(spark, messy_shop)
     for month, commits in ((2, True), (6, False), (10, True)):
         with stopped_at_commit(tmp_path, after=commits):
             apply_extracts(history, landing.as_of(datetime(2024, month, 1)).read("raw_customer_extracts"))

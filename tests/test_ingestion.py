@@ -69,6 +69,24 @@ def test_a_run_succeeds_when_its_closing_page_lands(load):
     assert load(page(1, 1, has_more=True, request_cursor="100")) == [(start_of(1), "100", 1, None)]
 
 
+def test_a_run_that_lands_after_a_newer_one_is_still_counted(load):
+    assert load(page(3, 2, event("b"), event("c")), page(4, 5, source_name="app"))[0][2] == 2
+    assert load(page(1, 1, event("a"))) == [(start_of(2), "after-3", 3, start_of(2)), (start_of(5), None, 0, None)]
+
+
+def test_a_bad_page_that_lands_late_takes_its_runs_success_back(load):
+    load(page(1, 1, event("a")), page(3, 2, event("b")))
+    assert load(page(2, 2, body=None)) == [(start_of(1), "after-1", 1, None)]
+
+
+def test_a_body_must_be_exactly_one_json_object(spark):
+    # The broken bodies are made up for the test.
+    sound = page(1, 1, event("a"))["body"]
+    tails = ["", '],"x":[1', '],"complete":true} junk', ',{"_mark":""}]}', f'],"items":[{{}},{sound}', f",{sound}"]
+    pages = raw_frame(spark, "raw_event_pages", *(page(n, 1, body=sound + tail) for n, tail in enumerate(tails)))
+    assert values(parse_pages(pages), "problem") == [(None,), *[("malformed",)] * 5]
+
+
 @pytest.mark.parametrize("table", ["events", "pages", "watermarks"])
 def test_a_stopped_load_is_finished_without_doubling_anything(load, loader, tmp_path, table):
     with stopped_at_commit(tmp_path / table):

@@ -13,7 +13,6 @@ from tests.conftest import session_with
 from tests.support.compare import assert_same
 from tests.support.tables import values
 from tillhouse.functions.times import time_literal
-from tillhouse.operators import joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import as_of_join, lookup, semi_join
 from tillhouse.operators.latest import latest_rows, thin_copies
@@ -112,9 +111,7 @@ def test_lookup_has_its_hot_key_split_between_two_groupings_by_that_key(spark):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("filter_bits", [2, 20])
-def test_semi_join_is_exact_even_when_its_filter_overflows(spark, monkeypatch, filter_bits):
-    monkeypatch.setattr(joins, "_FILTER_BITS", filter_bits)
+def test_semi_join_keeps_each_matching_row_as_often_as_it_came(spark):
     rows = spark.range(-3000, 3000).select(F.nullif("id", F.lit(0)).alias("key"))
     wanted = rows.where("key % 7 = 0 OR key IS NULL").select(F.col("key").cast("int"))
     assert_same(semi_join(rows.union(rows), wanted.union(wanted), "key"), rows.union(rows).where("key % 7 = 0"))

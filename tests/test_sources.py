@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same
 from tests.support.tables import values, write_landing
 from tillhouse.sources.constants import constant_frame
-from tillhouse.sources.keyed import PRECEDENCE, KeyedTable
 from tillhouse.sources.landing import CSV_FORMAT, Landing
-from tillhouse.sources.scratch import materialize, shared_folder, staged
+from tillhouse.sources.scratch import Scratch, materialize, shared_folder, staged
 from tillhouse.sources.table import Table
 
 
@@ -81,14 +80,19 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, rows, tmp_path):
     assert values(table.read()) == [(1, "fast")]
 
 
-def test_appends_keep_their_position_and_survive_compaction(spark, rows, tmp_path):
+def test_what_a_running_writer_has_staged_is_not_retired(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(rows((1, "a")))
+    table.stage(rows((2, "b")))
+    assert table.retired_folders() == []
+
+
+def test_appends_keep_their_position(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path))
     for number in range(5):
         table.append(rows((number, "a")), position=number)
-        assert values(table.last_appended()) == [(number, "a")]
-        table.compact(max_folders=2)
     assert values(table.read()) == [(number, "a") for number in range(5)]
-    assert table.head().position == 4 and len(table.head().folders) <= 2
+    assert table.head().position == 4
     with pytest.raises(ValueError, match="Cannot append"):
         table.append(rows((9, "a")).drop("value"))
 
@@ -102,20 +106,20 @@ def test_a_partitioned_table_keeps_null_and_awkward_partitions(spark, rows, tmp_
     assert values(table.replace(rows())) == []
 
 
-@pytest.mark.parametrize("max_folders", [1, 16])
-def test_upserts_and_deletes_leave_one_row_per_key(spark, rows, tmp_path, max_folders):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_folders)
-    table.upsert(rows((None, "old"), (1, "old"), (2, "old"), (3, "old")))
-    table.upsert(rows((None, "new"), (1, None)))
-    table.replace_part(rows((2, "old"), (3, "old")), rows((3, "old"), (4, "new")))
-    assert values(table.read()) == [(None, "new"), (1, None), (3, "old"), (4, "new")]
-    assert values(table.matching(rows((1, ""), (2, ""), (3, "")), "key")) == [(1, None), (3, "old")]
-    table.upsert(rows((2, "back")))
-    assert values(table.read().where("key = 2")) == [(2, "back")]
+def test_partitions_are_read_and_replaced_alone(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.replace(rows((1, "old"), (2, "old"), (11, "old")))
+    untouched = table.read_partitions([11]).inputFiles()
+    table.replace_partitions([1, 2], rows((1, "new"), (3, "new")))
+    assert values(table.read()) == [(1, "new"), (3, "new"), (11, "old")]
+    assert values(table.read_partitions([1, 2])) == [(1, "new")]
+    assert table.read_partitions([11]).inputFiles() == untouched
 
 
-def test_a_row_of_lower_precedence_loses_however_late_it_comes(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    for value in "bca":
-        table.upsert(rows((1, value)).withColumn(PRECEDENCE, F.col("value")))
-    assert values(table.read()) == [(1, "c")]
+def test_spent_intermediate_tables_are_removed(rows):
+    with Scratch() as scratch:
+        spent, needed = scratch.write(rows((1, "a"))), scratch.write(rows((2, "b")))
+        paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (spent, needed)]
+        scratch.release(spent)
+        assert [path.exists() for path in paths] == [False, True]
+    assert not paths[1].exists()

@@ -14,24 +14,25 @@ from tests.support.messy_shop import messy_rows
 from tests.support.tables import land, values
 from tillhouse import plain_sql
 from tillhouse.catalogue import QUERIES
-from tillhouse.session import BATCH_BYTES_SETTING
+from tillhouse.session import BATCH_BYTES_SETTING, PARTITION_HOURS_SETTING
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming.behaviour import AbandonedCheckouts, Visits
 from tillhouse.streaming.bounded import BoundedEvents
-from tillhouse.streaming.totals import DailyRevenue, HourlyActivity
+from tillhouse.streaming.records import CurrentEvents
+from tillhouse.streaming.totals import CampaignFunnel, DailyRevenue, HourlyActivity
 
 # Each stream with an exact result, and the first table that it commits a micro-batch to.
 FIRST_TABLES = {
     "stream_ingest_events": "events",
     "stream_events_latest": "current",
     "stream_orders_upsert": "current",
-    "stream_customer_history": "observations",
-    "stream_payment_rollups": "payments",
+    "stream_customer_history": "current",
+    "stream_payment_rollups": "current",
     "stream_campaign_funnel": "totals",
     "stream_revenue_daily": "totals",
-    "stream_hourly_activity": "seen",
-    "stream_abandoned_checkouts": "purchases",
-    "stream_visitor_sessions": "seen",
+    "stream_hourly_activity": "totals",
+    "stream_abandoned_checkouts": "abandoned",
+    "stream_visitor_sessions": "visits",
 }
 
 NOON = datetime(2024, 5, 1, 12)
@@ -97,6 +98,35 @@ def test_a_late_event_joins_two_visits(feed):
     assert values(feed(Visits, event("c", 30), event("a", 0))) == [("a:b", at(0), at(60), 3)]
 
 
+def test_a_correction_moves_an_event_and_its_count_to_another_month(feed):
+    feed(CampaignFunnel, event("a", 0, campaign_id=" spring"), event("b", 0, campaign_id="spring"))
+    corrected, stale = event("a", 100_000, campaign_id="summer"), event("b", -1, campaign_id="winter")
+    months = [("spring", datetime(2024, 5, 1), 1), ("summer", datetime(2024, 7, 1), 1)]
+    assert values(feed(CampaignFunnel, corrected, stale), "campaign_id", "event_month", "total_events") == months
+
+
+@pytest.mark.parametrize("job", [CampaignFunnel, HourlyActivity, Visits, AbandonedCheckouts])
+def test_a_batch_reads_nothing_of_the_periods_that_it_does_not_touch(feed, tmp_path, job):
+    def checkout(name: str, day: int) -> dict:
+        return event(name, day * 1440, "checkout_started", campaign_id="c")
+
+    feed(job, *(checkout(f"old {day}", day) for day in range(-400, -100, 50)))
+    history = {path: path.read_bytes() for path in tmp_path.glob("job/*/data/**/*.parquet")}
+    for path in history:
+        path.write_bytes(b"unreadable")
+    feed(job, checkout("new", 0))
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert history and feed(job, checkout("new", 0)).count() == 7
+
+
+def test_a_table_keeps_the_period_length_that_it_began_with(spark, tmp_path):
+    for hours, minutes in (("1", 0), ("24", 600)):
+        land(tmp_path, "raw_marketing_events", [event("a", minutes)])
+        landing = Landing(session_with(spark, {PARTITION_HOURS_SETTING: hours}), str(tmp_path))
+        assert values(CurrentEvents(landing, str(tmp_path / "job")).catch_up(), "occurred_at") == [(at(minutes),)]
+
+
 def test_a_late_purchase_settles_only_checkouts_of_the_hour_before(feed):
     checkouts = (event(name, minutes, "checkout_started") for name, minutes in (("a", -0.001), ("b", 0), ("c", 61)))
     assert values(feed(AbandonedCheckouts, *checkouts), "event_id") == [("a",), ("b",), ("c",)]
@@ -120,17 +150,16 @@ def test_bounded_deduplication_sets_aside_what_it_cannot_check(feed, tmp_path):
     def run(*events: dict):
         return values(feed(BoundedEvents, *events, lateness=timedelta(hours=1)), "event_id", "disposition")
 
-    faulty = [
-        event("fetched late", 0, _fetched_at=at(60)),
+    odd = [
+        event("fetched late", 0, _fetched_at=at(9000)),
+        event("no fetch time", 9000, _fetched_at=None),
         event("wrong clock", 9000, _fetched_at=at(0)),
-        event("no time", 0, occurred_at="n/a"),
     ]
-    set_aside = [("fetched late", "late"), ("no time", "untimed"), ("wrong clock", "ahead")]
-    first = [("a", "accepted"), ("b", "accepted"), *set_aside]
-    assert run(event("a", 0), event("a", 0), event("b", 600), *faulty) == first
+    first = [("a", "accepted"), ("b", "accepted"), *((row["event_id"], "accepted") for row in odd), ("z", "untimed")]
+    assert run(event("a", 0), event("a", 0), event("b", 600), event("z", 0, occurred_at="n/a"), *odd) == first
 
     with stopped_at_commit(tmp_path / "job" / "set_aside"):
-        run(event("b", 600), event("a", 0), event("on the mark", 540), event("overtaken", 539))
+        run(event("b", 600), event("a", 0), event("on the mark", 540), event("overtaken", 539), *odd[1:])
     assert run() == sorted([*first, ("a", "late"), ("on the mark", "accepted"), ("overtaken", "late")])
 
 
@@ -143,10 +172,7 @@ def test_bounded_deduplication_loses_nothing_when_its_lateness_is_raised(feed):
 
 def test_bounded_deduplication_accounts_for_every_row(stressed, messy_shop):
     judged = f"""
-        SELECT *, CASE
-            WHEN _fetched_at - occurred_at IS NULL THEN 'untimed' WHEN occurred_at > _fetched_at THEN 'ahead'
-            WHEN occurred_at + INTERVAL 1 DAY <= _fetched_at THEN 'late' ELSE 'accepted'
-        END AS disposition
+        SELECT *, if(occurred_at IS NULL, 'untimed', 'accepted') AS disposition
         FROM ({plain_sql.statement("fetched_events")})"""
     fetched = run_sql(judged, messy_shop)
     result = QUERIES["stream_events_bounded_lateness"](stressed, messy_shop).toArrow()
@@ -191,6 +217,6 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed):
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, tmp_path):
     land(tmp_path, "raw_marketing_events", [event("a", 0)])
     job = HourlyActivity(Landing(spark, str(tmp_path)))
-    job.table("hours").replace(spark.range(0), position=5)
+    job.table("totals").replace(spark.range(0), position=5)
     with pytest.raises(Exception, match="at batch 5"):
         job.catch_up()

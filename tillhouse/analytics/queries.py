@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import attribution, customers, estimates, marketing, operations, sales
 from tillhouse.models.graph import Models
-from tillhouse.plans.snapshot import TRACKED_COLUMNS, customer_observations, customer_versions
+from tillhouse.models.versions import TRACKED_COLUMNS, customer_observations, customer_versions
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.seeds import country_lookup
 
 
 def _observed_customers(spark: SparkSession, landing_dir: str, *attributes: str) -> DataFrame:
-    return customer_observations(Landing(spark, landing_dir).read("raw_customer_extracts"), attributes)
+    observations = customer_observations(Landing(spark, landing_dir).read("raw_customer_extracts"))
+    return observations.select("customer_id", *attributes, "valid_from").distinct()
 
 
 def category_sales_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:

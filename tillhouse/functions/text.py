@@ -53,17 +53,21 @@ def parse_json_object(text: ColumnOrName, fields: str) -> Column:
     """The text as a struct of ``fields``; null unless it is exactly one JSON object that fits them.
 
     On its own, ``from_json`` returns whatever it could read and ignores anything after the object.
-    Parsing the text as the only item of an array, with a mark behind that, exposes both.
+    Parsing the text as the only item of an array between two marks exposes both. The marks hold the
+    text's own digest, so no text can supply them itself.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    digest = F.md5(text)
+    mark = F.concat(F.lit('{"_mark":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, complete boolean, unreadable string", options)
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}, _mark string>>, unreadable string", options)
 
     def only_item(result: Column) -> Column:
-        is_sound = result["complete"] & result["unreadable"].isNull() & (F.size(result["items"]) == 1)
-        return F.when(is_sound, F.get(result["items"], 0))
+        before, item, after = (F.get(result["items"], place) for place in range(3))
+        is_marked = (F.size(result["items"]) == 3) & (before["_mark"] == after["_mark"]) & (after["_mark"] == digest)
+        return F.when(is_marked & result["unreadable"].isNull(), item.dropFields("_mark"))
 
-    # Going through a lambda lets the result be used three times while the text is parsed once.
+    # Going through a lambda lets the result be used several times while the text is parsed once.
     return F.transform(F.array(parsed), only_item)[0]
 
 

@@ -14,15 +14,11 @@ from tillhouse.ingestion.pages import page_events, page_log, parse_pages
 from tillhouse.models.staging import current_events
 from tillhouse.operators.joins import lookup, within_range
 from tillhouse.sources.constants import constant_frame
-from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import cached, scratch_folder
 from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# How many appends may pile up in a table before the newest are merged into larger files.
-_MAX_FOLDERS = 256
-
 
 class EventLoader:
     """Loads landed API pages into the tables of a folder, or of a scratch folder if none is given.
@@ -38,7 +34,7 @@ class EventLoader:
         self.folder = folder or scratch_folder(spark)
         self.events = Table(spark, f"{self.folder}/events")
         self.pages = Table(spark, f"{self.folder}/pages")
-        self.watermarks = KeyedTable(spark, f"{self.folder}/watermarks", ["source_name"])
+        self.watermarks = Table(spark, f"{self.folder}/watermarks")
         self.late_events = Table(spark, f"{self.folder}/late_events")
 
     def adopt(self, raw_events: DataFrame) -> None:
@@ -53,10 +49,19 @@ class EventLoader:
         return runs.next_windows(names, self._stored_watermarks(), now)
 
     def load(self, pages: DataFrame) -> None:
-        """Append new pages, and only then move the watermarks of the feeds whose runs succeeded."""
-        stored = self._stored_watermarks()
+        """Append new pages, and only then upsert the watermarks of the feeds that got any.
+
+        Those feeds are summed up from the page log, so it makes no difference in which load a page lands.
+        """
+        stored, counted = self._stored_watermarks(), self.watermarks.head().position
         self.append(pages)
-        self.watermarks.upsert(runs.advanced_watermarks(runs.summarize_runs(self.pages.read()), stored))
+        loads, logged = self.pages.head().number, self.pages.read()
+        if stored is None:
+            self.watermarks.replace(runs.watermarks(runs.summarize_runs(logged)), loads)
+        elif loads > counted:
+            feeds = logged.where(F.col("load_number") > counted).select("source_name").distinct()
+            moved = runs.watermarks(runs.summarize_runs(lookup(logged, feeds, "source_name", how="left_semi")))
+            self.watermarks.replace(stored.join(feeds, "source_name", "left_anti").unionByName(moved), loads)
 
     def append(self, pages: DataFrame) -> None:
         """Append the events of the pages whose ``page_id`` is new, and log those pages.
@@ -81,11 +86,9 @@ class EventLoader:
             if self.events.head().position == load_number:
                 events = events.join(self.events.read().select("page_id").distinct(), "page_id", "left_anti")
             self.events.append(events, position=load_number)
-            self.pages.append(page_log(parsed))
+            self.pages.append(page_log(parsed).withColumn("load_number", F.lit(load_number)))
             if rejected := parsed.where(F.isnotnull("problem")).count():
                 log.warning("Rejected %d pages; the page log in %s has the reasons", rejected, self.folder)
-        self.events.compact(_MAX_FOLDERS)
-        self.pages.compact(_MAX_FOLDERS)
 
     def set_aside_late_events(self) -> DataFrame:
         """Store and return the events outside their run's window, which no later run would ask for."""

@@ -42,7 +42,7 @@ def ingest_watermarks(spark: SparkSession, landing_dir: str, loader_dir: str | N
     """Load the landed pages, and return how far each feed's successful runs have got."""
     loader = EventLoader(spark, loader_dir)
     loader.load(_landed_pages(spark, landing_dir))
-    return loader.watermarks.read().drop("last_batch_id")
+    return loader.watermarks.read()
 
 
 def ingest_and_stage_events(spark: SparkSession, landing_dir: str, loader_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.labels import first_label
-from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import parse_time, period_start, time_literal
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import Slices, running
@@ -49,29 +48,19 @@ def run_log(runs: DataFrame) -> DataFrame:
     )
 
 
-def advanced_watermarks(runs: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The new watermark of each feed that has succeeded since its ``stored`` one.
+def watermarks(runs: DataFrame) -> DataFrame:
+    """How far the successful runs of each feed have got, and how many events they have fetched.
 
-    Runs up to the stored mark are not counted again, so a load can be repeated. ``updated_at`` is
-    null after a feed's first success, and later the time at which the last successful run ended.
+    ``updated_at`` is null after a feed's first success, and later the time at which the last one ended.
     """
-    successes = runs.where("succeeded")
-    if stored is None:
-        successes = successes.withColumn("records_fetched", F.lit(None).cast("bigint"))
-    else:
-        mark = F.struct(*named(started_at="last_fetched_at", batch_id="last_batch_id"))
-        is_new = F.isnull("last_fetched_at") | (F.struct("started_at", "batch_id") > mark)
-        successes = lookup(successes, stored, "source_name").where(is_new)
-
-    order, earlier_records = F.struct("started_at", "batch_id"), F.max("records_fetched")
+    order = F.struct("started_at", "batch_id")
     marks = named(
         last_fetched_at=F.max("started_at"),
         last_cursor=F.max_by("final_cursor", order),
-        records_fetched=or_zero(earlier_records) + F.sum("events_loaded"),
-        updated_at=F.when(earlier_records.isNotNull() | (F.count("*") > 1), F.max_by("finished_at", order)),
-        last_batch_id=F.max_by("batch_id", order),
+        records_fetched=F.sum("events_loaded"),
+        updated_at=F.when(F.count("*") > 1, F.max_by("finished_at", order)),
     )
-    return successes.groupBy("source_name").agg(*marks)
+    return runs.where("succeeded").groupBy("source_name").agg(*marks)
 
 
 def next_windows(feeds: DataFrame, watermarks: DataFrame | None, now: datetime) -> DataFrame:

@@ -82,8 +82,8 @@ LEDGER_DETAILS = """
 """.split()
 
 
-def payment_totals(payments: DataFrame) -> DataFrame:
-    """One row per order with payments: its primary payment, amounts and timings.
+def payment_totals(payments: DataFrame, *also: Column) -> DataFrame:
+    """One row per order with payments: its primary payment, amounts and timings, and the aggregates ``also``.
 
     It is one aggregation, so it works on a stream of payments as well.
     """
@@ -116,7 +116,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
         minutes_to_payment_success=minutes_between("first_attempt_at", "last_success_at"),
         had_payment_retry=F.col("total_payment_attempts") > 1,
     )
-    per_order = payments.where(F.isnotnull("order_id")).groupBy("order_id").agg(*totals)
+    per_order = payments.where(F.isnotnull("order_id")).groupBy("order_id").agg(*totals, *also)
     return per_order.select("*", "primary.*", *derived).drop("primary")
 
 

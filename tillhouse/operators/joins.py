@@ -13,10 +13,6 @@ from tillhouse.functions import named
 from tillhouse.operators.running import Slices, running
 from tillhouse.sources.scratch import materialize
 
-# The filter of ``semi_join`` has at most 2^20 rows of two integers. With seven million keys in it,
-# it lets about 3% of the other rows through.
-_FILTER_BITS = 20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -51,21 +47,9 @@ def within_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(least, greatest))
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The ``rows`` whose keys occur in ``wanted``, which is far smaller but may be too large to broadcast.
-
-    The wanted keys are folded into a Bloom filter of fixed size (Putze, Sanders and Singler, 2007).
-    That can always be broadcast, and only the rows that pass it are shuffled for the exact join.
-    """
-    wanted = wanted.select([F.col(key).cast(rows.schema[key].dataType) for key in keys]).distinct()
-    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
-    word = F.shiftrightunsigned(digest, 64 - _FILTER_BITS)
-    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(3))
-    bits = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
-
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return lookup(rows.join(F.broadcast(words), passes, "left_semi"), wanted, *keys, how="left_semi")
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``, a written table. Only their range of keys is scanned."""
+    return lookup(within_range(rows, wanted, key), wanted.select(key), key, how="left_semi")
 
 
 def as_of_join(

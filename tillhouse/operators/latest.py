@@ -48,14 +48,10 @@ def latest_rows(rows: DataFrame, key: str, arrived_at: str, through: str | None
     """
     order = recency_order(rows, key, arrived_at)
     deciding = order[: order.index(through) + 1] if through else order
-    if rows.isStreaming:
-        others = [F.first(name).alias(name) for name in order[len(deciding) :]]
-        latest = rows.groupBy(key).agg(F.max(sort_key(*deciding)).alias("latest"), *others)
-        return latest.select("*", "latest.*").select(rows.columns)
     return top_rows(rows, [key], [F.desc_nulls_first(name) for name in deciding], 1, "_rank").drop("_rank")
 
 
-def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+def thin_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep only the first row of each key in each Arrow batch, without a shuffle.
 
     Streaming de-duplication has no step before its shuffle. This stands in for one, so that the
@@ -64,7 +60,8 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes, return_index=True)[1])
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
     return rows.mapInArrow(thin, rows.schema)

@@ -2,47 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
+from tillhouse.functions.labels import first_label
 from tillhouse.functions.text import surrogate_key
 from tillhouse.functions.times import time_literal
-from tillhouse.models.staging import clean_customers
-from tillhouse.operators.history import versions
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.models.versions import ATTRIBUTES, customer_observations, customer_versions
+from tillhouse.sources.table import Table
 
-# A change in one of these opens a new version. The other attributes are only carried along.
-TRACKED_COLUMNS = ("account_status", "city", "email")
-
-_ATTRIBUTES = ("full_name", "email", "country_code", "city", "account_status", "is_active", "signup_date")
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of customer versions at a path."""
-    return KeyedTable(spark, path, ["customer_id", "valid_from"])
-
-
-def customer_observations(extracts: DataFrame, attributes: Sequence[str] = _ATTRIBUTES) -> DataFrame:
-    """The clean ``attributes`` of each customer in each extract, with the extract's time as ``valid_from``."""
-    times = named(source_loaded_at="_loaded_at", valid_from="extracted_at")
-    return clean_customers(extracts, "extracted_at").select("customer_id", *attributes, *times).distinct()
+class HistoryTable(Table):
+    """The table of customer versions. Open ones have a partition of their own, so closed ones are written once."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, partition_by="version_state", sort_by=["customer_id"])
 
-def customer_versions(observations: DataFrame) -> DataFrame:
-    """The versions that the observations amount to; each customer's last one is open."""
-    return versions(observations, "customer_id", TRACKED_COLUMNS)
+    def read(self) -> DataFrame:
+        return super().read().drop(self.partition_by)
 
 
-def apply_extracts(history: KeyedTable, extracts: DataFrame) -> None:
+def apply_extracts(history: HistoryTable, extracts: DataFrame) -> None:
     """Merge the extracts that are newer than the last applied one into the history, in one commit.
 
-    Any number of extracts is applied in one pass, with the same result as one by one. Only new and
-    newly closed versions are written. A customer who is absent from an extract stays open.
+    Any number of extracts is applied in one pass, with the same result as one by one. Closed versions
+    are neither read nor rewritten. A customer who is absent from an extract stays open.
     """
     head = history.head()
     applied = None if head.position is None else time_literal(datetime.min + head.position * _MICROSECOND)
@@ -53,19 +42,16 @@ def apply_extracts(history: KeyedTable, extracts: DataFrame) -> None:
         return
 
     observations = customer_observations(extracts)
-    if applied is None:
-        changed = customer_versions(observations)
-    else:
-        still_open = history.read().where(F.isnull("valid_to")).select(observations.columns)
-        merged = customer_versions(still_open.unionByName(observations))
-        changed = merged.where(F.coalesce("valid_to", "valid_from") > applied)
+    if head.number:
+        observations = observations.unionByName(history.read_partitions(["open"]).select(observations.columns))
     identity = named(scd_id=surrogate_key("customer_id", "valid_from"), updated_at="valid_from")
-    history.upsert(
-        changed.select("customer_id", *_ATTRIBUTES, "source_loaded_at", *identity, "valid_from", "valid_to"),
-        position=None if newest is None else (newest - datetime.min) // _MICROSECOND,
+    state = first_label({"open": F.isnull("valid_to")}, "closed").alias(history.partition_by)
+    versions = customer_versions(observations).select(
+        "customer_id", *ATTRIBUTES, "source_loaded_at", *identity, "valid_from", "valid_to", state
     )
+    history.replace_partitions(["open"], versions, None if newest is None else (newest - datetime.min) // _MICROSECOND)
 
 
-def take_snapshot(history: KeyedTable, raw_customers: DataFrame, now: datetime) -> None:
+def take_snapshot(history: HistoryTable, raw_customers: DataFrame, now: datetime) -> None:
     """Merge the customer table as it stands at ``now`` into the history."""
     apply_extracts(history, raw_customers.withColumn("extracted_at", time_literal(now)))

@@ -16,10 +16,9 @@ from tillhouse.ingestion.loader import EventLoader
 from tillhouse.models.graph import MARTS, REPORTS, STAGING_MODELS, Models
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.incremental import merge_recent
-from tillhouse.plans.snapshot import history_table
+from tillhouse.plans.snapshot import HistoryTable
 from tillhouse.session import concurrently
 from tillhouse.sources import metastore
-from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.seeds import SEEDS
@@ -68,9 +67,9 @@ class Warehouse:
         """The loader of API pages. The models read its events together with the landed ones."""
         return EventLoader(self.spark, self.path("event_loader"))
 
-    def customer_history(self) -> KeyedTable:
+    def customer_history(self) -> HistoryTable:
         """The versions of each customer's status, city and email."""
-        return history_table(self.spark, self.path("snap_customer_status"))
+        return HistoryTable(self.spark, self.path("snap_customer_status"))
 
     def build(
         self,

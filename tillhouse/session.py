@@ -15,6 +15,9 @@ DEFAULT_SLICE_ROWS = 50_000
 BATCH_BYTES_SETTING = "spark.tillhouse.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
 
+PARTITION_HOURS_SETTING = "spark.tillhouse.partitionHours"
+DEFAULT_PARTITION_HOURS = 28 * 24
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +57,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
+def partition_hours(spark: SparkSession) -> int:
+    """How many hours of event time share a partition in a stream's new tables."""
+    return int(spark.conf.get(PARTITION_HOURS_SETTING, str(DEFAULT_PARTITION_HOURS)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

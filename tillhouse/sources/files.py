@@ -33,10 +33,6 @@ class Folder:
         entries = self._system.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or folder."""
-        return self._system.getContentSummary(self._resolve(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._resolve(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -59,10 +59,7 @@ class Table:
     def head(self) -> Commit:
         """The latest commit."""
         number = self._latest_number()
-        if number == 0:
-            return Commit()
-        record = json.loads(self._root.read_text(_commit_file(number)))
-        return Commit(number, StructType.fromJson(record["schema"]), record["folders"], record["position"])
+        return self._state(number) if number else Commit()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -84,15 +81,21 @@ class Table:
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add ``rows``, which must have the table's columns and types, without touching stored ones."""
+        self.replace_partitions([], rows, position)
+
+    def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
         head = self.head()
-        if head.number and column_types(head.schema) != column_types(rows.schema):
-            raise ValueError(f"Cannot append {rows.schema.simpleString()} to {head.schema.simpleString()}")
-        self.commit(head, [*head.folders, *self.stage(rows)], rows.schema, position)
+        return self.scan(_folders_of(head, values), head.schema)
 
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest append to an unpartitioned table, if nothing was committed after it."""
+    def replace_partitions(self, values: Iterable[int | str], rows: DataFrame, position: int | None = None) -> None:
+        """Drop some partitions and add ``rows``, which must have the table's columns and types, in one commit."""
         head = self.head()
-        return self.scan(head.folders[-1:], head.schema)
+        if head.number and column_types(head.schema) != column_types(rows.schema):
+            raise ValueError(f"Cannot append {rows.schema.simpleString()} to {head.schema.simpleString()}")
+        dropped = set(_folders_of(head, values))
+        kept = [folder for folder in head.folders if folder not in dropped]
+        self.commit(head, kept + self.stage(rows), rows.schema, position)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows that no reader sees yet, and return their data folders for ``commit``."""
@@ -143,33 +146,19 @@ class Table:
         }
         self._root.publish_text(_commit_file(after.number + 1), json.dumps(record))
 
-    def compact(self, max_folders: int = 64, fold: Callable[[DataFrame, bool], DataFrame] | None = None) -> None:
-        """Merge the newest folders of an unpartitioned table once it has more than ``max_folders``.
+    def retired_folders(self) -> list[str]:
+        """The paths of the data folders that only earlier commits used, for a retention policy to expire.
 
-        An older folder joins the merge only if it is not much larger than the newer ones together,
-        so a row is rewritten a logarithmic number of times. ``fold`` may reduce the merged rows; it
-        is also told whether they are the whole table.
+        What a writer has staged but not committed is never among them.
         """
         head = self.head()
-        if len(head.folders) <= max(max_folders, 1):
-            return
-        sizes = [self._root.size(f"data/{folder}") for folder in head.folders]
-        start = len(sizes) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        rows = self.scan(head.folders[start:], head.schema)
-        merged = fold(rows, start == 0) if fold else rows
-        self.commit(head, [*head.folders[:start], *self.stage(merged)], head.schema)
+        used_before = {folder for number in range(1, head.number) for folder in self._state(number).folders}
+        retired = sorted(used_before - set(head.folders))
+        return [f"{self.data_path}/{folder}" for folder in retired if self._root.exists(f"data/{folder}")]
 
-    def retired_folders(self) -> list[str]:
-        """The paths of the data folders that the latest commit doesn't use, for a retention policy to expire."""
-        used = set(self.head().folders)
-        partitioned = {folder.partition("/")[0] for folder in used if "/" in folder}
-        folders = []
-        for write in self._root.subfolders("data") if self._root.exists("data") else []:
-            parts = self._root.subfolders(f"data/{write}") if write in partitioned else []
-            folders += [f"{write}/{part}" for part in parts] or [write]
-        return [f"{self.data_path}/{folder}" for folder in folders if folder not in used]
+    def _state(self, number: int) -> Commit:
+        record = json.loads(self._root.read_text(_commit_file(number)))
+        return Commit(number, StructType.fromJson(record["schema"]), record["folders"], record["position"])
 
     def _files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some data folders, with the ``_write`` that their path names."""
@@ -204,5 +193,15 @@ def column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
+def partition_of(folder: str) -> str:
+    """The value, as text, of the partition that a data folder belongs to."""
+    return unquote(folder.rpartition("=")[2])
+
+
+def _folders_of(state: Commit, values: Iterable[int | str]) -> list[str]:
+    wanted = set(map(str, values))
+    return [folder for folder in state.folders if partition_of(folder) in wanted]
+
+
 def _commit_file(number: int) -> str:
     return f"commits/{number:010d}.json"

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.text import empty_to_null
-from tillhouse.functions.times import duration, period_number
+from tillhouse.functions.times import duration, period_number, period_start
 from tillhouse.models.staging import clean_events
-from tillhouse.operators.joins import lookup, semi_join
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources.scratch import staged
-from tillhouse.streaming.job import StreamJob, has_applied
+from tillhouse.streaming.job import StreamJob, first_sightings
+from tillhouse.streaming.tables import TimedTable, has_applied
 
 
 class Visits(StreamJob):
@@ -30,29 +31,37 @@ class Visits(StreamJob):
     def stream(self) -> DataFrame:
         visitor = F.coalesce(F.concat(F.lit("c:"), "customer_id"), F.concat(F.lit("a:"), empty_to_null("anonymous_id")))
         events = clean_events(self.landing.read_stream("raw_marketing_events"))
-        return events.select(visitor.alias("visitor"), "event_id", "occurred_at").dropna()
+        return first_sightings(events.select(visitor.alias("visitor"), "event_id", "occurred_at").dropna())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visits, idle = self.keyed_table("visits", "visitor", "started_at"), duration(self.idle_seconds)
-        if has_applied(visits, batch_id):
-            return
+        visits = self.timed_table("visits", "ended_at")
         # Events within one period of the idle length always belong to the same visit.
         period = period_number("occurred_at", self.idle_seconds).alias("period")
         extent = named(started_at=F.min("occurred_at"), ended_at=F.max("occurred_at"), events=F.count("*"))
-        events = self.first_sightings(batch, "occurred_at", batch_id)
-        new_spans = events.groupBy("visitor", period).agg(*extent).drop("period")
-        if not visits.exists():
-            visits.upsert(self._merged(new_spans), batch_id)
-            return
-        with staged(self.spark, new_spans) as spans:
-            reach = named(since=F.min("started_at") - idle, until=F.max("ended_at") + idle)
-            in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-            reaches = spans.groupBy("visitor").agg(*reach)
-            nearby = lookup(visits.matching(spans, "visitor"), reaches, "visitor", how="left_semi", where=in_reach)
-            visits.replace_part(nearby, self._merged(spans.unionByName(nearby)), batch_id)
+        with staged(self.spark, batch.groupBy("visitor", period).agg(*extent).drop("period")) as spans:
+            if not visits.exists():
+                visits.append(self._merged(spans), batch_id)
+            elif not has_applied(visits, batch_id):
+                self._merge_into(visits, spans, batch_id)
 
     def read(self) -> DataFrame:
-        return self.keyed_table("visits", "visitor", "started_at").read()
+        return self.timed_table("visits", "ended_at").read()
+
+    def _merge_into(self, visits: TimedTable, spans: DataFrame, batch_id: int) -> None:
+        """Join new spans with the stored visits in their reach. Those that ended long before are not read."""
+        idle = duration(self.idle_seconds)
+        since, until = F.min("started_at") - idle, F.max("ended_at") + idle
+        first_period = spans.agg(F.when(F.count("*") > 0, visits.period_of(since))).first()[0]
+        if first_period is None:
+            return
+        recent = visits.read_partitions(period for period in visits.stored_periods() if period >= first_period)
+        reaches = spans.groupBy("visitor").agg(*named(since=since, until=until))
+        in_reach = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        with staged(self.spark, lookup(recent, reaches, "visitor", how="left_semi", where=in_reach)) as nearby:
+            joining = spans.unionByName(nearby)
+            periods = visits.periods_in(joining)
+            others = visits.read_partitions(periods).join(nearby, ["visitor", "started_at"], "left_anti")
+            visits.replace_partitions(periods, self._merged(joining).unionByName(others), batch_id)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         """Join spans into visits. A visitor has at most two spans per period, however many events."""
@@ -71,54 +80,50 @@ class AbandonedCheckouts(StreamJob):
     """Keeps the checkouts that no purchase in the same session follows within ``grace_seconds``.
 
     A checkout is listed at once, and removed when a purchase settles it. The grace time spans at
-    most two periods of its own length, so it is enough to know each session's first and last
-    purchase per period; checkouts and purchases are never paired.
+    most two stretches of its own length, so it is enough for Spark's state to hold each session's
+    last purchase in a stretch and its first in the next; checkouts and purchases are never paired.
     """
 
+    output_mode = "update"
     grace_seconds = 60 * 60
-    keys = ("event_id", "session_id", "checkout_at")
+    columns = ("event_id", "session_id", "checkout_at")
 
     def stream(self) -> DataFrame:
+        """The new checkouts, and the state of each session and stretch that has a new checkout or purchase."""
         events = clean_events(self.landing.read_stream("raw_marketing_events"))
-        relevant = events.where(F.col("event_type").isin("checkout_started", "purchase"))
-        return relevant.select("event_type", "event_id", "session_id", "occurred_at").dropna()
+        events = events.select("event_type", "event_id", "session_id", "occurred_at").dropna()
+        is_checkout, is_purchase = (F.col("event_type") == kind for kind in ("checkout_started", "purchase"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        purchases, abandoned = self.table("purchases"), self.keyed_table("abandoned", *self.keys)
-        time = F.col("occurred_at")
-        with staged(self.spark, batch) as events:
-            bought = events.where(F.col("event_type") == "purchase")
-            if not has_applied(purchases, batch_id):
-                periods = bought.groupBy("session_id", period_number(time, self.grace_seconds).alias("period"))
-                purchases.append(periods.agg(*named(first_at=F.min(time), last_at=F.max(time))), batch_id)
-                purchases.compact()
-
-            started = events.where(F.col("event_type") == "checkout_started").drop("event_type").toDF(*self.keys)
-            if not abandoned.exists():
-                abandoned.upsert(self._unsettled(started, purchases.read()))
-                return
-            # A listed checkout can only be settled by one of this batch's purchases.
-            first, last = events.agg(*(period_number(end(time), self.grace_seconds) for end in (F.min, F.max))).first()
-            in_time = purchases.read().where(F.col("period").between(F.lit(first), F.lit(last) + 1))
-            nearby = semi_join(in_time, events, "session_id")
-            doubtful = abandoned.matching(bought, "session_id")
-            abandoned.replace_part(doubtful, self._unsettled(started.unionByName(doubtful), nearby))
-
-    def read(self) -> DataFrame:
-        return self.keyed_table("abandoned", *self.keys).read()
-
-    def _unsettled(self, checkouts: DataFrame, purchases: DataFrame) -> DataFrame:
-        period, never = F.col("period"), F.lit(None).cast("timestamp_ntz")
+        stretch, grace = period_start("occurred_at", self.grace_seconds), duration(self.grace_seconds)
+        bought_at, never = F.when(is_purchase, F.col("occurred_at")), F.lit(None).cast("timestamp_ntz")
         views = F.array(
-            F.struct(*named(period=period, last_in_period="last_at", first_in_next=never)),
-            F.struct(*named(period=period - 1, last_in_period=never, first_in_next="first_at")),
+            F.struct(*named(stretch=stretch, last_in_stretch=bought_at, first_in_next=never)),
+            F.struct(*named(stretch=stretch - grace, last_in_stretch=never, first_in_next=bought_at)),
         )
         nearest = (
-            purchases.select("session_id", F.inline(views))
-            .groupBy("session_id", "period")
-            .agg(*named(last_in_period=F.max("last_in_period"), first_in_next=F.min("first_in_next")))
+            events.where(is_checkout | is_purchase)
+            .select("session_id", F.inline(views))
+            .groupBy("session_id", "stretch")
+            .agg(*named(last_in_stretch=F.max("last_in_stretch"), first_in_next=F.min("first_in_next")))
         )
-        time = F.col("checkout_at")
-        settles = (F.col("last_in_period") >= time) | (F.col("first_in_next") <= time + duration(self.grace_seconds))
-        placed = checkouts.distinct().withColumn("period", period_number(time, self.grace_seconds))
-        return lookup(placed, nearest, "session_id", "period", how="left_anti", where=settles).drop("period")
+        return union_all([nearest, events.where(is_checkout).drop("event_type").toDF(*self.columns)])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        abandoned = self.timed_table("abandoned", "checkout_at")
+        time, stretch, grace = F.col("checkout_at"), F.col("stretch"), duration(self.grace_seconds)
+        settles = (F.col("last_in_stretch") >= time) | (F.col("first_in_next") <= time + grace)
+        with staged(self.spark, batch) as changes:
+            if has_applied(abandoned, batch_id):
+                return
+            nearest = changes.where(stretch.isNotNull()).drop("event_id", "checkout_at")
+            checkouts, periods = changes.select(*self.columns).dropna(), []
+            if abandoned.exists():
+                ends = F.explode(F.array(stretch, stretch + grace)).alias("checkout_at")
+                periods = abandoned.periods_in(nearest.select(ends))
+                checkouts = checkouts.unionByName(abandoned.read_partitions(periods))
+            placed = checkouts.distinct().withColumn("stretch", period_start(time, self.grace_seconds))
+            unsettled = lookup(placed, nearest, "session_id", "stretch", how="left_anti", where=settles)
+            abandoned.replace_partitions(periods, unsettled.drop("stretch"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.timed_table("abandoned", "checkout_at").read()

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.labels import first_label, holds
-from tillhouse.functions.times import duration, seconds_between, time_literal
+from tillhouse.functions.times import seconds_between, time_literal
 from tillhouse.models.staging import clean_events
 from tillhouse.operators.latest import thin_copies
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import staged
-from tillhouse.streaming.job import StreamJob, has_applied
+from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.tables import has_applied
 
 
 class BoundedEvents(StreamJob):
@@ -23,11 +24,12 @@ class BoundedEvents(StreamJob):
     A row that can no longer be checked against that memory goes to a side table, never nowhere.
     Its ``disposition`` there is
 
-    - ``late`` if it trails the high-water mark by ``lateness`` or more. The mark is the newest event
-      time of earlier batches, or the row's own fetch time if that is later, so that working off a
-      backlog judges rows as a live run would have;
-    - ``ahead`` if it claims to have happened after it was fetched: a wrong clock must not move the mark;
-    - ``untimed`` if its event time or fetch time is missing.
+    - ``late`` if it trails the high-water mark by more than ``lateness``;
+    - ``untimed`` if its event time is missing or unreadable.
+
+    The mark is the newest event time of earlier batches. An event that claims to have happened after
+    it was fetched, or has no fetch time, is judged like any other but does not move the mark: one
+    wrong clock would make everything after it late.
 
     Corrections are dropped like any other repeat. ``CurrentEvents`` is the job that applies them.
     """
@@ -40,21 +42,23 @@ class BoundedEvents(StreamJob):
         self._cut_off = self.table("cut_off")
 
     def stream(self) -> DataFrame:
-        """Every row with its disposition so far, and the first copy of each timely event once more."""
-        delay = F.col("_fetched_at") - F.col("occurred_at")
-        lateness = duration(self.lateness_seconds)
-        faults = {"untimed": delay.isNull(), "ahead": delay < duration(0), "late": delay >= lateness}
+        """Every row with its disposition so far, and the first copy of each timed event once more."""
         rows = clean_events(self.landing.read_stream("raw_marketing_events")).withColumns(
             {
-                "disposition": first_label(faults, "timely"),
+                "disposition": first_label({"untimed": F.isnull("occurred_at")}, "timed"),
                 "second": seconds_between(time_literal(datetime(1970, 1, 1)), "occurred_at"),
             }
         )
+
+        def timed(moves_mark: bool) -> DataFrame:
+            chosen = rows.where(F.isnotnull("second") & (_moves_mark() == moves_mark))
+            return thin_copies(chosen, "event_id").withColumn("event_time", F.timestamp_seconds("second"))
+
         first_copies = (
-            thin_copies(rows.where(F.col("disposition") == "timely"), "event_id")
-            .withColumn("event_time", F.timestamp_seconds("second"))
             # The spare second keeps Spark's watermark behind the cut-off that ``apply`` sets rows aside by.
+            timed(moves_mark=True)
             .withWatermark("event_time", f"{self.lateness_seconds + 1} seconds")
+            .unionByName(timed(moves_mark=False))
             .dropDuplicatesWithinWatermark(["event_id"])
             .withColumn("disposition", F.lit("accepted"))
         )
@@ -64,11 +68,11 @@ class BoundedEvents(StreamJob):
         disposition, second = F.col("disposition"), F.col("second")
         # The mark less the lateness. Like Spark's watermark it never moves back, even if the lateness is raised.
         cut_off = F.lit(self._cut_off.read().first()[0] if self._cut_off.exists() else None).cast("bigint")
-        timely, overtaken = disposition == "timely", holds(second < cut_off)
-        # A timely row is stored as its first copy, unless the cut-off has overtaken it: then it is late.
-        is_stored = F.when(timely, overtaken).when(disposition == "accepted", ~overtaken).otherwise(True)
-        row = F.struct("*").dropFields("second").withField("disposition", first_label({"late": timely}, disposition))
-        outcome = named(row=F.when(is_stored, row), second=F.when(timely, second))
+        timed, overtaken = disposition == "timed", holds(second < cut_off)
+        # A timed row is stored as its first copy, unless the cut-off has overtaken it: then it is late.
+        is_stored = F.when(timed, overtaken).when(disposition == "accepted", ~overtaken).otherwise(True)
+        row = F.struct("*").dropFields("second").withField("disposition", first_label({"late": timed}, disposition))
+        outcome = named(row=F.when(is_stored, row), second=F.when(_moves_mark(), second))
 
         with staged(self.spark, batch.select(*outcome)) as seen:
             accepted = seen.select("row.*").where(disposition == "accepted")
@@ -76,7 +80,6 @@ class BoundedEvents(StreamJob):
             for table, rows in ((self.accepted, accepted), (self.set_aside, set_aside)):
                 if not has_applied(table, batch_id):
                     table.append(rows, batch_id)
-                    table.compact()
             # The cut-off moves last, so that a repeated batch is judged as it was the first time.
             if not has_applied(self._cut_off, batch_id):
                 moved = F.greatest(F.max(second) - self.lateness_seconds, cut_off)
@@ -85,3 +88,7 @@ class BoundedEvents(StreamJob):
     def read(self) -> DataFrame:
         """The accepted events and the rows set aside, told apart by ``disposition``."""
         return self.accepted.read().unionByName(self.set_aside.read())
+
+
+def _moves_mark() -> Column:
+    return holds(F.col("occurred_at") <= F.col("_fetched_at"))

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import day_of
-from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.operators.latest import thin_copies
 from tillhouse.session import is_local
-from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import scratch_folder, staged
 from tillhouse.sources.table import Table
+from tillhouse.streaming.tables import TimedTable, has_applied
+
+_PERIODS = "_periods"
 
 # Keep streaming state off the heap and checkpoint only its changes, unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -49,7 +51,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch. After a stop, Spark offers the last one again, whole and unchanged."""
+        """Store a micro-batch. After a stop, Spark offers the last one again, whole and unchanged.
+
+        Spark's state moves on only as the batch is read, so even a repeated one must be read, once and in full.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -73,70 +78,59 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        """One of the job's tables that has one row per key."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+    def timed_table(self, name: str, timed_by: str) -> TimedTable:
+        """One of the job's tables that is partitioned by time."""
+        return TimedTable(self.spark, f"{self.folder}/{name}", timed_by)
 
-    def first_sightings(self, batch: DataFrame, time: str, batch_id: int) -> DataFrame:
-        """The distinct rows of a micro-batch that no earlier one had. The rows must hold no nulls.
 
-        Without a watermark, the state of ``dropDuplicates`` would grow on the executors for ever,
-        and all copies of a row would travel to one task. The rows seen are kept in a table instead,
-        of which only the days in the batch's ``time`` column are read.
-        """
-        seen = self.table("seen")
-        if not has_applied(seen, batch_id):
-            new = batch.distinct().withColumn("_day", day_of(time))
-            if seen.exists():
-                seen.compact()
-                days = batch.agg(F.collect_set(day_of(time))).first()[0]
-                repeats = semi_join(seen.read().where(F.col("_day").isin(days)), batch, *batch.columns)
-                new = new.join(repeats, batch.columns, "left_anti")
-            seen.append(new.sortWithinPartitions("_day"), batch_id)
-        return seen.last_appended().drop("_day")
-
-
-class TotalsJob(StreamJob):
-    """Keeps sums per group current when the records that add to them can change or move.
-
-    ``stream`` gives the present contribution of each changed record: its ``key``, its ``groups`` and
-    its amounts, the first of which is 1 if the record counts and 0 if not. The job remembers every
-    contribution, takes back the earlier one and adds the new, so no group is ever summed afresh.
+class UpsertJob(StreamJob):
+    """Keeps the current rows of each ``key`` in a table that is partitioned by their ``timed_by``.
+
+    A change may move a record to another period. ``stream`` therefore aggregates ``periods_seen`` for
+    each key, and Spark's state then names all partitions in which a changed record can be stored.
     """
 
     output_mode = "update"
     key: str
-    groups: Sequence[str]
+    timed_by: str
+
+    @cached_property
+    def current(self) -> TimedTable:
+        """The stored rows."""
+        return self.timed_table("current", self.timed_by)
+
+    def periods_seen(self) -> Column:
+        """Aggregate: the periods of all the ``timed_by`` values that a key has come with."""
+        return F.collect_set(self.current.period_of(self.timed_by)).alias(_PERIODS)
+
+    def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
+        """The rows that replace the ``outdated`` ones of the changed keys, which is None in the first batch."""
+        return changes
+
+    def before_storing(self, rows: DataFrame, outdated: DataFrame | None, batch_id: int) -> None:
+        """Bring other tables up to date. After a stop, this is repeated with the same rows."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals, counted = self.table("totals"), self.keyed_table("contributions", self.key)
-        amounts = [field for field in batch.schema if field.name not in (self.key, *self.groups)]
-        with staged(self.spark, batch) as changed:
-            # Totals go first, so that the earlier contributions are still there if the batch is repeated.
-            if not has_applied(totals, batch_id):
-                terms = [changed]
-                if counted.exists():
-                    earlier = counted.matching(changed, self.key)
-                    terms += [totals.read(), earlier.withColumns({field.name: -F.col(field.name) for field in amounts})]
-                sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts)
-                summed = union_all(terms).groupBy(*self.groups).agg(*sums)
-                totals.replace(self.finish(summed.where(F.col(amounts[0].name) > 0)), batch_id)
-            counted.upsert(changed)
-
-    def finish(self, totals: DataFrame) -> DataFrame:
-        """Add whatever is derived from the sums before they are stored."""
-        return totals
+        with staged(self.spark, batch) as changes:
+            if has_applied(self.current, batch_id):
+                return
+            periods, outdated, others = [], None, None
+            if self.current.exists():
+                keys = changes.where(F.isnotnull(_PERIODS)).select(F.col(self.key).alias("_changed"), _PERIODS)
+                periods = keys.select(F.explode(_PERIODS).alias("period")).agg(F.collect_set("period")).first()[0]
+                stored, is_changed = self.current.read_partitions(periods), F.col(self.key).eqNullSafe(keys[0])
+                outdated, others = (stored.join(keys, is_changed, how) for how in ("left_semi", "left_anti"))
+            rows = self.updated(changes.drop(_PERIODS), outdated)
+            self.before_storing(rows, outdated, batch_id)
+            self.current.replace_partitions(periods, rows if others is None else rows.unionByName(others), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table("totals").read()
+        return self.current.read()
 
 
-def has_applied(table: Table | KeyedTable, batch_id: int) -> bool:
-    """Whether a table whose position is a batch id already holds this micro-batch."""
-    position = table.head().position
-    if position is not None and position > batch_id:
-        raise RuntimeError(f"The table is at batch {position}, but its checkpoint only at {batch_id}.")
-    return position == batch_id
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stream. No row counts as too late, so Spark's state remembers them all."""
+    return thin_copies(rows, *rows.columns).dropDuplicates()
 
 
 @contextmanager

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions import named
 from tillhouse.ingestion.loader import EventLoader
 from tillhouse.models.orders import payment_totals
 from tillhouse.models.staging import clean_events, clean_orders, clean_payments
-from tillhouse.operators.latest import latest_rows, recency_order, sort_key
-from tillhouse.plans.snapshot import customer_observations, customer_versions, history_table
-from tillhouse.sources.keyed import PRECEDENCE
+from tillhouse.models.versions import customer_observations, customer_versions
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.latest import latest_rows
 from tillhouse.sources.landing import ARRIVAL_COLUMNS
-from tillhouse.sources.scratch import staged
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, UpsertJob
 
 PAYMENT_STATE_COLUMNS = """
     order_id primary_payment_id primary_payment_method primary_payment_status total_payment_attempts
@@ -36,80 +37,76 @@ class PageIngestion(StreamJob):
         return EventLoader(self.spark, self.folder).events.read()
 
 
-class _LatestRows(StreamJob):
+class _LatestRows(UpsertJob):
     """Keeps the latest load of each record, cleaned.
 
-    Each row is stored with the raw values that rank it. An older load that arrives late therefore
-    loses to the stored one, and the job needs neither streaming state nor a look at the table.
+    Loads are ranked by their raw values, so a row is stored with those that cleaning has changed or
+    dropped. Spark's state holds only each record's periods.
     """
 
     source: str
     source_key: str
-    key: str
     clean: Callable[..., DataFrame]
 
     def stream(self) -> DataFrame:
-        return self.landing.read_stream(self.source)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived_at = ARRIVAL_COLUMNS[self.source]
-        recency = sort_key(*recency_order(batch, self.source_key, arrived_at))
-        latest = latest_rows(batch, self.source_key, arrived_at).withColumn(PRECEDENCE, recency)
-        self.keyed_table("current", self.key).upsert(self.clean(latest, PRECEDENCE))
+        loads = self.landing.read_stream(self.source)
+        periods = self.clean(loads).groupBy(self.key).agg(self.periods_seen())
+        return union_all([periods, loads.select(F.struct("*").alias("_raw"))])
+
+    def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
+        loads = changes.where(F.isnotnull("_raw")).select("_raw.*")
+        raw = {name: F.col("_raw")[name] for name in loads.columns}
+        shared = [name for name, kind in self.clean(loads).dtypes if (name, kind) in loads.dtypes]
+        if outdated is not None:
+            restored = raw | {name: F.coalesce(raw[name], name) for name in shared}
+            loads = loads.unionByName(outdated.select(named(**restored)))
+        latest = latest_rows(loads, self.source_key, ARRIVAL_COLUMNS[self.source]).withColumn("_raw", F.struct("*"))
+        lost = raw | {name: F.nullif(raw[name], name) for name in shared}
+        return self.clean(latest, "_raw").withColumn("_raw", F.struct(named(**lost)))
 
     def read(self) -> DataFrame:
-        return self.keyed_table("current", self.key).read()
+        return self.current.read().drop("_raw")
 
 
 class CurrentOrders(_LatestRows):
     """Keeps the latest state of each order."""
 
-    source, source_key, key = "raw_orders", "id", "order_id"
+    source, source_key, key, timed_by = "raw_orders", "id", "order_id", "order_date"
     clean = staticmethod(clean_orders)
 
 
 class CurrentEvents(_LatestRows):
     """Keeps the latest fetch of each marketing event."""
 
-    source, source_key, key = "raw_marketing_events", "event_id", "event_id"
+    source, source_key, key, timed_by = "raw_marketing_events", "event_id", "event_id", "occurred_at"
     clean = staticmethod(clean_events)
 
 
-class PaymentStates(StreamJob):
+class PaymentStates(UpsertJob):
     """Keeps each order's payment totals. State is one small row per order, as a refund may come at any time."""
 
-    output_mode = "update"
+    key, timed_by = "order_id", "first_attempt_at"
 
     def stream(self) -> DataFrame:
-        return payment_totals(clean_payments(self.landing.read_stream("raw_payments"))).select(PAYMENT_STATE_COLUMNS)
+        payments = clean_payments(self.landing.read_stream("raw_payments"))
+        return payment_totals(payments.withColumn(self.timed_by, F.col("processed_at")), self.periods_seen())
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.keyed_table("payments", "order_id").upsert(batch)
-
-    def read(self) -> DataFrame:
-        return self.keyed_table("payments", "order_id").read()
+    def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
+        return changes.select(PAYMENT_STATE_COLUMNS)
 
 
-class CustomerHistory(StreamJob):
+class CustomerHistory(UpsertJob):
     """Keeps the customer history, whatever the order in which extract rows arrive.
 
-    A late row can split a version at a row that had changed nothing, so all observations are kept.
-    The history of the customers in a batch is derived anew, and only its differences are written.
+    A late row can split a version at a row that had changed nothing, so Spark's state holds a
+    customer's row of every extract. The versions of the customers in a batch are derived anew.
     """
 
-    def stream(self) -> DataFrame:
-        return self.landing.read_stream("raw_customer_extracts")
+    key, timed_by = "customer_id", "valid_from"
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        observed = self.keyed_table("observations", "customer_id", "valid_from")
-        history = history_table(self.spark, f"{self.folder}/history")
-        observed.upsert(customer_observations(batch))
-        if not history.exists():
-            history.upsert(customer_versions(observed.read()))
-            return
-        with staged(self.spark, batch.select(batch["id"].alias("customer_id")).distinct()) as touched:
-            derived = customer_versions(observed.matching(touched, "customer_id"))
-            history.replace_part(history.matching(touched, "customer_id"), derived)
+    def stream(self) -> DataFrame:
+        observations = customer_observations(self.landing.read_stream("raw_customer_extracts"))
+        return observations.groupBy(self.key).agg(F.collect_set(F.struct("*")).alias("observed"), self.periods_seen())
 
-    def read(self) -> DataFrame:
-        return history_table(self.spark, f"{self.folder}/history").read()
+    def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
+        return customer_versions(changes.select(F.inline("observed")))

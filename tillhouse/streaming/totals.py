@@ -10,34 +10,39 @@ from tillhouse.functions.numbers import or_zero, sum_money
 from tillhouse.functions.times import period_start
 from tillhouse.models.orders import is_completed
 from tillhouse.models.reports import funnel_contribution, with_funnel_rates
-from tillhouse.models.staging import clean_events, clean_orders, clean_payments, current_event_contents
+from tillhouse.models.staging import clean_events, clean_orders, clean_payments
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.latest import recency_order, sort_key
-from tillhouse.streaming.job import StreamJob, TotalsJob, has_applied
+from tillhouse.streaming.job import StreamJob, UpsertJob, first_sightings
+from tillhouse.streaming.records import CurrentEvents
+from tillhouse.streaming.tables import update_totals
 
 
-class CampaignFunnel(TotalsJob):
+class CampaignFunnel(CurrentEvents):
     """Keeps the monthly campaign funnel; a corrected event takes back what its earlier copy added."""
 
-    key, groups = "event_id", ("campaign_id", "event_month")
+    groups = ("campaign_id", "event_month")
 
-    def stream(self) -> DataFrame:
-        events = current_event_contents(self.landing.read_stream("raw_marketing_events"))
-        counts = F.isnotnull("campaign_id")
-        amounts = (F.when(counts, value).otherwise(0).alias(name) for name, value in funnel_contribution().items())
-        return events.select(self.key, *self.groups, *amounts)
+    def before_storing(self, rows: DataFrame, outdated: DataFrame | None, batch_id: int) -> None:
+        def contributions(events: DataFrame) -> DataFrame:
+            return events.where(F.isnotnull("campaign_id")).select(*self.groups, *named(**funnel_contribution()))
+
+        totals = self.timed_table("totals", "event_month")
+        taken_back = None if outdated is None else contributions(outdated)
+        update_totals(totals, batch_id, self.groups, contributions(rows), taken_back, with_funnel_rates)
 
-    def finish(self, totals: DataFrame) -> DataFrame:
-        return with_funnel_rates(totals)
+    def read(self) -> DataFrame:
+        return self.timed_table("totals", "event_month").read()
 
 
-class DailyRevenue(TotalsJob):
+class DailyRevenue(UpsertJob):
     """Keeps the daily revenue of completed orders; a refund, return or new date takes an order back out.
 
-    Orders and payments flow into one aggregation by order, so either may arrive first.
+    Orders and payments flow into one aggregation by order, so either may arrive first. The job
+    stores what each completed order adds to its day.
     """
 
-    key, groups = "order_id", ("order_date",)
+    key, timed_by = "order_id", "order_date"
 
     def stream(self) -> DataFrame:
         raw = self.landing.read_stream("raw_orders")
@@ -52,18 +57,27 @@ class DailyRevenue(TotalsJob):
         counts = is_completed(F.col("latest.order_status"), F.col("any_success"), F.col("any_refund"))
         amounts = named(
             total_orders=counts.cast("bigint"),
-            priced_orders=(counts & F.isnotnull("latest.order_total")).cast("bigint"),
-            gross_revenue=or_zero(F.when(counts, F.col("latest.order_total"))),
-            net_revenue=or_zero(F.when(counts, F.col("collected"))),
+            priced_orders=F.isnotnull("latest.order_total").cast("bigint"),
+            gross_revenue=or_zero("latest.order_total"),
+            net_revenue=or_zero("collected"),
         )
-        per_order = union_all([orders, payments]).groupBy(self.key).agg(*state)
-        return per_order.select(self.key, "latest.order_date", *amounts)
+        per_order = union_all([orders, payments]).groupBy(self.key).agg(*state, self.periods_seen())
+        contributions = per_order.select("*", "latest.order_date", *amounts)
+        return contributions.drop("latest", "any_success", "any_refund", "collected")
+
+    def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
+        return changes.where(F.col("total_orders") > 0)
+
+    def before_storing(self, rows: DataFrame, outdated: DataFrame | None, batch_id: int) -> None:
+        def unpriced_as_null(days: DataFrame) -> DataFrame:
+            return days.withColumn("gross_revenue", F.when(F.col("priced_orders") > 0, F.col("gross_revenue")))
 
-    def finish(self, totals: DataFrame) -> DataFrame:
-        return totals.withColumn("gross_revenue", F.when(F.col("priced_orders") > 0, F.col("gross_revenue")))
+        totals = self.timed_table("totals", "order_date")
+        taken_back = None if outdated is None else outdated.drop(self.key)
+        update_totals(totals, batch_id, ["order_date"], rows.drop(self.key), taken_back, unpriced_as_null)
 
     def read(self) -> DataFrame:
-        return super().read().drop("priced_orders")
+        return self.timed_table("totals", "order_date").read().drop("priced_orders")
 
 
 class HourlyActivity(StreamJob):
@@ -73,15 +87,12 @@ class HourlyActivity(StreamJob):
 
     def stream(self) -> DataFrame:
         events = clean_events(self.landing.read_stream("raw_marketing_events")).where(F.isnotnull("occurred_at"))
-        return events.withColumn("hour_start", period_start("occurred_at", 3600)).select(*self.groups, "event_id")
+        hourly = events.withColumn("hour_start", period_start("occurred_at", 3600))
+        return first_sightings(hourly.select(*self.groups, "event_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hours = self.table("hours")
-        if has_applied(hours, batch_id):
-            return
-        new = self.first_sightings(batch, "hour_start", batch_id).withColumn("events", F.lit(1))
-        counts = union_all([new, hours.read()]) if hours.exists() else new
-        hours.replace(counts.groupBy(*self.groups).agg(F.sum("events").alias("events")), batch_id)
+        new = batch.select(*self.groups, F.lit(1).cast("bigint").alias("events"))
+        update_totals(self.timed_table("totals", "hour_start"), batch_id, self.groups, new)
 
     def read(self) -> DataFrame:
-        return self.table("hours").read()
+        return self.timed_table("totals", "hour_start").read()
