@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.llm.batches import distinct_in_runs, list_array, portions, run_sums, whole_groups
-from tillhouse.llm.columns import keyed_texts, parts_for, row_key
+from tillhouse.llm.columns import broadcast_if_small, keyed_texts, parts_for, row_key
 from tillhouse.llm.count_tree import CountTree, merge_classes
 from tillhouse.llm.hashing import Words, mix, rolling
 from tillhouse.operators.components import connected_components
@@ -70,7 +70,7 @@ class JaccardJoin:
             self.members = materialize(sampled.select("doc_id", "row_key", *named(n_shingles="size", set_id=set_id)))
             linkable = scratch.write(_linkable_rows(sampled, percent))
             scratch.release(sampled)
-            chosen = lookup(texts, linkable, "row_key", how="left_semi").select("text").distinct()
+            chosen = lookup(texts, broadcast_if_small(linkable), "row_key", how="left_semi").select("text").distinct()
             sets = scratch.write(_shingle_sets(chosen, shingle_words, share=1.0))
             self._points = materialize(_weighted_tokens(sets, percent))
         self._routed = materialize(_with_homes(self._points))
