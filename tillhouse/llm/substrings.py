@@ -10,8 +10,8 @@ compression using long common strings", 1999):
    to, so a passage in a million documents costs a million steps and not their square.
 3. Confirmed windows that overlap or touch merge into maximal repeats, which are cut out.
 
-Documents are dealt into shards, and the index into buckets. A shard sends each bucket its distinct
-keys packed in one value, which takes four bytes a probe and lets no passage crowd a bucket.
+Documents are dealt into shards, and keys into buckets. A shard sends each bucket its distinct keys
+packed in one value, which takes four bytes a probe and lets no passage crowd a bucket.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
@@ -38,16 +38,19 @@ from tillhouse.llm.batches import (
     run_sums,
 )
 from tillhouse.llm.columns import keyed_texts
-from tillhouse.llm.hashing import Words, rolling
-from tillhouse.session import shuffle_partitions
+from tillhouse.llm.hashing import Words, mix, rolling
 
 _KEYS = "bucket bigint, shard bigint, probing boolean, keys binary"
-_ANCHORS = "bucket bigint, shard bigint, keys binary"
-_EXTENSIONS = "head bigint, tail bigint, doc_id bigint, row_key bigint, start int, confirmed boolean"
+_PACKED = "bucket bigint, shard bigint, keys binary"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>"
 
+# A full window and a document that has it.
+_CLAIM = np.dtype([("key", np.uint64), ("doc_id", np.int64)])
+
 # The text that one bucket indexes. Its few million keys of 32 bits let a thousandth of the probes hit by chance.
-_BUCKET_BYTES = 512 << 20
+_BLOCK_BUCKET_BYTES = 512 << 20
+# The text whose full windows one bucket compares. They fit a task's memory even if all of them are repeats.
+_WINDOW_BUCKET_BYTES = 32 << 20
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int = 8 << 20) -> DataFrame:
@@ -57,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed``, and the removed ``spans`` as ranges of
     word positions from 0, end excluded. A span takes the white space after it along.
 
-    Words are compared as they are, through two 64-bit hashes per window; white space is not compared.
+    Words are compared as they are, through a 64-bit key within a hash bucket; white space is not compared.
     Windows are judged on the input. Repeats within a document, or between rows with the same id, stay.
     Rows without an id neither lose words nor cost others any. Null texts have no words and stay null.
 
@@ -67,27 +70,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive.")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Several groups to a partition even out the partitions.
-    least = 4 * shuffle_partitions(docs.sparkSession)
-    search = _Search(window, buckets=max(least, ceil(total / _BUCKET_BYTES)))
-    shard = F.pmod("row_key", F.lit(max(least, ceil(total / shard_bytes))))
+
+    def parts(capacity: int) -> int:
+        """Several parts to a core even out the cores."""
+        return max(4 * docs.sparkSession.sparkContext.defaultParallelism, ceil(total / capacity))
+
+    search = _Search(window, parts(_BLOCK_BUCKET_BYTES), parts(_WINDOW_BUCKET_BYTES))
+    shard = F.pmod("row_key", F.lit(parts(shard_bytes)))
 
     def shards():
         """The texts by shard. Every use has the same plan, so they are shuffled only once."""
         return keyed_texts(docs).withColumn("shard", shard).toDF("doc_id", "text", "row_key", "shard").groupBy("shard")
 
     keys = shards().applyInArrow(lambda texts: search.pack_keys(texts), _KEYS)
-    anchors = keys.repartition("bucket").sortWithinPartitions("bucket", "probing").mapInArrow(_probe, _ANCHORS)
+    anchors = keys.repartition("bucket").sortWithinPartitions("bucket", "probing").mapInArrow(_probe, _PACKED)
     anchored = shards().cogroup(anchors.groupBy("shard"))
-    extensions = anchored.applyInArrow(lambda texts, hits: search.extend(texts, hits), _EXTENSIONS)
-
-    # What a shard has confirmed by itself is spread out; of the rest, one document per shard meets the others.
-    alike = Window.partitionBy("head", "tail", F.when(F.col("confirmed"), F.col("row_key")))
-    judged = extensions.withColumn("earliest", F.min("doc_id").over(alike))
-    repeats = judged.where(F.col("confirmed") | (F.col("earliest") < F.col("doc_id")))
-    starts = repeats.groupBy("row_key").agg(F.collect_list("start").alias("starts")).withColumn("shard", shard)
-    marked = shards().cogroup(starts.groupBy("shard"))
-    return marked.applyInArrow(lambda texts, marks: search.cut(texts, marks), _RESULT)
+    claims = anchored.applyInArrow(lambda texts, hits: search.extend(texts, hits), _PACKED)
+    marked = shards().cogroup(claims.groupBy("bucket").applyInArrow(_earlier_claims, _PACKED).groupBy("shard"))
+    return marked.applyInArrow(lambda texts, earlier: search.cut(texts, earlier), _RESULT)
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,8 @@ class _Search:
     """The three passes over a shard of texts."""
 
     window: int
-    buckets: int
+    block_buckets: int
+    window_buckets: int
 
     @property
     def block(self) -> int:
@@ -121,54 +122,85 @@ class _Search:
         return pa.concat_tables([packed(blocks, False), packed(probes, True)])
 
     def extend(self, texts: pa.Table, hits: pa.Table) -> pa.Table:
-        """Every full window around an anchor; it is ``confirmed`` if a smaller id of this shard has it."""
-        buckets, keys = _unpack(hits["bucket"].to_numpy(), hits["keys"].combine_chunks())
+        """For each full window around an anchor, the claims of the shard's least and greatest id that have it."""
+        buckets, keys = _unpack(hits["bucket"].to_numpy(), hits["keys"].combine_chunks(), np.uint32)
         anchors = np.sort(buckets << 32 | keys)
-        found = pa.concat_tables(self._around(anchors, batch) for batch in portions(texts.to_batches()))
-
-        head, tail, ids = (found[name].to_numpy() for name in ("head", "tail", "doc_id"))
-        order = np.argsort(head + 3 * tail)
-        firsts = run_starts(head[order], tail[order])
-        confirmed = np.empty(len(order), bool)
-        confirmed[order] = np.minimum.reduceat(ids[order], np.flatnonzero(firsts))[np.cumsum(firsts) - 1] < ids[order]
-        return found.append_column("confirmed", [confirmed])
-
-    def cut(self, texts: pa.Table, marks: pa.Table) -> pa.Table:
-        """The result for the shard, given the ``starts`` of each row's repeated windows."""
-        marked = dict(zip(marks["row_key"].to_pylist(), marks["starts"].to_numpy()))
-        results = []
+        found = [self._around(anchors, batch) for batch in portions(texts.to_batches())]
+        buckets, claims = map(np.concatenate, zip(*found))
+
+        order = np.argsort(claims["key"])
+        buckets, claims = buckets[order], claims[order]
+        firsts = np.flatnonzero(run_starts(claims["key"]))
+        least, greatest = (fold.reduceat(claims["doc_id"], firsts) for fold in (np.minimum, np.maximum))
+        sent = np.concatenate([firsts, firsts[least < greatest]])
+        claims = _claims(claims["key"][sent], np.concatenate([least, greatest[least < greatest]]))
+        buckets, keys = _pack(buckets[sent], claims)
+        return pa.table({"bucket": buckets, "shard": pa.repeat(texts["shard"][0], len(keys)), "keys": keys})
+
+    def cut(self, texts: pa.Table, earlier: pa.Table) -> pa.Table:
+        """The result for the shard, given the earliest claim to each window that it repeats."""
+        _, claims = _unpack(earlier["shard"].to_numpy(), earlier["keys"].combine_chunks(), _CLAIM)
+        order = np.argsort(claims["key"])
+        repeated, earliest, results = claims["key"][order], claims["doc_id"][order], []
         for batch in portions(texts.to_batches()):
-            words = Words(batch["text"])
-            rows = zip(batch["row_key"].to_pylist(), words.offsets)
-            starts = np.concatenate([words.offsets[:0], *(first + marked[key] for key, first in rows if key in marked)])
+            words, ids = Words(batch["text"]), batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            starts = words.window_starts(self.window)
+            found, places = find_sorted(repeated, self._window_keys(rolling(words.hashes(), self.block), starts))
+            starts = starts[found][earliest[places] < ids[words.owners[starts[found]]]]
             results.append(_without(batch, words, covered(starts, starts + self.window, len(words.starts))))
         return pa.concat_tables(results)
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
         """A bucket in the upper 32 bits, and the key within it in the lower."""
-        return (((hashes >> 32) * self.buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
+        return _bucket(hashes, self.block_buckets) << 32 | (hashes & 0xFFFFFFFF).view(np.int64)
+
+    def _window_keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A window is covered by two stretches of a block's length, whose hashes make its key."""
+        return mix(hashes[starts]) ^ hashes[starts + self.window - self.block]
 
-    def _around(self, anchors: np.ndarray, batch: pa.RecordBatch) -> pa.Table:
+    def _around(self, anchors: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket and claim of every full window that holds an anchor."""
         batch = batch.filter(batch["doc_id"].is_valid())
         words, reach = Words(batch["text"]), self.window - self.block
         hashes = rolling(words.hashes(), self.block)
         hits = np.flatnonzero(find_sorted(anchors, self._addresses(hashes))[0])
         starts = words.window_starts(self.window)
         starts = starts[covered(np.maximum(hits - reach, 0), hits + 1, len(hashes))[starts]]
-        halves = {"head": hashes[starts].view(np.int64), "tail": hashes[starts + reach].view(np.int64)}
-        row = {name: batch[name].take(words.owners[starts]) for name in ("doc_id", "row_key")}
-        return pa.table(halves | row | {"start": words.places(starts).astype(np.int32)})
+        claims = _claims(self._window_keys(hashes, starts), batch["doc_id"].to_numpy()[words.owners[starts]])
+        return _bucket(hashes[starts] + hashes[starts + reach], self.window_buckets), claims
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
+
+
+def _claims(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.column_stack([keys.view(np.int64), ids]).ravel().view(_CLAIM)
 
 
 def _pack(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Each run of equal owners, with its 32-bit keys as one binary value."""
-    firsts = np.flatnonzero(run_starts(owners))
-    return owners[firsts], from_byte_view(keys, 4 * np.append(firsts, len(keys)), pa.binary())
+    """Each distinct owner, with its keys as one binary value."""
+    order = np.argsort(owners, kind="stable")
+    firsts = np.flatnonzero(run_starts(owners[order]))
+    offsets = keys.itemsize * np.append(firsts, len(keys))
+    return owners[order[firsts]], from_byte_view(keys[order].view(np.uint8), offsets, pa.binary())
 
 
-def _unpack(owners: np.ndarray, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(owners: np.ndarray, packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = byte_view(packed)
-    return np.repeat(owners, np.diff(offsets) // 4), data.view(np.uint32)
+    keys = data.view(kind)
+    return np.repeat(owners, np.diff(offsets) // keys.itemsize), keys
+
+
+def _earlier_claims(bucket: pa.Table) -> pa.Table:
+    """Answer every claim to a window that a smaller id has too with the claim of the least."""
+    shards, claims = _unpack(bucket["shard"].to_numpy(), bucket["keys"].combine_chunks(), _CLAIM)
+    order = np.argsort(claims["key"])
+    shards, keys, ids = shards[order], claims["key"][order], claims["doc_id"][order]
+    firsts = run_starts(keys)
+    earliest = np.minimum.reduceat(ids, np.flatnonzero(firsts))[np.cumsum(firsts) - 1]
+    shards, answers = _pack(shards[earliest < ids], _claims(keys, earliest)[earliest < ids])
+    return pa.table({"bucket": pa.repeat(bucket["bucket"][0], len(shards)), "shard": shards, "keys": answers})
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +222,7 @@ def _anchors_of_bucket(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.nda
     block_shards, blocks = np.empty(0, np.int64), np.empty(0, np.uint32)
     index, is_anchor = blocks, np.empty(0, bool)
     for probing, runs in groupby(parts, lambda run: run["probing"][0].as_py()):
-        unpacked = (_unpack(run["shard"].to_numpy(), run["keys"]) for run in runs)
+        unpacked = (_unpack(run["shard"].to_numpy(), run["keys"], np.uint32) for run in runs)
         if probing:
             for shards, keys in unpacked:
                 found, places = find_sorted(index, keys)
