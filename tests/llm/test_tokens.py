@@ -44,9 +44,11 @@ def test_a_long_text_is_never_encoded_whole():
     assert max(map(len, spliced_ids(encoder, prose(random.Random(1), 20_000), 1000, 100))) < 1000
 
 
-@pytest.mark.parametrize("name", FILES[::2])
+@pytest.mark.parametrize("name", FILES)
 def test_every_row_is_counted(spark, name):
-    rows, encode = [*ODD_ROWS, (1, prose(random.Random(1), 60_000))], whole_encoder(name)
+    chance, encode = random.Random(1), whole_encoder(name)
+    awkward = ("".join(chance.choices(FRAGMENTS, k=12)) for _ in range(800))
+    rows = [*ODD_ROWS, *enumerate(awkward), (1, prose(chance, 60_000))]
     counted = count_tokens(frame(spark, rows), path_of(name))
     wanted = ((doc_id, len(encode(text or "")), "extra") for doc_id, text in rows)
     assert values(counted, "doc_id", "n_tokens", "tokens") == by_nulls_first(wanted)

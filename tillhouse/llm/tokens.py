@@ -15,16 +15,20 @@ overlap holds no such boundary, it is doubled until it does or the text ends.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.batches import portion_bounds
+from tillhouse.llm.batches import byte_view, from_byte_view, portion_bounds, run_sums
 from tillhouse.llm.columns import text_or_empty
 
 MAX_TOKENIZER_BYTES = 128 << 20
@@ -32,6 +36,8 @@ MAX_TOKENIZER_BYTES = 128 << 20
 # More characters than any split pattern reads beyond the end of a match.
 _LOOK_AHEAD = 8
 _BYTES_AT_ONCE = 1 << 16
+# Within this much text, a word is encoded only once.
+_POOLED_BYTES = 16 << 20
 
 
 class Chunk(NamedTuple):
@@ -47,11 +53,21 @@ class JsonEncoder:
     """A ``tokenizers`` file. Special strings inside a text become their tokens; none is added."""
 
     def __init__(self, content: bytes) -> None:
+        # A task has one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.reach = _LOOK_AHEAD + max((len(token.content) for token in special), default=0)
+        splitter = self._tokenizer.pre_tokenizer
+        # The byte-level pattern never looks back, and no match runs from a visible character into a space.
+        self.words_stand_alone = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not any(token.rstrip or " " in token.content for token in special)
+        )
 
     def counts(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text, encoded whole."""
@@ -69,6 +85,7 @@ class PieceEncoder:
     """A SentencePiece model. Its pre-tokens begin at the first space after a word."""
 
     _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+    words_stand_alone = False
 
     def __init__(self, content: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=content)
@@ -119,7 +136,8 @@ def count_tokens(
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_type(content.value)
         for batch in batches:
-            yield pa.array(_counts(encoder, batch, chunk_chars, overlap_chars), pa.int64())
+            pools = (batch[start:end] for start, end in portion_bounds(batch, _POOLED_BYTES))
+            yield pa.array(np.concatenate([_counts(encoder, texts, chunk_chars, overlap_chars) for texts in pools]))
 
     return docs.withColumn("n_tokens", token_count(F.make_valid_utf8(text_or_empty())))
 
@@ -149,12 +167,27 @@ def _stable_boundary(left: Chunk, right: Chunk, reach: int) -> int | None:
     return safe[-1] if ours == theirs else None
 
 
-def _counts(encoder: Encoder, batch: pa.Array, chunk_chars: int, overlap_chars: int) -> Iterator[int]:
-    for start, end in portion_bounds(batch, _BYTES_AT_ONCE):
-        texts = batch[start:end].to_pylist()
-        short = iter(encoder.counts([text for text in texts if len(text) <= chunk_chars]))
-        for text in texts:
-            if len(text) <= chunk_chars:
-                yield next(short)
-            else:
-                yield sum(map(len, spliced_ids(encoder, text, chunk_chars, overlap_chars)))
+def _counts(encoder: Encoder, texts: pa.Array, chunk_chars: int, overlap_chars: int) -> np.ndarray:
+    is_long, counts = pc.utf8_length(texts).to_numpy() > chunk_chars, np.empty(len(texts), np.int64)
+    for row in np.flatnonzero(is_long):
+        counts[row] = sum(map(len, spliced_ids(encoder, texts[row].as_py(), chunk_chars, overlap_chars)))
+    count_single_chunks = _counts_by_word if encoder.words_stand_alone else _counts_whole
+    counts[~is_long] = count_single_chunks(encoder, texts.filter(~is_long))
+    return counts
+
+
+def _counts_whole(encoder: Encoder, texts: pa.Array) -> np.ndarray:
+    few_at_once = (texts[start:end].to_pylist() for start, end in portion_bounds(texts, _BYTES_AT_ONCE))
+    return np.fromiter((count for few in few_at_once for count in encoder.counts(few)), np.int64)
+
+
+def _counts_by_word(encoder: Encoder, texts: pa.Array) -> np.ndarray:
+    """Cut before each space that follows a visible ASCII character, and encode each distinct piece once."""
+    data, offsets = byte_view(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = from_byte_view(data, cuts, pa.string()).dictionary_encode()
+    counts = _counts_whole(encoder, pieces.dictionary)[pieces.indices.to_numpy()]
+    return run_sums(counts, np.diff(np.searchsorted(cuts, offsets)))
