@@ -110,7 +110,8 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
     # In key order, the ranges that a block serves reach it together.
     wanted = ranges.select(F.array("low", "high").cast("array<binary>").alias("range")).distinct().orderBy("range")
     visits = wanted.mapInArrow(locate, f"{_SPAN}, ranges array<array<binary>>")
-    lines = visits.repartition("file", "offset", F.col("ranges")[0]).mapInArrow(scan, "line binary")
+    spread = visits.repartition(shuffle_partitions(spark), "file", "offset", F.col("ranges")[0])
+    lines = spread.mapInArrow(scan, "line binary")
     key, file, offset, length = (F.split(F.col("line").cast("string"), " ")[place] for place in range(4))
     return lines.select(*named(key=key, file=file, offset=offset.cast("long"), length=length.cast("long"))).distinct()
 

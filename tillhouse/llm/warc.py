@@ -20,6 +20,7 @@ from tillhouse.llm.capture_index import search_index, target_uri, url_key, write
 from tillhouse.llm.columns import broadcast_if_small, text_or_empty
 from tillhouse.llm.members import STRETCH_BYTES, new_file, read_members
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import Scratch
 
@@ -110,7 +111,9 @@ class WebArchive:
 
         places = search_index(ranges, self._index).drop("key")
         stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-        in_file_order = places.repartition("file", stretch).sortWithinPartitions("file", "offset")
+        # Places are far smaller than their records, so Spark must not merge these partitions by their size.
+        spread = places.repartition(shuffle_partitions(ranges.sparkSession), "file", stretch)
+        in_file_order = spread.sortWithinPartitions("file", "offset")
         return _parsed(in_file_order.mapInArrow(read, "warc binary, http binary, body binary"))
 
 
