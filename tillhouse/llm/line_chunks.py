@@ -54,8 +54,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int
     fetched = let(chunks, lambda own: F.transform("listed", lambda one: one.withField("original", own[one.place])))
     originals = lookup(texts, wanted, "row_key", how="inner", where=_same_id()).select(F.inline(fetched))
 
-    later = lookup(occurrences, repeated, "hash", how="inner", where=rank != F.col("first"))
-    suspects = _per_row(lookup(later, originals.drop("place").distinct(), "hash", how="inner"), "original")
+    firsts = repeated.join(originals.drop("place").distinct(), "hash")
+    suspects = _per_row(lookup(occurrences, firsts, "hash", how="inner", where=rank != F.col("first")), "original")
     judged = lookup(texts, suspects, "row_key", where=_same_id())
     return judged.select("doc_id", F.inline(F.array(let(chunks, _without_confirmed))))
 
