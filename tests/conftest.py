@@ -24,6 +24,11 @@ STRESS_SETTINGS = {
 }
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sample data sets sf0.01 and sf0.1.")
+
+
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session of its own, so that its settings and views reach no other test."""
     session = spark.newSession()

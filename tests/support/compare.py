@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse import plain_sql
+from tests.support import plain_sql
 from tillhouse.sources.landing import SCHEMAS
 
 

@@ -15,11 +15,14 @@ from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
+import tillhouse
+
 
 @cache
 def definitions() -> dict[str, str]:
     """The text of every SQL file in the library, by name."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(tillhouse.__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
 def statement(name: str, given: Collection[str] = ()) -> str:

@@ -1,20 +1,25 @@
 """A day in the life of one warehouse, run through the command line."""
 
 import csv
+import json
 from decimal import Decimal
 
 import pytest
 
 from tests.support.compare import assert_same, stated
 from tests.support.faults import stopped_at_commit
+from tests.support.tables import land, values, write_landing
+from tillhouse.catalogue import QUERIES
 from tillhouse.cli import main
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.models.graph import MARTS
 from tillhouse.models.queries import stg_payments
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.audits import FRESHNESS_LIMITS
 from tillhouse.sources.landing import CSV_FORMAT, READ_OPTIONS, Landing
 from tillhouse.sources.seeds import SEEDS
 from tillhouse.streaming.records import CurrentOrders
+from tillhouse.streaming.totals import CampaignFunnel
 
 NOW = ("--now", REPORTING_TIME.isoformat())
 
@@ -40,7 +45,7 @@ def run(spark, messy_shop, warehouse, tmp_path_factory):
     with stopped_at_commit(warehouse.path("fact_orders"), after=True):
         command("build", *NOW)
     assert not warehouse.table("agg_revenue_daily").exists()
-    assert command("build", "--schema", "marts", *NOW) == 0
+    assert command("build", "--schema", "marts", "--with-staging", *NOW) == 0
     return command
 
 
@@ -52,8 +57,54 @@ def test_a_restarted_build_stores_the_right_rows(warehouse, messy_shop, mart):
 
 
 @pytest.mark.usefixtures("run")
-def test_another_session_finds_the_registered_marts(spark, messy_shop):
-    assert_same(spark.newSession().table("marts.fact_orders"), stated("fact_orders", messy_shop))
+@pytest.mark.parametrize("name", ["fact_orders", "stg_orders", "snap_customer_status"])
+def test_another_session_finds_marts_staging_and_history(spark, warehouse, name):
+    session = spark.newSession()
+    registered = session.table(f"marts.{name}")
+    Warehouse(session, warehouse.folder).open()
+    assert_same(registered, session.table(name))
+    assert not registered.isEmpty()
+
+
+@pytest.mark.usefixtures("run")
+@pytest.mark.parametrize("name", ["cohort_revenue_curves", "coupon_performance", "channel_funnel"])
+def test_analyses_of_a_built_warehouse_scan_no_raw_orders(spark, warehouse, messy_shop, name):
+    result = QUERIES[name](spark, warehouse.open())
+    assert not [path for path in result.inputFiles() if "raw_orders" in path]
+    assert_same(result, stated(name, messy_shop))
+
+
+def test_a_shop_that_is_fed_only_by_api_pages_sees_its_events_everywhere(spark, tmp_path):
+    landed = {table: [{"id": 1, "_loaded_at": REPORTING_TIME}] for table in list(FRESHNESS_LIMITS)[:-1]}
+    click = {"event_id": "a", "event_type": "purchase", "occurred_at": "2025-01-01", "properties": {"campaign_id": "c"}}
+    times = dict.fromkeys(["run_started_at", "fetched_at"], REPORTING_TIME)
+    page = {"page_id": 1, "source_name": "web", "batch_id": "b", "body": json.dumps({"data": [click]}), **times}
+    for table, rows in (landed | {"raw_event_pages": [page]}).items():
+        land(tmp_path / "landing", table, rows)
+    folders = "--landing", f"{tmp_path}/landing", "--warehouse", f"{tmp_path}/warehouse"
+
+    assert [main([*command, *folders]) for command in (["freshness", *NOW], ["stream", "campaign_funnel"])] == [1, 0]
+    for command in (["ingest"], ["freshness", *NOW], ["stream", "campaign_funnel"]):
+        assert main([*command, *folders]) == 0
+    assert main(["query", "campaign_funnel", *folders, "--output", f"{tmp_path}/out"]) == 0
+    streamed = CampaignFunnel(Landing(spark, folders[1]), f"{folders[3]}/streams/campaign_funnel").read()
+    for funnel in (streamed, spark.read.parquet(f"{tmp_path}/out")):
+        assert values(funnel, "campaign_id", "purchases") == [("c", 1)]
+
+
+def test_a_query_follows_the_given_clock(spark, tmp_path):
+    landing = write_landing(tmp_path / "landing", raw_customers=[{"id": 1, "signup_date": "2030-01-01"}])
+    options = "--landing", landing, "--now", "2030-01-11", "--output", f"{tmp_path}/out"
+    assert main(["query", "dim_customers", *options]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "days_as_member") == [(10,)]
+
+
+def test_a_stopped_night_is_finished_and_a_repeated_one_changes_nothing(spark, messy_shop, tmp_path):
+    command = ["nightly", "--landing", messy_shop, "--warehouse", str(tmp_path), *NOW]
+    with stopped_at_commit(tmp_path / "nightly_report"):
+        main(command)
+    assert main(command) == 1
+    assert_same(Warehouse(spark, str(tmp_path)).table("nightly_report").read(), stated("nightly_run", messy_shop))
 
 
 @pytest.mark.parametrize("mart", ["agg_cohort_retention", "dim_customers"])

@@ -143,3 +143,13 @@ def test_a_channel_that_leads_to_no_win_gets_no_credit(spark, tmp_path, converte
     ]
     result = queries.channel_removal_attribution(spark, write_landing(tmp_path, raw_sessions=sessions))
     assert values(result) == [("email", 1, email, email), ("social", 1, social, social)]
+
+
+def test_five_thousand_channels_each_get_their_share(spark, tmp_path):
+    """Every journey starts in a channel of its own, and is won in one that they all share."""
+    starts = [{"id": n, "anonymous_id": f"{n}", "session_start": "2024-01-01", "channel": f"{n}"} for n in range(4999)]
+    ends = [start | {"id": start["id"] + 4999, "channel": "direct", "converted": "true"} for start in starts]
+    folder = write_landing(tmp_path, raw_sessions=starts + ends)
+    *own, shared = values(queries.channel_removal_attribution(spark, folder))
+    assert shared == ("direct", 4999, pytest.approx(1), pytest.approx(4999 / 2))
+    assert len(own) == 4999 and np.allclose([row[1:] for row in own], (1, 1 / 4999, 0.5))

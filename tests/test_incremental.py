@@ -1,6 +1,7 @@
 """Extending stored tables from run to run: the recent-rows merge and the customer history."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same, stated
 from tests.support.faults import stopped_at_commit
 from tests.support.tables import raw_frame, values, write_landing
+from tillhouse.models import staging
 from tillhouse.models.graph import Models
 from tillhouse.plans.incremental import merge_recent
 from tillhouse.plans.snapshot import HistoryTable, apply_extracts, take_snapshot
@@ -107,6 +109,17 @@ def test_the_recent_part_of_the_fact_needs_its_history_and_every_load_of_its_lin
     assert values(recent, *columns) == [(3, 3, FEB, 100), (4, 4, MAR, 10_000)]
 
 
+def test_an_old_back_order_brings_no_other_orders_lines_along(spark, tmp_path):
+    orders = [{"id": number, "order_date": str(APR if number in (0, 99) else JAN)} for number in range(100)]
+    lines = [{"id": number, "order_id": number} for number in range(100)]
+    models = Models.over(spark, write_landing(tmp_path, raw_orders=orders, raw_order_items=lines))
+    models.share_order_outcomes()
+    with patch.object(staging, "current_order_items", wraps=staging.current_order_items) as deduplication:
+        assert values(models.fact_after(FEB), "order_id", "item_count") == [(0, 1), (99, 1)]
+    assert values(deduplication.call_args.args[0], "id") == [(0,), (99,)]
+    assert len(models.order_outcomes.columns) < 10
+
+
 def test_only_tracked_changes_open_a_version(spark, tmp_path):
     history, (first, second) = HistoryTable(spark, str(tmp_path)), (datetime(2024, 1, 1), datetime(2024, 2, 1))
     before = [{"id": 1, "city": "Vik", "last_name": "A"}, {"id": 2}, {"id": 3, "city": "Gone"}]

@@ -1,16 +1,18 @@
 """Learned models judged on what happened after the cut, which they must not have seen."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tests.support import plain_sql
 from tests.support.compare import assert_same, run_sql, stated
 from tests.support.messy_shop import messy_rows
 from tests.support.tables import values, write_landing
-from tillhouse import plain_sql
 from tillhouse.learning import queries
+from tillhouse.learning.buyers import buyer_outlooks
+from tillhouse.models.graph import Models
 
 CUT = date(2024, 10, 1)
 
@@ -76,6 +78,34 @@ def test_orders_after_the_cut_change_no_prediction(spark, messy_shop, tmp_path,
     assert seeing[prediction].to_pylist() == pytest.approx(blind[prediction].to_pylist())
 
 
+def test_buyers_are_viewed_from_every_earlier_vantage(spark, tmp_path):
+    order = {"id": 1, "customer_id": 1, "order_date": str(CUT - timedelta(days=901))}
+    orders = Models.over(spark, write_landing(tmp_path, raw_orders=[order])).live_orders
+    outlooks = values(buyer_outlooks(orders, CUT, 90), "vantage", "days_since_last_order")
+    assert outlooks == [(vantage, 901 - 90 * vantage) for vantage in range(11)]
+
+
+def test_demand_is_forecast_better_than_by_the_last_quarter(spark, large_shop):
+    result = queries.product_demand_forecast(spark, large_shop).toArrow().to_pandas()
+    assert set(result.groupby("product_id").size()) == {13} and result.forecast_units.ge(0).all()
+    for level, share in (("product_id", 0.95), ("week_start", 0.8)):
+        sums = result.groupby(level)[["actual_units", "baseline_units", "forecast_units"]].sum()
+        errors = sums.sub(sums.actual_units, axis=0).abs().sum()
+        assert errors.forecast_units <= share * errors.baseline_units
+
+
+@pytest.mark.parametrize(("first_week", "forecast"), [(-104, [2, 10, 2]), (-20, [2, 2, 2])])
+def test_demand_repeats_last_years_season_at_this_years_level(spark, tmp_path, first_week, forecast):
+    """Sales have doubled within the year. The 99 units after the cut must change no forecast."""
+    units = {week: {-51: 5, 0: 99}.get(week, 1 + (week >= -30)) for week in range(first_week, 1)}
+    orders = [{"id": week, "order_date": str(CUT + timedelta(weeks=week))} for week in units]
+    lines = [{"id": week, "order_id": week, "product_id": 7, "quantity": sold} for week, sold in units.items()]
+    folder = write_landing(tmp_path, raw_orders=orders, raw_order_items=lines)
+    assert values(queries.product_demand_forecast(spark, folder, weeks=3)) == [
+        (7, CUT + timedelta(weeks=week), units.get(week, 0), 2, expected) for week, expected in enumerate(forecast)
+    ]
+
+
 def test_conversion_is_predicted(spark, large_shop):
     result = queries.session_conversion_prediction(spark, large_shop).toArrow().to_pandas()
     sessions = stated("stg_sessions", large_shop).to_pandas()

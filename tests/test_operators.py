@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import as_of_join, lookup, semi_join
 from tillhouse.operators.latest import latest_rows, thin_copies
+from tillhouse.operators.linear import solve
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.running import MAX_CUTS, SLICE, Slices, running, tile
 from tillhouse.session import SLICE_ROWS_SETTING
@@ -149,6 +151,23 @@ def test_components_follow_long_chains_and_large_stars(request, session):
     assert sorted(members.values(), key=len) == [set(pair), set(star), set(chain)]
 
 
+@pytest.mark.parametrize("density", [0.06, 0.9])
+def test_solving_by_tiles_equals_inverting_the_whole_matrix(spark, density):
+    generator, size = np.random.default_rng(4), 19
+    moves = generator.integers(1, 9, (size, size)) * (generator.random((size, size)) < density)
+    matrix, right_side = np.diag(moves.sum(axis=0) + 1) - moves, np.arange(size) % 5 == 0
+    entries = [(row, column, int(value)) for (row, column), value in np.ndenumerate(matrix)]
+    solved = solve(
+        constant_frame(spark, entries, "row int, column int, value int"),
+        constant_frame(spark, list(enumerate(map(int, right_side))), "row int, value int"),
+        size,
+        tile_size=4,
+    )
+    _, solution, diagonal = zip(*values(solved))
+    assert solution == pytest.approx(np.linalg.solve(matrix, right_side))
+    assert diagonal == pytest.approx(np.linalg.inv(matrix).diagonal())
+
+
 @pytest.mark.parametrize("min_support", [1, 3])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_support):
     chance = random.Random(3)

@@ -1,6 +1,7 @@
 """What the physical plans must and must not contain to hold up on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -53,6 +54,16 @@ def test_large_customers_are_spread_over_tasks_in_both_window_and_join(stressed,
     assert re.search(r"Left keys \[2]: \[customer_id#\d+L, _slice#\d+]", text)
 
 
+@pytest.mark.parametrize("name", ["int_customer_orders", "channel_funnel", "coupon_performance"])
+def test_a_sliced_history_computes_its_orders_only_once(stressed, messy_shop, plan, name):
+    assert not re.search("raw_orders|raw_payments", plan(QUERIES[name](stressed, messy_shop)))
+
+
+def test_the_checks_scan_no_raw_table_more_than_twice(spark, messy_shop, plan):
+    scans = Counter(re.findall(r"Location: .*/(raw_\w+)", plan(QUERIES["quality_suite"](spark, messy_shop))))
+    assert len(scans) == 8 and max(scans.values()) <= 2
+
+
 @pytest.mark.parametrize("name", ["int_customer_lifetime", "revenue_concentration", "campaign_last_touch"])
 def test_rankings_and_timelines_pass_through_no_single_task(stressed, messy_shop, plan, name):
     text = plan(QUERIES[name](stressed, messy_shop))

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.conftest import STRESS_SETTINGS, session_with
+from tests.support import plain_sql
 from tests.support.catalogue import started_early
 from tests.support.compare import assert_same, stated
-from tillhouse import plain_sql
 from tillhouse.catalogue import QUERIES
 
 STATED = [name for name in QUERIES if name in plain_sql.definitions()]

@@ -7,12 +7,12 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.conftest import session_with
+from tests.support import plain_sql
 from tests.support.catalogue import started_early
 from tests.support.compare import assert_same, run_sql, stated
 from tests.support.faults import stopped_at_commit
 from tests.support.messy_shop import messy_rows
 from tests.support.tables import land, values
-from tillhouse import plain_sql
 from tillhouse.catalogue import QUERIES
 from tillhouse.session import BATCH_BYTES_SETTING, PARTITION_HOURS_SETTING
 from tillhouse.sources.landing import Landing

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.functions.times import duration
-from tillhouse.operators.joins import as_of_join
+from tillhouse.functions.labels import first_label
+from tillhouse.functions.numbers import money
+from tillhouse.functions.times import duration, time_literal
+from tillhouse.operators.joins import as_of_join, lookup, union_all
+from tillhouse.operators.linear import solve
 from tillhouse.operators.running import Slices, running
-from tillhouse.sources.constants import constant_frame
-
-# The chain has one state per channel and is solved as a dense matrix. More channels than this
-# mean that the column holds something else, which is reported instead of being cut short.
-MAX_CHANNELS = 2000
+from tillhouse.sources.scratch import materialize
 
 
 def last_touch(orders: DataFrame, events: DataFrame, window: timedelta) -> DataFrame:
@@ -37,6 +35,43 @@ def last_touch(orders: DataFrame, events: DataFrame, window: timedelta) -> DataF
     )
 
 
+def matched_purchases(events: DataFrame, orders: DataFrame, window: timedelta) -> DataFrame:
+    """Each purchase event with its customer's order nearest in time, within ``window``, and the ``outcome``.
+
+    The nearest order is the last one before the event or the first one after it, so two as-of joins
+    find it, the second with time running backwards. Ties go to the least order id.
+    """
+    purchases = events.where(F.col("event_type") == "purchase").select(
+        "event_id", "customer_id", "campaign_id", "occurred_at", "revenue"
+    )
+    time, order = F.col("occurred_at"), F.struct("order_id", "created_at", "order_total", "is_voided").alias("order")
+    orders, rows = materialize(orders.select("customer_id", order)), purchases
+    for side, direction in (("before", 1), ("after", -1)):
+        at, since = (direction * (moment - time_literal(datetime.min)) for moment in (time, orders.order.created_at))
+        facts = orders.withColumns({"since": since, "rank": F.bitwise_not("order.order_id")})
+        rows = as_of_join(rows.withColumn("at", at), facts, "customer_id", "at", "since", tie_break=["rank"])
+        rows = rows.withColumnRenamed("order", side).drop("at", "since", "rank")
+
+    def candidate(side: str) -> Column:
+        distance, reach = F.abs(F.col(side).created_at - time), duration(int(window.total_seconds()))
+        return F.when(distance <= reach, F.struct(*named(distance=distance, order=side)))
+
+    nearest = F.least(candidate("before"), candidate("after")).order.alias("order")
+    matched = materialize(rows.select(*purchases.columns, nearest).select("*", "order.*").drop("order", "created_at"))
+    sighting = F.struct(time, "event_id")
+    gap = money(F.col("revenue") - F.col("order_total"))
+    outcomes = {
+        "unidentified": F.isnull("customer_id") | time.isNull(),
+        "no_order": F.isnull("order_id"),
+        "repeat": sighting != F.col("first_sighting"),
+        "voided": F.col("is_voided"),
+        "agrees": gap == 0,
+    }
+    firsts = matched.groupBy("order_id").agg(F.min(sighting).alias("first_sighting"))
+    verdict = named(revenue_gap=gap, outcome=first_label(outcomes, "differs"))
+    return lookup(matched, firsts, "order_id").select(*purchases.columns, "order_id", "order_total", *verdict)
+
+
 def channel_moves(sessions: DataFrame) -> DataFrame:
     """How often a browser's next session came through each channel, and how many of those converted.
 
@@ -54,43 +89,32 @@ def removal_attribution(sessions: DataFrame) -> DataFrame:
     """Share conversions among channels by the chance of converting that is lost without each.
 
     Journeys are modelled as a first-order Markov chain over channels (Anderl et al., "Mapping the
-    customer journey", 2016). Spark reduces the sessions to the chain's move counts, whose number
-    depends on the channels alone.
+    customer journey", 2016). What removing a channel loses is the chance of reaching it times the
+    chance of winning from there. One linear system in the move counts gives both for all channels:
+    its solution is that chance of winning, and one over its inverse's diagonal is the number of
+    journeys expected to reach the channel.
     """
-    most_moves = MAX_CHANNELS * (MAX_CHANNELS + 1)
-    moves = channel_moves(sessions).limit(most_moves + 1).toArrow().to_pydict()
-    channels = sorted(set(moves["channel"]))
-    if len(channels) > MAX_CHANNELS or len(moves["channel"]) > most_moves:
-        raise ValueError(f"The sessions name more than {MAX_CHANNELS} channels.")
-
-    state = {channel: number for number, channel in enumerate([*channels, None])}
-    origins, targets = ([state[name] for name in moves[end]] for end in ("origin", "channel"))
-    counts, wins = np.zeros((len(channels) + 1, len(channels)), np.int64), np.zeros(len(channels), np.int64)
-    counts[origins, targets] = moves["sessions"]
-    np.add.at(wins, targets, moves["conversions"])
-
-    effects = shares = [None] * len(channels)
-    if wins.any():
-        effects = _removal_effects(starts=counts[-1], moves=counts[:-1], wins=wins)
-        shares = wins.sum() * effects / effects.sum()
-    schema = "channel string, sessions bigint, removal_effect double, attributed_conversions double"
-    return constant_frame(sessions.sparkSession, list(zip(channels, counts.sum(axis=0), effects, shares)), schema)
-
-
-def _removal_effects(starts: np.ndarray, moves: np.ndarray, wins: np.ndarray) -> np.ndarray:
-    """The share of the chance to win that passes through each channel.
-
-    What removing a channel loses is the chance of reaching it times the chance of winning from
-    there. The chain's matrix of expected visits gives both for all channels at once.
-    """
-    sessions = starts + moves.sum(axis=0)
-    visits = np.linalg.inv(np.eye(len(wins)) - moves / sessions[:, None])
-    start, win_from = starts / starts.sum(), visits @ (wins / sessions)
-    reach = start @ visits / visits.diagonal()
-
-    # Rounding would leave a trace of credit on channels from which no win can be reached.
-    can_win = newly = wins > 0
-    while newly.any():
-        newly = moves[:, newly].any(axis=1) & ~can_win
-        can_win = can_win | newly
-    return np.where(can_win, reach * win_from / (start @ win_from), 0.0).clip(0.0, 1.0)
+    moves = materialize(channel_moves(sessions))
+    totals = named(sessions=F.sum("sessions"), conversions=F.sum("conversions"))
+    channels = materialize(moves.groupBy("channel").agg(*totals))
+    # With the rare channels first, elimination keeps the system sparse.
+    by_traffic = Slices(channels, [], ["sessions", "channel"])
+    channels = running(channels, by_traffic, sums={"row": F.lit(1)}).withColumn("row", F.col("row") - 1)
+    channels = materialize(channels)
+
+    between = lookup(moves, channels.select(*named(origin="channel"), "row"), "origin", how="inner")
+    between = lookup(between, channels.select("channel", *named(column="row")), "channel")
+    terms = (
+        channels.select("row", *named(column="row", value="sessions")),
+        between.select("row", "column", *named(value=-F.col("sessions"))),
+    )
+    matrix = union_all(terms).groupBy("row", "column").agg(F.sum("value").alias("value"))
+    solved = solve(matrix, channels.select("row", *named(value="conversions")), by_traffic.guide_rows)
+
+    lost_wins = F.col("solution") / F.col("inverse_diagonal")
+    wins, all_lost = channels.agg(F.sum("conversions")).first()[0], solved.agg(F.sum(lost_wins)).first()[0]
+    effect = share = F.lit(None).cast("double")
+    if wins:
+        effect, share = F.least(lost_wins / wins, F.lit(1.0)), wins * lost_wins / all_lost
+    credit = named(removal_effect=effect, attributed_conversions=share)
+    return channels.join(solved, "row").select("channel", "sessions", *credit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +37,12 @@ def cohort_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_growth(fact: DataFrame) -> DataFrame:
+def monthly_growth(fact: DataFrame, today: date) -> DataFrame:
     """Each month's buying customers as new, retained from the month before, or returning after a gap.
 
     ``lapsed_customers`` bought in the month before but not in this one, so from month to month the
     active customers change by the new and the returning less the lapsed. Completed orders count.
+    Nobody has lapsed before a month is over, so the number is null for months that have not ended by ``today``.
     """
     month = F.col("order_month")
     in_order = Window.partitionBy("customer_id").orderBy(month)
@@ -54,8 +57,9 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
     months = active.withColumn("gap", months_between(F.lag(month).over(in_order), month)).groupBy(month).agg(*counts)
     months = materialize(months)
     before = months.select(*named(order_month=F.add_months(month, 1), active_before="active_customers"))
-    lapsed = (F.col("active_before") - F.col("retained_customers")).alias("lapsed_customers")
-    return months.join(before, "order_month", "full").fillna(0).select(*months.columns, lapsed)
+    has_ended = month < F.lit(today.replace(day=1))
+    lapsed = F.when(has_ended, F.col("active_before") - F.col("retained_customers")).alias("lapsed_customers")
+    return months.join(before.where(has_ended), "order_month", "full").fillna(0).select(*months.columns, lapsed)
 
 
 def value_ranking(customers: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import named
 from tillhouse.functions.numbers import percentage, ratio
 from tillhouse.functions.times import day_of, seconds_between
+from tillhouse.models.staging import ORDER_STATUSES
+from tillhouse.operators.latest import sort_key
 
 _HOUR = 3600
 
@@ -17,14 +19,16 @@ def status_durations(order_rows: DataFrame) -> DataFrame:
 
     An order enters a status at the earliest update that shows it. Its rows are reduced to one per
     status first, so however often an order is loaded, it has only a few rows to put in order.
+    Statuses with the same time follow the order in which they were loaded, and then the usual life of an order.
     """
     entered = (
         order_rows.dropna(subset=["order_status", "updated_at"])
         .groupBy("order_id", F.col("order_status").alias("to_status"))
-        .agg(F.min("updated_at").alias("entered_at"))
+        .agg(F.min(sort_key("updated_at", "_loaded_at")).alias("entry"))
     )
-    in_order = Window.partitionBy("order_id").orderBy("entered_at", "to_status")
-    seconds = seconds_between(F.lag("entered_at").over(in_order), "entered_at")
+    stage = F.nullif(F.array_position(F.lit(list(ORDER_STATUSES)), F.col("to_status")), F.lit(0))
+    in_order = Window.partitionBy("order_id").orderBy("entry", stage.asc_nulls_last(), "to_status")
+    seconds = seconds_between(F.lag("entry.updated_at").over(in_order), "entry.updated_at")
     moves = entered.withColumns({"from_status": F.lag("to_status").over(in_order), "seconds": seconds})
     measures = named(
         orders=F.count("*"),

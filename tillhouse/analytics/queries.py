@@ -1,152 +1,193 @@
-"""The analyses as queries over the raw tables in a folder."""
+"""The analyses as queries, over the raw tables in a folder or the models of an opened warehouse."""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import attribution, customers, estimates, marketing, operations, sales
-from tillhouse.models.graph import Models
-from tillhouse.models.versions import TRACKED_COLUMNS, customer_observations, customer_versions
-from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.landing import Landing
+from tillhouse.models.graph import Models, Shop
+from tillhouse.models.queries import channel_funnel
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.queries import fact_orders_drift, snap_customer_status
+from tillhouse.plans.replay import replay_builds
+from tillhouse.plans.seeding import load_seeds
+from tillhouse.plans.warehouse import Warehouse, control_total
+from tillhouse.session import concurrently
 from tillhouse.sources.seeds import country_lookup
 
 
-def _observed_customers(spark: SparkSession, landing_dir: str, *attributes: str) -> DataFrame:
-    observations = customer_observations(Landing(spark, landing_dir).read("raw_customer_extracts"))
-    return observations.select("customer_id", *attributes, "valid_from").distinct()
-
-
-def category_sales_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+def category_sales_monthly(spark: SparkSession, shop: Shop) -> DataFrame:
     """Monthly sales, profit and price range by product category, for completed orders."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     return sales.category_sales(models.stg_order_items, models.stg_products, models.live_orders)
 
 
-def top_products_per_category(spark: SparkSession, landing_dir: str, count: int = 10) -> DataFrame:
+def top_products_per_category(spark: SparkSession, shop: Shop, count: int = 10) -> DataFrame:
     """The best-selling products of each category, with their ratings."""
-    return sales.best_sellers(Models.over(spark, landing_dir).dim_products, count)
+    return sales.best_sellers(Models.over(spark, shop).dim_products, count)
 
 
-def product_return_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, shop: Shop) -> DataFrame:
     """How often each product is returned, which the marts cannot show because they drop returned orders."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     return sales.return_rates(models.stg_order_items, models.order_states)
 
 
-def products_bought_together(spark: SparkSession, landing_dir: str, min_orders: int = 3) -> DataFrame:
+def products_bought_together(spark: SparkSession, shop: Shop, min_orders: int = 3) -> DataFrame:
     """The product pairs that share several orders, and how much more often than by chance."""
-    models = Models.over(spark, landing_dir)
-    return sales.bought_together(models.stg_order_items, models.order_states.where(~F.col("is_voided")), min_orders)
+    models = Models.over(spark, shop)
+    return sales.bought_together(models.stg_order_items, models.live_order_states, min_orders)
 
 
-def coupon_performance(spark: SparkSession, landing_dir: str, reorder_days: int = 90) -> DataFrame:
+def coupon_performance(spark: SparkSession, shop: Shop, reorder_days: int = 90) -> DataFrame:
     """What each coupon costs and earns, and how often its users order again soon."""
-    return sales.coupon_results(Models.over(spark, landing_dir).order_history, reorder_days)
+    return sales.coupon_results(Models.over(spark, shop).order_history(sales.COUPON_INPUTS), reorder_days)
 
 
-def payment_method_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
+def payment_method_performance(spark: SparkSession, shop: Shop) -> DataFrame:
     """Monthly success, failure and recovery of each payment method."""
-    return sales.payment_method_results(Models.over(spark, landing_dir).stg_payments)
+    return sales.payment_method_results(Models.over(spark, shop).stg_payments)
 
 
-def regional_tax_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+def regional_tax_report(spark: SparkSession, shop: Shop) -> DataFrame:
     """The tax charged per quarter and country, beside what the country's rate implies."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     countries = country_lookup(models.country_codes, models.tax_rates)
     return sales.tax_by_country(models.live_orders, models.stg_customer, countries)
 
 
-def order_status_durations(spark: SparkSession, landing_dir: str) -> DataFrame:
+def order_status_durations(spark: SparkSession, shop: Shop) -> DataFrame:
     """How long orders take from each status to the next, read from the replaced rows that the marts discard."""
-    return operations.status_durations(Models.over(spark, landing_dir).stg_orders)
+    return operations.status_durations(Models.over(spark, shop).stg_orders)
 
 
-def order_arrival_delays(spark: SparkSession, landing_dir: str) -> DataFrame:
+def order_arrival_delays(spark: SparkSession, shop: Shop) -> DataFrame:
     """How many days it takes until an order's data is final, to choose the order fact's lookback by."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     return operations.lookback_coverage(models.order_states, models.stg_payments)
 
 
-def cohort_revenue_curves(spark: SparkSession, landing_dir: str) -> DataFrame:
+def cohort_revenue_curves(spark: SparkSession, shop: Shop) -> DataFrame:
     """How revenue per customer builds up over the months in each cohort."""
-    return customers.cohort_revenue(Models.over(spark, landing_dir).live_orders)
+    return customers.cohort_revenue(Models.over(spark, shop).live_orders)
 
 
-def customer_growth_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+def customer_growth_monthly(spark: SparkSession, shop: Shop) -> DataFrame:
     """Why the number of buying customers changes from month to month: new, retained, returning and lapsed."""
-    return customers.monthly_growth(Models.over(spark, landing_dir).live_orders)
+    models = Models.over(spark, shop)
+    return customers.monthly_growth(models.live_orders, models.now.date())
 
 
-def revenue_concentration(spark: SparkSession, landing_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, shop: Shop) -> DataFrame:
     """All paying customers ranked by lifetime value, showing how few bring most of the revenue."""
-    return customers.value_ranking(Models.over(spark, landing_dir).customer_profiles)
+    return customers.value_ranking(Models.over(spark, shop).customer_profiles)
 
 
-def orders_with_status_at_purchase(spark: SparkSession, landing_dir: str) -> DataFrame:
+def orders_with_status_at_purchase(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each order with its customer's status and city as they were when it was placed."""
-    history = customer_versions(_observed_customers(spark, landing_dir, *TRACKED_COLUMNS))
-    return customers.status_at_purchase(Models.over(spark, landing_dir).orders_current, history)
+    models = Models.over(spark, shop)
+    return customers.status_at_purchase(models.orders_current, models.status_history)
 
 
-def account_status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def account_status_transitions(spark: SparkSession, shop: Shop) -> DataFrame:
     """The moves between account statuses at each extract, and how long the old status had lasted."""
-    return customers.status_transitions(_observed_customers(spark, landing_dir, "account_status"))
+    return customers.status_transitions(Models.over(spark, shop).status_history)
 
 
-def event_properties_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:
+def event_properties_breakdown(spark: SparkSession, shop: Shop) -> DataFrame:
     """Monthly events and revenue by device and country."""
-    return marketing.events_by_device_and_country(Models.over(spark, landing_dir).event_contents)
+    return marketing.events_by_device_and_country(Models.over(spark, shop).event_contents)
 
 
-def session_event_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
+def session_event_funnel(spark: SparkSession, shop: Shop) -> DataFrame:
     """How far each event session got through view, cart, checkout and purchase, in that order."""
-    return marketing.session_funnel(Models.over(spark, landing_dir).event_steps)
+    return marketing.session_funnel(Models.over(spark, shop).event_steps)
 
 
-def identity_stitching(spark: SparkSession, landing_dir: str) -> DataFrame:
+def identity_stitching(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each browser with its household, so that anonymous activity can be credited to customers."""
-    landing = Landing(spark, landing_dir)
+    landing = Models.over(spark, shop).landing
     return marketing.households(landing.read("raw_sessions"), landing.read("raw_marketing_events"))
 
 
-def campaign_last_touch(spark: SparkSession, landing_dir: str, window: timedelta = timedelta(days=7)) -> DataFrame:
+def campaign_last_touch(spark: SparkSession, shop: Shop, window: timedelta = timedelta(days=7)) -> DataFrame:
     """Each completed order with the last campaign that its customer met shortly before."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     return attribution.last_touch(models.order_ledger, models.event_contents, window)
 
 
-def channel_removal_attribution(spark: SparkSession, landing_dir: str) -> DataFrame:
+def tracked_purchase_matching(spark: SparkSession, shop: Shop, window: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Each purchase in the event feed with its shop order, explaining why tracked and booked revenue differ."""
+    models = Models.over(spark, shop)
+    return attribution.matched_purchases(models.event_contents, models.orders_current, window)
+
+
+def channel_removal_attribution(spark: SparkSession, shop: Shop) -> DataFrame:
     """Conversions shared among channels by how many would be lost without each."""
-    return attribution.removal_attribution(Models.over(spark, landing_dir).stg_sessions)
+    return attribution.removal_attribution(Models.over(spark, shop).stg_sessions)
 
 
-def approx_campaign_reach(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Store monthly reach sketches, and return each campaign's reach per month and over "all" months."""
-    monthly = estimates.monthly_reach_sketches(Models.over(spark, landing_dir).event_contents)
+    monthly = estimates.monthly_reach_sketches(Models.over(spark, shop).event_contents)
     stored = Warehouse(spark, warehouse_dir).table("campaign_reach_sketches").replace(monthly)
     by_month = estimates.reach_by_period(stored, F.date_format("month", "yyyy-MM"))
     return by_month.unionByName(estimates.reach_by_period(stored, F.lit("all")))
 
 
-def approx_active_customers(spark: SparkSession, landing_dir: str, days: int = 30) -> DataFrame:
+def approx_active_customers(spark: SparkSession, shop: Shop, days: int = 30) -> DataFrame:
     """For every day, an estimate of the distinct customers and browsers of the trailing days."""
-    return estimates.rolling_audience(Models.over(spark, landing_dir).stg_sessions, days)
+    return estimates.rolling_audience(Models.over(spark, shop).stg_sessions, days)
 
 
-def approx_ltv_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_ltv_segments(spark: SparkSession, shop: Shop) -> DataFrame:
     """Buyers segmented by approximate lifetime value quartiles, which needs no ranking."""
-    return estimates.value_segments(Models.over(spark, landing_dir).customer_profiles)
+    return estimates.value_segments(Models.over(spark, shop).customer_profiles)
 
 
-def approx_session_durations(spark: SparkSession, landing_dir: str) -> DataFrame:
+def approx_session_durations(spark: SparkSession, shop: Shop) -> DataFrame:
     """Estimates of the median and tail of session length by channel and device."""
-    return estimates.session_durations(Models.over(spark, landing_dir).stg_sessions)
+    return estimates.session_durations(Models.over(spark, shop).stg_sessions)
 
 
-def approx_top_event_products(spark: SparkSession, landing_dir: str, share: float = 0.01) -> DataFrame:
+def approx_top_event_products(spark: SparkSession, shop: Shop, share: float = 0.01) -> DataFrame:
     """Each month's most wanted products in the event feed, without counting every product."""
-    return estimates.most_wanted_products(Models.over(spark, landing_dir).event_contents, share)
+    return estimates.most_wanted_products(Models.over(spark, shop).event_contents, share)
+
+
+def warehouse_analyses(spark: SparkSession, shop: Shop) -> DataFrame:
+    """The row count and a control total of nine analyses, as an analyst gets them from a stored warehouse.
+
+    Given a landing folder, it first replays the scheduled runs, and then opens what they left in a new session.
+    """
+    models = Models.over(spark, shop)
+    if "fact_orders" not in models.given:
+        warehouse = Warehouse(spark)
+        concurrently(
+            spark,
+            partial(replay_builds, warehouse, shop),
+            partial(load_seeds, warehouse, models.landing.folder),
+            partial(snap_customer_status, spark, shop, warehouse.folder),
+        )
+        models = Warehouse(spark.newSession(), warehouse.folder).open()
+
+    control_columns = {
+        cohort_revenue_curves: "cumulative_revenue",
+        category_sales_monthly: "gross_profit",
+        regional_tax_report: "tax_expected",
+        channel_funnel: "total_revenue",
+        revenue_concentration: "lifetime_value",
+        top_products_per_category: "total_revenue",
+        payment_method_performance: "recovered_failures",
+        account_status_transitions: "customers",
+        fact_orders_drift: "revenue_gap",
+    }
+    totals = (
+        control_total(analysis(models.landing.spark, models), column, analysis=analysis.__name__)
+        for analysis, column in control_columns.items()
+    )
+    return Warehouse(spark).table("analysis_totals").replace(union_all(totals))

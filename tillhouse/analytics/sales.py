@@ -18,6 +18,11 @@ from tillhouse.sources.scratch import materialize
 # Charged and expected tax may differ by this many dollars through rounding.
 TAX_TOLERANCE = Decimal("0.01")
 
+# The columns of the order history that the coupon report reads.
+COUPON_INPUTS = """
+    customer_id coupon_code previous_coupon_code days_since_previous_order is_first_order discount_amount net_revenue
+""".split()
+
 
 def category_sales(items: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """Sales, profit and price range of completed orders per month and product category."""
@@ -126,11 +131,18 @@ def payment_method_results(payments: DataFrame) -> DataFrame:
 
 
 def tax_by_country(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per quarter and country, the tax charged on completed orders beside the tax that its rate implies."""
+    """Per quarter and country, the tax charged on completed orders beside the tax that its rate implies.
+
+    A stored fact has each order's country as it was when the order was written. Other orders take their customer's.
+    """
     rates = countries.select("country_code", "region", "tax_rate_pct")
     taxable = F.col("subtotal") - F.col("discount_amount")
-    residents = lookup(customers.select("customer_id", "country_code"), rates, "country_code")
-    orders = lookup(fact.where("is_completed_order").drop("country_code"), residents, "customer_id")
+    orders = fact.where("is_completed_order")
+    if "country_code" in orders.columns:
+        orders = lookup(orders, rates, "country_code")
+    else:
+        residents = lookup(customers.select("customer_id", "country_code"), rates, "country_code")
+        orders = lookup(orders, residents, "customer_id")
     measures = named(
         order_count=F.count("*"),
         taxable_amount=sum_money(taxable),

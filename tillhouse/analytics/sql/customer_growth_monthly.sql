@@ -9,6 +9,9 @@ SELECT
     count(*) FILTER (cohort_month = order_month) AS new_customers,
     count(*) FILTER (cohort_month < order_month AND was_active) AS retained_customers,
     count(*) FILTER (cohort_month < order_month AND was_active IS NULL) AS returning_customers,
-    count(*) FILTER (cohort_month IS NULL) AS lapsed_customers
+    if(
+        order_month + INTERVAL 1 MONTH <= (SELECT run_at FROM run_clock), count(*) FILTER (cohort_month IS NULL), NULL
+    ) AS lapsed_customers
 FROM active FULL JOIN a_month_ago USING (customer_id, order_month)
-GROUP BY ALL
+GROUP BY order_month
+HAVING active_customers > 0 OR lapsed_customers IS NOT NULL

@@ -1,11 +1,13 @@
 WITH entered AS (
-    SELECT order_id, order_status, min(updated_at) AS entered_at
-    FROM stg_orders WHERE order_status IS NOT NULL AND updated_at IS NOT NULL GROUP BY ALL
+    SELECT DISTINCT ON (order_id, order_status)
+        order_id, order_status, updated_at AS entered_at, _loaded_at,
+        list_position(['pending', 'placed', 'shipped', 'delivered', 'returned', 'cancelled'], order_status) AS stage
+    FROM stg_orders WHERE order_status IS NOT NULL AND updated_at IS NOT NULL ORDER BY updated_at, _loaded_at
 ), moves AS (
     SELECT
         order_status AS from_status, lead(order_status) OVER life AS to_status,
         date_diff('second', entered_at, lead(entered_at) OVER life) AS seconds
-    FROM entered WINDOW life AS (PARTITION BY order_id ORDER BY entered_at, order_status)
+    FROM entered WINDOW life AS (PARTITION BY order_id ORDER BY entered_at, _loaded_at, stage, order_status)
 )
 SELECT
     from_status, to_status, count(*) AS orders,

@@ -11,7 +11,9 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import QUERIES, STREAMS
-from tillhouse.models.graph import MARTS
+from tillhouse.models.graph import MARTS, Models
+from tillhouse.plans.nightly import run_schedule
+from tillhouse.plans.queries import customer_state_backfill
 from tillhouse.plans.seeding import load_seeds
 from tillhouse.plans.snapshot import apply_extracts, take_snapshot
 from tillhouse.plans.warehouse import Warehouse
@@ -57,13 +59,13 @@ def build(spark: SparkSession, args: Namespace) -> None:
     fact_options = {"lookback_days": args.lookback_days, "full_refresh": args.full_refresh}
     warehouse.build(landing, args.now, marts=args.marts, **fact_options)
     if args.schema:
-        warehouse.register(args.schema)
+        warehouse.register(args.schema, args.with_staging)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the declared checks over the built warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    models = warehouse.open(Landing(spark, args.landing), args.now)
+    models = warehouse.open(_landing(spark, args), args.now)
     checks = [check for check in declared.CHECKS if not args.models or check.model in args.models]
     failures = suite.count_failures(models, checks)
     log.info("%d of %d checks pass", len(checks) - len(failures), len(checks))
@@ -82,27 +84,46 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def freshness(spark: SparkSession, args: Namespace) -> None:
     """Tell whether the newest row of each source is recent enough."""
-    sources = audits.freshness(Landing(spark, args.landing), args.now).collect()
+    sources = audits.freshness(_landing(spark, args), args.now).collect()
     for source in sources:
         print(f"{source.status:5} {source.source_table}: newest row from {source.max_loaded_at}")
     if stale := {source.source_table: "stale" for source in sources if source.status == "error"}:
         raise suite.QualityError(stale)
 
 
+def nightly(spark: SparkSession, args: Namespace) -> None:
+    """Run ingest, freshness, seed, snapshot, build and check, and report on each."""
+    report = run_schedule(Warehouse(spark, args.warehouse), Landing(spark, args.landing), args.now, args.lookback_days)
+    faults = report.where(report.status.isin("fail", "error")).collect()
+    log.info("%d of %d items have a fault; the table nightly_report lists them all", len(faults), report.count())
+    if faults:
+        raise suite.QualityError({f"{fault.step}.{fault.item}": fault.status for fault in faults})
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Store each customer's value, segment, tier and churn status as past runs saw them."""
+    customer_state_backfill(spark, Models(Landing(spark, args.landing), args.now), args.warehouse, args.runs)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     folder = Warehouse(spark, args.warehouse).path(f"streams/{args.name}")
-    STREAMS[args.name](Landing(spark, args.landing), folder).start(args.every).awaitTermination()
+    STREAMS[args.name](_landing(spark, args), folder).start(args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over the raw tables."""
-    _deliver(QUERIES[args.name](spark, args.landing), args)
+    """Run a ready-made query over the raw tables, or over what a warehouse has stored and loaded."""
+    warehouse, landing = args.warehouse and Warehouse(spark, args.warehouse), _landing(spark, args)
+    if warehouse and (landing is None or warehouse.is_built()):
+        models = warehouse.open(landing, args.now)
+    else:
+        models = Models(landing, args.now)
+    _deliver(QUERIES[args.name](spark, models), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query over the staging views and stored tables of the built warehouse."""
-    Warehouse(spark, args.warehouse).open(Landing(spark, args.landing), args.now)
+    Warehouse(spark, args.warehouse).open(_landing(spark, args), args.now)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -115,7 +136,10 @@ def retired(spark: SparkSession, args: Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and not (args.landing or args.warehouse):
+        parser.error("query needs --landing or --warehouse")
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:32} {function.__doc__.splitlines()[0]}")
@@ -131,6 +155,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _landing(spark: SparkSession, args: Namespace) -> Landing | None:
+    """The landing zone that was named, with the events that have been loaded into the warehouse that was."""
+    landing = Landing(spark, args.landing) if args.landing else None
+    return Warehouse(spark, args.warehouse).with_loaded_events(landing) if landing and args.warehouse else landing
+
+
+def _option(name: str, **settings: object) -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument(name, **settings)
+    return parser
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.save(args.output, args.format, **WRITE_OPTIONS[args.format])
@@ -139,12 +175,14 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    landing, warehouse, clock, output = (ArgumentParser(add_help=False) for _ in range(4))
-    landing.add_argument("--landing", required=True, help="the folder of raw tables")
-    warehouse.add_argument("--warehouse", required=True, help="the folder of stored tables")
+    landing = _option("--landing", required=True, help="the folder of raw tables")
+    warehouse = _option("--warehouse", required=True, help="the folder of stored tables")
+    any_landing = _option("--landing", help="the folder of raw tables; by default that of the warehouse's last build")
+    any_warehouse = _option("--warehouse", help="the folder of stored tables, whose loaded events then count too")
     now = datetime.now(timezone.utc)
-    clock.add_argument("--now", type=datetime.fromisoformat, default=now, help="the run's time, in UTC by default")
-    output.add_argument("--output", help="a new folder to write the whole result to, instead of showing some rows")
+    clock = _option("--now", type=datetime.fromisoformat, default=now, help="the run's time, in UTC by default")
+    lookback = _option("--lookback-days", type=int, default=0, help="also redo this many stored days of the fact")
+    output = _option("--output", help="a new folder to write the whole result to, instead of showing some rows")
     output.add_argument("--format", choices=WRITE_OPTIONS, default="parquet", help="the file format for --output")
     output.add_argument("--show", type=int, default=20, help="how many rows to show")
 
@@ -165,23 +203,26 @@ def _parser() -> ArgumentParser:
     options.add_argument("--late-events", action="store_true", help="also rebuild the side table of late events")
     options = command(snapshot, landing, warehouse, clock)
     options.add_argument("--extracts", action="store_true", help="first apply the landed earlier extracts")
-    options = command(build, landing, warehouse, clock)
-    options.add_argument("--lookback-days", type=int, default=0, help="also redo this many stored days of the fact")
+    options = command(build, landing, warehouse, clock, lookback)
     options.add_argument("--full-refresh", action="store_true", help="rebuild the fact instead of extending it")
     options.add_argument("--marts", nargs="+", choices=MARTS, default=MARTS, metavar="MART", help="build only these")
     options.add_argument("--schema", help="also register the tables as views in this schema of the metastore")
-    options = command(check, landing, warehouse, clock)
+    options.add_argument("--with-staging", action="store_true", help="for --schema, also store the staging models")
+    options = command(check, any_landing, warehouse, clock)
     checked = sorted({check.model for check in declared.CHECKS})
     options.add_argument("--models", nargs="+", choices=checked, metavar="MODEL", help="check only these models")
     options.add_argument("--warn", nargs="+", default=(), metavar="CHECK", help='only warn of these, like "*.stg_*"')
     options.add_argument("--store-failures", action="store_true", help="store the rows that break each check")
-    command(freshness, landing, clock)
+    command(freshness, landing, any_warehouse, clock)
+    command(nightly, landing, warehouse, clock, lookback)
+    options = command(backfill, landing, warehouse, clock)
+    options.add_argument("--runs", nargs="+", type=datetime.fromisoformat, help="else the last 24 firsts of a month")
     options = command(stream, landing, warehouse)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when caught up')
-    options = command(query, landing, output)
+    options = command(query, any_landing, any_warehouse, clock, output)
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="a name that the list command shows")
-    options = command(sql, landing, warehouse, clock, output)
+    options = command(sql, any_landing, warehouse, clock, output)
     options.add_argument("statement")
     command(retired, warehouse)
     return parser

@@ -1,8 +1,26 @@
 """Default run times of the ready-made queries, fixed so that their results are reproducible."""
 
+from calendar import monthrange
 from datetime import datetime
 
 REPORTING_TIME = datetime(2025, 1, 1, 12)
 
-# The run one quarter earlier: replays start here, and learned models see nothing from this day on.
-EARLIER_RUN_TIME = datetime(2024, 10, 1, 12)
+
+def months_before(moment: datetime, months: int) -> datetime:
+    """The same time some months earlier, or on that month's last day if it is shorter."""
+    year, month = divmod(12 * moment.year + moment.month - 1 - months, 12)
+    return moment.replace(year, month + 1, min(moment.day, monthrange(year, month + 1)[1]))
+
+
+def quarter_before(moment: datetime) -> datetime:
+    """The same time three months earlier."""
+    return months_before(moment, 3)
+
+
+def month_firsts(moment: datetime, count: int) -> list[datetime]:
+    """The same time of day on the first of each of the last ``count`` months, the earliest first."""
+    return [months_before(moment.replace(day=1), months) for months in reversed(range(count))]
+
+
+# Replays start with the run one quarter earlier, and learned models see nothing from its day on.
+EARLIER_RUN_TIME = quarter_before(REPORTING_TIME)

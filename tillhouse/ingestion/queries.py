@@ -5,54 +5,56 @@ Its tables go to ``loader_dir``, where a later call resumes, or else to a scratc
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingestion.loader import EventLoader
 from tillhouse.ingestion.pages import page_log, parse_pages
 from tillhouse.ingestion.runs import run_log, summarize_runs
-from tillhouse.sources.landing import Landing
+from tillhouse.models.graph import Models, Shop
 
 
-def _landed_pages(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Landing(spark, landing_dir).read("raw_event_pages")
+def _landed_pages(spark: SparkSession, shop: Shop) -> DataFrame:
+    return Models.over(spark, shop).landing.read("raw_event_pages")
 
 
-def _appended(spark: SparkSession, landing_dir: str, loader_dir: str | None) -> EventLoader:
+def _appended(spark: SparkSession, shop: Shop, loader_dir: str | None) -> EventLoader:
     loader = EventLoader(spark, loader_dir)
-    loader.append(_landed_pages(spark, landing_dir))
+    loader.append(_landed_pages(spark, shop))
     return loader
 
 
-def ingest_events(spark: SparkSession, landing_dir: str, loader_dir: str | None = None) -> DataFrame:
+def ingest_events(spark: SparkSession, shop: Shop, loader_dir: str | None = None) -> DataFrame:
     """Load the landed pages, and return the raw event table: flattened, with lineage, repeats kept."""
-    return _appended(spark, landing_dir, loader_dir).raw_events()
+    return _appended(spark, shop, loader_dir).raw_events()
 
 
-def ingest_rejected_pages(spark: SparkSession, landing_dir: str, loader_dir: str | None = None) -> DataFrame:
+def ingest_rejected_pages(spark: SparkSession, shop: Shop, loader_dir: str | None = None) -> DataFrame:
     """Load the landed pages, and return those that were rejected, with the reason."""
-    return _appended(spark, landing_dir, loader_dir).rejected_pages()
+    return _appended(spark, shop, loader_dir).rejected_pages()
 
 
-def ingest_late_events(spark: SparkSession, landing_dir: str, loader_dir: str | None = None) -> DataFrame:
+def ingest_late_events(spark: SparkSession, shop: Shop, loader_dir: str | None = None) -> DataFrame:
     """Load the landed pages, and return the side table of events outside their run's time window."""
-    return _appended(spark, landing_dir, loader_dir).set_aside_late_events()
+    return _appended(spark, shop, loader_dir).set_aside_late_events()
 
 
-def ingest_watermarks(spark: SparkSession, landing_dir: str, loader_dir: str | None = None) -> DataFrame:
+def ingest_watermarks(spark: SparkSession, shop: Shop, loader_dir: str | None = None) -> DataFrame:
     """Load the landed pages, and return how far each feed's successful runs have got."""
     loader = EventLoader(spark, loader_dir)
-    loader.load(_landed_pages(spark, landing_dir))
+    loader.load(_landed_pages(spark, shop))
     return loader.watermarks.read()
 
 
-def ingest_and_stage_events(spark: SparkSession, landing_dir: str, loader_dir: str | None = None) -> DataFrame:
+def ingest_and_stage_events(spark: SparkSession, shop: Shop, loader_dir: str | None = None) -> DataFrame:
     """Load the landed pages on top of the existing raw events, and return each event once, cleaned."""
     loader = EventLoader(spark, loader_dir)
-    loader.adopt(Landing(spark, landing_dir).read("raw_marketing_events"))
-    loader.append(_landed_pages(spark, landing_dir))
+    loader.adopt(replace(Models.over(spark, shop).landing, loaded_events=None).read("raw_marketing_events"))
+    loader.append(_landed_pages(spark, shop))
     return loader.clean_events()
 
 
-def ingest_run_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+def ingest_run_log(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each loader run with the window it had to fetch, what it brought and whether it succeeded."""
-    return run_log(summarize_runs(page_log(parse_pages(_landed_pages(spark, landing_dir)))))
+    return run_log(summarize_runs(page_log(parse_pages(_landed_pages(spark, shop)))))

@@ -1,7 +1,8 @@
 """Predicting whether and how much buyers will order, and grouping them by how they have ordered.
 
-To learn without looking past the cut, the order history is viewed from several earlier vantage
-dates, a horizon apart. What preceded a vantage date gives the features, and what followed it the label.
+To learn without looking past the cut, the order history is viewed from earlier vantage dates, a
+horizon apart and back to the first order. What preceded a vantage date gives the features, and what
+followed it the label.
 """
 
 from __future__ import annotations
@@ -19,11 +20,6 @@ from tillhouse.functions.numbers import or_zero, sum_money
 from tillhouse.learning.fitting import with_probability
 from tillhouse.sources.scratch import materialize
 
-TRAINING_VANTAGES = 3
-
-# Counts are clipped here in the features, so that a trade account cannot drag the fit along.
-_BUSY = 20
-
 # A buyer's mean order value is shrunk towards the shop's as if they had this many more, average, orders.
 _PRIOR_ORDERS = 3
 
@@ -46,7 +42,9 @@ def buyer_outlooks(orders: DataFrame, cut: date, horizon_days: int) -> DataFrame
         actual_orders=F.count_if(ahead),
         actual_spend=or_zero(sum_money(F.when(ahead, spend))),
     )
-    viewed = usable.withColumn("vantage", F.explode(F.lit(list(range(TRAINING_VANTAGES + 1)))))
+    # From any earlier vantage date, the order lies beyond the horizon.
+    earliest = F.greatest(F.ceil(F.datediff(F.lit(cut), "order_date") / horizon_days).cast("int"), F.lit(0))
+    viewed = usable.withColumn("vantage", F.explode(F.sequence(F.lit(0), earliest)))
     outlooks = viewed.groupBy("customer_id", "vantage").agg(*history).where(F.col("prior_orders") > 0)
     return materialize(outlooks).withColumn("features", _features())
 
@@ -67,13 +65,13 @@ def predict_spend(outlooks: DataFrame) -> DataFrame:
     learns that number as a multiple of the buyer's recent pace, which carries over to buyers of any size.
     """
     pace = F.col("fading_orders") + 0.1
-    outlooks = outlooks.withColumns({"offset": F.log(pace), "weight": F.least(F.lit(1.0), _BUSY / pace)})
+    outlooks = outlooks.withColumn("offset", F.log(pace))
     training, buyers = outlooks.where("vantage > 0"), outlooks.where("vantage = 0")
     if training.where(F.col("actual_orders") > 0).isEmpty():
         expected = buyers.withColumn("prediction", pace)
     else:
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual_orders", offsetCol="offset", weightCol="weight", regParam=0.01, tol=1e-2
+            family="poisson", labelCol="actual_orders", offsetCol="offset", regParam=0.01, tol=1e-2
         )
         expected = regression.fit(training).transform(buyers)
 
@@ -101,5 +99,4 @@ def cluster_customers(customers: DataFrame, clusters: int) -> DataFrame:
 def _features() -> Column:
     idle, tenure, orders = F.col("days_since_last_order"), F.col("days_since_first_order"), F.col("prior_orders")
     missed_orders = idle * orders / (tenure - idle + 60)
-    counts = (F.least(count, F.lit(_BUSY)) for count in (orders, F.col("fading_orders"), missed_orders))
-    return array_to_vector(F.array(*map(F.log1p, (idle, tenure, *counts))))
+    return array_to_vector(F.array(*map(F.log1p, (idle, tenure, orders, "fading_orders", missed_orders))))

@@ -1,4 +1,7 @@
-"""The learned models as queries over the raw tables in a folder. Each call trains and then scores."""
+"""The learned models as queries. Each call trains on what precedes the ``cut``, and then scores.
+
+The cut is by default a quarter before the run time, so that predictions stand beside what really happened.
+"""
 
 from __future__ import annotations
 
@@ -6,42 +9,56 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.clock import EARLIER_RUN_TIME
-from tillhouse.learning import buyers, recommendations, reviews, sessions
+from tillhouse.clock import quarter_before
+from tillhouse.learning import buyers, demand, recommendations, reviews, sessions
 from tillhouse.models.customers import CHURN_DAYS
-from tillhouse.models.graph import Models
+from tillhouse.models.graph import Models, Shop
+
 
-CUT = EARLIER_RUN_TIME.date()
+def _models_and_cut(spark: SparkSession, shop: Shop, cut: date | None) -> tuple[Models, date]:
+    models = Models.over(spark, shop)
+    return models, cut or quarter_before(models.now).date()
 
 
-def churn_prediction(spark: SparkSession, landing_dir: str, cut: date = CUT) -> DataFrame:
+def churn_prediction(spark: SparkSession, shop: Shop, cut: date | None = None) -> DataFrame:
     """For each buyer before the cut, the probability of going long enough without an order to have churned."""
-    orders = Models.over(spark, landing_dir).orders_current
-    return buyers.predict_churn(buyers.buyer_outlooks(orders, cut, CHURN_DAYS["churned"]))
+    models, cut = _models_and_cut(spark, shop, cut)
+    return buyers.predict_churn(buyers.buyer_outlooks(models.live_orders, cut, CHURN_DAYS["churned"]))
 
 
-def customer_value_prediction(spark: SparkSession, landing_dir: str, cut: date = CUT, days: int = 90) -> DataFrame:
+def customer_value_prediction(spark: SparkSession, shop: Shop, cut: date | None = None, days: int = 90) -> DataFrame:
     """For each buyer before the cut, the spend to expect in the days from the cut on."""
-    return buyers.predict_spend(buyers.buyer_outlooks(Models.over(spark, landing_dir).orders_current, cut, days))
+    models, cut = _models_and_cut(spark, shop, cut)
+    return buyers.predict_spend(buyers.buyer_outlooks(models.live_orders, cut, days))
 
 
-def customer_clusters(spark: SparkSession, landing_dir: str, clusters: int = 4) -> DataFrame:
+def customer_clusters(spark: SparkSession, shop: Shop, clusters: int = 4) -> DataFrame:
     """Buyers grouped by recency, frequency and value together, a richer view than value quartiles."""
-    return buyers.cluster_customers(Models.over(spark, landing_dir).customer_profiles, clusters)
+    return buyers.cluster_customers(Models.over(spark, shop).customer_profiles, clusters)
 
 
-def session_conversion_prediction(spark: SparkSession, landing_dir: str, cut: date = CUT) -> DataFrame:
+def session_conversion_prediction(spark: SparkSession, shop: Shop, cut: date | None = None) -> DataFrame:
     """For each session from the cut on, the probability of converting, judged as it starts."""
-    return sessions.predict_conversion(Models.over(spark, landing_dir).stg_sessions, cut)
+    models, cut = _models_and_cut(spark, shop, cut)
+    return sessions.predict_conversion(models.stg_sessions, cut)
 
 
-def review_sentiment_prediction(spark: SparkSession, landing_dir: str, cut: date = CUT) -> DataFrame:
+def review_sentiment_prediction(spark: SparkSession, shop: Shop, cut: date | None = None) -> DataFrame:
     """The sentiment that the text implies, for reviews that are later, undated or not validly rated."""
-    return reviews.predict_sentiment(Models.over(spark, landing_dir).stg_reviews, cut)
+    models, cut = _models_and_cut(spark, shop, cut)
+    return reviews.predict_sentiment(models.stg_reviews, cut)
 
 
-def product_recommendations(spark: SparkSession, landing_dir: str, cut: date = CUT, count: int = 10) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, shop: Shop, cut: date | None = None, count: int = 10, tolerance: float = 0.01
+) -> DataFrame:
     """For each buyer before the cut, products that are new to them and popular with similar buyers."""
-    models = Models.over(spark, landing_dir)
-    purchases = recommendations.purchases_before(models.stg_order_items, models.order_states, cut)
-    return recommendations.recommend(purchases, count)
+    models, cut = _models_and_cut(spark, shop, cut)
+    purchases = recommendations.purchases_before(models.stg_order_items, models.live_order_states, cut)
+    return recommendations.recommend(purchases, count, tolerance=tolerance)
+
+
+def product_demand_forecast(spark: SparkSession, shop: Shop, cut: date | None = None, weeks: int = 13) -> DataFrame:
+    """Each product's expected units in the weeks from the cut on, following the shop's growth and seasons."""
+    models, cut = _models_and_cut(spark, shop, cut)
+    return demand.forecast_units(demand.weekly_sales(models.stg_order_items, models.live_order_states, cut), cut, weeks)

@@ -82,26 +82,29 @@ def segment_of(quartile: ColumnOrName) -> Column:
     return translate(quartile, SEGMENTS, "new")
 
 
-def customer_profiles(customers: DataFrame, buyers: DataFrame, reviews: DataFrame, today: date) -> DataFrame:
-    """One row per customer with all columns of ``buyers``, their reviews, tier and churn status."""
-    reviewing = reviews.groupBy("customer_id").agg(
-        *named(review_count=F.count("*"), avg_rating_given=mean("rating", 6))
-    )
-    value = F.col("lifetime_value")
-    idle_days = F.datediff(F.lit(today), "most_recent_order_date")
+def standing(today: Column) -> dict[str, Column]:
+    """A customer's tier, churn status and length of membership on a day, from their totals and signup date."""
+    value, idle_days = F.col("lifetime_value"), F.datediff(today, "most_recent_order_date")
     tiers = {tier: value >= start for tier, start in TIERS.items()} | {"starter": value > 0}
     churn = {status: idle_days >= start for status, start in CHURN_DAYS.items()}
-    standing = {
+    return {
         "has_ever_ordered": F.col("total_orders") > 0,
         "customer_tier": first_label(tiers, "no_purchase"),
         "days_since_last_order": idle_days,
         "churn_status": first_label(churn | {"never_ordered": idle_days.isNull()}, "highly_active"),
         "is_churning": holds(churn["churned"]),
-        "is_active_reviewer": F.col("review_count") >= ACTIVE_REVIEW_COUNT,
+        "days_as_member": F.datediff(today, "signup_date"),
     }
+
+
+def customer_profiles(customers: DataFrame, buyers: DataFrame, reviews: DataFrame, today: date) -> DataFrame:
+    """One row per customer with all columns of ``buyers``, their reviews, tier and churn status."""
+    reviewing = reviews.groupBy("customer_id").agg(
+        *named(review_count=F.count("*"), avg_rating_given=mean("rating", 6))
+    )
     membership = {
+        "is_active_reviewer": F.col("review_count") >= ACTIVE_REVIEW_COUNT,
         "is_referred": F.isnotnull("referral_code"),
-        "days_as_member": F.datediff(F.lit(today), "signup_date"),
         "signup_year": F.year("signup_date"),
         "signup_month": F.trunc("signup_date", "month"),
     }
@@ -109,7 +112,7 @@ def customer_profiles(customers: DataFrame, buyers: DataFrame, reviews: DataFram
         customers.join(buyers, "customer_id", "left")
         .join(reviewing, "customer_id", "left")
         .withColumns({name: or_zero(name) for name in _ZERO_WITHOUT_ACTIVITY})
-        .withColumns(standing | membership)
+        .withColumns(standing(F.lit(today)) | membership)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import cached_property
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions.times import as_utc
-from tillhouse.models import customers, orders, products, reports, staging
-from tillhouse.operators.joins import within_range
+from tillhouse.models import customers, orders, products, reports, staging, versions
+from tillhouse.operators.joins import semi_join
 from tillhouse.operators.running import Slices
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
@@ -30,55 +31,88 @@ STAGING_MODELS = (
 REPORTS = ("agg_revenue_daily", "agg_cohort_retention", "agg_customer_ltv", "agg_funnel_conversion")
 MARTS = ("dim_customers", "dim_products", "fact_orders", *REPORTS)
 
+# The models that give some columns of a stored table at less cost than building it.
+STAND_INS = {
+    "fact_orders": ("live_orders", "live_order_states"),
+    "dim_customers": ("customer_profiles",),
+    "snap_customer_status": ("status_history",),
+}
+
 
 class Models:
     """Every model over one landing zone at one run time, each defined when it is first used.
 
-    The order fact's rows exist at three earlier stages, ``live_orders``, ``order_history`` and
-    ``customer_orders``; reading the earliest one that has the needed columns saves the later work.
-
     ``models[name] = rows`` puts a frame, such as a stored table, in a model's place, and the models
-    defined afterwards read that. A stored order fact also takes the place of its earlier stages,
-    so it must be put in only after the customer dimension, which is built from one of them.
+    defined afterwards read that. A stored table also takes the place of its ``STAND_INS``. The order
+    fact must thus be put in only after the customer dimension, which is built from one of those.
     """
 
     def __init__(self, landing: Landing, now: datetime) -> None:
         self.landing = landing
         self.now = as_utc(now)
+        self.given: set[str] = set()
 
     @classmethod
-    def over(cls, spark: SparkSession, landing_dir: str, now: datetime = REPORTING_TIME) -> Models:
-        """The models over the raw tables in a folder."""
-        return cls(Landing(spark, landing_dir), now)
+    def over(cls, spark: SparkSession, shop: Shop, now: datetime = REPORTING_TIME) -> Models:
+        """The models over the raw tables in a folder at ``now``, or models as they are."""
+        return shop if isinstance(shop, Models) else cls(Landing(spark, shop), now)
+
+    @classmethod
+    def afresh(cls, spark: SparkSession, shop: Shop) -> Models:
+        """Like ``over``, but with everything worked out from the raw tables."""
+        models = cls.over(spark, shop)
+        return cls(models.landing, models.now)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
-        setattr(self, name, rows)
-        if name == "fact_orders":
-            self.live_orders = self.order_history = self.customer_orders = rows
+        self.given.add(name)
+        for model in (name, *STAND_INS.get(name, ())):
+            setattr(self, model, rows)
 
     def share_orders(self, lines: bool = True) -> None:
-        """Compute the live orders once, for jobs that build several models from them.
+        """Compute the live orders once, for jobs that build the whole fact and other models from them.
 
         Without ``lines``, the totals of order lines are left to those readers that select them.
         """
         live = self.paid_orders.where(~F.col("is_voided")).drop(*orders.LEDGER_DETAILS)
         if lines:
-            self.live_orders = materialize(orders.with_lines(live, self.stg_order_items))
+            self["live_orders"] = materialize(orders.with_lines(live, self.stg_order_items))
         else:
-            self.live_orders = orders.with_lines(materialize(live), self.stg_order_items)
+            self["live_orders"] = orders.with_lines(materialize(live), self.stg_order_items)
+
+    def share_order_outcomes(self) -> None:
+        """Compute once the few columns that a job needs of old orders when it only extends the fact."""
+        self["order_outcomes"] = materialize(self.order_outcomes)
+
+    def order_history(self, columns: Sequence[str], with_customers: bool = False) -> DataFrame:
+        """Some columns of the live orders in their customers' histories, at less cost than the whole fact."""
+        if "fact_orders" in self.given and set(columns) <= set(self.fact_orders.columns):
+            return self.fact_orders.select(*columns)
+        needed = [name for name in self.live_orders.columns if name in (*columns, *orders.HISTORY_INPUTS)]
+        rows = self.history_slices.computed_once(self.live_orders.select(needed))
+        attributes = orders.customer_attributes(self.stg_customer) if with_customers else None
+        return orders.with_order_history(rows, self.history_slices, attributes).select(*columns)
 
     def fact_after(self, bound: date | None) -> DataFrame:
-        """The order fact's rows that are dated later than ``bound``, or all without one."""
-        ledger = self.live_orders
-        if bound is not None:
-            # Only the later orders need their lines, but with all loads: a correction may move a line.
-            loads = self.landing.read("raw_order_items")
-            lines = within_range(loads, ledger.where(F.col("order_date") > bound), "order_id")
-            ledger = orders.with_lines(ledger, staging.current_order_items(within_range(loads, lines, "id")))
-        return orders.order_fact(ledger, self.history_slices, self.dim_customers, self.now, bound)
+        """The order fact's rows that are dated later than ``bound``, or all without one.
+
+        Only those orders are built in full, from the raw rows that carry their ids.
+        """
+        if bound is None:
+            return orders.order_fact(self.live_orders, self.history_slices, self.dim_customers, self.now)
+        placed, read = F.col("order_date"), self.landing.read
+        recent = materialize(self.order_outcomes.where(placed > bound).select("order_id", "customer_id", placed))
+        states = semi_join(read("raw_orders"), recent.select(F.col("order_id").alias("id")), "id")
+        ledger = orders.with_payments(staging.current_orders(states), semi_join(self.stg_payments, recent, "order_id"))
+        # A correction may move a line to another order, so all loads of the lines are needed.
+        lines = materialize(semi_join(read("raw_order_items"), recent, "order_id").select("id").distinct())
+        ledger = orders.with_lines(ledger, staging.current_order_items(semi_join(read("raw_order_items"), lines, "id")))
+
+        slices, earlier = orders.history_slices(recent), self.order_outcomes.where(placed <= bound)
+        rows = slices.computed_once(ledger.drop(*orders.LEDGER_DETAILS))
+        return orders.order_fact(rows, slices, self.dim_customers, self.now, earlier)
 
     @cached_property
     def country_codes(self) -> DataFrame:
@@ -154,17 +188,28 @@ class Models:
         return self.order_ledger.where(~F.col("is_voided"))
 
     @cached_property
-    def history_slices(self) -> Slices:
-        return orders.history_slices(self.stg_orders)
+    def live_order_states(self) -> DataFrame:
+        return self.order_states.where(~F.col("is_voided"))
+
+    @cached_property
+    def order_outcomes(self) -> DataFrame:
+        return self.live_orders.select(*orders.TOTALS_INPUTS)
 
     @cached_property
-    def order_history(self) -> DataFrame:
-        return orders.with_order_history(self.live_orders, self.history_slices)
+    def history_slices(self) -> Slices:
+        """The raw rows are as good a guide as the live orders, and cheaper unless those have been written."""
+        is_written = self.given & {"live_orders", "fact_orders"}
+        return orders.history_slices(self.live_orders if is_written else self.stg_orders)
 
     @cached_property
     def customer_orders(self) -> DataFrame:
-        attributes = orders.customer_attributes(self.stg_customer)
-        return orders.with_order_history(self.live_orders, self.history_slices, attributes)
+        return self.order_history(orders.CUSTOMER_ORDER_COLUMNS, with_customers=True)
+
+    @cached_property
+    def status_history(self) -> DataFrame:
+        """The customer history without the attributes that it only carries along."""
+        observations = versions.customer_observations(self.landing.read("raw_customer_extracts"))
+        return versions.customer_versions(observations.select("customer_id", *versions.TRACKED_COLUMNS, "valid_from"))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -172,7 +217,7 @@ class Models:
 
     @cached_property
     def buyers(self) -> DataFrame:
-        return customers.buyer_totals(self.live_orders)
+        return customers.buyer_totals(self.order_outcomes)
 
     @cached_property
     def customer_profiles(self) -> DataFrame:
@@ -189,7 +234,7 @@ class Models:
 
     @cached_property
     def channel_funnel(self) -> DataFrame:
-        return reports.channel_funnel(self.stg_sessions, self.order_history)
+        return reports.channel_funnel(self.stg_sessions, self.order_history(reports.CHANNEL_INPUTS))
 
     @cached_property
     def campaign_funnel(self) -> DataFrame:
@@ -197,7 +242,7 @@ class Models:
 
     @cached_property
     def agg_revenue_daily(self) -> DataFrame:
-        return reports.revenue_daily(self.customer_orders)
+        return reports.revenue_daily(self.order_history(reports.REVENUE_INPUTS, with_customers=True))
 
     @cached_property
     def agg_cohort_retention(self) -> DataFrame:
@@ -210,3 +255,7 @@ class Models:
     @cached_property
     def agg_funnel_conversion(self) -> DataFrame:
         return reports.funnel_conversion(self.channel_funnel, self.campaign_funnel)
+
+
+# What a ready-made query runs on: a landing folder, or models with a clock and stored tables of their own.
+Shop = str | Models

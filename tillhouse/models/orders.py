@@ -9,7 +9,7 @@ its customer's history.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,10 @@ FACT_COLUMNS = """
     minutes_to_payment_success days_to_resolution delivery_speed loaded_at
 """.split()
 
+# The ledger columns that a customer's history is worked out from, and those that their totals need as well.
+HISTORY_INPUTS = ("order_id", "customer_id", "order_date", "coupon_code", "net_revenue", "is_completed_order")
+TOTALS_INPUTS = (*HISTORY_INPUTS, "is_returned", "successfull_payment_method")
+
 # Ledger columns that neither the customer dimension nor the order fact is built from.
 LEDGER_DETAILS = """
     created_at updated_at shipping_address billing_address primary_payment_id primary_payment_method
@@ -180,14 +184,14 @@ def history_slices(guide: DataFrame) -> Slices:
 
 
 def with_order_history(
-    orders: DataFrame, slices: Slices, customers: DataFrame | None = None, after: date | None = None
+    orders: DataFrame, slices: Slices, customers: DataFrame | None = None, earlier: DataFrame | None = None
 ) -> DataFrame:
     """Add each order's number, gap and running totals among its customer's orders.
 
     Args:
         customers: The ``customer_attributes`` to add as well; they are null for an unknown customer.
-        after: Return only the orders dated later than this. A customer's earlier orders are then
-            summed into one opening row, instead of being shuffled and sorted.
+        earlier: Orders that precede all of ``orders`` and are not returned. They are summed into one
+            opening row per customer, instead of being shuffled and sorted.
     """
     placed = F.col("order_date")
     steps = {
@@ -196,11 +200,10 @@ def with_order_history(
         "running_completed_order_count": F.col("is_completed_order").cast("int"),
     }
     rows = orders.withColumns(steps)
-    if after is not None:
+    if earlier is not None:
         last = named(order_date=F.max(placed), coupon_code=F.max_by("coupon_code", F.struct(placed, "order_id")))
         sums = (F.sum(name).alias(name) for name in steps)
-        opening = rows.where(placed <= after).groupBy("customer_id").agg(*last, *sums)
-        rows = union_all([rows.where(placed > after), opening])
+        rows = union_all([rows, earlier.withColumns(steps).groupBy("customer_id").agg(*last, *sums)])
 
     # Wrapped in a struct, a null date or coupon still counts as the previous order's value.
     remembered = {"previous_order_date": F.struct(placed), "previous_coupon_code": F.struct("coupon_code")}
@@ -214,7 +217,7 @@ def with_order_history(
     }
     if customers is not None:
         derived["days_since_signup"] = F.datediff(placed, "customer_signup_date")
-    return (history if after is None else history.where(placed > after)).withColumns(derived)
+    return (history if earlier is None else history.where(F.isnotnull("order_id"))).withColumns(derived)
 
 
 def customer_attributes(customers: DataFrame, *also: str) -> DataFrame:
@@ -229,9 +232,9 @@ def customer_attributes(customers: DataFrame, *also: str) -> DataFrame:
 
 
 def order_fact(
-    orders: DataFrame, slices: Slices, customer_dimension: DataFrame, now: datetime, after: date | None = None
+    orders: DataFrame, slices: Slices, customer_dimension: DataFrame, now: datetime, earlier: DataFrame | None = None
 ) -> DataFrame:
     """The order fact: orders in their history, with the customer's standing as of the run ``now``."""
     standing = ("customer_segment", "customer_tier", "churn_status", "is_referred")
-    fact = with_order_history(orders, slices, customer_attributes(customer_dimension, *standing), after)
+    fact = with_order_history(orders, slices, customer_attributes(customer_dimension, *standing), earlier)
     return fact.withColumn("loaded_at", time_literal(now)).select(FACT_COLUMNS)

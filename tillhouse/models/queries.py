@@ -1,4 +1,4 @@
-"""Each staging and intermediate model as a query over the raw tables in a folder."""
+"""Each staging and intermediate model as a query."""
 
 from __future__ import annotations
 
@@ -7,88 +7,88 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.functions.text import surrogate_key
 from tillhouse.models import customers, orders
-from tillhouse.models.graph import Models
+from tillhouse.models.graph import Models, Shop
 
 
-def stg_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_customer(spark: SparkSession, shop: Shop) -> DataFrame:
     """Customers with normalised contact data, city and status."""
-    return Models.over(spark, landing_dir).stg_customer
+    return Models.over(spark, shop).stg_customer
 
 
-def stg_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_orders(spark: SparkSession, shop: Shop) -> DataFrame:
     """Every loaded state of every order, with typed dates and dollar amounts."""
-    return Models.over(spark, landing_dir).stg_orders
+    return Models.over(spark, shop).stg_orders
 
 
-def orders_current(spark: SparkSession, landing_dir: str) -> DataFrame:
+def orders_current(spark: SparkSession, shop: Shop) -> DataFrame:
     """The latest state of each order."""
-    return Models.over(spark, landing_dir).orders_current
+    return Models.over(spark, shop).orders_current
 
 
-def stg_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_order_items(spark: SparkSession, shop: Shop) -> DataFrame:
     """The latest load of each order line, priced in dollars."""
-    return Models.over(spark, landing_dir).stg_order_items
+    return Models.over(spark, shop).stg_order_items
 
 
-def stg_payments(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_payments(spark: SparkSession, shop: Shop) -> DataFrame:
     """Payment attempts and refunds with normalised method and status."""
-    return Models.over(spark, landing_dir).stg_payments
+    return Models.over(spark, shop).stg_payments
 
 
-def stg_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_products(spark: SparkSession, shop: Shop) -> DataFrame:
     """The product catalogue with dollar prices and list margins."""
-    return Models.over(spark, landing_dir).stg_products
+    return Models.over(spark, shop).stg_products
 
 
-def stg_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_reviews(spark: SparkSession, shop: Shop) -> DataFrame:
     """Product reviews with the sentiment that their rating implies."""
-    return Models.over(spark, landing_dir).stg_reviews
+    return Models.over(spark, shop).stg_reviews
 
 
-def stg_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_sessions(spark: SparkSession, shop: Shop) -> DataFrame:
     """Website sessions with typed times and their duration."""
-    return Models.over(spark, landing_dir).stg_sessions
+    return Models.over(spark, shop).stg_sessions
 
 
-def stg_marketing_events(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stg_marketing_events(spark: SparkSession, shop: Shop) -> DataFrame:
     """The latest fetch of each marketing event, with its funnel stage."""
-    return Models.over(spark, landing_dir).stg_marketing_events
+    return Models.over(spark, shop).stg_marketing_events
 
 
-def order_line_surrogate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+def order_line_surrogate_keys(spark: SparkSession, shop: Shop) -> DataFrame:
     """Order lines with MD5 keys that another system can recompute from the same ids."""
     keys = named(
         line_key=surrogate_key("order_id", "product_id", "order_item_id"),
         order_product_key=surrogate_key("order_id", "product_id"),
     )
-    return stg_order_items(spark, landing_dir).select("order_item_id", "order_id", "product_id", *keys)
+    return stg_order_items(spark, shop).select("order_item_id", "order_id", "product_id", *keys)
 
 
-def int_orders_enriched(spark: SparkSession, landing_dir: str) -> DataFrame:
+def int_orders_enriched(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each current order with its line totals, payment outcome, net revenue and fulfilment state."""
-    return Models.over(spark, landing_dir).order_ledger.select(orders.ENRICHED_ORDER_COLUMNS)
+    return Models.over(spark, shop).order_ledger.select(orders.ENRICHED_ORDER_COLUMNS)
 
 
-def int_payment_rollups(spark: SparkSession, landing_dir: str) -> DataFrame:
+def int_payment_rollups(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each current order with its primary payment and the totals of all its attempts."""
-    return Models.over(spark, landing_dir).order_ledger.select(orders.PAYMENT_ROLLUP_COLUMNS)
+    return Models.over(spark, shop).order_ledger.select(orders.PAYMENT_ROLLUP_COLUMNS)
 
 
-def int_customer_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+def int_customer_orders(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each order that isn't voided, with its place and running totals in its customer's history."""
-    return Models.over(spark, landing_dir).customer_orders.select(orders.CUSTOMER_ORDER_COLUMNS)
+    return Models.afresh(spark, shop).customer_orders
 
 
-def int_customer_lifetime(spark: SparkSession, landing_dir: str) -> DataFrame:
+def int_customer_lifetime(spark: SparkSession, shop: Shop) -> DataFrame:
     """Each customer's lifetime orders and reviews, with their value quartile among all buyers."""
-    return Models.over(spark, landing_dir).dim_customers.select(customers.LIFETIME_COLUMNS)
+    return Models.over(spark, shop).dim_customers.select(customers.LIFETIME_COLUMNS)
 
 
-def channel_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
+def channel_funnel(spark: SparkSession, shop: Shop) -> DataFrame:
     """Conversion, revenue and new customers per marketing channel."""
-    return Models.over(spark, landing_dir).channel_funnel
+    return Models.over(spark, shop).channel_funnel
 
 
-def campaign_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
+def campaign_funnel(spark: SparkSession, shop: Shop) -> DataFrame:
     """Views, carts, checkouts and purchases per campaign and month, with the rates between them."""
-    return Models.over(spark, landing_dir).campaign_funnel
+    return Models.over(spark, shop).campaign_funnel

@@ -24,6 +24,14 @@ FUNNEL_COUNTS = {
     "purchases": "purchase",
 }
 
+# The columns of the order fact that the daily report reads, and those that the channel funnel does.
+REVENUE_INPUTS = """
+    order_date customer_id country_code is_completed_order is_first_order is_returned has_coupon order_total
+    net_revenue discount_amount tax_amount total_amount_refunded total_units payment_method had_payment_retry
+    days_to_resolution
+""".split()
+CHANNEL_INPUTS = ("order_id", "customer_id", "is_completed_order", "is_first_order", "order_total", "net_revenue")
+
 
 def revenue_daily(fact: DataFrame) -> DataFrame:
     """One row per day with completed orders; undated orders form a last day of their own.
@@ -148,9 +156,7 @@ def channel_funnel(sessions: DataFrame, fact: DataFrame) -> DataFrame:
         seconds=F.sum("session_duration_seconds"),
         timed=F.count("session_duration_seconds"),
     )
-    orders = fact.where("is_completed_order").select(
-        "order_id", "customer_id", "order_total", "net_revenue", "is_first_order"
-    )
+    orders = fact.select(*CHANNEL_INPUTS).where("is_completed_order")
     traffic = sessions.groupBy("channel", "order_id").agg(*counts).join(orders, "order_id", "left")
 
     total, converted = F.sum("sessions"), F.sum("converted")

@@ -11,6 +11,9 @@ from tillhouse.functions.text import blank_to_null, lower_trimmed, parse_flag, t
 from tillhouse.functions.times import month_start, parse_any_date, parse_date, parse_time, seconds_between
 from tillhouse.operators.latest import latest_rows
 
+# The known order statuses, in the order of an order's life.
+ORDER_STATUSES = ("pending", "placed", "shipped", "delivered", "returned", "cancelled")
+
 # The statuses of orders that were called off, and so count in no revenue figure.
 VOIDED_STATUSES = ["cancelled", "returned"]
 

@@ -22,6 +22,7 @@ from tillhouse.functions.times import EXACT_TIMES
 from tillhouse.operators.latest import sort_key
 from tillhouse.session import shuffle_partitions, slice_rows
 from tillhouse.sources.constants import constant_frame
+from tillhouse.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -63,6 +64,10 @@ class Slices:
         """Whether a row's group has more than one slice."""
         return self._group.isin(sorted(set(self.cut_groups)))
 
+    def computed_once(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, made ready for ``running``: it reads them twice if any group is cut."""
+        return materialize(rows) if self.cut_groups else rows
+
     def assigned_to(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``SLICE``: 0 in a whole group, else the number of cuts up to the row.
 
@@ -96,8 +101,10 @@ class Slices:
         sample = guide.sample(step / rows_per_slice, seed=0).select(self._point().alias("point"))
         number = F.row_number().over(Window.partitionBy("point.group").orderBy("point.place"))
         chosen = sample.withColumn("number", number).where(F.col("number") % step == 0)
-        cuts = chosen.orderBy("point").limit(MAX_CUTS)
-        return cuts.select("point.group", F.to_json("point", EXACT_TIMES).alias("json")).collect()
+        cuts = chosen.orderBy("point").select("point.group", F.to_json("point", EXACT_TIMES).alias("json")).collect()
+        # The slice size leaves room for all cuts on average. A chance surplus is thinned out evenly.
+        kept = min(len(cuts), MAX_CUTS)
+        return [cuts[number * len(cuts) // kept] for number in range(kept)]
 
 
 def running(
@@ -134,10 +141,10 @@ def running(
     return continued.withColumns(totals | latest).drop(SLICE, *carried.columns)
 
 
-def tile(position: ColumnOrName, total: int, tiles: int) -> Column:
+def tile(position: ColumnOrName, total: Column | int, tiles: int) -> Column:
     """``ntile`` for the row at ``position`` (from 1) of ``total``: even groups, the larger ones first."""
-    size, larger = divmod(total, tiles)
-    ends = [size * number + min(number, larger) for number in range(1, tiles)]
+    size, larger = F.call_function("div", F.lit(total), F.lit(tiles)), F.lit(total) % tiles
+    ends = [size * number + F.least(F.lit(number), larger) for number in range(1, tiles)]
     return sum(((as_column(position) > end).cast("int") for end in ends), F.lit(1))
 
 

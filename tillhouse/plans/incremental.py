@@ -49,8 +49,13 @@ def merge_recent(
     added_keys = table.scan(added, model.schema).select(key, F.lit(True).alias("_replaced"))
     is_outdated = holds(is_recent | F.col("_replaced"))
 
+    def outdated(rows: DataFrame) -> DataFrame:
+        """The bounds of the new keys reach the scan, and spare it the files of old rows."""
+        may_be = is_recent | F.col(key).between(*added_keys.agg(F.min(key), F.max(key)).first())
+        return rows.where(may_be).join(added_keys, key, "left").where(is_outdated)
+
     if column_types(head.schema).items() <= column_types(model.schema).items():
-        affected = table.folders_holding(head, lambda rows: rows.join(added_keys, key, "left").where(is_outdated))
+        affected = table.folders_holding(head, outdated)
     else:
         affected = head.folders
     if affected:

@@ -1,80 +1,83 @@
 """The jobs that store marts, each run over the raw tables in a folder and returning what it stored.
 
 Tables go to ``warehouse_dir``, or else to a scratch folder. The replays show what a schedule leaves
-behind: they run once on what had landed at ``EARLIER_RUN_TIME``, then once more on everything.
+behind: they run once on what had landed a quarter earlier, then once more on everything.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import REPORTING_TIME
+from tillhouse.clock import month_firsts
 from tillhouse.functions.times import time_literal
-from tillhouse.models.graph import MARTS, STAGING_MODELS, Models
+from tillhouse.models.graph import MARTS, STAGING_MODELS, Models, Shop
+from tillhouse.plans.backfill import customer_states
 from tillhouse.plans.incremental import DRIFT_COLUMNS, fact_drift
-from tillhouse.plans.replay import replay_columns, replay_fact, scheduled_runs
+from tillhouse.plans.nightly import run_schedule
+from tillhouse.plans.replay import replay_builds, replay_columns, replay_fact, scheduled_runs, stored_and_fresh
 from tillhouse.plans.snapshot import apply_extracts
 from tillhouse.plans.warehouse import Warehouse, control_totals
-from tillhouse.sources.landing import Landing
-from tillhouse.sources.scratch import materialize
 
 
-def _rebuild(spark: SparkSession, landing_dir: str, warehouse_dir: str | None, name: str) -> DataFrame:
-    return Warehouse(spark, warehouse_dir).table(name).replace(Models.over(spark, landing_dir)[name])
+def _rebuild(spark: SparkSession, shop: Shop, warehouse_dir: str | None, name: str) -> DataFrame:
+    return Warehouse(spark, warehouse_dir).table(name).replace(Models.afresh(spark, shop)[name])
 
 
-def dim_customers(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_customers(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the customer dimension: lifetime totals, value tier, segment and churn status."""
-    return _rebuild(spark, landing_dir, warehouse_dir, "dim_customers")
+    return _rebuild(spark, shop, warehouse_dir, "dim_customers")
 
 
-def dim_products(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_products(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the product dimension: sales, profit, review signals and quality alerts."""
-    return _rebuild(spark, landing_dir, warehouse_dir, "dim_products")
+    return _rebuild(spark, shop, warehouse_dir, "dim_products")
 
 
-def fact_orders(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_orders(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the order fact in full: one row per current order that isn't voided."""
-    models = Models.over(spark, landing_dir)
+    models = Models.afresh(spark, shop)
     models.share_orders()
     return Warehouse(spark, warehouse_dir).table("fact_orders").replace(models.fact_orders)
 
 
-def agg_revenue_daily(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def agg_revenue_daily(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the daily revenue report, with month-to-date totals and a rolling mean."""
-    return _rebuild(spark, landing_dir, warehouse_dir, "agg_revenue_daily")
+    return _rebuild(spark, shop, warehouse_dir, "agg_revenue_daily")
 
 
-def agg_cohort_retention(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def agg_cohort_retention(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the retention report, and return it by cohort and month."""
-    report = _rebuild(spark, landing_dir, warehouse_dir, "agg_cohort_retention")
+    report = _rebuild(spark, shop, warehouse_dir, "agg_cohort_retention")
     return report.orderBy("cohort_month", F.asc_nulls_last("months_since_first_order"))
 
 
-def agg_customer_ltv(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def agg_customer_ltv(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the lifetime value report, and return it with the most valuable group first."""
-    return _rebuild(spark, landing_dir, warehouse_dir, "agg_customer_ltv").orderBy(F.desc("total_ltv"))
+    return _rebuild(spark, shop, warehouse_dir, "agg_customer_ltv").orderBy(F.desc("total_ltv"))
 
 
-def agg_funnel_conversion(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def agg_funnel_conversion(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the channel and campaign funnel report, and return it with the best channel first."""
-    return _rebuild(spark, landing_dir, warehouse_dir, "agg_funnel_conversion").orderBy(F.desc("total_revenue"))
+    return _rebuild(spark, shop, warehouse_dir, "agg_funnel_conversion").orderBy(F.desc("total_revenue"))
 
 
-def fact_orders_incremental(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fact_orders_incremental(spark: SparkSession, shop: Shop) -> DataFrame:
     """Replay the order fact when each run adds only orders newer than the latest stored date."""
-    return fact_orders_lookback(spark, landing_dir, lookback_days=0)
+    return fact_orders_lookback(spark, shop, lookback_days=0)
 
 
-def fact_orders_lookback(spark: SparkSession, landing_dir: str, lookback_days: int = 30) -> DataFrame:
+def fact_orders_lookback(spark: SparkSession, shop: Shop, lookback_days: int = 30) -> DataFrame:
     """Replay the order fact when each run also redoes a trailing window, catching late changes."""
-    return replay_fact(spark, landing_dir, lookback_days)
+    return replay_fact(spark, shop, lookback_days)
 
 
 def fact_orders_schema_sync(
     spark: SparkSession,
-    landing_dir: str,
+    shop: Shop,
     dropped: tuple[str, ...] = ("coupon_code",),
     added: tuple[str, ...] = ("payment_method", "delivery_speed"),
 ) -> DataFrame:
@@ -84,35 +87,44 @@ def fact_orders_schema_sync(
         stable = ("order_id", "customer_id", "order_date", "order_total", "net_revenue")
         return models.live_orders.select(*stable, time_literal(models.now).alias("loaded_at"), *varying)
 
-    earlier, current = scheduled_runs(spark, landing_dir)
+    earlier, current = scheduled_runs(spark, shop)
     return replay_columns(slim_fact(earlier, dropped), slim_fact(current, added))
 
 
-def fact_orders_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The orders in which the replayed incremental fact differs from a full rebuild."""
-    compared = ("order_id", *DRIFT_COLUMNS)
-    earlier, fresh = (run.order_history.select(*compared) for run in scheduled_runs(spark, landing_dir))
-    fresh = materialize(fresh)
-    return fact_drift(replay_columns(earlier, fresh), fresh)
+def fact_orders_drift(spark: SparkSession, shop: Shop) -> DataFrame:
+    """The orders in which the stored order fact, or else the replayed one, differs from a full rebuild."""
+    return fact_drift(*stored_and_fresh(spark, shop, ("order_id", *DRIFT_COLUMNS)))
 
 
-def snap_customer_status(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def snap_customer_status(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """The customer history after the earlier run and the current one have each merged their extracts."""
     history = Warehouse(spark, warehouse_dir).customer_history()
-    for run in scheduled_runs(spark, landing_dir):
+    for run in scheduled_runs(spark, shop):
         apply_extracts(history, run.landing.read("raw_customer_extracts"))
     return history.read()
 
 
-def warehouse_build(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_build(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Build the whole warehouse, and return each view's and table's row count and control total."""
-    models = Warehouse(spark, warehouse_dir).build(Landing(spark, landing_dir), REPORTING_TIME)
+    run = Models.over(spark, shop)
+    models = Warehouse(spark, warehouse_dir).build(run.landing, run.now)
     return control_totals(models, (*STAGING_MODELS, *MARTS))
 
 
-def warehouse_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, shop: Shop) -> DataFrame:
     """Replay a build and a refresh, and return each table's row count and control total."""
-    warehouse = Warehouse(spark)
-    for run in scheduled_runs(spark, landing_dir):
-        models = warehouse.build(run.landing, run.now)
-    return control_totals(models, MARTS).drop("layer")
+    return control_totals(replay_builds(Warehouse(spark), shop), MARTS).drop("layer")
+
+
+def nightly_run(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the whole schedule on one warehouse, and return what each step found."""
+    run = Models.over(spark, shop)
+    return run_schedule(Warehouse(spark, warehouse_dir), run.landing, run.now)
+
+
+def customer_state_backfill(
+    spark: SparkSession, shop: Shop, warehouse_dir: str | None = None, run_times: Sequence[datetime] | None = None
+) -> DataFrame:
+    """Store each customer's standing as past runs saw it: by default, those on the first of the last 24 months."""
+    models, table = Models.over(spark, shop), Warehouse(spark, warehouse_dir).table("customer_states")
+    return table.replace(customer_states(models.landing, run_times or month_firsts(models.now, 24)))

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.clock import EARLIER_RUN_TIME, REPORTING_TIME
-from tillhouse.models.graph import Models
+from tillhouse.clock import quarter_before
+from tillhouse.models.graph import Models, Shop
 from tillhouse.plans.incremental import merge_recent
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.scratch import materialize
 
 
-def scheduled_runs(spark: SparkSession, landing_dir: str) -> tuple[Models, Models]:
-    """The models as the earlier run saw them, and as the current run sees them."""
-    landing = Landing(spark, landing_dir)
-    return Models(landing.as_of(EARLIER_RUN_TIME), EARLIER_RUN_TIME), Models(landing, REPORTING_TIME)
+def scheduled_runs(spark: SparkSession, shop: Shop) -> tuple[Models, Models]:
+    """The models as the run a quarter earlier saw them, and as the current run sees them."""
+    current = Models.afresh(spark, shop)
+    earlier = quarter_before(current.now)
+    return Models(current.landing.as_of(earlier), earlier), current
 
 
-def replay_fact(spark: SparkSession, landing_dir: str, lookback_days: int) -> DataFrame:
+def replay_fact(spark: SparkSession, shop: Shop, lookback_days: int) -> DataFrame:
     """The stored order fact after each run has merged its recent orders into it."""
-    runs, table = scheduled_runs(spark, landing_dir), Warehouse(spark).table("fact_orders")
+    runs, table = scheduled_runs(spark, shop), Warehouse(spark).table("fact_orders")
 
     def rank_customers(models: Models) -> DataFrame:
-        models.share_orders(lines=models is runs[0])
+        if models is runs[0]:
+            models.share_orders()
+        else:
+            models.share_order_outcomes()
         return models.dim_customers
 
     # Only the merges depend on each other.
@@ -35,6 +40,22 @@ def replay_fact(spark: SparkSession, landing_dir: str, lookback_days: int) -> Da
     return stored
 
 
+def replay_builds(warehouse: Warehouse, shop: Shop) -> Models:
+    """The warehouse's models after each run has built or refreshed it."""
+    for run in scheduled_runs(warehouse.spark, shop):
+        models = warehouse.build(run.landing, run.now)
+    return models
+
+
+def stored_and_fresh(spark: SparkSession, shop: Shop, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Some columns of the order fact as it is stored, or as a replay leaves it, and as a rebuild gives them."""
+    models, (earlier, current) = Models.over(spark, shop), scheduled_runs(spark, shop)
+    fresh = materialize(current.order_history(columns))
+    if "fact_orders" in models.given:
+        return models.fact_orders.select(*columns), fresh
+    return replay_columns(earlier.order_history(columns), fresh), fresh
+
+
 def replay_columns(earlier: DataFrame, current: DataFrame) -> DataFrame:
     """Like ``replay_fact``, for a table with just some columns of each run's order fact."""
     table = Warehouse(earlier.sparkSession).table("slim_orders")

@@ -9,13 +9,13 @@ from tillhouse.sources.landing import Landing
 from tillhouse.sources.seeds import SEEDS
 
 
-def load_seeds(warehouse: Warehouse, csv_dir: str) -> None:
-    """Replace the stored lists with ``country_codes.csv`` and ``tax_rates.csv`` in a folder.
+def load_seeds(warehouse: Warehouse, folder: str) -> None:
+    """Replace the stored lists with ``country_codes`` and ``tax_rates`` in a folder, as a rule CSV files.
 
     If a code repeats, or a code or rate is missing, ``QualityError`` is raised and both stored
     lists stay as they were.
     """
-    seeds = {name: Landing(warehouse.spark, csv_dir).read(name) for name in SEEDS}
+    seeds = {name: Landing(warehouse.spark, folder).read(name) for name in SEEDS}
     require(seeds, [check for check in CHECKS if check.model in SEEDS])
     for name, rows in seeds.items():
         warehouse.table(name).replace(rows)

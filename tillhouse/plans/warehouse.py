@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.numbers import money, or_zero, sum_money
+from tillhouse.functions.times import as_utc
 from tillhouse.ingestion.loader import EventLoader
 from tillhouse.models.graph import MARTS, REPORTS, STAGING_MODELS, Models
 from tillhouse.operators.joins import union_all
@@ -19,6 +21,8 @@ from tillhouse.plans.incremental import merge_recent
 from tillhouse.plans.snapshot import HistoryTable
 from tillhouse.session import concurrently
 from tillhouse.sources import metastore
+from tillhouse.sources.constants import constant_frame
+from tillhouse.sources.files import Folder
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.seeds import SEEDS
@@ -45,6 +49,10 @@ CONTROL_COLUMNS = {
     "agg_funnel_conversion": "total_revenue",
 }
 
+HISTORY = "snap_customer_status"
+_STORED_MODELS = (*MARTS, *SEEDS, HISTORY)
+_LAST_BUILD = "landing_folder string, arrived_before timestamp_ntz, run_at timestamp_ntz"
+
 
 class Warehouse:
     """The stored tables in a folder. Without a folder, they last as long as the application."""
@@ -61,15 +69,20 @@ class Warehouse:
         """The table of a model. The order fact is partitioned by month and ordered by date."""
         if name == "fact_orders":
             return Table(self.spark, self.path(name), partition_by="order_month", sort_by=["order_date"])
-        return Table(self.spark, self.path(name))
+        return self.customer_history() if name == HISTORY else Table(self.spark, self.path(name))
 
     def event_loader(self) -> EventLoader:
-        """The loader of API pages. The models read its events together with the landed ones."""
+        """The loader of API pages."""
         return EventLoader(self.spark, self.path("event_loader"))
 
     def customer_history(self) -> HistoryTable:
         """The versions of each customer's status, city and email."""
-        return HistoryTable(self.spark, self.path("snap_customer_status"))
+        return HistoryTable(self.spark, self.path(HISTORY))
+
+    def with_loaded_events(self, landing: Landing) -> Landing:
+        """The landing zone with the loader's events added to its own, as all jobs on this warehouse read it."""
+        events = self.event_loader().events
+        return replace(landing, loaded_events=events if events.exists() else landing.loaded_events or events)
 
     def build(
         self,
@@ -89,7 +102,7 @@ class Warehouse:
         """
         if unknown := set(marts) - set(MARTS):
             raise ValueError(f"There are no marts named {sorted(unknown)}")
-        models = self._models(landing, now)
+        models = Models(self.with_loaded_events(landing), now)
 
         def store(name: str) -> None:
             table = self.table(name)
@@ -104,7 +117,9 @@ class Warehouse:
 
         def store_order_marts() -> None:
             if "fact_orders" in marts:
-                models.share_orders(lines=full_refresh or not self.table("fact_orders").exists())
+                extends = self.table("fact_orders").exists() and not full_refresh
+                share = models.share_order_outcomes if extends else models.share_orders
+                share()
             store("dim_customers")
             store("fact_orders")
 
@@ -113,36 +128,52 @@ class Warehouse:
                 models["campaign_funnel"] = materialize(models.campaign_funnel.drop("unique_customers"))
 
         concurrently(self.spark, store_order_marts, partial(store, "dim_products"), count_campaigns)
-        concurrently(self.spark, *(partial(store, name) for name in REPORTS))
+        concurrently(self.spark, *(partial(store, name) for name in REPORTS), partial(self._note_build, landing, now))
         publish_views(models, (*STAGING_MODELS, *self._stored(MARTS)))
         return models
 
-    def open(self, landing: Landing, now: datetime) -> Models:
-        """The models of a built warehouse. They, and any stored seeds and history, are published as views."""
-        stored = self._stored((*MARTS, *SEEDS))
+    def is_built(self) -> bool:
+        """Whether all marts are stored."""
+        return len(self._stored(MARTS)) == len(MARTS)
+
+    def open(self, landing: Landing | None = None, now: datetime | None = None) -> Models:
+        """The models of a built warehouse. They, and any stored seeds and history, are published as views.
+
+        The landing zone, which the staging views read, and the time are by default those of the last build.
+        """
+        stored = self._stored(_STORED_MODELS)
         if missing := [name for name in MARTS if name not in stored]:
             raise FileNotFoundError(f"{', '.join(missing)} have not been built in {self.folder}")
-        models = self._models(landing, now)
+        if landing is None or now is None:
+            folder, arrived_before, run_at = self.table("last_build").read().first()
+            landing, now = landing or Landing(self.spark, folder, arrived_before), now or run_at
+        models = Models(self.with_loaded_events(landing), now)
         for name in stored:
             models[name] = self.table(name).read()
         publish_views(models, (*STAGING_MODELS, *stored))
-        if self.customer_history().exists():
-            self.customer_history().read().createOrReplaceTempView("snap_customer_status")
         return models
 
-    def register(self, schema: str) -> None:
-        """Make the marts and seeds, as they are stored now, permanent views in a schema of the metastore."""
-        for name in self._stored((*MARTS, *SEEDS)):
-            metastore.register(self.table(name), schema, name)
+    def register(self, schema: str, staging: bool = False) -> None:
+        """Make the marts, seeds and history, as they are stored now, permanent views in a schema of the metastore.
+
+        The staging models are defined in Python, which a metastore cannot hold. With ``staging``, their
+        present rows are stored and registered too, for clients that cannot call ``open``.
+        """
+        tables = {name: self.table(name) for name in self._stored(_STORED_MODELS)}
+        if staging:
+            models, copies = self.open(), {name: self.table(f"staging/{name}") for name in STAGING_MODELS}
+            concurrently(self.spark, *(partial(table.replace, models[name]) for name, table in copies.items()))
+            tables |= copies
+        for name, table in tables.items():
+            metastore.register(table, schema, name)
 
     def _stored(self, names: Iterable[str]) -> list[str]:
         return [name for name in names if self.table(name).exists()]
 
-    def _models(self, landing: Landing, now: datetime) -> Models:
-        models, loader = Models(landing, now), self.event_loader()
-        if loader.events.exists():
-            models["raw_marketing_events"] = models.raw_marketing_events.unionByName(loader.raw_events())
-        return models
+    def _note_build(self, landing: Landing, now: datetime) -> None:
+        seen_until = landing.arrived_before and as_utc(landing.arrived_before)
+        build = Folder(self.spark, landing.folder).absolute_path(), seen_until, as_utc(now)
+        self.table("last_build").replace(constant_frame(self.spark, [build], _LAST_BUILD))
 
 
 def publish_views(models: Models, names: Iterable[str]) -> None:
@@ -155,12 +186,13 @@ def control_totals(models: Models, names: Iterable[str]) -> DataFrame:
     """One row per model with its layer, row count and control total, for reconciling a build."""
 
     def totals(name: str) -> DataFrame:
-        columns = named(
-            model=F.lit(name),
-            layer=F.lit("staging" if name in STAGING_MODELS else "marts"),
-            row_count=F.count("*"),
-            control_total=or_zero(sum_money(money(CONTROL_COLUMNS[name]))),
-        )
-        return models[name].agg(*columns)
+        layer = "staging" if name in STAGING_MODELS else "marts"
+        return control_total(models[name], CONTROL_COLUMNS[name], model=name, layer=layer)
 
     return union_all(map(totals, names))
+
+
+def control_total(rows: DataFrame, column: str, **labels: str) -> DataFrame:
+    """One row with the given labels, the ``row_count``, and the sum of a column as ``control_total``."""
+    totals = named(row_count=F.count("*"), control_total=or_zero(sum_money(money(column))))
+    return rows.agg(*(F.lit(text).alias(name) for name, text in labels.items()), *totals)

@@ -12,8 +12,8 @@ from tillhouse.functions.labels import first_label, holds
 from tillhouse.functions.numbers import money, or_zero, ratio
 from tillhouse.functions.text import blank_to_null, empty_to_null
 from tillhouse.functions.times import day_of, parse_any_date, parse_date, parse_time, time_literal
+from tillhouse.models.staging import ORDER_STATUSES
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.quality.declared import ORDER_STATUSES
 from tillhouse.sources.constants import constant_frame
 from tillhouse.sources.landing import ARRIVAL_COLUMNS, Landing
 from tillhouse.sources.table import Table

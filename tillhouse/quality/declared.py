@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillhouse.models.staging import ORDER_STATUSES
 from tillhouse.quality.checks import AcceptedValues, AtMostOne, Check, NotNull, Relationship, Rule, Unique
 
 # The columns of each model that must be filled.
@@ -45,7 +46,6 @@ UNIQUE_COLUMNS = {
 }
 
 # The values that each enumerated column may hold.
-ORDER_STATUSES = ("pending", "placed", "shipped", "delivered", "returned", "cancelled")
 ACCEPTED_VALUES = {
     ("stg_customer", "account_status"): ("active", "churned", "suspended"),
     ("stg_orders", "order_status"): ORDER_STATUSES,

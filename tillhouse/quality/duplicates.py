@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.functions.numbers import money
+from tillhouse.functions.numbers import money, or_zero
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -33,7 +33,8 @@ def repeated_charges(ledger: DataFrame, payments: DataFrame) -> DataFrame:
     """The amounts that were charged several times for one order, with what can still be paid back.
 
     A repeat counts only as far as the order is overpaid after its refunds, so a payment that was
-    split into equal parts is not listed, and neither is a repeat that was already refunded.
+    split into equal parts is not listed, and neither is a repeat that was already refunded. If several
+    amounts were repeated, they share the one overpayment, and the larger ones have the first claim on it.
     """
     charges = (
         payments.where(F.col("is_successful") & (F.col("payment_amount") > 0))
@@ -42,10 +43,15 @@ def repeated_charges(ledger: DataFrame, payments: DataFrame) -> DataFrame:
         .where(F.col("charges") > 1)
     )
     orders = ledger.select("order_id", "customer_id", "order_total", "net_revenue")
-    spare_charges = F.call_function("div", F.col("net_revenue") - F.col("order_total"), F.col("charge_amount"))
-    refundable = money(F.least(spare_charges, F.col("charges") - 1) * F.col("charge_amount"))
-    overpaid = lookup(charges, orders, "order_id", how="inner").where(spare_charges > 0)
-    return overpaid.select(*orders.columns, "charge_amount", "charges", refundable.alias("refundable"))
+    amount, overpaid = F.col("charge_amount"), F.col("net_revenue") - F.col("order_total")
+
+    def repeats_within(limit: Column) -> Column:
+        return money(F.least(F.call_function("div", limit, amount), F.col("charges") - 1) * amount)
+
+    larger = Window.partitionBy("order_id").orderBy(amount.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    refundable = repeats_within(overpaid - or_zero(F.sum(repeats_within(overpaid)).over(larger))).alias("refundable")
+    repeated = lookup(charges, orders, "order_id", how="inner").where(overpaid >= amount)
+    return repeated.select(*orders.columns, amount, "charges", refundable).where(F.col("refundable") > 0)
 
 
 def repeated_reviews(reviews: DataFrame) -> DataFrame:

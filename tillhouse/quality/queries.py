@@ -1,71 +1,66 @@
-"""The checks and audits as queries over the raw tables in a folder."""
+"""The checks and audits as queries, over the raw tables in a folder or the models of an opened warehouse."""
 
 from __future__ import annotations
 
-from collections import ChainMap
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import REPORTING_TIME
 from tillhouse.functions import named
-from tillhouse.models.graph import Models
-from tillhouse.plans.replay import replay_columns, scheduled_runs
+from tillhouse.models.graph import Models, Shop
+from tillhouse.plans.replay import stored_and_fresh
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import audits, declared, duplicates, suite
-from tillhouse.quality.checks import Frames, Rule
-from tillhouse.sources.landing import Landing
+from tillhouse.quality.checks import Rule
 from tillhouse.sources.scratch import materialize
 
 
-def _all_models(spark: SparkSession, landing_dir: str) -> Models:
-    """The models, arranged so that orders and events are de-duplicated once for all checks."""
-    models = Models.over(spark, landing_dir)
+def _all_models(spark: SparkSession, shop: Shop) -> Models:
+    """The models, arranged so that orders, events and the customer dimension are computed once for all checks."""
+    if "fact_orders" in Models.over(spark, shop).given:
+        return shop
+    models = Models.afresh(spark, shop)
     models.share_orders(lines=False)
+    models["dim_customers"] = materialize(models.dim_customers)
     models["event_contents"] = models.stg_marketing_events
     return models
 
 
-def _unranked(models: Models) -> Frames:
-    """For checks on keys alone, which the fact and the customer dimension have before any ranking."""
-    return ChainMap({"fact_orders": models.live_orders, "dim_customers": models.customer_profiles}, models)
-
-
-def _offending_orders(rule: Rule, spark: SparkSession, landing_dir: str) -> DataFrame:
+def _offending_orders(rule: Rule, spark: SparkSession, shop: Shop) -> DataFrame:
     """These rules look at each order by itself, so the fact's rows need no history or customer data."""
-    return rule.violations({"fact_orders": Models.over(spark, landing_dir).live_orders})
+    return rule.violations({"fact_orders": Models.over(spark, shop).live_orders})
 
 
-def quality_suite(spark: SparkSession, landing_dir: str) -> DataFrame:
+def quality_suite(spark: SparkSession, shop: Shop) -> DataFrame:
     """Every declared check with its number of failures and its status."""
-    return suite.run_checks(_all_models(spark, landing_dir), declared.CHECKS)
+    return suite.run_checks(_all_models(spark, shop), declared.CHECKS)
 
 
-def dq_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, shop: Shop) -> DataFrame:
     """The number of rows and of nulls for each column that must be filled."""
-    return suite.null_counts(_all_models(spark, landing_dir), declared.NOT_NULL)
+    return suite.null_counts(_all_models(spark, shop), declared.NOT_NULL)
 
 
-def dq_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_unique(spark: SparkSession, shop: Shop) -> DataFrame:
     """The values that repeat in a column that must be unique."""
-    return suite.failing_values(_unranked(_all_models(spark, landing_dir)), declared.UNIQUE)
+    return suite.failing_values(_all_models(spark, shop), declared.UNIQUE)
 
 
-def dq_accepted_values(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_accepted_values(spark: SparkSession, shop: Shop) -> DataFrame:
     """The values that an enumerated column holds but may not."""
-    return suite.failing_values(_all_models(spark, landing_dir), declared.ACCEPTED)
+    return suite.failing_values(_all_models(spark, shop), declared.ACCEPTED)
 
 
-def dq_relationships(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_relationships(spark: SparkSession, shop: Shop) -> DataFrame:
     """The rows whose foreign key has no parent."""
-    return suite.orphans(_unranked(Models.over(spark, landing_dir)), declared.RELATIONSHIPS)
+    return suite.orphans(_all_models(spark, shop), declared.RELATIONSHIPS)
 
 
-def dq_customer_lifespan(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dq_customer_lifespan(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """A summary of customer lifespans. Customers with a negative one are stored in a table of that name."""
     rule, days = declared.CUSTOMER_LIFESPAN, F.col("customer_lifespan_days")
-    customers = materialize(Models.over(spark, landing_dir).customer_profiles.select(*rule.shows))
+    customers = materialize(Models.over(spark, shop).customer_profiles.select(*rule.shows))
     Warehouse(spark, warehouse_dir).table(rule.name).replace(rule.violations({rule.model: customers}))
     summary = named(
         checked_customers=F.count("*"),
@@ -76,87 +71,86 @@ def dq_customer_lifespan(spark: SparkSession, landing_dir: str, warehouse_dir: s
     return customers.agg(*summary)
 
 
-def dq_delivered_has_payment(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_delivered_has_payment(spark: SparkSession, shop: Shop) -> DataFrame:
     """The orders that were delivered without a successful payment."""
-    return _offending_orders(declared.DELIVERED_HAS_PAYMENT, spark, landing_dir)
+    return _offending_orders(declared.DELIVERED_HAS_PAYMENT, spark, shop)
 
 
-def dq_order_total(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_order_total(spark: SparkSession, shop: Shop) -> DataFrame:
     """The orders with a negative total."""
-    return _offending_orders(declared.ORDER_TOTAL, spark, landing_dir)
+    return _offending_orders(declared.ORDER_TOTAL, spark, shop)
 
 
-def dq_payment_overage(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_payment_overage(spark: SparkSession, shop: Shop) -> DataFrame:
     """The orders that were charged more than a dollar above their total."""
-    return _offending_orders(declared.PAYMENT_OVERAGE, spark, landing_dir)
+    return _offending_orders(declared.PAYMENT_OVERAGE, spark, shop)
 
 
-def dq_net_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_net_revenue(spark: SparkSession, shop: Shop) -> DataFrame:
     """The completed orders with negative net revenue."""
-    return _offending_orders(declared.NET_REVENUE, spark, landing_dir)
+    return _offending_orders(declared.NET_REVENUE, spark, shop)
 
 
-def dq_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_ratings(spark: SparkSession, shop: Shop) -> DataFrame:
     """The reviews whose rating is missing or outside one to five."""
-    return declared.RATINGS.violations(Models.over(spark, landing_dir))
+    return declared.RATINGS.violations(Models.over(spark, shop))
 
 
-def dq_one_first_order(spark: SparkSession, landing_dir: str) -> DataFrame:
+def dq_one_first_order(spark: SparkSession, shop: Shop) -> DataFrame:
     """The customers with several first orders, in the rebuilt fact and in the replayed incremental one."""
-    checked = ("order_id", "order_date", "customer_id", "is_first_order")
-    earlier, fresh = (run.order_history.select(*checked) for run in scheduled_runs(spark, landing_dir))
-    fresh = materialize(fresh)
-    facts = {"fact_orders": fresh, "fact_orders_incremental": replay_columns(earlier, fresh)}
+    stored, fresh = stored_and_fresh(spark, shop, ("order_id", "order_date", "customer_id", "is_first_order"))
+    facts = {"fact_orders": fresh, "fact_orders_incremental": stored}
     repeats = suite.failing_values(facts, [replace(declared.ONE_FIRST_ORDER, model=name) for name in facts])
     report = named(customer_id=F.col("bad_value").cast("bigint"), first_order_count="occurrences")
     return repeats.select("model", *report)
 
 
-def source_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, shop: Shop) -> DataFrame:
     """Whether the newest row of each raw source is recent enough."""
-    return audits.freshness(Landing(spark, landing_dir), REPORTING_TIME)
+    models = Models.over(spark, shop)
+    return audits.freshness(models.landing, models.now)
 
 
-def source_volume_audit(spark: SparkSession, landing_dir: str, usual_days: int = 28, factor: int = 3) -> DataFrame:
+def source_volume_audit(spark: SparkSession, shop: Shop, usual_days: int = 28, factor: int = 3) -> DataFrame:
     """Each source's rows per day beside its usual number, which shows partial loads that look fresh."""
-    return audits.daily_volumes(Landing(spark, landing_dir), usual_days, factor)
+    return audits.daily_volumes(Models.over(spark, shop).landing, usual_days, factor)
 
 
-def parse_failure_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+def parse_failure_audit(spark: SparkSession, shop: Shop) -> DataFrame:
     """How many raw dates and times staging silently turns into null, per column."""
-    return audits.parse_failures(Landing(spark, landing_dir))
+    return audits.parse_failures(Models.over(spark, shop).landing)
 
 
-def orders_quarantine(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def orders_quarantine(spark: SparkSession, shop: Shop, warehouse_dir: str | None = None) -> DataFrame:
     """Store sound and broken orders in separate tables, and return the broken ones with their reasons."""
-    models, warehouse = Models.over(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    models, warehouse = Models.over(spark, shop), Warehouse(spark, warehouse_dir)
     quarantine = warehouse.table("orders_quarantine")
     audits.quarantine_orders(models.orders_current, models.stg_customer, warehouse.table("orders_clean"), quarantine)
     return quarantine.read().select("order_id", "customer_id", "order_date", "order_status", "order_total", "reasons")
 
 
-def order_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def order_reconciliation(spark: SparkSession, shop: Shop) -> DataFrame:
     """The orders whose header, lines and payments don't agree, with each gap."""
-    return audits.unreconciled_orders(Models.over(spark, landing_dir).order_ledger)
+    return audits.unreconciled_orders(Models.over(spark, shop).order_ledger)
 
 
-def unbacked_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+def unbacked_reviews(spark: SparkSession, shop: Shop) -> DataFrame:
     """The reviews that are marked as verified although their order shows no such purchase."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     return audits.reviews_without_purchase(models.stg_reviews, models.order_states, models.stg_order_items)
 
 
-def duplicate_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+def duplicate_accounts(spark: SparkSession, shop: Shop) -> DataFrame:
     """The accounts that a shared email or phone number links, each with the oldest account of its group."""
-    return duplicates.linked_accounts(Models.over(spark, landing_dir).stg_customer)
+    return duplicates.linked_accounts(Models.over(spark, shop).stg_customer)
 
 
-def duplicate_charges(spark: SparkSession, landing_dir: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, shop: Shop) -> DataFrame:
     """The orders that are overpaid because one amount was charged repeatedly, with what to pay back."""
-    models = Models.over(spark, landing_dir)
+    models = Models.over(spark, shop)
     return duplicates.repeated_charges(models.order_ledger, models.stg_payments)
 
 
-def duplicate_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
+def duplicate_reviews(spark: SparkSession, shop: Shop) -> DataFrame:
     """The reviews that were sent again under a new id, and so count twice in product ratings."""
-    return duplicates.repeated_reviews(Models.over(spark, landing_dir).stg_reviews)
+    return duplicates.repeated_reviews(Models.over(spark, shop).stg_reviews)

@@ -13,9 +13,12 @@ from tillhouse.functions import named
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import union_all
-from tillhouse.quality.checks import Check, Frames, NotNull, Relationship
+from tillhouse.quality.checks import Check, Evidence, Frames, NotNull, Relationship
 from tillhouse.sources.constants import constant_frame
 
+# Stands for all the checks of a model that need no value, such as those for nulls.
+_ROW_CHECKS = -1
+
 
 class QualityError(Exception):
     """Data failed checks that it had to pass; ``failures`` tells which, and how."""
@@ -89,18 +92,31 @@ def _failure_totals(models: Frames, checks: Sequence[Check]) -> DataFrame:
 
 
 def _findings(models: Frames, checks: Sequence[Check]) -> DataFrame:
-    """One row per ``check`` (its index) and failing ``value``, with ``occurrences`` and ``failures``."""
-    entries, kinds = defaultdict(list), defaultdict(list)
+    """Rows of a ``check`` (its index) and a failing ``value``, with ``occurrences`` and ``failures``.
+
+    A row is not repeated for each check that needs no value: one entry lists those that it fails, if any.
+    """
+    entries, failed, kinds = defaultdict(list), defaultdict(list), defaultdict(list)
     for index, check in enumerate(checks):
         kinds[type(check)].append(index)
         for evidence in check.evidence():
-            entries[evidence.model].append(_entry(index, evidence, models[evidence.model].schema))
+            if evidence.value:
+                entries[evidence.model].append(_entry(index, evidence, models[evidence.model].schema))
+            else:
+                failed[evidence.model].append(F.when(evidence.condition, str(index)))
+    for model, indexes in failed.items():
+        listed = F.concat_ws(",", *indexes)
+        fields = named(check=F.lit(_ROW_CHECKS), number=F.lit(None).cast("bigint"), text=listed, clears=F.lit(False))
+        entries[model].append(F.struct(*fields))
 
     seen = union_all(models[model].select(F.inline(F.array(*items))) for model, items in entries.items())
+    is_list = F.col("check") == _ROW_CHECKS
+    each_check = F.explode(F.when(is_list, F.split("text", ",").cast("array<int>")).otherwise(F.array("check")))
     values = (
-        seen.where(F.isnotnull("check"))
+        seen.where(~is_list | (F.col("text") != ""))
         .groupBy("check", "number", "text")
         .agg(*named(occurrences=F.count("*"), cleared=F.bool_or("clears")))
+        .withColumn("check", each_check)
     )
     failures = (
         F.when(F.col("check").isin(indexes), kind.failures(F.col("occurrences"), F.col("cleared")))
@@ -113,9 +129,9 @@ def _findings(models: Frames, checks: Sequence[Check]) -> DataFrame:
 def _entry(index: int, evidence: Evidence, schema: StructType) -> Column:
     """A row's piece of evidence, if any. Integers stay numbers, which are cheaper to group than text."""
     number, text = "CAST(NULL AS bigint)", "CAST(NULL AS string)"
-    if evidence.value and isinstance(schema[evidence.value].dataType, IntegralType):
+    if isinstance(schema[evidence.value].dataType, IntegralType):
         number = f"CAST(`{evidence.value}` AS bigint)"
-    elif evidence.value:
+    else:
         text = f"CAST(`{evidence.value}` AS string)"
     fields = f"{index} AS `check`, {number} AS number, {text} AS text, {evidence.clears} AS clears"
     return F.when(evidence.condition, F.expr(f"struct({fields})"))

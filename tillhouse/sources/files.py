@@ -35,9 +35,15 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
+        """The content of a small file; raise ``ValueError`` if it has more than ``limit`` bytes."""
+        if limit is not None and self._system.getFileStatus(self._resolve(name)).getLen() > limit:
+            raise ValueError(f"{self.path}/{name} is larger than {limit} bytes.")
         stream = self._system.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import EXACT_TIMES, time_literal
 from tillhouse.session import batch_bytes
 from tillhouse.sources.files import Folder
+from tillhouse.sources.table import Table
 
 _CUSTOMER = """
     id bigint, first_name string, last_name string, email string, phone string, country_code string,
@@ -92,37 +95,62 @@ WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": EXACT_TIMES, "csv": CSV_FORMA
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with one ``<table>.<format>`` per raw table, each a file or a folder of files."""
+    """A folder with one ``<table>.<format>`` per raw table, each a file or a folder of files.
+
+    With ``loaded_events``, the event loader's table, its rows count as part of ``raw_marketing_events``
+    for every reader, and the folder need not have any events of its own.
+    """
 
     spark: SparkSession
     folder: str
     arrived_before: datetime | None = None
+    loaded_events: Table | None = None
 
     def as_of(self, moment: datetime) -> Landing:
         """The landing zone as a run at ``moment`` found it. Rows without an arrival time are unseen."""
         return replace(self, arrived_before=moment)
 
+    def holds(self, table: str) -> bool:
+        """Whether a raw table was delivered."""
+        return any(Folder(self.spark, self.folder).exists(f"{table}.{kind}") for kind in READ_OPTIONS)
+
     def read(self, table: str) -> DataFrame:
         """The rows of a raw table."""
-        kind = self._format(table)
-        rows = self.spark.read.load(f"{self.folder}/{table}.{kind}", kind, SCHEMAS[table], **READ_OPTIONS[kind])
-        return self._arrived(table, rows)
+        kind, schema = self._format(table), StructType.fromDDL(SCHEMAS[table])
+        parts = []
+        if kind:
+            parts.append(self.spark.read.load(f"{self.folder}/{table}.{kind}", kind, schema, **READ_OPTIONS[kind]))
+        if self._is_loaded(table):
+            parts.append(self.loaded_events.scan(self.loaded_events.head().folders, schema))
+        return self._arrived(table, reduce(DataFrame.union, parts))
 
     def read_stream(self, table: str) -> DataFrame:
-        """The rows of a raw table as a stream of its files. A backlog is worked off in batches of bounded size."""
-        kind = self._format(table)
+        """The rows of a raw table as a stream of its files. A backlog is worked off in batches of bounded size.
+
+        The events of a load that was stopped and repeated come twice, like events that were fetched again.
+        """
+        kind = self._format(table) or "parquet"
+        # The file source takes a plain path only for a folder; a glob also matches a single file, or none yet.
+        sources = {f"{self.folder}/{{{table}}}.{kind}": kind}
+        if self._is_loaded(table):
+            sources[f"{self.loaded_events.data_path}/*"] = "parquet"
         # By default Spark would skip a file that lands late with a week-old modification time.
-        options = {**READ_OPTIONS[kind], "maxBytesPerTrigger": batch_bytes(self.spark), "maxFileAge": "36500d"}
-        # The file source takes a plain path only for a folder; a glob also matches a single file.
-        rows = self.spark.readStream.load(f"{self.folder}/{{{table}}}.{kind}", kind, SCHEMAS[table], **options)
-        return self._arrived(table, rows)
+        options = {"maxBytesPerTrigger": batch_bytes(self.spark), "maxFileAge": "36500d"}
+        parts = (
+            self.spark.readStream.load(path, kind, SCHEMAS[table], **READ_OPTIONS[kind], **options)
+            for path, kind in sources.items()
+        )
+        return self._arrived(table, reduce(DataFrame.union, parts))
+
+    def _is_loaded(self, table: str) -> bool:
+        return table == "raw_marketing_events" and self.loaded_events is not None
 
-    def _format(self, table: str) -> str:
+    def _format(self, table: str) -> str | None:
         folder = Folder(self.spark, self.folder)
-        for kind in READ_OPTIONS:
-            if folder.exists(f"{table}.{kind}"):
-                return kind
-        raise FileNotFoundError(f"{self.folder} holds no {table} in any of the formats {', '.join(READ_OPTIONS)}")
+        kind = next((kind for kind in READ_OPTIONS if folder.exists(f"{table}.{kind}")), None)
+        if kind is None and not self._is_loaded(table):
+            raise FileNotFoundError(f"{self.folder} holds no {table} in any of the formats {', '.join(READ_OPTIONS)}")
+        return kind
 
     def _arrived(self, table: str, rows: DataFrame) -> DataFrame:
         if self.arrived_before is None or table not in ARRIVAL_COLUMNS:

@@ -8,7 +8,7 @@ from tillhouse.sources.table import Table, column_types
 
 def register(table: Table, schema: str, name: str) -> None:
     """Make ``schema.name`` a permanent view of the table's latest commit, in one step."""
-    spark, head = table.spark, table.head()
+    spark, head, shown = table.spark, table.head(), table.read().schema
     data = Folder(spark, table.data_path).absolute_path()
 
     def files(merge_schema: bool) -> tuple[str, list[str]]:
@@ -19,11 +19,11 @@ def register(table: Table, schema: str, name: str) -> None:
 
     # Merging schemas reads every file's footer, so it is left for tables whose older files lack a column.
     source, present = files(merge_schema=False)
-    if not set(head.schema.names) <= set(present):
+    if not set(shown.names) <= set(present):
         source, present = files(merge_schema=True)
     columns = ", ".join(
         f"CAST({_quoted(column) if column in present else 'NULL'} AS {kind}) AS {_quoted(column)}"
-        for column, kind in column_types(head.schema).items()
+        for column, kind in column_types(shown).items()
     )
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)}")
     spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS SELECT {columns} FROM {source}")

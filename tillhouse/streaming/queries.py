@@ -7,63 +7,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.landing import Landing
+from tillhouse.models.graph import Models, Shop
 from tillhouse.streaming.behaviour import AbandonedCheckouts, Visits
 from tillhouse.streaming.bounded import BoundedEvents
 from tillhouse.streaming.records import CurrentEvents, CurrentOrders, CustomerHistory, PageIngestion, PaymentStates
 from tillhouse.streaming.totals import CampaignFunnel, DailyRevenue, HourlyActivity
 
 
-def stream_ingest_events(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """The events of all good API pages, each page appended exactly once."""
-    return PageIngestion(Landing(spark, landing_dir), job_dir).catch_up()
+    return PageIngestion(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_events_latest(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_events_latest(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """The latest fetch of each marketing event, whichever copy arrived first."""
-    return CurrentEvents(Landing(spark, landing_dir), job_dir).catch_up()
+    return CurrentEvents(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_events_bounded_lateness(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_events_bounded_lateness(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """Timely events, each once, and the rows that were too late or untimed to be checked for repeats."""
-    return BoundedEvents(Landing(spark, landing_dir), job_dir).catch_up()
+    return BoundedEvents(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_orders_upsert(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_orders_upsert(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """The latest state of each order, from the stream of full-row replacements."""
-    return CurrentOrders(Landing(spark, landing_dir), job_dir).catch_up()
+    return CurrentOrders(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_customer_history(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_customer_history(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """The versions of each customer's status, city and email, also when an older extract arrives late."""
-    return CustomerHistory(Landing(spark, landing_dir), job_dir).catch_up()
+    return CustomerHistory(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_payment_rollups(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_payment_rollups(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """Each order's primary payment and payment totals, as attempts and refunds arrive."""
-    return PaymentStates(Landing(spark, landing_dir), job_dir).catch_up()
+    return PaymentStates(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_campaign_funnel(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_campaign_funnel(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """The monthly campaign funnel, following events and their corrections."""
-    return CampaignFunnel(Landing(spark, landing_dir), job_dir).catch_up()
+    return CampaignFunnel(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_revenue_daily(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_revenue_daily(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """Daily revenue from the order and payment streams, with returned and refunded orders taken back."""
-    return DailyRevenue(Landing(spark, landing_dir), job_dir).catch_up()
+    return DailyRevenue(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_hourly_activity(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """Distinct marketing events per hour of event time and funnel stage."""
-    return HourlyActivity(Landing(spark, landing_dir), job_dir).catch_up()
+    return HourlyActivity(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_abandoned_checkouts(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_abandoned_checkouts(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """The checkouts that no purchase follows within an hour."""
-    return AbandonedCheckouts(Landing(spark, landing_dir), job_dir).catch_up()
+    return AbandonedCheckouts(Models.over(spark, shop).landing, job_dir).catch_up()
 
 
-def stream_visitor_sessions(spark: SparkSession, landing_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_visitor_sessions(spark: SparkSession, shop: Shop, job_dir: str | None = None) -> DataFrame:
     """Each visitor's visits, which end after 30 idle minutes."""
-    return Visits(Landing(spark, landing_dir), job_dir).catch_up()
+    return Visits(Models.over(spark, shop).landing, job_dir).catch_up()
