@@ -30,6 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.batches import byte_view, from_byte_view, portion_bounds, run_sums
 from tillhouse.llm.columns import text_or_empty
+from tillhouse.sources.files import Folder
 
 MAX_TOKENIZER_BYTES = 128 << 20
 
@@ -126,11 +127,8 @@ def count_tokens(
     encoder_type = ENCODERS.get(tokenizer_path.rpartition(".")[2])
     if encoder_type is None or not 0 < overlap_chars < chunk_chars:
         raise ValueError("Expected a .json or .model tokenizer, and an overlap that is shorter than a chunk.")
-    spark = docs.sparkSession
-    file = spark.read.format("binaryFile").load(tokenizer_path).where(F.col("length") <= MAX_TOKENIZER_BYTES).first()
-    if file is None:
-        raise ValueError(f"{tokenizer_path} is empty or larger than {MAX_TOKENIZER_BYTES} bytes.")
-    content = spark.sparkContext.broadcast(bytes(file.content))
+    spark, (folder, name) = docs.sparkSession, os.path.split(tokenizer_path)
+    content = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_bytes(name, MAX_TOKENIZER_BYTES))
 
     @F.arrow_udf("bigint")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
