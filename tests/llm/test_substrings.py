@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, by_nulls_first, edited, frame, random_words, words_of
 from tests.support.tables import values
+from tillhouse.llm import queries
 from tillhouse.llm.substrings import remove_repeated_passages
 
 
@@ -46,5 +47,12 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     assert values(cut, "doc_id", "text", "spans") == [(*rows[0], []), (2, "x\ny\n\n", [(1, 5), (6, 9)]), (3, None, [])]
 
 
+def test_the_texts_are_shuffled_once(spark, small_shop):
+    cut = remove_repeated_passages(queries.read_table(spark, small_shop, "documents"))
+    cut.collect()
+    executed = cut._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1 and "hashpartitioning" not in executed
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(frame(spark, [])).isEmpty()

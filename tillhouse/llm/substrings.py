@@ -23,7 +23,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
@@ -39,18 +39,20 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.columns import keyed_texts
 from tillhouse.llm.hashing import Words, mix, rolling
+from tillhouse.session import shuffle_partitions
 
-_KEYS = "bucket bigint, shard bigint, probing boolean, keys binary"
-_PACKED = "bucket bigint, shard bigint, keys binary"
+_KEYS = "bucket int, shard int, probing boolean, keys binary"
+_PACKED = "bucket int, shard int, keys binary"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>"
 
 # A full window and a document that has it.
 _CLAIM = np.dtype([("key", np.uint64), ("doc_id", np.int64)])
 
-# The text that one bucket indexes. Its few million keys of 32 bits let a thousandth of the probes hit by chance.
-_BLOCK_BUCKET_BYTES = 512 << 20
-# The text whose full windows one bucket compares. They fit a task's memory even if all of them are repeats.
-_WINDOW_BUCKET_BYTES = 32 << 20
+# The text whose keys one bucket gets. Its full windows fit a task's memory even if all of them are repeats.
+_BUCKET_BYTES = 32 << 20
+# Once they are this many, buckets of blocks grow instead, so that packed values stay long. At their
+# largest, their few million keys of 32 bits let a thousandth of the probes hit by chance.
+_MANY_BUCKETS, _LARGEST_BUCKET_BYTES = 4096, 512 << 20
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int = 8 << 20) -> DataFrame:
@@ -69,24 +71,30 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive.")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spark, total = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards, buckets = (
+        max(spark.sparkContext.defaultParallelism, ceil(total / size)) for size in (shard_bytes, _BUCKET_BYTES)
+    )
+    search = _Search(window, max(min(buckets, _MANY_BUCKETS), ceil(total / _LARGEST_BUCKET_BYTES)), buckets)
 
-    def parts(capacity: int) -> int:
-        """Several parts to a core even out the cores."""
-        return max(4 * docs.sparkSession.sparkContext.defaultParallelism, ceil(total / capacity))
+    def dealt(rows: DataFrame, number: str) -> DataFrame:
+        """Partitions take the shards or buckets in turn; by hash, some would get several times their share."""
+        return rows.repartitionById(min(shuffle_partitions(spark), max(shards, buckets)), number)
 
-    search = _Search(window, parts(_BLOCK_BUCKET_BYTES), parts(_WINDOW_BUCKET_BYTES))
-    shard = F.pmod("row_key", F.lit(parts(shard_bytes)))
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return dealt(rows, "shard").groupBy("shard")
 
-    def shards():
-        """The texts by shard. Every use has the same plan, so they are shuffled only once."""
-        return keyed_texts(docs).withColumn("shard", shard).toDF("doc_id", "text", "row_key", "shard").groupBy("shard")
+    def sharded_texts() -> GroupedData:
+        """Every use has the same plan, so the texts are shuffled only once."""
+        texts = keyed_texts(docs).select("doc_id", "text", F.pmod("row_key", F.lit(shards)).cast("int"))
+        return by_shard(texts.toDF("doc_id", "text", "shard"))
 
-    keys = shards().applyInArrow(lambda texts: search.pack_keys(texts), _KEYS)
-    anchors = keys.repartition("bucket").sortWithinPartitions("bucket", "probing").mapInArrow(_probe, _PACKED)
-    anchored = shards().cogroup(anchors.groupBy("shard"))
+    keys = sharded_texts().applyInArrow(lambda texts: search.pack_keys(texts), _KEYS)
+    anchors = dealt(keys, "bucket").sortWithinPartitions("bucket", "probing").mapInArrow(_probe, _PACKED)
+    anchored = sharded_texts().cogroup(by_shard(anchors))
     claims = anchored.applyInArrow(lambda texts, hits: search.extend(texts, hits), _PACKED)
-    marked = shards().cogroup(claims.groupBy("bucket").applyInArrow(_earlier_claims, _PACKED).groupBy("shard"))
+    answers = dealt(claims, "bucket").groupBy("bucket").applyInArrow(_earlier_claims, _PACKED)
+    marked = sharded_texts().cogroup(by_shard(answers))
     return marked.applyInArrow(lambda texts, earlier: search.cut(texts, earlier), _RESULT)
 
 
@@ -183,13 +191,13 @@ def _pack(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     order = np.argsort(owners, kind="stable")
     firsts = np.flatnonzero(run_starts(owners[order]))
     offsets = keys.itemsize * np.append(firsts, len(keys))
-    return owners[order[firsts]], from_byte_view(keys[order].view(np.uint8), offsets, pa.binary())
+    return owners[order[firsts]].astype(np.int32), from_byte_view(keys[order].view(np.uint8), offsets, pa.binary())
 
 
 def _unpack(owners: np.ndarray, packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = byte_view(packed)
     keys = data.view(kind)
-    return np.repeat(owners, np.diff(offsets) // keys.itemsize), keys
+    return np.repeat(owners.astype(np.int64), np.diff(offsets) // keys.itemsize), keys
 
 
 def _earlier_claims(bucket: pa.Table) -> pa.Table:
@@ -214,7 +222,7 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket, parts in groupby(runs(), lambda run: run["bucket"][0].as_py()):
         for found in _anchors_of_bucket(parts):
             shards, keys = _pack(*found)
-            yield pa.record_batch({"bucket": np.full(len(shards), bucket), "shard": shards, "keys": keys})
+            yield pa.record_batch({"bucket": np.full_like(shards, bucket), "shard": shards, "keys": keys})
 
 
 def _anchors_of_bucket(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
