@@ -63,6 +63,14 @@ def test_no_link_between_different_sets_is_lost(spark, tangled):
     assert values(join.links(), "set_a", "set_b", "overlap") == linked != []
 
 
+def test_copies_that_link_only_with_their_original_form_one_class(spark):
+    original = [f"w{place}" for place in range(100)]
+    copies = [[*original[:cut], *(f"{cut}-{n}" for n in range(8)), *original[cut + 8 :]] for cut in range(90)]
+    rows = enumerate(map(" ".join, [*copies, original]))
+    classes = JaccardJoin(frame(spark, rows), shingle_words=1, percent=85, block_sets=4).classes()
+    assert set(values(classes, "component_id")) == {(0,)}
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     rows = [(1, "a b c d e"), (2, "A\tB  C\nD"), (3, "a b c"), (4, "É"), (5, "é")]
     classes = JaccardJoin(frame(spark, rows), shingle_words=1, percent=80).classes()

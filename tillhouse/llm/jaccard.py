@@ -112,12 +112,19 @@ class JaccardJoin:
         return lookup(rows, rows.groupBy("label").agg(first), "label").select(*self.members.columns, *added)
 
     def _random_tiles(self) -> DataFrame:
-        """The sets of each crowded home in two random blocks each, so that the blocks' links interlock."""
+        """The sets of each crowded home in two random blocks each, so that the blocks' links interlock.
+
+        Edited copies may link only with their original. That is most likely the set with the commonest
+        shingles, so it joins every block.
+        """
         crowded = self._routed.where(F.col("home.load") > self._block_load)
         blocks = parts_for(2 * F.col("home.load"), self._block_load)
-        tiles = (F.xxhash64("home.token", F.pmod(F.xxhash64("set_id", F.lit(draw)), blocks)) for draw in range(2))
-        tile = F.explode(F.array_distinct(F.array(*tiles)))
-        return crowded.select("set_id", *named(label="set_id", tile=tile, resident=F.lit(True)))
+        drawn = F.array(*(F.pmod(F.xxhash64("set_id", F.lit(draw)), blocks) for draw in range(2)))
+        originals = crowded.groupBy("home").agg(F.max(F.struct("commonness", "set_id")).set_id.alias("set_id"))
+        seats = crowded.select("set_id", "home", F.explode(F.array_distinct(drawn)).alias("block"))
+        seats = seats.unionByName(originals.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
+        tile = F.xxhash64("home.token", "block")
+        return seats.select("set_id", *named(label="set_id", tile=tile, resident=F.lit(True)))
 
     def _exact_tiles(self, sets: DataFrame) -> DataFrame:
         """Tiles such that any two linked sets with different labels share one.
@@ -148,7 +155,7 @@ class JaccardJoin:
 
     def _filled(self, tiles: DataFrame) -> DataFrame:
         """The tiles' rows with their tokens, each tile in one run of a partition."""
-        rows = lookup(tiles, self._points.drop("routes"), "set_id", how="inner").drop("set_id")
+        rows = lookup(tiles, self._points.drop("routes", "commonness"), "set_id", how="inner").drop("set_id")
         return rows.repartition("tile").sortWithinPartitions("tile")
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
@@ -219,7 +226,7 @@ def _linkable_rows(sampled: DataFrame, percent: int) -> DataFrame:
 
 
 def _weighted_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set that may link, with its ``size``, its shared ``tokens`` and its ``routes``.
+    """Each set that may link, with its ``size``, shared ``tokens``, their ``commonness``, and its ``routes``.
 
     Two sets overlap by no more than what either has left from their rarest common token on. A token
     is a route if that rest could be enough, and a ``core`` route if it would be enough for a partner
@@ -235,6 +242,7 @@ def _weighted_tokens(sets: DataFrame, percent: int) -> DataFrame:
     route = F.struct("token", (100 * rest >= percent * (2 * size - rest)).alias("core"))
     lists = named(
         tokens=F.collect_list(F.struct("token", "weight")),
+        commonness=F.sum(F.col("weight") * F.col("holders")) / size,
         routes=F.collect_list(F.when(100 * rest >= percent * size, route)),
     )
     points = tokens.withColumn("rest", F.sum("weight").over(from_common_end)).groupBy("set_id", "size").agg(*lists)
@@ -243,11 +251,11 @@ def _weighted_tokens(sets: DataFrame, percent: int) -> DataFrame:
 
 def _with_homes(points: DataFrame) -> DataFrame:
     """Each set's ``load``, the ``routes`` on which it can meet another set, and the busiest as its ``home``."""
-    uses = points.select("set_id", (F.size("tokens") + _ROW_LOAD).alias("own_load"), F.inline("routes"))
+    uses = points.select("set_id", "commonness", (F.size("tokens") + _ROW_LOAD).alias("own_load"), F.inline("routes"))
     traffic = named(load=F.sum("own_load"), live=F.bool_or("core") & (F.count("*") > 1))
     live = lookup(uses, uses.groupBy("token").agg(*traffic).where("live"), "token", how="inner")
     kept = named(routes=F.collect_list(F.struct("token", "core")), home=F.max(F.struct("load", "token")))
-    return live.groupBy("set_id", "own_load").agg(*kept).withColumnRenamed("own_load", "load")
+    return live.groupBy("set_id", "commonness", "own_load").agg(*kept).withColumnRenamed("own_load", "load")
 
 
 def _visits(sets: DataFrame, block_load: int) -> DataFrame:
