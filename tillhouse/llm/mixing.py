@@ -39,7 +39,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: float = 2.0,
     seed: int = 0,
-    cell_documents: int = 20_000,
+    cell_documents: int = 2048,
 ) -> DataFrame:
     """Decide how often the mix takes each of the documents ``(doc_id, text, source)``.
 
