@@ -80,7 +80,10 @@ class Warehouse:
         return HistoryTable(self.spark, self.path(HISTORY))
 
     def with_loaded_events(self, landing: Landing) -> Landing:
-        """The landing zone with the loader's events added to its own, as all jobs on this warehouse read it."""
+        """The landing zone with the loader's events added to its own, as all jobs on this warehouse read it.
+
+        Until this warehouse has loaded any, a landing zone keeps those that another has added to it.
+        """
         events = self.event_loader().events
         return replace(landing, loaded_events=events if events.exists() else landing.loaded_events or events)
 

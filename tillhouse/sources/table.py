@@ -48,7 +48,7 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[Column | str] = ()
     ) -> None:
         self.spark = spark
         self.partition_by = partition_by

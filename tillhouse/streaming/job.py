@@ -86,6 +86,7 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """Keeps the current rows of each ``key`` in a table that is partitioned by their ``timed_by``.
 
+    That is the time of arrival where there is one, so late rows and wrong clocks touch no other period.
     A change may move a record to another period. ``stream`` therefore aggregates ``periods_seen`` for
     each key, and Spark's state then names all partitions in which a changed record can be stored.
     """
@@ -101,7 +102,7 @@ class UpsertJob(StreamJob):
 
     def periods_seen(self) -> Column:
         """Aggregate: the periods of all the ``timed_by`` values that a key has come with."""
-        return F.collect_set(self.current.period_of(self.timed_by)).alias(_PERIODS)
+        return F.collect_set(self.current.period_of(self.current.timed_by)).alias(_PERIODS)
 
     def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
         """The rows that replace the ``outdated`` ones of the changed keys, which is None in the first batch."""

@@ -71,28 +71,34 @@ class _LatestRows(UpsertJob):
 class CurrentOrders(_LatestRows):
     """Keeps the latest state of each order."""
 
-    source, source_key, key, timed_by = "raw_orders", "id", "order_id", "order_date"
+    source, source_key, key = "raw_orders", "id", "order_id"
+    timed_by = "coalesce(_loaded_at, created_at)"
     clean = staticmethod(clean_orders)
 
 
 class CurrentEvents(_LatestRows):
     """Keeps the latest fetch of each marketing event."""
 
-    source, source_key, key, timed_by = "raw_marketing_events", "event_id", "event_id", "occurred_at"
+    source, source_key, key = "raw_marketing_events", "event_id", "event_id"
+    timed_by = "coalesce(_fetched_at, occurred_at)"
     clean = staticmethod(clean_events)
 
 
 class PaymentStates(UpsertJob):
     """Keeps each order's payment totals. State is one small row per order, as a refund may come at any time."""
 
-    key, timed_by = "order_id", "first_attempt_at"
+    key, timed_by = "order_id", "_arrived_at"
 
     def stream(self) -> DataFrame:
         payments = clean_payments(self.landing.read_stream("raw_payments"))
-        return payment_totals(payments.withColumn(self.timed_by, F.col("processed_at")), self.periods_seen())
+        payments = payments.withColumn(self.timed_by, F.coalesce("_loaded_at", "processed_at"))
+        return payment_totals(payments, F.max(self.timed_by).alias(self.timed_by), self.periods_seen())
 
     def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
-        return changes.select(PAYMENT_STATE_COLUMNS)
+        return changes.select(*PAYMENT_STATE_COLUMNS, self.timed_by)
+
+    def read(self) -> DataFrame:
+        return self.current.read().drop(self.timed_by)
 
 
 class CustomerHistory(UpsertJob):

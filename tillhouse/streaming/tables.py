@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.times import period_number
 from tillhouse.operators.joins import union_all
 from tillhouse.session import partition_hours
@@ -20,18 +19,18 @@ _UNTIMED = -1
 
 
 class TimedTable(Table):
-    """A table that is partitioned by the period in which its date or time column ``timed_by`` falls."""
+    """A table that is partitioned by the period in which ``timed_by``, a date or time in SQL, falls."""
 
     def __init__(self, spark: SparkSession, path: str, timed_by: str) -> None:
-        super().__init__(spark, path, sort_by=[timed_by])
+        super().__init__(spark, path, sort_by=[F.expr(timed_by)])
         stored = (name for name in self.head().schema.names if name.startswith(_PERIOD))
         self.partition_by = next(stored, f"{_PERIOD}{partition_hours(spark)}")
-        self.timed_by = timed_by
+        self.timed_by = F.expr(timed_by)
 
-    def period_of(self, time: ColumnOrName) -> Column:
+    def period_of(self, time: Column) -> Column:
         """The number of a time's period. Null times have one of their own."""
         seconds = 3600 * int(self.partition_by.removeprefix(_PERIOD))
-        return F.coalesce(period_number(as_column(time).cast("timestamp_ntz"), seconds), F.lit(_UNTIMED))
+        return F.coalesce(period_number(time.cast("timestamp_ntz"), seconds), F.lit(_UNTIMED))
 
     def periods_in(self, rows: DataFrame) -> list[int]:
         """The periods that some rows fall in."""

@@ -42,14 +42,14 @@ class DailyRevenue(UpsertJob):
     stores what each completed order adds to its day.
     """
 
-    key, timed_by = "order_id", "order_date"
+    key, timed_by = "order_id", "coalesce(_loaded_at, order_date)"
 
     def stream(self) -> DataFrame:
         raw = self.landing.read_stream("raw_orders")
         orders = clean_orders(raw.withColumn("recency", sort_key(*recency_order(raw, "id", "_loaded_at"))), "recency")
         payments = clean_payments(self.landing.read_stream("raw_payments")).where(F.isnotnull("order_id"))
         state = named(
-            latest=F.max_by(F.struct("order_date", "order_status", "order_total"), "recency"),
+            latest=F.max_by(F.struct("order_date", "order_status", "order_total", "_loaded_at"), "recency"),
             any_success=F.count_if("is_successful") > 0,
             any_refund=F.count_if("is_refunded") > 0,
             collected=sum_money(F.when(F.col("is_successful"), F.col("payment_amount"))),
@@ -62,7 +62,7 @@ class DailyRevenue(UpsertJob):
             net_revenue=or_zero("collected"),
         )
         per_order = union_all([orders, payments]).groupBy(self.key).agg(*state, self.periods_seen())
-        contributions = per_order.select("*", "latest.order_date", *amounts)
+        contributions = per_order.select("*", "latest.order_date", "latest._loaded_at", *amounts)
         return contributions.drop("latest", "any_success", "any_refund", "collected")
 
     def updated(self, changes: DataFrame, outdated: DataFrame | None) -> DataFrame:
@@ -73,8 +73,8 @@ class DailyRevenue(UpsertJob):
             return days.withColumn("gross_revenue", F.when(F.col("priced_orders") > 0, F.col("gross_revenue")))
 
         totals = self.timed_table("totals", "order_date")
-        taken_back = None if outdated is None else outdated.drop(self.key)
-        update_totals(totals, batch_id, ["order_date"], rows.drop(self.key), taken_back, unpriced_as_null)
+        added, taken_back = (None if side is None else side.drop(self.key, "_loaded_at") for side in (rows, outdated))
+        update_totals(totals, batch_id, ["order_date"], added, taken_back, unpriced_as_null)
 
     def read(self) -> DataFrame:
         return self.timed_table("totals", "order_date").read().drop("priced_orders")
