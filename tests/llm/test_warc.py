@@ -77,6 +77,7 @@ def test_the_files_are_plain_warc(folder):
 
 
 def test_keys_put_the_host_first_and_ignore_spelling(spark):
+    # The user and password are made up.
     keys = {
         "HTTPS://user:secret@WWW2.Example.org.:443/A/b?y=2&x=1#top": "org,example)/a/b?x=1&y=2",
         "http://blog.example.org:8080?": "org,example,blog:8080)/",

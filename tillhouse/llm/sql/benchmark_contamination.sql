@@ -9,17 +9,19 @@ WITH texts AS (
     FROM texts
 ), phrases AS (
     SELECT item_id, least(len(words), 13) AS width,
-        unnest([array_to_string(words[start:start + 12], ' ') FOR start IN range(1, greatest(len(words) - 11, 2))]) AS phrase
+        unnest([array_to_string(words[n:n + 12], ' ') FOR n IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM split
     WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[first:first + width - 1], ' ') FOR first IN range(1, len(words) - width + 2)]) AS phrase
+        unnest([array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS phrase
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM phrases)) AS width FROM split WHERE NOT is_item)
+), hit_places AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM windows JOIN phrases USING (width, phrase)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM windows JOIN phrases USING (width, phrase))
+    FROM hit_places
     GROUP BY doc_id
 )
 SELECT

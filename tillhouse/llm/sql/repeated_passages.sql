@@ -3,12 +3,13 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM split
 ), windows AS (
-    SELECT *, md5(string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) AS passage
-    FROM placed
+    SELECT *, md5(string_agg(word, ' ') OVER ahead) AS passage
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), starts AS (
     SELECT *, place + 49 <= n_words AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS starts_repeat FROM windows
 ), judged AS (
-    SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed FROM starts
+    SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed
+    FROM starts
 )
 SELECT
     doc_id,
