@@ -70,6 +70,13 @@ def test_odd_rows_are_planned_and_copied_whole(spark):
     assert mixed.columns == docs.columns and Counter(values(mixed, "doc_id", "text", "source")) == Counter(2 * wanted)
 
 
+def test_a_row_that_is_repeated_very_often_does_not_upset_the_target(spark):
+    docs = frame(spark, [(1, "one two", "a")] * 100, DOCS)
+    plan = plan_mix(docs, frame(spark, [("a", 1.0)], WEIGHTS), budget_share=1.25)
+    assert Counter(values(plan, "copies")) == {(1,): 75, (2,): 25}
+    assert apply_mix(docs, plan).count() == 125
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert queries.production_mix(frame(spark, [], DOCS)).isEmpty()
 

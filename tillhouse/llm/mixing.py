@@ -49,7 +49,7 @@ def plan_mix(
     as a rule a short one. The result depends on the rows and the seed, not on their order.
 
     Null texts have size 0. Null is a source like any other. Null and repeated ids are allowed; exact
-    repeats of a row are decided together. A source without weight or words gives nothing.
+    repeats of a row share their copies as evenly as they can. A source without weight or words gives nothing.
 
     Args:
         weights: Rows ``(source, weight)``. Several rows for a source add up; null and negative count as 0.
@@ -66,8 +66,8 @@ def plan_mix(
         level = _fill_level(sources, budget_share, max_epochs)
         target = F.least(F.col("weight").cast("double") * level, F.col("source_size") * float(max_epochs))
         targets = sources.select("origin", "source_size", "cells", target.alias("target"))
-        rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        open_units = lookup(units, targets, "origin").withColumns({"whole": F.floor(rate), "chance": rate % 1})
+        due = F.col("rows") * F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+        open_units = lookup(units, targets, "origin").withColumns({"whole": F.floor(due), "chance": due % 1})
 
         settled, most_cells = [], sources.agg(F.max("cells")).first()[0] or 1
         while most_cells:
@@ -78,17 +78,22 @@ def plan_mix(
             open_units = flown.where(~is_settled).withColumn("cells", pooled)
             most_cells = ceil(_LEFT_OPEN * most_cells / cell_documents) if most_cells > 1 else 0
 
-    copies = F.col("whole") + F.col("chance").cast("bigint")
+    unit_copies = F.col("whole") + F.col("chance").cast("bigint")
+    copies = F.call_function("div", unit_copies + F.col("repeat") - 1, F.col("rows"))
     decision = named(taken=copies * F.col("size"), copies=copies, source="origin.source")
     return _repeated(union_all(settled), "rows").select("doc_id", "size", "source_size", "target", *decision, "row_key")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with all their columns, each as often as the result of ``plan_mix`` says."""
-    origin = F.struct("source").alias("origin")
-    rows = docs.select(F.struct("*").alias("row"), row_key(), origin)
-    taken = plan.where(F.col("copies") > 0).select("row_key", origin, "copies").distinct()
-    return _repeated(lookup(rows, taken, "row_key", "origin", how="inner"), "copies").select("row.*")
+    """The documents with all their columns, each as often as the result of ``plan_mix`` says.
+
+    Where exact repeats of an id, text and source cannot share their copies evenly, one of them gives the rest.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(row_key(), "source").alias("unit"))
+    shares = named(each=F.min("copies"), rest=F.sum("copies") % F.count("*"))
+    units = materialize(plan.groupBy(F.xxhash64("row_key", "source").alias("unit")).agg(*shares))
+    evenly, rest = (lookup(rows, units.where(F.col(share) > 0), "unit", how="inner") for share in ("each", "rest"))
+    return union_all([_repeated(evenly, "each"), _repeated(rest.dropDuplicates(["unit"]), "rest")]).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -151,8 +156,7 @@ def _fly_cells(units: DataFrame, seed: int, level: int) -> DataFrame:
 
     def fly(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("size", "descending"), ("draw", "ascending")])
-        rows = cell["rows"].to_numpy()
-        totals = np.column_stack([cell["size"].to_numpy() * rows, rows]).astype(float)
+        totals = np.column_stack([cell["size"].to_numpy(), np.ones(len(cell))])
         chances = flight(cell["chance"].to_numpy(), totals, np.random.default_rng(abs(cell["draw"][0].as_py())))
         if cell["cells"][0].as_py() == 1:
             chances = landing(chances, totals)
