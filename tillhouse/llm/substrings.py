@@ -37,7 +37,7 @@ from tillhouse.llm.batches import (
     run_starts,
     run_sums,
 )
-from tillhouse.llm.columns import keyed_texts
+from tillhouse.llm.columns import keyed_texts, text_or_empty
 from tillhouse.llm.hashing import Words, mix, rolling
 from tillhouse.session import shuffle_partitions
 
@@ -48,6 +48,8 @@ _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, spans a
 # A full window and a document that has it.
 _CLAIM = np.dtype([("key", np.uint64), ("doc_id", np.int64)])
 
+# What a row takes beside its text, so that empty texts fill a shard too.
+_ROW_BYTES = 16
 # The text whose keys one bucket gets. Its full windows fit a task's memory even if all of them are repeats.
 _BUCKET_BYTES = 32 << 20
 # Once they are this many, buckets of blocks grow instead, so that packed values stay long. At their
@@ -71,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive.")
-    spark, total = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spark, total = docs.sparkSession, docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
     shards, buckets = (
         max(spark.sparkContext.defaultParallelism, ceil(total / size)) for size in (shard_bytes, _BUCKET_BYTES)
     )
