@@ -8,6 +8,7 @@ import pytest
 from tests.support import plain_sql
 from tests.support.compare import assert_same, run_sql
 from tests.support.tables import values, write_landing
+from tillhouse.clock import month_firsts
 from tillhouse.plans.queries import customer_state_backfill
 
 RUNS = [datetime(2023, 6, 1, 12), datetime(2024, 3, 1), datetime(2024, 10, 1, 12), datetime(2025, 1, 1, 12)]
@@ -31,6 +32,11 @@ def test_each_run_has_the_dimension_of_its_time(request, stressed, shop):
         assert_same(states.filter(pc.field("as_of") == run).select(shared), dimension.select(shared))
 
 
+def test_the_default_runs_do_not_depend_on_the_time_of_day():
+    noons = [datetime(2023, 12, 1, 12), datetime(2024, 1, 1, 12)]
+    assert month_firsts(datetime(2024, 1, 1, 12), 2) == month_firsts(datetime(2024, 2, 1, 11, 59), 2) == noons
+
+
 def test_a_customer_appears_buys_and_returns_the_order(spark, tmp_path):
     signed_up, paid, returned = datetime(2024, 9, 1, 12), datetime(2024, 10, 20), datetime(2024, 12, 24)
     order = {"id": 1, "customer_id": 1, "order_date": "2024-10-20"}

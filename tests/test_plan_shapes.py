@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import session_with
 from tillhouse.catalogue import QUERIES
-from tillhouse.clock import EARLIER_RUN_TIME
+from tillhouse.clock import REPORTING_TIME
 from tillhouse.models.graph import Models
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
@@ -97,5 +97,5 @@ def test_date_filters_skip_folders_and_pages_of_the_stored_fact(spark, messy_sho
 
 
 def test_an_earlier_runs_cut_off_reaches_the_scan(spark, messy_shop, plan):
-    models = Models(Landing(spark, messy_shop).as_of(EARLIER_RUN_TIME), EARLIER_RUN_TIME)
+    models = Models(Landing(spark, messy_shop).as_of(REPORTING_TIME), REPORTING_TIME)
     assert re.search(r"PushedFilters: .*LessThan\(_loaded_at", plan(models.orders_current))

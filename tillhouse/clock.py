@@ -1,4 +1,4 @@
-"""Default run times of the ready-made queries, fixed so that their results are reproducible."""
+"""The default run time of the ready-made queries, fixed so that their results are reproducible, and earlier runs."""
 
 from calendar import monthrange
 from datetime import datetime
@@ -13,14 +13,11 @@ def months_before(moment: datetime, months: int) -> datetime:
 
 
 def quarter_before(moment: datetime) -> datetime:
-    """The same time three months earlier."""
+    """The same time three months earlier: replays start there, and learned models see nothing from its day on."""
     return months_before(moment, 3)
 
 
 def month_firsts(moment: datetime, count: int) -> list[datetime]:
-    """The same time of day on the first of each of the last ``count`` months, the earliest first."""
-    return [months_before(moment.replace(day=1), months) for months in reversed(range(count))]
-
-
-# Replays start with the run one quarter earlier, and learned models see nothing from its day on.
-EARLIER_RUN_TIME = quarter_before(REPORTING_TIME)
+    """Noon on the first of a month, the last ``count`` times that it came up to ``moment``, the earliest first."""
+    latest = datetime(moment.year, moment.month, 1, 12)
+    return [months_before(latest, months + (latest > moment)) for months in reversed(range(count))]
