@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.llm.columns import parts_for, row_key, words
+from tillhouse.llm.columns import broadcast_if_small, parts_for, row_key, words
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.running import Slices, running
 from tillhouse.sources.scratch import Scratch, materialize
@@ -92,8 +92,12 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(row_key(), "source").alias("unit"))
     shares = named(each=F.min("copies"), rest=F.sum("copies") % F.count("*"))
     units = materialize(plan.groupBy(F.xxhash64("row_key", "source").alias("unit")).agg(*shares))
-    evenly, rest = (lookup(rows, units.where(F.col(share) > 0), "unit", how="inner") for share in ("each", "rest"))
-    return union_all([_repeated(evenly, "each"), _repeated(rest.dropDuplicates(["unit"]), "rest")]).select("row.*")
+
+    def giving(share: str) -> DataFrame:
+        return lookup(rows, broadcast_if_small(units.where(F.col(share) > 0)), "unit", how="inner")
+
+    copies = _repeated(giving("each"), "each"), _repeated(giving("rest").dropDuplicates(["unit"]), "rest")
+    return union_all(copies).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
