@@ -94,15 +94,16 @@ def test_demand_is_forecast_better_than_by_the_last_quarter(spark, large_shop):
         assert errors.forecast_units <= share * errors.baseline_units
 
 
-@pytest.mark.parametrize(("first_week", "forecast"), [(-104, [2, 10, 2]), (-20, [2, 2, 2])])
+@pytest.mark.parametrize(("first_week", "forecast"), [(-104, [4, 6, 4]), (-20, [2, 2, 2])])
 def test_demand_repeats_last_years_season_at_this_years_level(spark, tmp_path, first_week, forecast):
-    """Sales have doubled within the year. The 99 units after the cut must change no forecast."""
-    units = {week: {-51: 5, 0: 99}.get(week, 1 + (week >= -30)) for week in range(first_week, 1)}
-    orders = [{"id": week, "order_date": str(CUT + timedelta(weeks=week))} for week in units]
-    lines = [{"id": week, "order_id": week, "product_id": 7, "quantity": sold} for week, sold in units.items()]
+    """One order a week, but five in one week of last year; they have doubled in size. No huge order sways it."""
+    sold = [(week, {-50: 500, 0: 99}.get(week, 1 + (week >= -30))) for week in [*range(-104, 1), *[-51] * 4]]
+    sold = dict(enumerate(order for order in sold if order[0] >= first_week))
+    orders = [{"id": n, "order_date": str(CUT + timedelta(weeks=week))} for n, (week, _) in sold.items()]
+    lines = [{"id": n, "order_id": n, "product_id": 7, "quantity": units} for n, (_, units) in sold.items()]
     folder = write_landing(tmp_path, raw_orders=orders, raw_order_items=lines)
     assert values(queries.product_demand_forecast(spark, folder, weeks=3)) == [
-        (7, CUT + timedelta(weeks=week), units.get(week, 0), 2, expected) for week, expected in enumerate(forecast)
+        (7, CUT + timedelta(weeks=week), 99 * (week == 0), 2, expected) for week, expected in enumerate(forecast)
     ]
 
 

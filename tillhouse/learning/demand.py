@@ -25,23 +25,19 @@ _YEAR_WEEKS = 52
 _WEIGHINGS = [(measure, half_life) for measure in ("lines", "units") for half_life in (104, 52, 26, 13, 6)]
 
 
-def weekly_sales(items: DataFrame, orders: DataFrame, cut: date) -> DataFrame:
-    """Each product's ``units`` and ``lines`` in the given orders per ``week``. Week 0 starts at the cut."""
-    dated = orders.select("order_id", F.floor(F.datediff("order_date", F.lit(cut)) / 7).cast("int").alias("week"))
-    sold = items.where((F.col("quantity") > 0) & F.isnotnull("product_id"))
-    sold = lookup(sold, dated.dropna(), "order_id", how="inner")
-    return materialize(sold.groupBy("product_id", "week").agg(*named(units=F.sum("quantity"), lines=F.count("*"))))
-
-
-def forecast_units(sales: DataFrame, cut: date, weeks: int, growth_weeks: int = 26) -> DataFrame:
+def forecast_units(items: DataFrame, orders: DataFrame, cut: date, weeks: int, growth_weeks: int = 26) -> DataFrame:
     """A forecast for each product sold before the cut and each of ``weeks`` from it, beside what really sold.
 
     ``baseline_units`` simply continues the mean of as many weeks before the cut. Growth is measured over
     the last ``growth_weeks``; a shop without a year of history to compare is forecast at its present level.
     """
-    if not 0 < weeks <= _YEAR_WEEKS:
-        raise ValueError(f"A forecast reaches from 1 to {_YEAR_WEEKS} weeks ahead, got {weeks}")
-    week = F.col("week")
+    if not 0 < weeks < _YEAR_WEEKS:
+        raise ValueError(f"A forecast reaches from 1 to {_YEAR_WEEKS - 1} weeks ahead, got {weeks}")
+    number = F.floor(F.datediff("order_date", F.lit(cut)) / 7).cast("int")
+    week, orders = F.col("week"), materialize(orders.select("order_id", number.alias("week")).dropna())
+    sold = lookup(items.where((F.col("quantity") > 0) & F.isnotnull("product_id")), orders, "order_id", how="inner")
+    sales = materialize(sold.groupBy("product_id", week).agg(*named(units=F.sum("quantity"), lines=F.count("*"))))
+
     past, recent_units = sales.where(week < 0), or_zero(F.sum(F.when(week >= -weeks, F.col("units"))))
     ends = {"trial": -weeks, "final": 0}
     weights = {f"{name}_{way}": _weight(way, end) for name, end in ends.items() for way in range(len(_WEIGHINGS))}
@@ -53,7 +49,8 @@ def forecast_units(sales: DataFrame, cut: date, weeks: int, growth_weeks: int =
 
     misses = (share(f"trial_{way}") - share("recent_units") for way in range(len(_WEIGHINGS)))
     best_way = np.argmin(products.agg(*(or_zero(F.sum(F.abs(miss))) for miss in misses)).first())
-    shop_units = _shop_forecast(dict(past.groupBy(week).sum("units").collect()), weeks, growth_weeks)
+    weekly = past.groupBy(week).sum("units"), orders.where(week < 0).groupBy(week).count()
+    shop_units = _shop_forecast(*(dict(series.collect()) for series in weekly), weeks, growth_weeks)
     ahead = products.select("*", F.posexplode(F.lit(shop_units)).alias("week", "shop_units"))
     columns = named(
         week_start=F.date_add(F.lit(cut), 7 * week),
@@ -70,11 +67,16 @@ def _weight(way: int, end: int) -> Column:
     return or_zero(F.sum(F.when(age > 0, F.col(measure) * F.pow(0.5, age / half_life))))
 
 
-def _shop_forecast(units: dict[int, int], weeks: int, growth_weeks: int) -> list[float]:
-    """The units of all products in each coming week, from those of the past weeks."""
+def _shop_forecast(units: dict[int, int], orders: dict[int, int], weeks: int, growth_weeks: int) -> list[float]:
+    """The units of all products in each coming week, from the units and orders of the past weeks.
+
+    The season is read from the number of orders, in which one huge order makes no peak, and is
+    smoothed over neighbouring weeks, as holidays shift from year to year.
+    """
     # The first week of trade may be a partial one.
-    compared = [week for week in range(-growth_weeks, 0) if week - _YEAR_WEEKS > min(units, default=0)]
-    now, year_before = (sum(units.get(week - back, 0) for week in compared) for back in (0, _YEAR_WEEKS))
-    if year_before == 0:
+    compared = [week for week in range(-growth_weeks, 0) if week - _YEAR_WEEKS > min(orders, default=0)]
+    orders_a_year_before = sum(orders.get(week - _YEAR_WEEKS, 0) for week in compared)
+    if orders_a_year_before == 0:
         return [sum(units.get(week, 0) for week in range(-weeks, 0)) / weeks] * weeks
-    return [units.get(week - _YEAR_WEEKS, 0) * now / year_before for week in range(weeks)]
+    season = np.convolve([orders.get(week - _YEAR_WEEKS, 0) for week in range(-1, weeks + 1)], (1, 2, 1), "valid") / 4
+    return (season * sum(units.get(week, 0) for week in compared) / orders_a_year_before).tolist()

@@ -61,4 +61,4 @@ def product_recommendations(
 def product_demand_forecast(spark: SparkSession, shop: Shop, cut: date | None = None, weeks: int = 13) -> DataFrame:
     """Each product's expected units in the weeks from the cut on, following the shop's growth and seasons."""
     models, cut = _models_and_cut(spark, shop, cut)
-    return demand.forecast_units(demand.weekly_sales(models.stg_order_items, models.live_order_states, cut), cut, weeks)
+    return demand.forecast_units(models.stg_order_items, models.live_order_states, cut, weeks)
