@@ -13,6 +13,8 @@ from tillhouse.llm.divergence import Limits, apply_rules, jensen_shannon, langua
 
 DOCS = "doc_id bigint, text string, lang string"
 COMMON_WORDS = {"en": "the of and to in is that for with was", "de": "der und ein mit von den ist auf das nicht"}
+# Twelve languages that are made up for the tests, with their common words.
+MANY_LANGUAGES = {lang: " ".join(f"{lang}{vowel}{end}" for vowel in "aeiou" for end in "xz") for lang in "abcdefghijkl"}
 
 
 def base_measures(text):
@@ -33,6 +35,14 @@ def references(spark):
     return language_references(frame(spark, rows, DOCS))
 
 
+@pytest.fixture(scope="module")
+def many_references(spark):
+    chance = random.Random(8)
+    langs = [lang for rank, lang in enumerate(MANY_LANGUAGES) for _ in range(40 - rank)]
+    rows = [(0, prose(chance, 200, MANY_LANGUAGES[lang]), lang) for lang in langs]
+    return language_references(frame(spark, rows, DOCS))
+
+
 def test_the_distance_of_known_histograms():
     distances = jensen_shannon(np.array([[1, 0], [0, 1], [0.5, 0.5]]), np.array([1, 0]))
     assert distances == pytest.approx([0, 1, (1.5 - 0.75 * np.log2(3)) ** 0.5])
@@ -59,10 +69,40 @@ def test_prose_stays_whatever_it_is_labelled_and_junk_goes(spark, references):
 def test_a_minor_language_is_judged_by_its_own_reference(spark, references):
     text = prose(random.Random(4), 400, COMMON_WORDS["de"])
     judged = apply_rules(frame(spark, [(1, text, "de"), (2, text, None)], DOCS), references, major_languages=1)
-    assert values(judged, "doc_id", "nearest_lang", "kept") == [(1, "de", True), (2, "en", False)]
+    assert values(judged, "doc_id", "nearest_lang", "kept") == [(1, "de", True), (2, "de", True)]
     assert values(references, "lang", "documents") == [("de", 30), ("en", 66)]
 
 
+def test_prose_finds_its_language_however_small_that_is(spark, many_references):
+    chance = random.Random(9)
+    texts = [prose(chance, 400, common) for common in MANY_LANGUAGES.values()]
+    rows = [(number, text, lang) for number, text in enumerate(texts) for lang in (None, "a", "k", "unknown")]
+    judged = apply_rules(frame(spark, rows, DOCS), many_references)
+    wanted = [(number, list(MANY_LANGUAGES)[number], True) for number, _, _ in rows]
+    assert values(judged, "doc_id", "nearest_lang", "kept") == wanted
+
+
+def test_a_dialect_is_nearest_even_if_a_major_language_would_keep_it(spark):
+    chance, dialect = random.Random(10), COMMON_WORDS["en"].replace("was", "wuz")
+    rows = [(0, prose(chance, 200), "en") for _ in range(30)]
+    rows += [(0, prose(chance, 200, dialect), "dialect") for _ in range(20)]
+    both = language_references(frame(spark, rows, DOCS))
+    docs = frame(spark, [(1, prose(chance, 900, dialect), None)], DOCS)
+    assert values(apply_rules(docs, both.where("lang = 'en'")), "kept") == [(True,)]
+    assert values(apply_rules(docs, both, major_languages=1), "nearest_lang", "kept") == [("dialect", True)]
+
+
+def test_blocks_and_skipped_comparisons_change_no_result(spark, many_references):
+    chance, commons = random.Random(11), list(MANY_LANGUAGES.values())
+    mixes = [" ".join(chance.sample(commons, count)) for count in (1, 2, 3) * 20]
+    texts = [prose(chance, chance.choice([40, 50, 400]), mix) for mix in mixes] + [junk(chance, 200) for _ in range(20)]
+    docs = frame(spark, [(*row, None) for row in [*enumerate(texts), *ODD_ROWS]], DOCS)
+    columns = "doc_id", "text", "n_words", "kept", "nearest_lang", "class_distance", "word_distance", "verdict"
+    in_full = values(apply_rules(docs, many_references, major_languages=len(commons)), *columns)
+    assert values(apply_rules(docs, many_references, major_languages=0), *columns) == in_full
+    assert values(apply_rules(docs, many_references, block_references=5), *columns) == in_full
+
+
 def test_limits_widen_for_short_documents(spark, references):
     chance, limits = random.Random(5), Limits(word_distance=0.15)
     rows = [(count, prose(chance, count), "en") for count in (40, 50)]

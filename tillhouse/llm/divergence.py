@@ -11,8 +11,9 @@ their length is expected to show.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.llm.batches import covered, distinct_in_runs, find_sorted, list_array, portions, run_starts, run_sums
+from tillhouse.llm.batches import (
+    covered,
+    distinct_in_runs,
+    find_sorted,
+    list_array,
+    places_in_runs,
+    portions,
+    run_starts,
+    run_sums,
+    unless_empty,
+)
 from tillhouse.llm.characters import CLASSES, CONTINUATION, classes_of, histograms
 from tillhouse.llm.columns import broadcast_if_small
 from tillhouse.llm.hashing import Words, range_hashes, repeats, rolling
@@ -42,6 +53,9 @@ _WHOLE_WINDOW = Window.unboundedPreceding, Window.unboundedFollowing
 # Shares are whole multiples of one in this many, so they add up alike in any order and a median counts few values.
 _SHARE_STEPS = 1 << 12
 
+# A lower bound rules a reference out only by more than this, so that rounding cannot.
+_ROUNDING = 1e-4
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -92,9 +106,13 @@ def language_references(
 
 
 def apply_rules(
-    docs: DataFrame, references: DataFrame, limits: Limits = Limits(), major_languages: int = 8
+    docs: DataFrame,
+    references: DataFrame,
+    limits: Limits = Limits(),
+    major_languages: int = 8,
+    block_references: int = 4096,
 ) -> DataFrame:
-    """Add to documents ``(text, lang)`` their measures and verdict, replacing columns of the same name.
+    """Add to documents with a ``text`` their measures and verdict, replacing columns of the same name.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (any of ``#*$%&|<>``).
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
@@ -105,24 +123,25 @@ def apply_rules(
     - ``kept``: whether it passes the base rules, and both distances are within their limits.
 
     Every row is judged by itself, and a null text has no words. Words and lines are compared by 64-bit hashes.
+    The nearest of all references counts, whatever a document's ``lang`` says, as that may be null or wrong.
+    Of equally near ones, the larger language's does. The arguments below change the work, never the result.
 
     Args:
-        major_languages: A document is compared with the reference of its own language, and with those
-            of this many largest ones, as its ``lang`` may be null or wrong.
+        major_languages: So many of the largest languages are compared with every document. Each of the
+            others is then skipped where a lower bound proves that it cannot be nearer.
+        block_references: How many references a task holds. Each further block of them takes one more
+            pass, for which the documents are written to shared storage.
     """
-    references = references.select("lang", "documents", F.struct("*").alias("reference"))
-    major = references.orderBy(F.desc("documents"), "lang").limit(major_languages).toArrow()["reference"].to_pylist()
-
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT.items()))
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, own in batches:
-            parts = portions([pa.record_batch({"text": texts, "own": own})])
-            yield pa.concat_arrays([_verdicts(part["text"], part["own"], major, limits) for part in parts])
+    if block_references < 1:
+        raise ValueError("A block holds at least one reference.")
+    ordered = (row.asDict() for row in references.orderBy(F.desc("documents"), "lang").toLocalIterator())
+    blocks = iter(lambda: list(islice(ordered, block_references)), [])
 
-    rows = docs.drop(*_VERDICT).select(F.struct("*").alias("row"), F.col("lang").cast("string"))
-    minor = references.where(~F.col("lang").isin([reference["lang"] for reference in major]))
-    rows = lookup(rows, broadcast_if_small(minor), "lang")
-    return rows.select("row", judge("row.text", "reference").alias("verdict")).select("row.*", "verdict.*")
+    rows = docs.drop(*_VERDICT).select(F.struct("*").alias("row"))
+    judged = rows.withColumn("verdict", _verdict(next(blocks, []), major_languages, limits, F.lit(np.inf)))
+    if further := unless_empty(blocks):
+        judged = _revised(judged, further, limits)
+    return judged.select("row.*", *(f"verdict.{name}" for name in _VERDICT))
 
 
 def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -150,24 +169,54 @@ def _typical_shares(profiles: DataFrame) -> DataFrame:
     return bins.groupBy("lang", "documents").agg(*both)
 
 
-def _verdicts(texts: pa.Array, own: pa.StructArray, major: list[dict], limits: Limits) -> pa.StructArray:
+def _verdict(block: list[dict], major: int, limits: Limits, to_beat: Column) -> Column:
+    """The verdict on a ``row``, with its ``excess``, by those references whose excess is less than ``to_beat``."""
+
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in (_VERDICT | {"excess": "double"}).items()))
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, excess in batches:
+            parts = portions([pa.record_batch({"text": texts, "excess": excess})])
+            yield pa.concat_arrays([_verdicts(part["text"], part["excess"], block, major, limits) for part in parts])
+
+    return judge("row.text", to_beat)
+
+
+def _revised(judged: DataFrame, blocks: Iterator[list[dict]], limits: Limits) -> DataFrame:
+    """Replace each ``verdict`` for which one of the blocks has a nearer reference."""
+    nearer = F.when(F.isnotnull("other.nearest_lang"), F.col("other")).otherwise(F.col("verdict"))
+    with Scratch() as scratch:
+        spent: list[DataFrame] = []
+        for block in blocks:
+            table = scratch.write(judged)
+            scratch.release(*spent)
+            spent = [table]
+            compared = table.withColumn("other", _verdict(block, 0, limits, F.col("verdict.excess")))
+            judged = compared.select("row", nearer.alias("verdict"))
+        return materialize(judged)
+
+
+def _verdicts(texts: pa.Array, to_beat: pa.Array, block: list[dict], major: int, limits: Limits) -> pa.StructArray:
     words = Words(texts)
-    classes, lowered = _class_counts(words), words.hashes(lower=True)
+    classes, word_counts = _class_counts(words), _word_counter(words)
     measures = _measures(words, classes)
     is_long = words.counts >= limits.min_words
     base_failed = ~is_long | (100 * measures["n_repeat_words"] > limits.max_repeat_percent * words.counts)
 
     # The excess is the greater of the two distances, each as a multiple of its limit.
-    least_excess, nearest = np.full(len(texts), np.inf), np.full(len(texts), None)
+    least_excess, nearest = to_beat.to_numpy().copy(), np.full(len(texts), None)
     distances = np.full((2, len(texts)), np.nan)
-    for reference, applies in _candidates(own, major):
-        by_class, class_excess = _compared(classes, reference["class_shares"], limits.class_distance)
-        counts = _word_counts(words, lowered, reference["words"])
-        by_word, word_excess = _compared(counts, reference["word_shares"], limits.word_distance)
+    for rank, reference in enumerate(block):
+        counts = word_counts(reference["words"])
+        at_least = 0 if rank < major else _excess_at_least(counts, reference["word_shares"], limits.word_distance)
+        rows = np.flatnonzero(is_long & (at_least <= least_excess + _ROUNDING))
+        if not len(rows):
+            continue
+        by_class, class_excess = _compared(classes[rows], reference["class_shares"], limits.class_distance)
+        by_word, word_excess = _compared(counts[rows], reference["word_shares"], limits.word_distance)
         excess = np.maximum(class_excess, word_excess)
-        nearer = applies & is_long & (excess < least_excess)
-        least_excess[nearer], nearest[nearer] = excess[nearer], reference["lang"]
-        distances[:, nearer] = by_class[nearer], by_word[nearer]
+        nearer = excess < least_excess[rows]
+        least_excess[rows[nearer]], nearest[rows[nearer]] = excess[nearer], reference["lang"]
+        distances[:, rows[nearer]] = by_class[nearer], by_word[nearer]
 
     verdict = {
         "base_failed": base_failed,
@@ -175,24 +224,26 @@ def _verdicts(texts: pa.Array, own: pa.StructArray, major: list[dict], limits: L
         "nearest_lang": pa.array(nearest, pa.string()),
         "class_distance": pa.array(distances[0], from_pandas=True),
         "word_distance": pa.array(distances[1], from_pandas=True),
+        "excess": least_excess,
     }
     return pa.record_batch(measures | verdict).to_struct_array()
 
 
-def _candidates(own: pa.StructArray, major: list[dict]) -> Iterator[tuple[dict, np.ndarray | bool]]:
-    """Each reference to compare with, and the rows that it applies to."""
-    yield from ((reference, True) for reference in major)
-    languages = own.flatten()[own.type.get_field_index("lang")].to_numpy(zero_copy_only=False)
-    for language in set(languages) - {None}:
-        applies = languages == language
-        yield own[applies.argmax()].as_py(), applies
-
-
 def _compared(counts: np.ndarray, reference: list[float], limit: float) -> tuple[np.ndarray, np.ndarray]:
     """Each histogram's distance from a reference, also as a multiple of the limit for its length."""
     distance = jensen_shannon(_shares(counts), np.array(reference))
-    chance_divergence = (len(reference) - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
-    return distance, distance / np.sqrt(limit**2 + chance_divergence)
+    return distance, distance / _widened(limit, counts)
+
+
+def _excess_at_least(counts: np.ndarray, reference: list[float], limit: float) -> np.ndarray:
+    """A lower bound of that multiple. All bins but the last are merged, which never increases a distance."""
+    merged = np.column_stack([counts[:, :-1].sum(axis=1), counts[:, -1]])
+    return jensen_shannon(_shares(merged), np.array([sum(reference[:-1]), reference[-1]])) / _widened(limit, counts)
+
+
+def _widened(limit: float, counts: np.ndarray) -> np.ndarray:
+    chance_divergence = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
+    return np.sqrt(limit**2 + chance_divergence)
 
 
 def _measures(words: Words, classes: np.ndarray) -> dict[str, np.ndarray]:
@@ -244,5 +295,24 @@ def _word_counts(words: Words, hashes: np.ndarray, vocabulary: list[int]) -> np.
     return histograms(bins, words.counts, len(vocabulary) + 1)
 
 
+def _word_counter(words: Words) -> Callable[[list[int]], np.ndarray]:
+    """``_word_counts`` for many vocabularies. The words are sorted once, so that each reads only its own."""
+    hashes = words.hashes(lower=True).view(np.int64)
+    order = np.argsort(hashes)
+    hashes, owners = hashes[order], words.owners[order].astype(np.int64)
+
+    def word_counts(vocabulary: list[int]) -> np.ndarray:
+        wanted, width = np.array(vocabulary, np.int64), len(vocabulary) + 1
+        firsts = np.searchsorted(hashes, wanted)
+        uses = np.searchsorted(hashes, wanted, "right") - firsts
+        bins = np.repeat(np.arange(len(wanted)), uses)
+        cells = owners[firsts[bins] + places_in_runs(uses)] * width + bins
+        counts = np.bincount(cells, minlength=len(words.counts) * width).reshape(-1, width)
+        counts[:, -1] = words.counts - counts.sum(axis=1)
+        return counts
+
+    return word_counts
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
