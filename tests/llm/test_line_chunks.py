@@ -1,6 +1,7 @@
 """Content-defined line chunks: where they are cut, and which are removed."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -34,6 +35,17 @@ def test_a_passage_is_cut_alike_wherever_it_stands(spark):
     assert removed.pop(0) == 0 and all(85 <= count <= 100 for count in removed.values())
 
 
+def test_neighbours_move_only_the_cuts_at_the_edges_of_a_passage(spark):
+    chance = random.Random(4)
+    passages = [lines(chance, 10) for _ in range(10)]
+    texts = ("\n".join(lines(chance, 5) + passage + lines(chance, 5)) for passage in passages for _ in range(20))
+    last_lines = Counter(
+        chunk.split("\n")[-1] for chunks in chunks_of(spark, enumerate(texts)).values() for chunk in chunks
+    )
+    moving = {place for passage in passages for place, line in enumerate(passage) if 0 < last_lines[line] < 20}
+    assert moving == {0, 1, 9}
+
+
 def test_only_the_first_occurrence_of_a_chunk_stays(stressed):
     chance = random.Random(3)
     passages = [lines(chance, count) for count in (1, 2, 6, 15)] + [[" "] * 5, ["same"] * 9]

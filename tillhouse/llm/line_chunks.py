@@ -3,9 +3,16 @@
 Each line is hashed, and a rolling hash covers the last few line hashes. A chunk ends where the
 rolling hash is a local minimum (Bjørner, Blass and Gurevich, "Content-dependent chunking for
 differential compression, the local maximum approach", 2010). A boundary thus depends only on the
-lines around it: a passage is cut alike wherever it stands, and no chunk is shorter than a minimum.
-Chunks are matched across the corpus by hash, and removed only after their bytes were compared with
-those of the first occurrence. Everything here is built-in Spark SQL.
+lines around it, and no chunk is shorter than a minimum. Chunks are matched across the corpus by hash,
+and removed only after their bytes were compared with those of the first occurrence. Everything here
+is built-in Spark SQL.
+
+Every repeated chunk is found, but not every repeated line: only the inside of a passage is cut alike
+wherever it stands. A boundary depends on ``2 * min_lines + hash_lines - 2`` lines, four by default,
+so a block needs at least ``min_lines`` more, six by default, to hold a chunk that its neighbours
+cannot change. Shorter blocks, and the lines at the edges of longer ones, go only where the cuts happen
+to coincide, and so they often stay. A run of equal lines has no local minimum inside, so it is not
+cut there and goes only if its whole chunk has occurred before.
 """
 
 from __future__ import annotations
